@@ -6,7 +6,8 @@ Times are wall-clock values without a zone, whatever the session's time zone is.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_PADDING = r"\p{IsWhite_Space}*+"
+from lanetally.functions.text import PADDING
+
 _YEAR = r"(?!0000)\d{4}"
 _NUMERIC_DAY = rf"\d\d?/\d\d?/{_YEAR}"
 _NAMED_DAY = r"([A-Za-z]{3}) +(\d\d?)"
@@ -44,6 +45,19 @@ def twelve_hour_time(text: Column | str) -> Column:
     return _read(text, form, "MMM", "d", "yyyy", "h:mma")
 
 
+def any_time(text: Column | str) -> Column:
+    """A time from a column whose notation is not fixed: any of the above, or ISO 8601."""
+    return F.coalesce(
+        _read(text, rf"({_YEAR}-\d\d-\d\d)[ T]({_CLOCK})(?:\.\d+)?", "yyyy-MM-dd", "HH:mm:ss"),
+        _read(text, rf"({_YEAR}-\d\d-\d\d)", "yyyy-MM-dd"),
+        _read(text, rf"({_NUMERIC_DAY}) (\d\d?:\d\d:\d\d [AP]M)", "M/d/yyyy", "h:mm:ss a"),
+        numeric_time(text),
+        named_time(text),
+        twelve_hour_time(text),
+        F.coalesce(numeric_date(text), named_date(text)).cast("timestamp_ntz"),
+    )
+
+
 def format_date(day: Column | str, short_year: bool = False) -> Column:
     """A date as the report forms print it: ``01/08/2024``, or ``01/08/24``."""
     return F.date_format(day, "MM/dd/yy" if short_year else "MM/dd/yyyy")
@@ -80,6 +94,6 @@ def _read(text: Column | str, form: str, *fields: str) -> Column:
     parser for zoneless times, so the text is read as UTC, where every wall-clock time exists.
     """
     groups = " ".join(f"${number}" for number in range(1, len(fields) + 1))
-    regular = F.regexp_replace(text, rf"(?s)^(?:{_PADDING}{form}{_PADDING}|.*)\z", f"{groups} Z")
+    regular = F.regexp_replace(text, rf"(?s)^(?:{PADDING}{form}{PADDING}|.*)\z", f"{groups} Z")
     instant = F.try_to_timestamp(regular, F.lit(" ".join((*fields, "X"))))
     return F.timestamp_add("SECOND", F.unix_seconds(instant), epoch())

@@ -13,10 +13,13 @@ _FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 
 
-def lines_of(body: Column | str) -> Column:
-    """The LF or CRLF lines of a body, up to its last non-empty one."""
+def lines_of(body: Column | str, footer: int = 0) -> Column:
+    """The LF or CRLF lines of a body. A ``footer`` is counted from the last non-empty one."""
     text = F.replace(body, F.lit("\r\n"), F.lit("\n"))
-    return F.split(F.rtrim(text, F.lit("\n")), "\n")
+    if not footer:
+        return F.split(text, "\n")
+    lines = F.split(F.regexp_extract(text, r"(?s)^.*[^\n]", 0), "\n")
+    return F.slice(lines, 1, F.greatest(F.array_size(lines) - footer, F.lit(0)))
 
 
 def tab_cells(line: Column | str) -> Column:

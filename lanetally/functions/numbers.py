@@ -3,10 +3,11 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lanetally.functions.text import cleaned, trimmed
+from lanetally.functions.text import PADDING, cleaned
 
-_WHOLE = r"^-?[0-9]{1,15}\z"
-_DECIMAL = r"^-?[0-9]{1,15}(\.[0-9]+)?\z"
+# An optional minus and up to 15 digits, then perhaps a fraction. Commas may stand anywhere.
+_WHOLE = r",*+-?(?:,*+\d){1,15}+,*+"
+_DECIMAL = rf"{_WHOLE}(?:\.,*+\d[\d,]*+)?"
 
 AMOUNT_TYPE = "decimal(12,2)"
 AMOUNT_SUM_TYPE = "decimal(22,2)"
@@ -14,17 +15,18 @@ AMOUNT_SUM_TYPE = "decimal(22,2)"
 
 def whole_number(text: Column | str) -> Column:
     """A bigint from text like ``' 1,234'``."""
-    return _numeral(trimmed(text), _WHOLE).try_cast("bigint")
+    return _numeral(text, PADDING + _WHOLE + PADDING).try_cast("bigint")
 
 
 def decimal_number(text: Column | str) -> Column:
     """A double from text like ``'1,234.5'``."""
-    return _numeral(trimmed(text), _DECIMAL).try_cast("double")
+    return _numeral(text, PADDING + _DECIMAL + PADDING).try_cast("double")
 
 
 def truncated_number(text: Column | str) -> Column:
     """A decimal number cut toward zero, exactly: the fraction never passes through a double."""
-    return F.substring_index(_numeral(trimmed(text), _DECIMAL), ".", 1).try_cast("bigint")
+    numeral = _numeral(text, PADDING + _DECIMAL + PADDING)
+    return F.substring_index(numeral, ".", 1).try_cast("bigint")
 
 
 def accounting_amount(text: Column | str) -> Column:
@@ -35,16 +37,21 @@ def accounting_amount(text: Column | str) -> Column:
 
 def sum_or_zero(value: Column | str, where: Column | None = None) -> Column:
     """The sum over the rows that meet ``where``, which is 0 and not null without values."""
-    value = F.col(value) if isinstance(value, str) else value
-    return F.coalesce(F.sum(value if where is None else F.when(where, value)), F.lit(0))
+    return F.zeroifnull(F.sum(value if where is None else F.when(where, _column(value))))
 
 
 def log_odds(probability: Column) -> Column:
     return F.log(probability / (1 - probability))
 
 
-def _numeral(text: Column, form: str) -> Column:
-    # Casting only well-formed text is stricter than try_cast, and spares it an exception per
-    # blank cell.
-    digits = F.replace(text, F.lit(","))
-    return F.when(digits.rlike(form), digits)
+def _numeral(text: Column | str, form: str) -> Column:
+    """The bare number in text of ``form``.
+
+    Checking first is stricter than ``try_cast`` alone, and spares it an exception per blank cell.
+    """
+    text = _column(text)
+    return F.when(text.rlike(rf"^{form}\z"), F.regexp_replace(text, r"[^-.\d]", ""))
+
+
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value

@@ -5,17 +5,19 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Every character with the Unicode White_Space property. SQL's trim knows only the space.
-WHITE_SPACE = (
-    "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009"
-    "\u200a\u2028\u2029\u202f\u205f\u3000"
-)
+# Any run of Unicode white space, as part of a regular expression.
+PADDING = r"\p{IsWhite_Space}*+"
 LABEL_SEPARATOR = " - "
 
 
 def trimmed(text: Column | str) -> Column:
-    """Text without Unicode white space at either end."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """Text without Unicode white space at either end; SQL's trim knows only the space."""
+    return F.regexp_extract(text, r"(?sU)\S(?:.*\S)?", 0)
+
+
+def is_filled(text: Column) -> Column:
+    """Whether the text has anything but white space."""
+    return text.rlike(r"(?U)\S")
 
 
 def null_if_empty(text: Column | str) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lanetally.functions.numbers import AMOUNT_TYPE, log_odds
 from lanetally.functions.text import empty_if_null, null_if_empty
 from lanetally.operators.rows import lookup
+from lanetally.operators.selection import present
 from lanetally.plans.views import read_table
 from lanetally.programme import ACCOUNTS, RED_LIGHT, SHARED_ACCOUNT, SPEED
 from lanetally.scratch import materialize
@@ -15,6 +16,7 @@ from lanetally.store.schema import FINANCIAL
 PRIOR_LINES = {"payee": 1, "word": 20}
 
 _LINE = (*FINANCIAL.key, "ledger_posting_date", "amount")
+_PAYEE = ("vendor_id_or_customer_id", "vendor_or_customer_name")
 
 
 def split_shared_account(financial: DataFrame) -> DataFrame:
@@ -37,7 +39,7 @@ def split_shared_account(financial: DataFrame) -> DataFrame:
             _clues().alias("clues"),
         )
     )
-    examples = lines.dropna(subset="is_red_light")
+    examples = lines.where(present("is_red_light"))
     red_light, total = F.count_if("is_red_light"), F.count("*")
     (share,) = examples.agg((red_light + 0.5) / (total + 1)).first()
 
@@ -50,9 +52,8 @@ def split_shared_account(financial: DataFrame) -> DataFrame:
     )
 
     clues = lines.where(F.isnull("is_red_light")).select(*_LINE, F.inline("clues"))
-    verdict = log_odds(F.lit(share)) + sum(
-        F.zeroifnull(F.avg(F.when(F.col("kind") == kind, F.col("evidence")))) for kind in PRIOR_LINES
-    )
+    by_kind = (F.avg(F.when(F.col("kind") == kind, F.col("evidence"))) for kind in PRIOR_LINES)
+    verdict = log_odds(F.lit(share)) + sum(map(F.zeroifnull, by_kind))
     probability = F.col("red_light_probability")
     red_light_amount = (F.col("amount") * probability.cast("decimal(7,6)")).cast(AMOUNT_TYPE)
     return (
@@ -80,6 +81,6 @@ def _clues() -> Column:
     def clue(kind: str, text: Column) -> Column:
         return F.struct(F.lit(kind).alias("kind"), null_if_empty(F.lower(text)).alias("clue"))
 
-    payee = (clue("payee", F.col(c)) for c in ("vendor_id_or_customer_id", "vendor_or_customer_name"))
+    payee = (clue("payee", F.col(column)) for column in _PAYEE)
     words = F.regexp_extract_all(empty_if_null("trx_description"), F.lit(r"\p{L}+"), 0)
     return F.array_union(F.array(*payee), F.transform(words, lambda word: clue("word", word)))

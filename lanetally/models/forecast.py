@@ -53,8 +53,8 @@ def forecast_by_weekday(traffic: DataFrame, horizon: DateWindow) -> Evaluated:
 
 
 def forecast_traffic(
-    spark: SparkSession, data_dir: str, horizon: DateWindow = REPORTING_MONTH
+    spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_MONTH
 ) -> DataFrame:
     """Each camera's forecast daily traffic for a month, beside the actual count if known."""
-    forecasts = forecast_by_weekday(read_table(spark, data_dir, TRAFFIC_COUNTS), horizon)
+    forecasts = forecast_by_weekday(read_table(spark, data_dir, TRAFFIC_COUNTS), window)
     return forecasts.rows.drop("baseline")

@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lanetally.operators.selection import present
 from lanetally.plans.views import read_table
 from lanetally.scratch import cached, materialize
 from lanetally.store.schema import TRAFFIC_COUNTS
@@ -23,7 +24,7 @@ def weekday_profiles(traffic: DataFrame) -> DataFrame:
         .groupBy("location_code")
         .agg(F.array(*means).alias("means"))
         .withColumn("week", week)
-        .dropna(subset="week")
+        .where(present("week"))
         .select(
             "location_code",
             # Rounded, so that floating-point noise does not tell equal shapes apart.
@@ -55,7 +56,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int = CLUSTERS) -> DataFrame
         )
         model = min(fits, key=_shortcomings)
 
-    weekends = [(centre[5] + centre[6], index) for index, centre in enumerate(model.clusterCenters())]
+    weekends = [(sum(centre[5:]), index) for index, centre in enumerate(model.clusterCenters())]
     numbers = [sorted(weekends).index(weekend) for weekend in weekends]
     assigned = model.transform(profiles.withColumn("features", array_to_vector("profile")))
     return assigned.select(*profiles.columns, F.get(F.lit(numbers), "prediction").alias("cluster"))

@@ -45,17 +45,22 @@ def score_later_reviews(reviews: DataFrame, cutoff: date) -> Evaluated:
 
     own_share = (rejections + share * PRIOR_REVIEWS) / (total + PRIOR_REVIEWS)
     records = cells.groupBy("location_code").agg(
-        (log_odds(own_share) - log_odds(F.lit(share))).alias("record")
+        F.round(log_odds(own_share) - log_odds(F.lit(share)), 1).alias("record")
     )
 
     def with_record(rows: DataFrame, spread_by: tuple[str, ...]) -> DataFrame:
         return lookup(rows, records, ["location_code"], spread_by).fillna({"record": 0.0})
 
-    training = with_record(union_all([cells, _even_prior(reviews.sparkSession)]), _TRAITS)
-    model = _regression().fit(training.withColumn("label", F.col("rejected").cast("double")))
+    # Cameras with the same rounded record merge, so the iterations read a small weighted table.
+    model = _regression().fit(
+        with_record(union_all([cells, _even_prior(reviews.sparkSession)]), _TRAITS)
+        .groupBy("record", *_TRAITS, F.col("rejected").cast("double").alias("label"))
+        .agg(total.alias("reviews"))
+        .transform(materialize)
+    )
 
-    chance = F.get(vector_to_array("chances"), 1)
-    probability = F.least(F.greatest(chance, F.lit(LEAST_PROBABILITY)), F.lit(1 - LEAST_PROBABILITY))
+    chance = F.greatest(F.get(vector_to_array("chances"), 1), F.lit(LEAST_PROBABILITY))
+    probability = F.least(chance, F.lit(1 - LEAST_PROBABILITY))
     scored = model.transform(with_record(events.where(~is_earlier), ("review_id",))).select(
         "review_id", "rejected", probability.alias("probability")
     )
@@ -71,12 +76,10 @@ def predict_review_rejection(
 
 
 def _decided_events(reviews: DataFrame) -> DataFrame:
-    return without_copies(
-        reviews.where(F.col("stage").isin("Issued", "Rejected")),
-        "review_id",
-        "reviewed_at",
-        "location_code",
-        "cam_type",
+    decided = reviews.where(F.col("stage").isin("Issued", "Rejected"))
+    kept = ("review_id", "reviewed_at", "location_code", "cam_type")
+    return without_copies(decided, *kept, "movement", "plate_state", "vio_date", "stage").select(
+        *kept,
         F.lower(cleaned("movement")).alias("movement"),
         (F.upper(trimmed("plate_state")) == STATE).alias("is_home_plate"),
         F.hour(twelve_hour_time("vio_date")).alias("hour"),

@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 
 LOOKUP_SALTS = 16
 
+# Spark gives a scan task at least the first amount; the second is enough to keep a parser busy.
+_LEAST_SPLIT_BYTES = 4 << 20
+_LEAST_PARSE_BYTES = 64 << 10
+
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each key in ``order``. Null keys form a group like any other.
@@ -62,6 +66,20 @@ def lookup(
     return rows.withColumn("_salt", salt).join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def spread_small_scan(scan: DataFrame) -> DataFrame:
+    """Deal a file scan out over idle cores, by its first column, if it is too small to use them.
+
+    One night's compressed reports make a single split but millions of cells. A scan with a split
+    for every core is returned as it is.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    size = int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+    tasks = min(cores, size // _LEAST_PARSE_BYTES)
+    if tasks < 2 or size >= cores * _LEAST_SPLIT_BYTES:
+        return scan
+    return scan.repartition(tasks, scan.columns[0])
+
+
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that is evaluated once per row.
 

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from lanetally.operators.rows import union_all
 
 REJECT_SCHEMA = (
-    "origin string, position string, date date, reason string, kept boolean, record string, "
-    "source string"
+    "origin string, position string, fetched_at timestamp_ntz, date date, reason string, "
+    "kept boolean, record string, source string"
 )
 
 
@@ -59,9 +59,11 @@ def screen(
     usable = reduce(operator.and_, require.values())
     checks = {**require, **(expect or {})}
     reasons = (F.when(~passed.eqNullSafe(True), reason) for reason, passed in checks.items())
+    fetched_at = F.col("fetched_at") if "fetched_at" in records.columns else F.lit(None)
     rejects = records.select(
         origin.cast("string").alias("origin"),
         F.lit(position).cast("string").alias("position"),
+        fetched_at.cast("timestamp_ntz").alias("fetched_at"),
         F.lit(day).cast("date").alias("date"),
         F.coalesce(*reasons).alias("reason"),
         usable.eqNullSafe(True).alias("kept"),

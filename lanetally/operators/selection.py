@@ -1,7 +1,9 @@
-"""The request parameters that the vendor's reports share, as filter conditions."""
+"""Filter conditions, among them the request parameters that the vendor's reports share."""
 
+import operator
 from collections.abc import Collection
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,6 +11,11 @@ from pyspark.sql import functions as F
 from lanetally.programme import ALL_LOCATIONS, ALL_TYPES, camera_types
 
 
+def present(*columns: str) -> Column:
+    """Rows with no null in ``columns``. Unlike ``dropna``, this is pushed down to the scan."""
+    return reduce(operator.and_, map(F.isnotnull, columns))
+
+
 def of_site_type(requested: str) -> Column:
     """Rows whose ``cam_type`` is the requested RL or OH, or all rows; other types are refused."""
     types = camera_types(requested)

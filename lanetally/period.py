@@ -75,7 +75,7 @@ class DateWindow:
 ALL_DATES = DateWindow()
 
 # Named queries are pinned to one reporting day so that a rerun gives the same figures.
-# Scheduled runs pass their own dates; the command line defaults to the real today.
+# Scheduled runs pass their own dates; the refresh command defaults to the real today.
 REPORTING_DAY = date(2024, 3, 1)
 REPORTING_WINDOW = DateWindow.trailing(REPORTING_DAY)
 REPORTING_MONTH = DateWindow(date(2024, 2, 1), date(2024, 2, 29))

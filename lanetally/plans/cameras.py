@@ -1,15 +1,16 @@
 """The camera table: where each camera stands, from vendor pages, and when it worked, from facts."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanetally.functions.dates import named_date
 from lanetally.functions.text import LABEL_SEPARATOR
 from lanetally.operators.rows import latest_per_key, union_all
 from lanetally.operators.screening import Screened, screen
+from lanetally.operators.selection import present
 from lanetally.programme import SPEED
 from lanetally.scratch import materialize
 from lanetally.sources.definitions import parse_picklists
@@ -36,15 +37,15 @@ CODES_WITHOUT_CAMERA = Table(
 )
 
 
-def location_activity(facts: Mapping[Table, DataFrame]) -> DataFrame:
+def location_activity(facts: Mapping[Table, DataFrame], also_by: Sequence[str] = ()) -> DataFrame:
     """The number of rows and the first and last day of each location code in each fact table."""
     days = union_all(
-        rows.select(F.lit(table.name).alias("table_name"), "location_code", table.day().alias("day"))
+        rows.withColumns({"table_name": F.lit(table.name), "day": table.day()})
         for table, rows in facts.items()
     )
     return (
-        days.dropna(subset="location_code")
-        .groupBy("table_name", "location_code")
+        days.where(present("location_code"))
+        .groupBy("table_name", "location_code", *also_by)
         .agg(
             F.count("*").alias("row_count"),
             F.min("day").alias("first_date"),
@@ -56,20 +57,20 @@ def location_activity(facts: Mapping[Table, DataFrame]) -> DataFrame:
 def lifetimes(activity: DataFrame) -> DataFrame:
     """Each code's first and last day: of its traffic counts, or without any, of its violations."""
 
-    def preferred(value):
-        by_source = (
-            F.max(F.when(F.col("table_name") == table.name, value(source)))
-            for table, source in LIFETIME_SOURCES.items()
-        )
-        return F.coalesce(*by_source)
+    def per_source(column: str) -> list[Column]:
+        return [
+            F.max(F.when(F.col("table_name") == table.name, F.col(column)))
+            for table in LIFETIME_SOURCES
+        ]
 
-    first = preferred(lambda _: F.col("first_date"))
-    last = preferred(lambda _: F.col("last_date"))
+    firsts = per_source("first_date")
+    first, last = F.coalesce(*firsts), F.coalesce(*per_source("last_date"))
+    sources = map(F.when, map(F.isnotnull, firsts), LIFETIME_SOURCES.values())
     return activity.groupBy("location_code").agg(
         first.alias("first_date"),
         last.alias("last_date"),
         F.datediff(last, first).alias("days_active"),
-        preferred(F.lit).alias("source"),
+        F.coalesce(*sources).alias("source"),
     )
 
 
@@ -120,26 +121,23 @@ def camera_sightings(landing: Landing) -> Screened:
     ).after(picklists)
 
 
-def camera_rows(sightings: DataFrame, activity: DataFrame) -> DataFrame:
-    """One row per camera, from its newest sighting; a picklist outranks a page.
-
-    An effective date printed on the page takes the place of the first day found in the facts.
-    """
+def newest_sightings(sightings: DataFrame) -> DataFrame:
+    """One row per camera. A picklist outranks a page; within one, the last entry counts."""
     version = ("is_speed", "fetched_at", "file_id", "parameter_no", "entry_no")
+    newest = latest_per_key(sightings, ["location_code"], version)
+    return newest.withColumnRenamed("location", "locationdescription")
+
+
+def dated_cameras(cameras: DataFrame, activity: DataFrame) -> DataFrame:
+    """The camera table's rows. An effective date on the page overrides the facts' first day."""
     effective_date = F.coalesce("effective_date", "first_date")
-    return (
-        latest_per_key(sightings, ["location_code"], version)
-        .join(lifetimes(activity), "location_code", "left")
-        .withColumns(
-            {
-                "locationdescription": F.col("location"),
-                "effective_date": effective_date,
-                "last_record": F.col("last_date"),
-                "days_active": F.datediff("last_date", effective_date),
-            }
-        )
-        .select(*CAM_LOCATIONS.columns)
-    )
+    dates = {
+        "effective_date": effective_date,
+        "last_record": F.col("last_date"),
+        "days_active": F.datediff("last_date", effective_date),
+    }
+    lived = cameras.join(lifetimes(activity), "location_code", "left")
+    return lived.withColumns(dates).select(*CAM_LOCATIONS.columns)
 
 
 def load_cameras(landing: Landing, store: Store, facts: Mapping[Table, DataFrame]) -> StoredTable:
@@ -154,8 +152,7 @@ def load_cameras(landing: Landing, store: Store, facts: Mapping[Table, DataFrame
     activity = materialize(location_activity(facts).drop("row_count"))
     sightings = camera_sightings(landing)
     table = store.create(CAM_LOCATIONS)
-    table.quarantine.add(sightings.rejects)
-    table.upsert(camera_rows(sightings.rows, activity))
+    table.upsert(dated_cameras(newest_sightings(sightings.rows), activity), sightings.rejects)
 
     orphans = store.create(CODES_WITHOUT_CAMERA)
     orphans.overwrite(codes_without_camera(activity, table.read()))

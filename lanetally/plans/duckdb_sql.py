@@ -107,6 +107,8 @@ def _lifetimes(days: str) -> str:
     """
 
 
+_SIGHTING_ORDER = ("cam_type = 'SC'", "fetched_at", "file_id", "parameter_no", "entry_no")
+
 UNDATED_CAMERAS = f"""
 SELECT location_code, location, cam_type, effective_date, speed_limit, status,
        CASE WHEN cam_type <> 'SC' OR location <> '' THEN g.lat END AS lat,
@@ -121,7 +123,7 @@ FROM (
 )
 JOIN ({parsed.GEOCODE_CAMERA_ADDRESSES}) g USING (location)
 WHERE cam_type <> 'SC' OR location = '' OR (g.lat <> 0 AND g.long <> 0)
-{sql.newest("location_code", "cam_type = 'SC'", "fetched_at", "file_id", "parameter_no", "entry_no")}
+{sql.newest("location_code", *_SIGHTING_ORDER)}
 """
 
 

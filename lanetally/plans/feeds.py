@@ -26,6 +26,7 @@ class Feed:
     Where two feeds have the same key, the higher ``precedence`` wins. A feed that takes only a
     ``part`` of its source keeps its own record of loaded days. ``spans`` names the columns with
     the first and last day of files that cover several, so that others need not be parsed.
+    ``skim`` is a cheaper parser for when only the cameras and days of the rows matter.
     """
 
     source: str
@@ -33,6 +34,7 @@ class Feed:
     precedence: int = 0
     part: str | None = None
     spans: tuple[str, str] | None = None
+    skim: Callable[[DataFrame], Screened] | None = None
 
     @property
     def name(self) -> str:
@@ -73,8 +75,12 @@ def financial_facts(cam_type: str = ALL_TYPES) -> Facts:
     return Facts(schema.FINANCIAL, (Feed("ledger_lines", parse, part=part),))
 
 
+def _parse_coded_lanes(reports: DataFrame) -> Screened:
+    return parse_lanes(reports, require_code=True)
+
+
 def _parse_speed_outcomes(reports: DataFrame) -> Screened:
-    lanes = parse_lanes(reports, require_code=True)
+    lanes = _parse_coded_lanes(reports)
     return Screened(unpivot_outcomes(sum_lanes(lanes.rows)), lanes.rejects)
 
 
@@ -89,7 +95,7 @@ TRAFFIC_FACTS = Facts(
 VIOLATION_FACTS = Facts(
     schema.VIOLATIONS,
     (
-        Feed("lane_reports", _parse_speed_outcomes),
+        Feed("lane_reports", _parse_speed_outcomes, skim=_parse_coded_lanes),
         Feed("location_summary", parse_summary, precedence=1),
     ),
 )

@@ -5,11 +5,17 @@ from pyspark.sql import functions as F
 
 from lanetally.functions.numbers import sum_or_zero
 from lanetally.functions.text import cleaned
-from lanetally.operators.screening import screen
 from lanetally.period import ALL_DATES, DateWindow
+from lanetally.quarantine import Quarantine
 from lanetally.scratch import cached
-from lanetally.sources.folders import read_csv_folder, read_dated_files, screen_csv_records
-from lanetally.sources.landing import LEDGER_COLUMNS, SCHEMAS
+from lanetally.sources.exports import parse_exports
+from lanetally.sources.folders import (
+    read_csv_folder,
+    read_dated_files,
+    screen_csv_records,
+    screen_file_names,
+)
+from lanetally.sources.landing import LEDGER_COLUMNS, SCHEMAS, Landing
 from lanetally.sources.lanes import MEASURES, parse_lanes
 from lanetally.store.schema import Field, Table
 from lanetally.store.tables import Store, StoredTable
@@ -48,8 +54,8 @@ def load_ledger_folder(folder: str, store: Store) -> StoredTable:
     table = store.create(LEDGER_LINES)
     with cached(read_csv_folder(store.spark, folder, SCHEMAS["ledger_lines"])) as records:
         lines = screen_csv_records(records, "ledger_exports", "line_id")
-        table.quarantine.add(lines.rejects)
-        table.insert_new(lines.rows.withColumns({name: cleaned(name) for name in LEDGER_COLUMNS}))
+        text = {name: cleaned(name) for name in LEDGER_COLUMNS}
+        table.insert_new(lines.rows.withColumns(text), lines.rejects)
     return table
 
 
@@ -58,20 +64,25 @@ def load_lane_folders(folder: str, store: Store, window: DateWindow = ALL_DATES)
     table = store.create(LANE_ROWS)
     # Opening the many small files is the costly part, so it happens once.
     with cached(read_dated_files(store.spark, folder, window).hint("rebalance")) as files:
-        named = screen(
-            files,
-            "lane_reports",
-            {"no id in the file name": F.isnotnull("file_id")},
-            origin=F.col("path"),
-            day=F.col("report_date"),
-            record=F.col("body"),
-        )
+        named = screen_file_names(files, "lane_reports")
         lanes = parse_lanes(named.rows).after(named)
-        table.quarantine.add(lanes.rejects)
-        table.insert_new(lanes.rows)
+        table.insert_new(lanes.rows, lanes.rejects)
     return table
 
 
+def land_exports(folder: str, landing: Landing, table: str, window: DateWindow = ALL_DATES) -> None:
+    """Append a window's raw CSV exports to a landed table, ready for the loads.
+
+    A line's id follows from its file and place, so landing a file again only adds copies, which
+    every job counts once.
+    """
+    with cached(read_dated_files(landing.spark, folder, window).hint("rebalance")) as files:
+        named = screen_file_names(files, table)
+        lines = parse_exports(named.rows, table).after(named)
+        Quarantine(landing.spark, f"{landing.root}/quarantine").add(lines.rejects)
+        lines.rows.write.mode("append").parquet(landing.path(table))
+
+
 def lane_file_totals(lanes: DataFrame) -> DataFrame:
     """What each loaded file held, for checking a load against the vendor's own figures."""
     return lanes.groupBy("file_id", "date").agg(

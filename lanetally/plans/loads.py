@@ -6,7 +6,7 @@ already delivered unless it is forced, quarantines what it cannot use and upsert
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanetally.operators.screening import Screened
@@ -47,7 +47,8 @@ def load_facts(
     for part in window.split(days_per_commit):
         due = [rows for feed in feeds if (rows := _due_rows(landing, table, feed, part, force))]
         if due:
-            store_batch(table, Screened.union(due), facts.loads_overrule)
+            batch = Screened.union(due)
+            table.upsert(batch.rows, batch.rejects, facts.loads_overrule)
     log.info("Loaded %s, now at commit %d", facts.table.name, table.commit().number)
     return table
 
@@ -60,12 +61,6 @@ def available_feeds(landing: Landing, facts: Facts) -> list[Feed]:
     return [feed for feed in facts.feeds if landing.has(feed.source)]
 
 
-def store_batch(table: StoredTable, batch: Screened, overrule: bool = False) -> None:
-    """Quarantine first, so that no committed day can be missing its rejects."""
-    table.quarantine.add(batch.rejects)
-    table.upsert(batch.rows, overrule)
-
-
 def _due_rows(
     landing: Landing, stored: StoredTable, feed: Feed, window: DateWindow, force: bool
 ) -> Screened | None:
@@ -78,16 +73,18 @@ def _due_rows(
     if window is None:
         return None
 
-    def is_due(column: str):
+    def is_due(column: str) -> Column:
         return window.contains(F.to_date(column)) & ~on_days(column, done)
 
     landed = landing.read(feed.source)
     if feed.spans:
         landed = landed.where(window.overlaps(*map(F.col, feed.spans)))
     versions = feed.versions(landed, stored.table)
+    # A reject without a day is taken to belong to any window that began before its download.
+    is_recent = DateWindow(window.start).contains(F.to_date("fetched_at"))
     return Screened(
         versions.rows.where(is_due(stored.table.dated_by)),
-        versions.rejects.where(F.col("date").isNull() | is_due("date")),
+        versions.rejects.where(is_due("date") | (F.isnull("date") & is_recent)),
     )
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanetally.functions.numbers import AMOUNT_SUM_TYPE, sum_or_zero
+from lanetally.operators.selection import present
 from lanetally.period import REPORTING_MONTH, DateWindow
 from lanetally.plans.feeds import (
     AMBER_FACTS,
@@ -71,7 +72,7 @@ def posting_day_movements(compared: DataFrame) -> DataFrame:
     after, moved = F.col("is_after"), F.col("action") == "moved"
     return (
         compared.select("action", F.inline(F.array(side(False, _previous), side(True, F.col))))
-        .dropna(subset="ledger_posting_date")
+        .where(present("ledger_posting_date"))
         .groupBy("ledger_posting_date")
         .agg(
             F.count_if(~after).alias("rows_before"),

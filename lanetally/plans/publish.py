@@ -1,5 +1,6 @@
 """Publishing the seven tables to a reporting database that enforces their constraints."""
 
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -8,12 +9,12 @@ from pyspark.sql import functions as F
 from lanetally.operators.rows import lookup, union_all
 from lanetally.operators.screening import Screened, screen
 from lanetally.period import ALL_DATES, DateWindow
-from lanetally.plans.views import LandedTables, open_tables
+from lanetally.plans.views import Tables, open_tables
 from lanetally.quarantine import Quarantine
 from lanetally.scratch import fresh_folder, materialize
+from lanetally.session import is_local, run_together
 from lanetally.store.database import Database
-from lanetally.store.schema import ALL_TABLES, Table
-from lanetally.store.tables import Store
+from lanetally.store.schema import FACT_TABLES, LOOKUP_TABLES, Table
 
 URL_SETTING = "spark.lanetally.database.url"
 
@@ -34,7 +35,7 @@ def publishable(rows: DataFrame, table: Table, parents: dict[Table, DataFrame])
     for column, parent in table.references.items():
         known = parents[parent].select(column, F.lit(True).alias(f"_in_{parent.name}"))
         checked = lookup(checked, known, [column], spread_by=table.key)
-        require[f"{column} not in {parent.name}"] = F.col(f"_in_{parent.name}")
+        require[f"{column} not in {parent.name}"] = F.isnull(column) | F.col(f"_in_{parent.name}")
     require["key differs from another only in trailing spaces"] = F.col("_padding_rank") == 1
 
     return screen(
@@ -48,24 +49,29 @@ def publishable(rows: DataFrame, table: Table, parents: dict[Table, DataFrame])
 
 
 def publish(
-    tables: Store | LandedTables,
+    tables: Tables,
     database: Database,
     held_back: Quarantine,
     window: DateWindow = ALL_DATES,
 ) -> DataFrame:
     """Upsert the lookups and the facts of ``window``, parents first; return a row per table."""
-    published: dict[Table, DataFrame] = {}
-    outcomes = []
-    for order, table in enumerate(ALL_TABLES, start=1):
+    screened: dict[Table, Screened] = {}
+
+    def check(table: Table) -> Screened:
         rows = tables.read(table)
         if table.dated_by:
             rows = rows.where(window.contains(table.day()))
-        screened = publishable(rows, table, published)
-        held_back.add(screened.rejects)
+        return publishable(rows, table, {parent: done.rows for parent, done in screened.items()})
+
+    for tier in (LOOKUP_TABLES, FACT_TABLES):
+        screened |= zip(tier, run_together(database.spark, [partial(check, t) for t in tier]))
+    held_back.add(union_all(result.rejects for result in screened.values()))
+
+    outcomes = []
+    for order, (table, result) in enumerate(screened.items(), start=1):
         database.create(table)
-        database.upsert(table, screened.rows)
-        published[table] = screened.rows
-        outcomes.append(_outcome(table, order, screened, database.count(table)))
+        database.upsert(table, result.rows)
+        outcomes.append(_outcome(table, order, result, database.count(table)))
     return union_all(outcomes)
 
 
@@ -88,8 +94,8 @@ def publish_to_database(
 
 def rehearsal_url(spark: SparkSession) -> str:
     """A new in-memory Derby database. Only this JVM sees it, so it cannot serve a cluster."""
-    if spark.sparkContext.master.partition("[")[0] != "local":
-        raise ValueError(f"Give the URL of a database that executors can reach, or set {URL_SETTING}")
+    if not is_local(spark.sparkContext.master):
+        raise ValueError(f"A cluster needs the URL of a database; pass one or set {URL_SETTING}")
     # Derby would otherwise leave a log file in the working directory.
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
     return f"jdbc:derby:memory:{uuid4().hex};create=true"

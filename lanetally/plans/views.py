@@ -1,62 +1,99 @@
 """The reporting tables as the reports see them: read from a store, or derived on the fly."""
 
+from abc import ABC, abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lanetally.files import Folder
 from lanetally.operators.rows import latest_per_key, union_all
-from lanetally.plans.cameras import (
-    LIFETIME_SOURCES,
-    camera_rows,
-    camera_sightings,
-    location_activity,
-)
+from lanetally.plans import cameras
 from lanetally.plans.categories import category_rows
 from lanetally.plans.feeds import ALL_FACTS
 from lanetally.sources.landing import Landing
 from lanetally.store.schema import ALL_TABLES, CAM_LOCATIONS, VIOLATION_CATEGORIES, Table
 from lanetally.store.tables import VERSION_ORDER, Store
 
+_PLACE_COLUMNS = ("location_code", "locationdescription", "cam_type", "lat", "long")
+
+
+class Tables(ABC):
+    """Read access to the seven reporting tables."""
+
+    @abstractmethod
+    def read(self, table: Table) -> DataFrame:
+        """The whole table."""
+
+    @abstractmethod
+    def rejects(self, table: Table) -> DataFrame:
+        """The records that were set aside on the way to a fact table or the camera table."""
+
+    def occurrences(self, table: Table) -> DataFrame:
+        """Rows that show which cameras and days a fact table covers, in any number."""
+        return self.read(table)
+
+    def camera_places(self) -> DataFrame:
+        """The cameras with their type, address and coordinates, but without their dates."""
+        return self.read(CAM_LOCATIONS).select(*_PLACE_COLUMNS)
 
-class LandedTables:
-    """What a load of the whole landing area would store, as lazy plans that write nothing.
 
-    Catalyst trims each plan to what is asked of it. A report that needs no camera dates, for
-    one, never scans the facts behind them.
-    """
+class StoredTables(Tables):
+    """The tables as they were last committed."""
+
+    def __init__(self, store: Store):
+        self._store = store
+
+    def read(self, table: Table) -> DataFrame:
+        return self._store.read(table)
+
+    def rejects(self, table: Table) -> DataFrame:
+        return self._store.open(table).quarantine.read()
+
+
+class LandedTables(Tables):
+    """What a load of the whole landing area would store, as lazy plans that write nothing."""
 
     def __init__(self, landing: Landing):
         self._landing = landing
-        self._versions: dict[Table, DataFrame] = {}
 
     def read(self, table: Table) -> DataFrame:
         if table == VIOLATION_CATEGORIES:
             return category_rows(self._landing.spark)
         if table == CAM_LOCATIONS:
-            facts = {source: self.occurrences(source) for source in LIFETIME_SOURCES}
-            return camera_rows(camera_sightings(self._landing).rows, location_activity(facts))
-        current = latest_per_key(self._all_versions(table), table.key, VERSION_ORDER)
-        return current.select(*table.columns)
+            facts = {source: self.occurrences(source) for source in cameras.LIFETIME_SOURCES}
+            return cameras.dated_cameras(self._cameras(), cameras.location_activity(facts))
+        versions = union_all(
+            feed.versions(self._landing.read(feed.source), table).rows
+            for feed in ALL_FACTS[table.name].feeds
+        )
+        return latest_per_key(versions, table.key, VERSION_ORDER).select(*table.columns)
+
+    def rejects(self, table: Table) -> DataFrame:
+        if table == CAM_LOCATIONS:
+            return cameras.camera_sightings(self._landing).rejects.distinct()
+        feeds = ALL_FACTS[table.name].feeds
+        parsed = (feed.parse(self._landing.read(feed.source)) for feed in feeds)
+        return union_all(screened.rejects for screened in parsed).distinct()
 
     def occurrences(self, table: Table) -> DataFrame:
-        """Rows that show which keys a fact table has on which days, perhaps several times each.
+        """Unless rows can move, outdated versions cover the same days and need no weeding out."""
+        if table.rows_can_move:
+            return self.read(table)
+        return union_all(
+            (feed.skim or feed.parse)(self._landing.read(feed.source)).rows
+            for feed in ALL_FACTS[table.name].feeds
+        )
 
-        Where the day is part of the key this saves the shuffle that picks the newest versions.
-        """
-        return self.read(table) if table.rows_can_move else self._all_versions(table)
+    def camera_places(self) -> DataFrame:
+        return self._cameras().select(*_PLACE_COLUMNS)
 
-    def _all_versions(self, table: Table) -> DataFrame:
-        if table not in self._versions:
-            self._versions[table] = union_all(
-                feed.versions(self._landing.read(feed.source), table).rows
-                for feed in ALL_FACTS[table.name].feeds
-            )
-        return self._versions[table]
+    def _cameras(self) -> DataFrame:
+        return cameras.newest_sightings(cameras.camera_sightings(self._landing).rows)
 
 
-def open_tables(spark: SparkSession, data_dir: str) -> Store | LandedTables:
+def open_tables(spark: SparkSession, data_dir: str) -> Tables:
     """The reporting tables behind ``data_dir``, which is either a store or a landing area."""
     if {table.name for table in ALL_TABLES} & set(Folder(spark, data_dir).names()):
-        return Store(spark, data_dir)
+        return StoredTables(Store(spark, data_dir))
     return LandedTables(Landing(spark, data_dir))
 
 

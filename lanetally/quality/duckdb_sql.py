@@ -107,6 +107,20 @@ LEFT JOIN (
 GROUP BY 1, 2, 3, 4 HAVING count(detail) = 0
 """
 
+MISSING_DAILY_DOWNLOADS = " UNION ALL ".join(
+    f"""(
+        SELECT '{table}' AS table_name, client_code,
+               DATE '2023-12-02' + unnest(range(90))::INT AS date
+        FROM (SELECT DISTINCT client_code FROM {table})
+        EXCEPT SELECT '{table}', client_code, date FROM ({usable})
+    )"""
+    for table, usable in (
+        ("lane_reports", parsed.LANE_REPORT_ROWS),
+        ("location_summary", parsed.SUMMARY_VERSIONS),
+        ("officer_workbooks", parsed.REJECT_REASON_VERSIONS),
+    )
+)
+
 LANE_TOTALS_CHECK = f"""
 SELECT * FROM (
     SELECT file_id, line_no, unnest(['total_rejects', 'total_docs_issued']) AS rule, date,

@@ -1,9 +1,7 @@
 """Checks of the downloads as they landed, before any load has cleaned them."""
 
-import operator
 from collections.abc import Mapping, Sequence
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +10,8 @@ from lanetally.functions.dates import month_of, months_touched
 from lanetally.functions.numbers import AMOUNT_SUM_TYPE, accounting_amount, sum_or_zero
 from lanetally.functions.text import cleaned, empty_if_null, trimmed
 from lanetally.operators.rows import latest_per_key, union_all, without_copies
-from lanetally.period import DateWindow
+from lanetally.operators.selection import present
+from lanetally.period import REPORTING_WINDOW, DateWindow
 from lanetally.programme import ALL_LOCATIONS_LABEL, REVIEW_STATUSES
 from lanetally.sources import downloads
 from lanetally.sources.amber import AMBER_TIME_TYPE
@@ -21,6 +20,8 @@ from lanetally.sources.landing import LINE_VERSION, read_landed
 from lanetally.sources.lanes import parse_lanes
 from lanetally.sources.ledger import ENTRY_KEY, parse_programme_ledger
 from lanetally.sources.pages import deployment_table
+from lanetally.sources.summary import parse_summary
+from lanetally.sources.workbooks import parse_reject_reasons
 
 # Landed columns that a reporting table cannot do without.
 REQUIRED_COLUMNS = {
@@ -43,6 +44,13 @@ LANE_TOTALS = {
     "total_docs_issued": ("citations_issued", "nov_issued", "warning_issued"),
 }
 
+# The reports that every district owes every day, and their parsers.
+DAILY_REPORTS = {
+    "lane_reports": parse_lanes,
+    "location_summary": parse_summary,
+    "officer_workbooks": parse_reject_reasons,
+}
+
 RECORDS_TO_EXCEED = 5
 DEPLOYMENT_WINDOW = DateWindow(date(2023, 11, 15), date(2024, 2, 10))
 
@@ -56,7 +64,7 @@ def key_profile(lines: DataFrame, key: Sequence[Column]) -> DataFrame:
         .groupBy(*names)
         .agg(F.count("*").alias("lines"), F.sum("copies").alias("rows"))
     )
-    is_whole = reduce(operator.and_, map(F.isnotnull, names))
+    is_whole = present(*names)
     return per_key.agg(
         sum_or_zero("rows").alias("total_rows"),
         sum_or_zero(F.col("rows") - F.col("lines")).alias("repeated_rows"),
@@ -193,6 +201,28 @@ def missing_deployment_months(
     )
 
 
+def missing_daily_downloads(
+    spark: SparkSession, landing_dir: str, window: DateWindow = REPORTING_WINDOW
+) -> DataFrame:
+    """The days on which a district's daily report gave no usable line: the list to fetch again.
+
+    A table counts a day as loaded once any district has delivered it, which hides these gaps.
+    """
+    days = window.days()
+    every_day = F.sequence(F.lit(days[0]), F.lit(days[-1]))
+
+    def gaps(source: str) -> DataFrame:
+        landed = read_landed(spark, landing_dir, source)
+        usable = DAILY_REPORTS[source](landed).rows.where(window.contains(F.col("date")))
+        # Undated rows keep a district that has delivered nothing usable in the report.
+        seen = union_all([usable.select("client_code", "date"), landed.select("client_code")])
+        delivered = seen.groupBy("client_code").agg(F.collect_set("date").alias("days"))
+        missing = F.explode(F.array_except(every_day, "days")).alias("date")
+        return _labelled(delivered.select("client_code", missing), source)
+
+    return union_all(map(gaps, DAILY_REPORTS))
+
+
 def lane_totals_check(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Lane lines whose printed totals disagree with the columns that they should add up."""
     checks = (

@@ -1,18 +1,25 @@
 """Checks of the reporting tables against the constraints that their schema declares."""
 
 import logging
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lanetally.functions.numbers import sum_or_zero
 from lanetally.operators.rows import union_all
+from lanetally.operators.selection import present
 from lanetally.plans.cameras import codes_without_camera, location_activity
-from lanetally.plans.views import open_tables, read_table
+from lanetally.plans.views import open_tables
 from lanetally.programme import LATITUDE_RANGE, LONGITUDE_RANGE
+from lanetally.scratch import materialize
+from lanetally.session import run_together
 from lanetally.store.schema import (
+    ALL_TABLES,
     AMBER_TIME_REJECTS,
     CAM_LOCATIONS,
     CAMERA_FACTS,
+    FACT_TABLES,
     FINANCIAL,
     REJECTIONS,
     VIOLATION_CATEGORIES,
@@ -51,6 +58,20 @@ def length_breaches(rows: DataFrame, table: Table, columns: tuple[str, ...]) ->
     return rows.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
 
 
+def constraint_breaches(
+    rows: DataFrame, table: Table, parents: dict[Table, DataFrame]
+) -> DataFrame:
+    """How many rows break the table's primary key, each not-null rule and each foreign key."""
+    nulls = {f"not null {column}": F.count_if(F.isnull(column)) for column in table.required}
+    surplus = {"primary key": F.count("*") - F.count_distinct(F.struct(*table.key))}
+    findings = [_as_rows(rows, surplus | nulls)]
+    for column, parent in table.references.items():
+        used = rows.where(present(column)).groupBy(column).agg(F.count("*").alias("rows"))
+        unmatched = used.join(parents[parent], column, "left_anti")
+        findings.append(_as_rows(unmatched, {f"foreign key {column}": sum_or_zero("rows")}))
+    return union_all(findings).select(F.lit(table.name).alias("table_name"), "*")
+
+
 def outside_city(cameras: DataFrame) -> DataFrame:
     """The cameras with a coordinate on or beyond the edge of the city's bounding box."""
     outside = (
@@ -68,12 +89,22 @@ def orphan_location_codes(spark: SparkSession, data_dir: str, strict: bool = Fal
     ``strict``, either kind of finding raises ``BrokenReferenceError`` and is named in it.
     """
     tables = open_tables(spark, data_dir)
-    used = tables.occurrences(VIOLATIONS).select("violation_cat").distinct()
+    facts = {table: tables.read(table) for table in CAMERA_FACTS}
+    by_category = materialize(location_activity(facts, also_by=["violation_cat"]))
+
+    used = by_category.where(present("violation_cat")).select("violation_cat").distinct()
     unknown = used.join(tables.read(VIOLATION_CATEGORIES), "violation_cat", "left_anti")
     _complain(unknown, "Violation categories missing from the lookup", strict)
 
-    activity = location_activity({table: tables.read(table) for table in CAMERA_FACTS})
-    orphans = codes_without_camera(activity, tables.read(CAM_LOCATIONS))
+    orphans = (
+        codes_without_camera(by_category, tables.camera_places())
+        .groupBy("table_name", "location_code")
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            F.min("first_date").alias("first_date"),
+            F.max("last_date").alias("last_date"),
+        )
+    )
     if strict:
         codes = orphans.select("location_code").distinct()
         _complain(codes, "Location codes without a camera", strict)
@@ -88,9 +119,41 @@ def text_length_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def table_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every key and not-null constraint of the seven tables, with the rows that break it."""
+    tables = open_tables(spark, data_dir)
+
+    def constrained_columns(table: Table) -> DataFrame:
+        columns = dict.fromkeys([*table.required, *table.references])
+        return materialize(tables.read(table).select(*columns))
+
+    jobs = [partial(constrained_columns, table) for table in ALL_TABLES]
+    rows = dict(zip(ALL_TABLES, run_together(spark, jobs)))
+    return union_all(constraint_breaches(rows[table], table, rows) for table in ALL_TABLES)
+
+
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many records each load sets aside and why; ``kept`` ones were loaded all the same."""
+    tables = open_tables(spark, data_dir)
+    rejects = union_all(
+        tables.rejects(table).withColumn("table_name", F.lit(table.name))
+        for table in (*FACT_TABLES, CAM_LOCATIONS)
+    )
+    return rejects.groupBy("table_name", "source", "reason", "kept").agg(
+        F.count("*").alias("records"),
+        F.min("fetched_at").alias("first_fetched"),
+        F.max("fetched_at").alias("last_fetched"),
+    )
+
+
 def camera_bounds_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cameras that the geocoder has placed outside the city."""
-    return outside_city(read_table(spark, data_dir, CAM_LOCATIONS))
+    return outside_city(open_tables(spark, data_dir).camera_places())
+
+
+def _as_rows(rows: DataFrame, counts: dict[str, Column]) -> DataFrame:
+    totals = rows.agg(*(count.alias(rule) for rule, count in counts.items()))
+    return totals.unpivot([], None, "rule", "breaches")
 
 
 def _complain(values: DataFrame, problem: str, strict: bool) -> None:

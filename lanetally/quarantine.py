@@ -1,11 +1,12 @@
 """Where rejected records are kept, so that nothing is dropped without a trace."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lanetally.files import Folder
 from lanetally.operators.rows import no_rows
 from lanetally.operators.screening import REJECT_SCHEMA, Screened
-from lanetally.scratch import fresh_folder
+from lanetally.scratch import cached, fresh_folder
 
 
 class Quarantine:
@@ -22,8 +23,17 @@ class Quarantine:
 
     def add(self, rejects: DataFrame) -> None:
         """Append what is not listed yet, which makes a repeated or resumed run harmless."""
-        new = rejects.subtract(self.read()) if self._folder.names() else rejects.distinct()
-        new.write.mode("append").partitionBy("source").parquet(self._folder.path)
+        if not self._folder.names():
+            self._append(rejects.distinct())
+            return
+        with cached(rejects.distinct()) as found:
+            # Older downloads cannot hold a repeat, so most of the history is never read.
+            earliest = found.select(F.min("fetched_at")).scalar()
+            recent = self.read().where(F.isnull("fetched_at") | (F.col("fetched_at") >= earliest))
+            self._append(found.subtract(recent))
+
+    def _append(self, rejects: DataFrame) -> None:
+        rejects.write.mode("append").partitionBy("source").parquet(self._folder.path)
 
 
 def set_aside(screened: Screened, quarantine_dir: str | None = None) -> DataFrame:

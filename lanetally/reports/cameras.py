@@ -8,12 +8,12 @@ from lanetally.operators.components import connected_components
 from lanetally.operators.ordered import fold_earlier, previous, running_sum, slice_groups
 from lanetally.operators.rows import lookup, union_all
 from lanetally.plans.cameras import LIFETIME_SOURCES, lifetimes, location_activity
-from lanetally.plans.views import open_tables, read_table
+from lanetally.plans.views import open_tables
 from lanetally.programme import ISSUED_CATEGORY
 from lanetally.scratch import materialize
 from lanetally.sources.landing import PAGE_VERSION
 from lanetally.sources.pages import camera_page_fields
-from lanetally.store.schema import CAM_LOCATIONS, CAMERA_FACTS
+from lanetally.store.schema import CAMERA_FACTS
 
 TRACKED_SETTINGS = ("location", "speed_limit", "status")
 
@@ -105,7 +105,7 @@ def camera_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
 def camera_activity_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every camera with the totals of its traffic counts, violations and amber rejects."""
     tables = open_tables(spark, data_dir)
-    return activity_by_camera(*map(tables.read, (CAM_LOCATIONS, *CAMERA_FACTS)))
+    return activity_by_camera(tables.camera_places(), *map(tables.read, CAMERA_FACTS))
 
 
 def camera_status_history(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -115,4 +115,4 @@ def camera_status_history(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def camera_site_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both vendors' cameras grouped into physical sites."""
-    return group_into_sites(read_table(spark, data_dir, CAM_LOCATIONS))
+    return group_into_sites(open_tables(spark, data_dir).camera_places())

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from lanetally.functions.dates import month_of
 from lanetally.functions.numbers import AMOUNT_SUM_TYPE, sum_or_zero
 from lanetally.functions.text import empty_if_null, null_if_empty
+from lanetally.operators.selection import present
 from lanetally.plans.views import open_tables, read_table
 from lanetally.programme import ACCOUNTS, ALL_TYPES, CAMERA_TYPES
 from lanetally.reports.violations import monthly_issued
-from lanetally.store.schema import CAM_LOCATIONS, FINANCIAL, VIOLATIONS
+from lanetally.store.schema import FINANCIAL, VIOLATIONS
 
 
 def totals_by_programme(financial: DataFrame) -> DataFrame:
@@ -24,7 +25,7 @@ def totals_by_programme(financial: DataFrame) -> DataFrame:
     )
     return (
         financial.withColumn("program", F.explode(F.array(F.lit(ALL_TYPES), *owners)))
-        .dropna(subset="program")
+        .where(present("program"))
         .groupBy("program", month_of("ledger_posting_date").alias("month"))
         .agg(
             F.count("*").alias("entries"),
@@ -107,7 +108,8 @@ def program_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_per_violation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each programme's monthly revenue and spending per violation issued."""
     tables = open_tables(spark, data_dir)
-    return money_per_violation(*map(tables.read, (FINANCIAL, VIOLATIONS, CAM_LOCATIONS)))
+    financial, violations = tables.read(FINANCIAL), tables.read(VIOLATIONS)
+    return money_per_violation(financial, violations, tables.camera_places())
 
 
 def account_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from lanetally.functions.dates import month_of
 from lanetally.functions.text import trimmed
 from lanetally.operators.ordered import fold_earlier, running_sum, slice_groups
 from lanetally.operators.rows import lookup
+from lanetally.operators.selection import present
 from lanetally.plans.views import read_table
 from lanetally.scratch import materialize
 from lanetally.sources.landing import read_landed
@@ -17,7 +18,7 @@ from lanetally.store.schema import REJECTIONS
 def compare_officers(actions: DataFrame) -> DataFrame:
     """Each officer's workload and rejection rate beside that of the district's other officers."""
     officers = materialize(
-        actions.dropna(subset=["officer_name", "reviewed", "rejected"])
+        actions.where(present("officer_name", "reviewed", "rejected"))
         .groupBy("client_code", F.upper(trimmed("officer_name")).alias("officer"))
         .agg(
             F.count_distinct("action_date").alias("days"),
@@ -65,7 +66,8 @@ def rank_reasons(rejections: DataFrame) -> DataFrame:
 
 def officer_scorecard(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Each officer compared with colleagues in the same district."""
-    return compare_officers(parse_actions(read_landed(spark, landing_dir, "officer_workbooks")).rows)
+    workbooks = read_landed(spark, landing_dir, "officer_workbooks")
+    return compare_officers(parse_actions(workbooks).rows)
 
 
 def reject_reason_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from lanetally.functions.numbers import sum_or_zero
 from lanetally.functions.text import cleaned, empty_if_null, trimmed
 from lanetally.operators.asof import join_latest_reading
 from lanetally.operators.rows import latest_per_key, with_computed, without_copies
-from lanetally.operators.selection import at_numeric_location, of_site_type
+from lanetally.operators.selection import at_numeric_location, of_site_type, present
 from lanetally.period import ALL_DATES, REPORTING_WINDOW, DateWindow
 from lanetally.programme import ALL_LOCATIONS, ALL_TYPES, OVER_HEIGHT, RED_LIGHT, STATE
 from lanetally.scratch import materialize
@@ -28,7 +28,7 @@ SKETCH_LOG_SIZE = 14
 def with_violation_time(reviews: DataFrame, window: DateWindow = ALL_DATES) -> DataFrame:
     """The reviews whose event has a readable ``violation_time`` within ``window``."""
     timed = with_computed(reviews, "violation_time", twelve_hour_time("vio_date"))
-    return timed.dropna(subset="violation_time").where(window.contains(_violation_day()))
+    return timed.where(present("violation_time")).where(window.contains(_violation_day()))
 
 
 def approval_outcomes(
@@ -72,7 +72,7 @@ def expired_by_location(
         window.contains(F.to_date(twelve_hour_time("vio_date"))) & at_numeric_location(location)
     )
     return (
-        asked.dropna(subset=["location_code", "event_number"])
+        asked.where(present("location_code", "event_number"))
         .groupBy("location_code", "event_number")
         .agg(F.bool_or(F.col("stage") == "Expired").alias("has_expired"))
         .groupBy("location_code")
@@ -108,9 +108,9 @@ def straight_vs_right_turn(
     location: str = ALL_LOCATIONS,
 ) -> DataFrame:
     """Red-light events per camera and day by movement, each as its last review describes it."""
-    reviews = _reviews(spark, landing_dir, RED_LIGHT).dropna(subset="event_number")
+    reviews = _reviews(spark, landing_dir, RED_LIGHT).where(present("event_number"))
     events = latest_per_key(reviews, ["event_number"], ["review_id"])
-    located = events.dropna(subset="location_code").where(at_numeric_location(location))
+    located = events.where(present("location_code")).where(at_numeric_location(location))
 
     movement = F.lower(trimmed("movement"))
     straight, right_turn = F.count_if(movement == "straight"), F.count_if(movement == "right turn")
@@ -129,7 +129,7 @@ def violations_issued_by_location(
     spark: SparkSession, landing_dir: str, window: DateWindow = REPORTING_WINDOW
 ) -> DataFrame:
     """Issued red-light violations per camera within a window, and each camera's share."""
-    located = _issued(spark, landing_dir, RED_LIGHT).dropna(subset="location_code")
+    located = _issued(spark, landing_dir, RED_LIGHT).where(present("location_code"))
     issued = without_copies(located, "review_id", "location_code", "vio_date")
     # The grand total comes from these few rows instead of a second pass over the reviews.
     cameras = materialize(
@@ -149,7 +149,7 @@ def issued_without_passed_test(spark: SparkSession, landing_dir: str) -> DataFra
 
     The finding is ``untested`` without a test in the 24 hours before, else ``not passed``.
     """
-    located = _issued(spark, landing_dir, OVER_HEIGHT).dropna(subset="location_code")
+    located = _issued(spark, landing_dir, OVER_HEIGHT).where(present("location_code"))
     issued = with_violation_time(without_copies(located, "review_id", "location_code", "vio_date"))
     tests = parse_self_tests(read_landed(spark, landing_dir, "csv_reports")).rows.select(
         F.col("location_code").alias("camera"), "test_time", "result", "file_id", "record_no"
@@ -174,7 +174,7 @@ def issued_without_passed_test(spark: SparkSession, landing_dir: str) -> DataFra
 
 def approx_review_lag_quantiles(spark: SparkSession, landing_dir: str) -> DataFrame:
     """How many minutes events wait for their review, per camera type and queue."""
-    reviewed = _reviews(spark, landing_dir).dropna(subset="reviewed_at")
+    reviewed = _reviews(spark, landing_dir).where(present("reviewed_at"))
     reviews = without_copies(reviewed, "review_id", "cam_type", "queue", "vio_date", "reviewed_at")
     happened, decided = F.col("violation_time"), F.col("reviewed_at")
     minutes = F.floor(seconds_between(happened, decided) / 60)
@@ -198,7 +198,7 @@ def approx_rolling_distinct(spark: SparkSession, landing_dir: str, days: int = 3
     counted = {"events": "event_number", "locations": "location_code"}
     daily = (
         _reviews(spark, landing_dir)
-        .dropna(subset="reviewed_at")
+        .where(present("reviewed_at"))
         .groupBy("cam_type", F.to_date("reviewed_at").alias("day"))
         .agg(*(F.hll_sketch_agg(of, SKETCH_LOG_SIZE).alias(name) for name, of in counted.items()))
     )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lanetally.functions.dates import format_date
+from lanetally.operators.selection import present
 from lanetally.plans.views import read_table
 from lanetally.store.schema import TRAFFIC_COUNTS
 
@@ -65,7 +66,7 @@ def find_anomalies(traffic: DataFrame) -> DataFrame:
         .where(F.array_size(history) >= LEAST_HISTORY)
         .select("location_code", "date", "count", ((lower + upper) / 2).alias("usual"))
         .withColumn("direction", direction)
-        .dropna(subset="direction")
+        .where(present("direction"))
     )
 
 

@@ -7,13 +7,14 @@ from lanetally.functions.dates import month_of
 from lanetally.functions.numbers import sum_or_zero
 from lanetally.functions.text import null_if_empty
 from lanetally.operators.ordered import fold_earlier, previous, slice_groups
+from lanetally.operators.selection import present
 from lanetally.plans.categories import store_categories
 from lanetally.plans.views import open_tables, read_table
 from lanetally.programme import ISSUED_CATEGORY
 from lanetally.scratch import materialize
 from lanetally.sources.landing import read_landed
 from lanetally.sources.summary import COUNT_KEY, parse_summary
-from lanetally.store.schema import CAM_LOCATIONS, TRAFFIC_COUNTS, VIOLATIONS
+from lanetally.store.schema import TRAFFIC_COUNTS, VIOLATIONS
 from lanetally.store.tables import Store
 
 # The funnel's column for each violation category, from 0 up.
@@ -144,7 +145,7 @@ def restatements_by_age(versions: DataFrame) -> DataFrame:
 
     change = F.col("count") - F.col("earlier")
     return (
-        followed.dropna(subset="earlier")
+        followed.where(present("earlier"))
         .groupBy("violation_cat", F.datediff(F.to_date("fetched_at"), "date").alias("age_days"))
         .agg(
             F.count("*").alias("refetches"),
@@ -178,7 +179,7 @@ def violation_rate_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def issuance_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of camera events, by camera type and month, with subtotals."""
     tables = open_tables(spark, data_dir)
-    return funnel(tables.read(VIOLATIONS), tables.read(CAM_LOCATIONS))
+    return funnel(tables.read(VIOLATIONS), tables.camera_places())
 
 
 def top_cameras_by_month(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:

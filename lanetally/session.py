@@ -1,5 +1,6 @@
 """Starting a Spark session, and keeping it busy with independent jobs."""
 
+import os
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -20,6 +21,13 @@ TUNING = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording a Python call site for every column takes longer than planning the parsers.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A refresh generates more classes than the default cache of 100 can hold.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+LOCAL_TUNING = {
+    "spark.sql.shuffle.partitions": str(os.cpu_count()),
+    # A local disk lists years of day folders in less time than a listing job takes to start.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
 }
 
 
@@ -27,10 +35,15 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Get or start a tuned session. Without ``master`` it is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName("lanetally").config(map={**TUNING, **(settings or {})})
+    builder = SparkSession.builder.appName("lanetally").config(map=TUNING)
     if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+        builder = builder.master(master).config(map=LOCAL_TUNING if is_local(master) else {})
+    return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+def is_local(master: str) -> bool:
+    """Whether everything runs in one JVM."""
+    return master.partition("[")[0] == "local"
 
 
 def run_together(spark: SparkSession, jobs: Sequence[Callable[[], object]]) -> list:
@@ -38,6 +51,8 @@ def run_together(spark: SparkSession, jobs: Sequence[Callable[[], object]]) -> l
 
     Every job runs to its end before the first failure is raised.
     """
+    if len(jobs) == 1:
+        return [jobs[0]()]
     with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [job.result() for job in running]

@@ -117,6 +117,22 @@ def report_parameters(
     return set_aside(parse_parameters(definitions), quarantine_dir)
 
 
+def current_report_definitions(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The reports that each district can ask the portal for, by its newest usable answer."""
+    answers = parse_answers(read_landed(spark, landing_dir, "report_definitions")).rows
+    described = answers.select(
+        "client_code",
+        "report_name",
+        *FILE_VERSION,
+        F.col("answer.Definition.ReportId").alias("report_id"),
+        F.col("answer.Definition.ReportVersion").alias("report_version"),
+        F.col("answer.Definition.ReportDescription").alias("description"),
+        F.col("answer.Definition.DisabledYn").alias("disabled"),
+        F.array_size("answer.Parameters").alias("parameters"),
+    )
+    return latest_per_key(described, ["client_code", "report_name"], FILE_VERSION)
+
+
 def speed_camera_picklist(
     spark: SparkSession, landing_dir: str, quarantine_dir: str | None = None
 ) -> DataFrame:

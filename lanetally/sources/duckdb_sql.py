@@ -1,5 +1,7 @@
 """The parsed reports, restated in DuckDB SQL over views named after the landed tables."""
 
+from datetime import date, timedelta
+
 from lanetally.functions import duckdb_sql as sql
 
 NIGHTLY_WINDOW = "BETWEEN DATE '2023-12-02' AND DATE '2024-02-29'"
@@ -10,7 +12,8 @@ _LANE_MEASURES = """
     nov_issued warning_issued
 """.split()
 _LANE_NUMBERS = ", ".join(
-    f"{sql.whole(f'c[{place}]')} AS {name}" for place, name in enumerate(["lane", *_LANE_MEASURES], 3)
+    f"{sql.whole(f'c[{place}]')} AS {name}"
+    for place, name in enumerate(["lane", *_LANE_MEASURES], 3)
 )
 _LANE_SUMS = ", ".join(f"coalesce(sum({name}), 0)::BIGINT AS {name}" for name in _LANE_MEASURES)
 
@@ -30,14 +33,15 @@ SELECT date, location_code,
 FROM (
     SELECT r.* FROM ({LANE_REPORT_ROWS}) r JOIN lane_reports f USING (file_id)
     WHERE location_code IS NOT NULL
-    QUALIFY rank() OVER (PARTITION BY date, location_code ORDER BY fetched_at DESC, file_id DESC) = 1
+    QUALIFY 1 = rank() OVER (
+        PARTITION BY date, location_code ORDER BY fetched_at DESC, file_id DESC)
 )
 GROUP BY date, location_code
 """
 
-TRAFFIC_SHEET_CELLS = f"""
+_DESCRIBED_CELLS = f"""
 SELECT file_id, line_no::INT AS line_no, start_date + (place - 5)::INT AS date,
-       {sql.trim("c[1]")} AS location_code,
+       {sql.trim("c[1]")} AS location_code, {sql.trim("c[2]")} AS description,
        split_part({sql.decimal_text("cell")}, '.', 1)::BIGINT AS count, fetched_at
 FROM (SELECT *, string_split(line, chr(9)) AS c FROM traffic_sheets, {sql.lines("body")}),
      unnest(c) WITH ORDINALITY AS u(cell, place)
@@ -45,19 +49,44 @@ WHERE line_no > 3 AND len(c) = 5 + (end_date - start_date) AND place > 4
   AND location_code <> '' AND {sql.decimal_text("cell")} IS NOT NULL
 """
 
+TRAFFIC_SHEET_CELLS = f"SELECT * EXCLUDE (description) FROM ({_DESCRIBED_CELLS})"
+
+_DAY_COLUMNS = ", ".join(
+    f"max(count) FILTER (date = DATE '{day}') AS \"{day:%m/%d/%Y}\""
+    for day in (date(2023, 12, 2) + timedelta(offset) for offset in range(90))
+)
+
+SPEED_TRAFFIC_SHEET = f"""
+SELECT location_code, last(description ORDER BY date) AS description,
+       min(date) FILTER (count > 0) AS first_event, max(date) FILTER (count > 0) AS last_event,
+       {_DAY_COLUMNS}
+FROM (
+    FROM ({_DESCRIBED_CELLS}) WHERE date {NIGHTLY_WINDOW}
+    {sql.newest("location_code, date", "fetched_at", "file_id", "line_no")}
+)
+GROUP BY location_code
+"""
+
+TRAFFIC_COUNTS_BY_LOCATION = f"""
+SELECT location_code::VARCHAR AS location_code, ddate AS date, veh_pass::BIGINT AS count, fetched_at
+FROM vehicle_passes WHERE location_code IS NOT NULL AND ddate IS NOT NULL AND veh_pass IS NOT NULL
+{sql.newest("location_code, ddate", "fetched_at", "line_id")}
+"""
+
 SUMMARY_VERSIONS = r"""
 SELECT report_date AS date, ltrim(regexp_extract(locations, '^\d*'), '0') AS location_code,
        coalesce(list_position(
            ['1- In Process', '2- Vendor/City Non Violations',
             '3- Vendor/City Rejects(Controllable)', '4- Vendor/City Rejects(Uncontrollable)',
             '5- Violations Mailed'], category_label), 0) AS violation_cat,
-       description AS details, detail_count::BIGINT AS count, cam_type, fetched_at, line_id
+       description AS details, detail_count::BIGINT AS count, cam_type,
+       client_code, fetched_at, line_id
 FROM location_summary
 WHERE location_code <> '' AND description IS NOT NULL AND detail_count IS NOT NULL
 """
 
 LOCATION_SUMMARY_COUNTS = f"""
-SELECT * EXCLUDE (fetched_at, line_id) FROM ({SUMMARY_VERSIONS})
+SELECT * EXCLUDE (client_code, fetched_at, line_id) FROM ({SUMMARY_VERSIONS})
 {sql.newest("date, location_code, violation_cat, details", "fetched_at", "line_id")}
 """
 
@@ -204,6 +233,16 @@ SELECT file_id, parameter_no::INT AS parameter_no,
 FROM ({_USABLE_ANSWERS}), {_PARAMETERS}
 """
 
+CURRENT_REPORT_DEFINITIONS = f"""
+SELECT client_code, report_name, fetched_at, file_id,
+       (answer ->> '$.Definition.ReportId')::BIGINT AS report_id,
+       (answer ->> '$.Definition.ReportVersion')::BIGINT AS report_version,
+       answer ->> '$.Definition.ReportDescription' AS description,
+       (answer ->> '$.Definition.DisabledYn')::BOOLEAN AS disabled,
+       json_array_length(answer ->> 'Parameters')::INT AS parameters
+FROM ({_USABLE_ANSWERS}) {sql.newest("client_code, report_name", "fetched_at", "file_id")}
+"""
+
 SPEED_CAMERA_PICKLIST = f"""
 SELECT file_id, parameter_no::INT AS parameter_no, entry_no::INT AS entry_no, client_code,
        fetched_at, pieces[1] AS location_code, pieces[2] AS location

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lanetally.functions.addresses import query_address
 from lanetally.operators.rows import first_per_key, lookup
+from lanetally.operators.selection import present
 from lanetally.operators.similarity import edit_distance_join
 from lanetally.scratch import materialize
 from lanetally.sources.definitions import parse_picklists
@@ -74,4 +75,4 @@ def suggest_geocode_matches(
 def _camera_addresses(landing: Landing) -> DataFrame:
     on_pages = parse_camera_pages(landing.read("site_pages")).select("location")
     in_lists = parse_picklists(landing.read("report_definitions")).rows.select("location")
-    return on_pages.union(in_lists).dropna()
+    return on_pages.union(in_lists).where(present("location"))

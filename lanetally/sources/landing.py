@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanetally.operators.rows import no_rows
+from lanetally.operators.rows import no_rows, spread_small_scan
 
 LEDGER_COLUMNS = (
     "journal_entry_no",
@@ -88,6 +88,8 @@ FILE_VERSION = ("fetched_at", "file_id")
 LINE_VERSION = ("fetched_at", "line_id")
 PAGE_VERSION = ("fetched_at", "page_id")
 
+_COSTLY_TO_PARSE = ("lane_reports", "traffic_sheets")
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -123,7 +125,8 @@ class Landing:
     def read(self, table: str) -> DataFrame:
         if not self.has(table):
             return no_rows(self.spark, SCHEMAS[table])
-        return self._in_time(self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table)))
+        rows = self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
+        return self._in_time(spread_small_scan(rows) if table in _COSTLY_TO_PARSE else rows)
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """The table's files as a stream, in order of arrival. The table must be a folder."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lanetally.functions.dates import numeric_time
 from lanetally.functions.numbers import sum_or_zero, whole_number
-from lanetally.functions.text import cleaned
+from lanetally.functions.text import cleaned, is_filled
 from lanetally.operators.rows import latest_per_key
 from lanetally.operators.screening import Screened
 from lanetally.quarantine import set_aside
@@ -62,7 +62,7 @@ def parse_lanes(reports: DataFrame, require_code: bool = False) -> Screened:
         preamble=2,
         width=len(_READERS),
         day=F.col("report_date"),
-        require={"no location code": cleaned(cell(0)).isNotNull()} if require_code else None,
+        require={"no location code": is_filled(cell(0))} if require_code else None,
     )
     return lines.select(
         "file_id",
@@ -76,13 +76,9 @@ def parse_lanes(reports: DataFrame, require_code: bool = False) -> Screened:
 def sum_lanes(lanes: DataFrame) -> DataFrame:
     """Totals per camera within each file. Downloads are never added to each other."""
     described_on = F.when(F.col("location_description").isNotNull(), F.col("line_no"))
-    return (
-        lanes.where(F.col("location_code").isNotNull())
-        .groupBy("date", "location_code", *FILE_VERSION)
-        .agg(
-            F.min_by("location_description", described_on).alias("location_description"),
-            *(sum_or_zero(measure).alias(measure) for measure in MEASURES),
-        )
+    return lanes.groupBy("date", "location_code", *FILE_VERSION).agg(
+        F.min_by("location_description", described_on).alias("location_description"),
+        *(sum_or_zero(measure).alias(measure) for measure in MEASURES),
     )
 
 
@@ -115,4 +111,5 @@ def lane_report_rows(
 
 def lane_location_rollup(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The lanes of each speed camera rolled up to one row per day."""
-    return current_camera_totals(parse_lanes(read_landed(spark, landing_dir, "lane_reports")).rows)
+    reports = read_landed(spark, landing_dir, "lane_reports")
+    return current_camera_totals(parse_lanes(reports, require_code=True).rows)

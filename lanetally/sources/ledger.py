@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lanetally.functions.dates import posting_date
 from lanetally.functions.numbers import accounting_amount
-from lanetally.functions.text import trimmed
+from lanetally.functions.text import is_filled, trimmed
 from lanetally.operators.rows import latest_per_key
 from lanetally.operators.screening import Screened, screen_lines
 from lanetally.period import REPORTING_WINDOW, DateWindow
@@ -36,8 +36,8 @@ def parse_programme_ledger(lines: DataFrame, cam_type: str = ALL_TYPES) -> Scree
         lines.where(trimmed("legacy_account_no").isin(accounts) & _of_agency(AGENCY)),
         "ledger_lines",
         {
-            "no journal entry": trimmed("journal_entry_no") != "",
-            "no account": trimmed("account_no") != "",
+            "no journal entry": is_filled(F.col("journal_entry_no")),
+            "no account": is_filled(F.col("account_no")),
             "unreadable posting date": posting_date("ledger_posting_date").isNotNull(),
             "unreadable or oversized amount": accounting_amount("amount").isNotNull(),
         },

@@ -8,7 +8,7 @@ from lanetally.functions.markup import elements, first_element, text_of, without
 from lanetally.functions.text import empty_if_null, label_pieces, null_if_empty
 from lanetally.operators.rows import latest_per_key, with_computed
 from lanetally.operators.screening import Screened, screen
-from lanetally.operators.selection import of_site_type
+from lanetally.operators.selection import of_site_type, present
 from lanetally.period import REPORTING_SEASON, DateWindow
 from lanetally.programme import ALL_LOCATIONS_LABEL, ALL_TYPES, CITY, OVER_HEIGHT, SITE_TYPES
 from lanetally.quarantine import set_aside
@@ -110,7 +110,8 @@ def parse_deployments(pages: DataFrame, window: DateWindow, cam_type: str = ALL_
     nothing and a month without any is simply absent.
     """
     captures = pages.where((F.col("layout") == "deployments") & of_site_type(cam_type))
-    months = _newest_holding(captures, deployment_table(), ["client_code", "cam_type", "page_month"])
+    request = ["client_code", "cam_type", "page_month"]
+    months = _newest_holding(captures, deployment_table(), request)
     rows = months.select("page_id", "cam_type", F.posexplode(elements("fragment", "tr")))
     rows = with_computed(rows, "cells", elements("col", "td"))
     rows = rows.where(F.array_size("cells") == len(DEPLOYMENT_CELLS))
@@ -119,7 +120,7 @@ def parse_deployments(pages: DataFrame, window: DateWindow, cam_type: str = ALL_
     deployments = with_computed(rows, "deployment", F.struct(*values)).select(
         "page_id", (F.col("pos") + 1).alias("row_no"), "cam_type", "deployment.*"
     )
-    return deployments.dropna(subset=["start_time", "end_time"]).where(
+    return deployments.where(present("start_time", "end_time")).where(
         window.encloses(F.to_date("start_time"), F.to_date("end_time"))
     )
 

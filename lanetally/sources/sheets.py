@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanetally.functions.delimited import lines_of, tab_cells
+from lanetally.operators.rows import with_computed
 from lanetally.operators.screening import Screened, screen
 
 
@@ -25,17 +26,14 @@ def data_lines(
     The first ``preamble`` lines, the last ``footer`` lines and empty lines are layout. Of the
     rest, lines without exactly ``width`` cells or failing ``require`` are rejected.
     """
-    lines = lines_of(body)
-    if footer:
-        lines = F.slice(lines, 1, F.greatest(F.array_size(lines) - footer, F.lit(0)))
     numbered = (
-        files.select("*", F.posexplode(lines).alias("line_no", "line"))
+        files.select("*", F.posexplode(lines_of(body, footer)).alias("line_no", "line"))
         .drop(body)
-        .withColumns({"line_no": F.col("line_no") + 1, "cells": tab_cells("line")})
+        .withColumn("line_no", F.col("line_no") + 1)
         .where((F.col("line_no") > preamble) & (F.col("line") != ""))
     )
     return screen(
-        numbered,
+        with_computed(numbered, "cells", tab_cells("line")),
         source,
         {"wrong cell count": F.array_size("cells") == width, **(require or {})},
         origin=F.col("file_id"),

@@ -48,6 +48,7 @@ def parse_summary(lines: DataFrame) -> Screened:
         F.col("description").alias("details"),
         F.col("detail_count").cast("bigint").alias("count"),
         "cam_type",
+        "client_code",
         *LINE_VERSION,
     )
 
@@ -62,4 +63,4 @@ def location_summary_counts(
     """Current counts per day, camera and outcome. A restated count replaces the earlier one."""
     lines = read_landed(spark, landing_dir, "location_summary").where(of_site_type(cam_type))
     asked = parse_summary(lines).rows.where(window.contains(F.col("date")) & at_location(location))
-    return latest_per_key(asked, COUNT_KEY, LINE_VERSION).drop(*LINE_VERSION)
+    return latest_per_key(asked, COUNT_KEY, LINE_VERSION).drop("client_code", *LINE_VERSION)

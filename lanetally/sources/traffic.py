@@ -3,11 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lanetally.functions.dates import format_date
 from lanetally.functions.numbers import truncated_number
-from lanetally.functions.text import trimmed
+from lanetally.functions.text import is_filled, trimmed
+from lanetally.operators.rows import latest_per_key, with_computed
 from lanetally.operators.screening import Screened, screen_lines
+from lanetally.operators.selection import at_numeric_location
+from lanetally.period import ALL_DATES, REPORTING_WINDOW, DateWindow
+from lanetally.programme import ALL_LOCATIONS
 from lanetally.quarantine import set_aside
-from lanetally.sources.landing import LINE_VERSION, read_landed
+from lanetally.sources.landing import FILE_VERSION, LINE_VERSION, read_landed
 from lanetally.sources.sheets import cell, data_lines
 
 # Code, description, first and last event come before the day columns.
@@ -21,27 +26,27 @@ def parse_traffic_sheets(sheets: DataFrame) -> Screened:
     sheets of any width go through one plan.
     """
     days = F.datediff("end_date", "start_date") + 1
-    code = trimmed(cell(0))
     lines = data_lines(
         sheets.where(days > 0),
         "traffic_sheets",
         "body",
         preamble=3,
         width=days + _FIXED_CELLS,
-        require={"no location code": code != ""},
+        require={"no location code": is_filled(cell(0))},
     )
     day_cells = F.slice("cells", _FIXED_CELLS + 1, F.array_size("cells"))
-    counts = (
-        lines.rows.withColumn("location_code", code)
-        .select("*", F.posexplode(day_cells).alias("offset", "day_cell"))
-        .select(
-            "file_id",
-            "line_no",
-            F.date_add("start_date", F.col("offset")).alias("date"),
-            "location_code",
-            truncated_number("day_cell").alias("count"),
-            "fetched_at",
-        )
+    cameras = lines.rows.withColumns(
+        {"location_code": trimmed(cell(0)), "description": trimmed(cell(1))}
+    )
+    cells = cameras.select("*", F.posexplode(day_cells).alias("offset", "day_cell"))
+    counts = with_computed(cells, "count", truncated_number("day_cell")).select(
+        "file_id",
+        "line_no",
+        F.date_add("start_date", F.col("offset")).alias("date"),
+        "location_code",
+        "count",
+        "fetched_at",
+        "description",
     )
     return Screened(counts.where(F.col("count").isNotNull()), lines.rejects)
 
@@ -71,4 +76,45 @@ def traffic_sheet_cells(
 ) -> DataFrame:
     """Every traffic sheet unpivoted to camera, day and count; malformed lines are quarantined."""
     cells = parse_traffic_sheets(read_landed(spark, landing_dir, "traffic_sheets"))
-    return set_aside(cells, quarantine_dir)
+    return set_aside(cells, quarantine_dir).drop("description")
+
+
+def speed_traffic_sheet(
+    spark: SparkSession, landing_dir: str, window: DateWindow = REPORTING_WINDOW
+) -> DataFrame:
+    """The portal's sheet for any window, merged from all downloads: one column per day.
+
+    Each cell is the newest download's. The first and last event are the outermost days of the
+    window on which the camera counted a vehicle.
+    """
+    sheets = read_landed(spark, landing_dir, "traffic_sheets")
+    sheets = sheets.where(window.overlaps(F.col("start_date"), F.col("end_date")))
+    cells = parse_traffic_sheets(sheets).rows.where(window.contains(F.col("date")))
+    busy_day = F.when(F.col("count") > 0, F.col("date"))
+    # At most one entry for each day of the window.
+    days = F.collect_list(F.struct(format_date("date"), "count"))
+    cameras = (
+        latest_per_key(cells, ["location_code", "date"], [*FILE_VERSION, "line_no"])
+        .groupBy("location_code")
+        .agg(
+            F.max_by("description", "date").alias("description"),
+            F.min(busy_day).alias("first_event"),
+            F.max(busy_day).alias("last_event"),
+            F.map_from_entries(days).alias("days"),
+        )
+    )
+    headings = (f"{day:%m/%d/%Y}" for day in window.days())
+    return cameras.selectExpr("* EXCEPT (days)", *(f"days['{day}'] AS `{day}`" for day in headings))
+
+
+def traffic_counts_by_location(
+    spark: SparkSession,
+    landing_dir: str,
+    window: DateWindow = ALL_DATES,
+    location: str = ALL_LOCATIONS,
+) -> DataFrame:
+    """The red-light cameras' current daily vehicle counts, for one location or all."""
+    lines = read_landed(spark, landing_dir, "vehicle_passes")
+    asked = lines.where(window.contains(F.col("ddate")) & at_numeric_location(location))
+    versions = parse_vehicle_passes(asked).rows
+    return latest_per_key(versions, ["location_code", "date"], LINE_VERSION).drop("line_id")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lanetally.functions.dates import numeric_date
 from lanetally.functions.delimited import lines_of, tab_cells, under_heading
 from lanetally.functions.numbers import decimal_number, whole_number
-from lanetally.functions.text import null_if_empty, trimmed
+from lanetally.functions.text import is_filled, null_if_empty
 from lanetally.operators.rows import latest_per_key
 from lanetally.operators.screening import Screened, screen
 from lanetally.period import ALL_DATES, DateWindow
@@ -77,7 +77,7 @@ def parse_reject_reasons(workbooks: DataFrame) -> Screened:
         footer=1,
         width=F.array_size("header"),
         day=F.col("report_date"),
-        require={"no reason": trimmed(reason) != ""},
+        require={"no reason": is_filled(reason)},
     )
     return lines.after(sheets).select(
         "client_code",

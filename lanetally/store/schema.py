@@ -175,8 +175,9 @@ REJECTIONS = Table(
     traced=True,
 )
 
+LOOKUP_TABLES = (CAM_LOCATIONS, VIOLATION_CATEGORIES)
 FACT_TABLES = (TRAFFIC_COUNTS, VIOLATIONS, FINANCIAL, AMBER_TIME_REJECTS, REJECTIONS)
 CAMERA_FACTS = (TRAFFIC_COUNTS, VIOLATIONS, AMBER_TIME_REJECTS)
 
 # A table comes after the tables that it references.
-ALL_TABLES = (CAM_LOCATIONS, VIOLATION_CATEGORIES, *FACT_TABLES)
+ALL_TABLES = (*LOOKUP_TABLES, *FACT_TABLES)

@@ -14,9 +14,10 @@ time; a second one fails at its commit instead of overwriting the first.
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,7 @@ from lanetally.operators.rows import latest_per_key, no_rows
 from lanetally.period import ALL_DATES, DateWindow
 from lanetally.quarantine import Quarantine
 from lanetally.scratch import cached, fresh_folder
+from lanetally.session import run_together
 from lanetally.store.schema import Table
 
 # Where a row of a traced table came from. The last four order the versions of a key.
@@ -58,6 +60,10 @@ class Commit:
     loaded: dict[str, list[str]] = field(default_factory=dict)
     reflects: int = 0
 
+    def next(self, replaced: Sequence[str], written: Sequence[str], **state) -> Commit:
+        folders = sorted(set(self.folders) - set(replaced) | set(written))
+        return replace(self, number=self.number + 1, folders=folders, **state)
+
 
 @dataclass(frozen=True)
 class Changes:
@@ -122,39 +128,36 @@ class StoredTable:
         parts = (after - before, before - after, before & after)
         return Changes(*(self._scan(part).select(*self.table.columns) for part in parts))
 
-    def upsert(self, rows: DataFrame, overrule: bool = False) -> None:
+    def unused_folders(self, keep_commits: int = 7) -> list[str]:
+        """Data folders that none of the last commits lists: replaced days and failed writes.
+
+        They may be deleted while no writer runs. The store itself deletes nothing.
+        """
+        latest = self.commit().number
+        kept = range(max(0, latest - max(keep_commits, 1) + 1), latest + 1)
+        used = {folder for number in kept for folder in self.commit(number).folders}
+        found = (folder for name in self._data.names() for folder in self._folders_of(name))
+        return [f"{self._data.path}/{folder}" for folder in found if folder not in used]
+
+    def upsert(
+        self, rows: DataFrame, rejects: DataFrame | None = None, overrule: bool = False
+    ) -> None:
         """Insert or replace by key, rewriting only the days that gain or lose a row.
 
         In a traced table the newest version of a key wins whenever it arrives, unless
         ``overrule`` lets any incoming row beat the stored one. In other tables it always does.
         """
-        base = self.commit()
-        trace = VERSION_ORDER if self.table.traced else ()
-        order = ("_commit", *trace) if overrule else (*trace, "_commit")
-        with cached(self._stamped(rows, base)) as batch:
-            delivered = self._delivered(batch)
-            if not delivered:
-                return
-            replaced = self._folders_to_rewrite(base, batch, {day for _, day in delivered})
-            merged = self._scan(replaced).unionByName(batch)
-            written = self.write_files(latest_per_key(merged, self.table.key, order))
-        self._advance(base, replaced, written, loaded=_with_days(base.loaded, delivered))
+        self._change(lambda base: self._upserted(base, rows, overrule), rejects)
 
-    def insert_new(self, rows: DataFrame) -> None:
+    def insert_new(self, rows: DataFrame, rejects: DataFrame | None = None) -> None:
         """Add the keys not yet stored and rewrite nothing. For rows that never change."""
-        base = self.commit()
-        with cached(self._stamped(rows, base).distinct()) as batch:
-            days = {day for _, day in self._delivered(batch)}
-            stored = self._scan(_on_days(base.folders, days))
-            written = self.write_files(batch.join(stored, list(self.table.key), "left_anti"))
-        if written:
-            self._advance(base, [], written)
+        self._change(lambda base: self._extended(base, rows), rejects)
 
     def overwrite(self, rows: DataFrame, reflects: int = 0) -> None:
         """Make ``rows`` the whole table."""
         base = self.commit()
         written = self.write_files(self._stamped(rows, base))
-        self._advance(base, base.folders, written, reflects=reflects)
+        self._publish(base.next(base.folders, written, reflects=reflects))
 
     def write_files(self, rows: DataFrame) -> list[str]:
         """Write rows to a new folder without committing them; return their day folders."""
@@ -164,7 +167,37 @@ class StoredTable:
         laid_out = rows.hint("rebalance", *partition)
         laid_out = laid_out.sortWithinPartitions(*partition, *self.table.key)
         laid_out.write.partitionBy(*partition).parquet(f"{self._data.path}/{name}")
-        return [f"{name}/{day}" for day in self._data.names(name)] if partition else [name]
+        return self._folders_of(name)
+
+    def _folders_of(self, write: str) -> list[str]:
+        return [f"{write}/{day}" for day in self._data.names(write)] if self._partition else [write]
+
+    def _change(self, write: Callable[[Commit], Commit | None], rejects: DataFrame | None) -> None:
+        """Write rows and rejects side by side. No day is committed without its rejects."""
+        jobs = [partial(write, self.commit())]
+        if rejects is not None:
+            jobs.append(partial(self.quarantine.add, rejects))
+        if commit := run_together(self.spark, jobs)[0]:
+            self._publish(commit)
+
+    def _upserted(self, base: Commit, rows: DataFrame, overrule: bool) -> Commit | None:
+        trace = VERSION_ORDER if self.table.traced else ()
+        order = ("_commit", *trace) if overrule else (*trace, "_commit")
+        with cached(self._stamped(rows, base)) as batch:
+            delivered = self._delivered(batch)
+            if not delivered:
+                return None
+            replaced = self._folders_to_rewrite(base, batch, {day for _, day in delivered})
+            merged = self._scan(replaced).unionByName(batch)
+            written = self.write_files(latest_per_key(merged, self.table.key, order))
+        return base.next(replaced, written, loaded=_with_days(base.loaded, delivered))
+
+    def _extended(self, base: Commit, rows: DataFrame) -> Commit | None:
+        with cached(self._stamped(rows, base).distinct()) as batch:
+            days = {day for _, day in self._delivered(batch)}
+            stored = self._scan_key_range(_on_days(base.folders, days), batch)
+            written = self.write_files(batch.join(stored, list(self.table.key), "left_anti"))
+        return base.next([], written) if written else None
 
     def _stamped(self, rows: DataFrame, base: Commit) -> DataFrame:
         rows = rows.withColumn("_commit", F.lit(base.number + 1))
@@ -185,10 +218,18 @@ class StoredTable:
         others = set(base.folders) - set(_on_days(base.folders, days))
         if self.table.rows_can_move and others:
             keys = batch.select(*self.table.key).distinct()
-            former = self._scan(others).join(keys, list(self.table.key), "left_semi")
+            former = self._scan_key_range(others, batch).join(keys, keys.columns, "left_semi")
             days = days | {day for (day,) in former.select(self._partition).distinct().collect()}
         return _on_days(base.folders, days)
 
+    def _scan_key_range(self, folders: Collection[str], batch: DataFrame) -> DataFrame:
+        """Rows in the batch's range of keys. Where ids grow with time, this skips old files."""
+        if not folders:
+            return self._scan(folders)
+        leading = F.col(self.table.key[0])
+        lowest, highest = batch.agg(F.min(leading), F.max(leading)).first()
+        return self._scan(folders).where(leading.between(F.lit(lowest), F.lit(highest)))
+
     def _scan(self, folders: Collection[str]) -> DataFrame:
         schema = ", ".join(f"`{name}` {kind}" for name, kind in self._types.items())
         if not folders:
@@ -197,10 +238,6 @@ class StoredTable:
         paths = (f"{self._data.path}/{folder}" for folder in sorted(folders))
         return reader.option("basePath", self._data.path).parquet(*paths).select(*self._types)
 
-    def _advance(self, base: Commit, replaced: Sequence[str], written: list[str], **state) -> None:
-        folders = sorted(set(base.folders) - set(replaced) | set(written))
-        self._publish(replace(base, number=base.number + 1, folders=folders, **state))
-
     def _publish(self, commit: Commit) -> None:
         try:
             self._commits.publish_text(_commit_name(commit.number), json.dumps(asdict(commit)))
@@ -224,10 +261,6 @@ class Store:
     def read(self, table: Table) -> DataFrame:
         return self.open(table).read()
 
-    def occurrences(self, table: Table) -> DataFrame:
-        """Rows that show which keys the table has on which days."""
-        return self.read(table)
-
 
 def _commit_name(number: int) -> str:
     return f"{number:08d}.json"

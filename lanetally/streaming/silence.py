@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lanetally.operators.selection import present
 from lanetally.sources.landing import Landing
 from lanetally.store.schema import Field, Table
 from lanetally.store.tables import Store
@@ -23,7 +24,9 @@ SIGNS_OF_LIFE = Table(
 )
 
 
-def stream_signs_of_life(landing: Landing, store: Store, pacing: Pacing = CATCH_UP) -> StreamingQuery:
+def stream_signs_of_life(
+    landing: Landing, store: Store, pacing: Pacing = CATCH_UP
+) -> StreamingQuery:
     """Keep ``signs_of_life`` current: the days for which each camera has sent any count.
 
     A camera's stream state is its set of days. The calendar bounds it, and repeats and late
@@ -31,7 +34,7 @@ def stream_signs_of_life(landing: Landing, store: Store, pacing: Pacing = CATCH_
     """
     cameras = (
         landing.stream("vehicle_passes", pacing.files_per_batch)
-        .dropna(subset=["location_code", "ddate", "veh_pass"])
+        .where(present("location_code", "ddate", "veh_pass"))
         .groupBy("location_code")
         .agg(
             F.min("ddate").alias("first_date"),

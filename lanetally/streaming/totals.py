@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lanetally.functions.dates import hour_of, month_of
 from lanetally.functions.numbers import AMOUNT_SUM_TYPE, sum_or_zero
 from lanetally.functions.text import empty_if_null
+from lanetally.operators.selection import present
 from lanetally.plans.feeds import FINANCIAL_FACTS
 from lanetally.sources.landing import Landing
 from lanetally.store.schema import FINANCIAL, Field, Table
@@ -32,7 +33,11 @@ LEDGER_BALANCES = Table(
     key=("legacy_account_no", "month"),
 )
 
-_QUEUE_HOUR = (Field("hour", "timestamp_ntz"), Field("cam_type", "string"), Field("queue", "string"))
+_QUEUE_HOUR = (
+    Field("hour", "timestamp_ntz"),
+    Field("cam_type", "string"),
+    Field("queue", "string"),
+)
 _DECISIONS = (Field("approved", "bigint"), Field("disapproved", "bigint"))
 
 COUNTED_REVIEWS = Table(
@@ -77,7 +82,9 @@ def update_totals(
     totals.overwrite(updated.where(has_rows_left), reflects=latest.number)
 
 
-def stream_ledger_totals(landing: Landing, store: Store, pacing: Pacing = CATCH_UP) -> StreamingQuery:
+def stream_ledger_totals(
+    landing: Landing, store: Store, pacing: Pacing = CATCH_UP
+) -> StreamingQuery:
     """Keep the financial table and ``ledger_balances``, its monthly account totals, current."""
 
     def contribution(lines: DataFrame) -> DataFrame:
@@ -88,7 +95,9 @@ def stream_ledger_totals(landing: Landing, store: Store, pacing: Pacing = CATCH_
     return stream_facts(landing, store, FINANCIAL_FACTS, pacing, after_batch=update)
 
 
-def stream_review_totals(landing: Landing, store: Store, pacing: Pacing = CATCH_UP) -> StreamingQuery:
+def stream_review_totals(
+    landing: Landing, store: Store, pacing: Pacing = CATCH_UP
+) -> StreamingQuery:
     """Keep ``hourly_reviews``, the throughput per queue and hour, current.
 
     Copies of a review have the same time, so a repeat is looked for on its own day only.
@@ -101,7 +110,7 @@ def stream_review_totals(landing: Landing, store: Store, pacing: Pacing = CATCH_
 
     reviews = (
         landing.stream("review_details", pacing.files_per_batch)
-        .dropna(subset="reviewed_at")
+        .where(present("reviewed_at"))
         .withColumns({"hour": hour_of("reviewed_at"), "queue": empty_if_null("queue")})
         .select(*COUNTED_REVIEWS.columns)
     )
