@@ -48,5 +48,6 @@ def under_heading(cells: Column | str, header: Column | str, heading: Column | s
 
 
 def _unquoted(field: Column) -> Column:
-    inner = F.regexp_replace(field, rf'^"({_QUOTED_TEXT})"?', "$1")
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    inside, after = (F.regexp_extract(field, rf'(?s)^"({_QUOTED_TEXT})"?(.*)', n) for n in (1, 2))
+    text = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+    return F.when(field.startswith('"'), text).otherwise(field)

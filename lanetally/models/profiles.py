@@ -37,15 +37,14 @@ def weekday_profiles(traffic: DataFrame) -> DataFrame:
 def cluster_profiles(profiles: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
     """Add a k-means ``cluster`` to each profile, numbered from the quietest weekend up."""
     profiles = materialize(profiles)
-    size = profiles.count()
-    if size == 0:
+    shapes = profiles.groupBy("profile").agg(F.count("*").alias("cameras"))
+    size = shapes.count()
+    if size < 2:
         return profiles.withColumn("cluster", F.lit(0))
 
     # Seeding samples by position, so the layout is made to depend on the data alone.
     points = (
-        profiles.groupBy("profile")
-        .agg(F.count("*").alias("cameras"))
-        .repartition(1 + size // PROFILES_PER_TASK, "profile")
+        shapes.repartition(1 + size // PROFILES_PER_TASK, "profile")
         .sortWithinPartitions("profile")
         .withColumn("features", array_to_vector("profile"))
     )

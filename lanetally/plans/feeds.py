@@ -56,15 +56,10 @@ class Feed:
 
 @dataclass(frozen=True)
 class Facts:
-    """A fact table and its feeds.
-
-    With ``loads_overrule``, what a batch load brings replaces a stored row of the same key even
-    if that row came from a feed of higher precedence.
-    """
+    """A fact table and its feeds."""
 
     table: Table
     feeds: tuple[Feed, ...]
-    loads_overrule: bool = False
 
 
 def financial_facts(cam_type: str = ALL_TYPES) -> Facts:
@@ -90,7 +85,6 @@ TRAFFIC_FACTS = Facts(
         Feed("traffic_sheets", parse_traffic_sheets, spans=("start_date", "end_date")),
         Feed("vehicle_passes", parse_vehicle_passes, precedence=1),
     ),
-    loads_overrule=True,
 )
 VIOLATION_FACTS = Facts(
     schema.VIOLATIONS,

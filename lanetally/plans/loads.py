@@ -36,11 +36,13 @@ def load_facts(
     window: DateWindow = ALL_DATES,
     force: bool = False,
     days_per_commit: int | None = None,
+    overrule: bool = False,
 ) -> StoredTable:
     """Load one fact table.
 
     With ``days_per_commit`` a long backfill commits as it goes, so that a restart has only the
-    unfinished part of the window to do.
+    unfinished part of the window to do. A stored row yields only to a version that outranks it,
+    so the order of loads does not matter; with ``overrule`` it yields to whatever is loaded.
     """
     table = create_with_lookups(store, facts.table)
     feeds = available_feeds(landing, facts)
@@ -48,7 +50,7 @@ def load_facts(
         due = [rows for feed in feeds if (rows := _due_rows(landing, table, feed, part, force))]
         if due:
             batch = Screened.union(due)
-            table.upsert(batch.rows, batch.rejects, facts.loads_overrule)
+            table.upsert(batch.rows, batch.rejects, overrule)
     log.info("Loaded %s, now at commit %d", facts.table.name, table.commit().number)
     return table
 

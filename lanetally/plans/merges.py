@@ -92,7 +92,7 @@ def incremental_traffic_load(
     """An unforced second load, which adds only each feed's missing days; ``run`` tells which."""
     landing, store = Landing(spark, landing_dir), Store(spark, store_dir)
     first = load_facts(landing.fetched_before(cutoff), store, TRAFFIC_FACTS).commit()
-    stored = load_facts(landing, store, TRAFFIC_FACTS)
+    stored = load_facts(landing, store, TRAFFIC_FACTS, overrule=True)
     run = F.when(F.col("_commit") <= first.number, 1).otherwise(2)
     return stored.read(with_trace=True).select(*stored.table.columns, run.alias("run"))
 

@@ -195,7 +195,7 @@ class StoredTable:
     def _extended(self, base: Commit, rows: DataFrame) -> Commit | None:
         with cached(self._stamped(rows, base).distinct()) as batch:
             days = {day for _, day in self._delivered(batch)}
-            stored = self._scan_key_range(_on_days(base.folders, days), batch)
+            stored = self._scan_key_range(self._folders_on(base, days), batch)
             written = self.write_files(batch.join(stored, list(self.table.key), "left_anti"))
         return base.next([], written) if written else None
 
@@ -212,15 +212,20 @@ class StoredTable:
         day = F.col(self._partition) if self._partition else F.lit(None)
         return batch.select(feed.alias("feed"), day.alias("day")).distinct().collect()
 
-    def _folders_to_rewrite(self, base: Commit, batch: DataFrame, days: set[date]) -> list[str]:
+    def _folders_on(self, base: Commit, days: set[date]) -> list[str]:
+        """The folders that hold ``days``; for a table without days, all of them."""
         if not self._partition:
             return base.folders
-        others = set(base.folders) - set(_on_days(base.folders, days))
+        names = {str(day) for day in days}
+        return [folder for folder in base.folders if folder.rpartition("=")[2] in names]
+
+    def _folders_to_rewrite(self, base: Commit, batch: DataFrame, days: set[date]) -> list[str]:
+        others = set(base.folders) - set(self._folders_on(base, days))
         if self.table.rows_can_move and others:
             keys = batch.select(*self.table.key).distinct()
             former = self._scan_key_range(others, batch).join(keys, keys.columns, "left_semi")
             days = days | {day for (day,) in former.select(self._partition).distinct().collect()}
-        return _on_days(base.folders, days)
+        return self._folders_on(base, days)
 
     def _scan_key_range(self, folders: Collection[str], batch: DataFrame) -> DataFrame:
         """Rows in the batch's range of keys. Where ids grow with time, this skips old files."""
@@ -266,11 +271,6 @@ def _commit_name(number: int) -> str:
     return f"{number:08d}.json"
 
 
-def _on_days(folders: Sequence[str], days: Collection[date]) -> list[str]:
-    names = {str(day) for day in days}
-    return [folder for folder in folders if folder.rpartition("=")[2] in names]
-
-
 def _with_days(loaded: dict[str, list[str]], delivered: list[tuple]) -> dict[str, list[str]]:
     days = {feed: set(known) for feed, known in loaded.items()}
     for feed, day in delivered:

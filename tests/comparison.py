@@ -1,6 +1,8 @@
 """Comparing a Spark result with a DuckDB statement over the same landed tables."""
 
 import math
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -44,6 +46,22 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, result.select(*(columns or result.columns)).collect()), key=_order)
 
 
+def physical_plan(result: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(StringIO()) as printed:
+        result.explain(mode=mode)
+    return printed.getvalue()
+
+
+def edit_distance(first: str, second: str) -> int:
+    """The textbook dynamic programme, over code points."""
+    row = list(range(len(second) + 1))
+    for number, ours in enumerate(first, 1):
+        above, row = row, [number]
+        for index, theirs in enumerate(second):
+            row.append(min(above[index] + (ours != theirs), above[index + 1] + 1, row[-1] + 1))
+    return row[-1]
+
+
 def _order(row: tuple) -> list:
     return [(v is not None, round(v, 6) if isinstance(v, float) else v) for v in row]
 
