@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lanetally.catalog import named_queries
 from lanetally.period import ALL_DATES, DateWindow
+from lanetally.plans import folders
+from lanetally.plans.cameras import CODES_WITHOUT_CAMERA
 from lanetally.plans.feeds import ALL_FACTS
-from lanetally.plans.folders import land_exports, load_lane_folders, load_ledger_folder
 from lanetally.plans.publish import publish_to_database
 from lanetally.plans.refresh import refresh, table_totals
 from lanetally.session import build_session
@@ -20,18 +21,28 @@ from lanetally.sources.exports import EXPORT_HEADINGS
 from lanetally.sources.landing import PROVIDERS, Landing
 from lanetally.store.schema import ALL_TABLES
 from lanetally.store.tables import Store
+from lanetally.streaming import silence, totals
 from lanetally.streaming.ingest import stream_facts
 from lanetally.streaming.pacing import Pacing
-from lanetally.streaming.silence import stream_signs_of_life
-from lanetally.streaming.totals import stream_ledger_totals, stream_review_totals
 
 STREAMS = {
     **{name: partial(stream_facts, facts=facts) for name, facts in ALL_FACTS.items()},
-    "ledger_balances": stream_ledger_totals,
-    "hourly_reviews": stream_review_totals,
-    "signs_of_life": stream_signs_of_life,
+    "ledger_balances": totals.stream_ledger_totals,
+    "hourly_reviews": totals.stream_review_totals,
+    "signs_of_life": silence.stream_signs_of_life,
 }
 
+STORED_TABLES = (
+    *ALL_TABLES,
+    CODES_WITHOUT_CAMERA,
+    folders.LANE_ROWS,
+    folders.LEDGER_LINES,
+    totals.LEDGER_BALANCES,
+    totals.COUNTED_REVIEWS,
+    totals.HOURLY_REVIEWS,
+    silence.SIGNS_OF_LIFE,
+)
+
 # Options of the query command that are handed to the query's parameter of the same name.
 QUERY_OPTIONS = {
     "store_dir": str,
@@ -62,11 +73,11 @@ def build_parser(today: date | None = None) -> argparse.ArgumentParser:
     parser.add_argument("-q", "--quiet", action="store_true", help="log warnings only")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, run, *folders: str) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable, *positionals: str) -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         options.set_defaults(run=run)
-        for folder in folders:
-            options.add_argument(folder)
+        for positional in positionals:
+            options.add_argument(positional)
         return options
 
     options = command("refresh", _refresh, "landing_dir", "store_dir")
@@ -135,17 +146,17 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _land(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append dated folders of raw CSV exports to a landed table."""
-    land_exports(args.folder, Landing(spark, args.landing_dir), args.table, _window(args))
+    folders.land_exports(args.folder, Landing(spark, args.landing_dir), args.table, _window(args))
 
 
 def _load_lane_files(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store dated folders of raw lane reports as typed rows."""
-    load_lane_folders(args.folder, Store(spark, args.store_dir), _window(args))
+    folders.load_lane_folders(args.folder, Store(spark, args.store_dir), _window(args))
 
 
 def _load_ledger_files(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store a folder of ledger CSV files as a table."""
-    load_ledger_folder(args.folder, Store(spark, args.store_dir))
+    folders.load_ledger_folder(args.folder, Store(spark, args.store_dir))
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -174,7 +185,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the data folders that no recent commit needs."""
-    for stored in map(Store(spark, args.store_dir).open, ALL_TABLES):
+    for stored in map(Store(spark, args.store_dir).open, STORED_TABLES):
         if stored.exists():
             for folder in stored.unused_folders(args.keep_commits):
                 print(folder)

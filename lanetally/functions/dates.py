@@ -6,8 +6,9 @@ Times are wall-clock values without a zone, whatever the session's time zone is.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lanetally.functions.text import PADDING
+from lanetally.functions.text import PADDING, as_column
 
+_MONTHS = "Jan,Feb,Mar,Apr,May,Jun,Jul,Aug,Sep,Oct,Nov,Dec"
 _YEAR = r"(?!0000)\d{4}"
 _NUMERIC_DAY = rf"\d\d?/\d\d?/{_YEAR}"
 _NAMED_DAY = r"([A-Za-z]{3}) +(\d\d?)"
@@ -40,9 +41,23 @@ def named_time(text: Column | str) -> Column:
 
 
 def twelve_hour_time(text: Column | str) -> Column:
-    """A time from ``Nov  5 2023  2:03PM``, where spaces pad the day and the hour."""
+    """A time from ``Nov  5 2023  2:03PM``, with any number of spaces between the parts.
+
+    The largest table is full of these. Nearly all have exactly that width and are read by
+    position, at less than half the cost of parsing them.
+    """
+    text = as_column(text)
+    day, year, hour, minute = (
+        F.substring(text, start, width).try_cast("int")
+        for start, width in ((5, 2), (8, 4), (13, 2), (16, 2))
+    )
+    month = F.find_in_set(F.substring(text, 1, 3), F.lit(_MONTHS))
+    hour = hour % 12 + F.when(text.endswith("PM"), 12).otherwise(0)
+    is_aligned = text.rlike(rf"^[A-Z][a-z][a-z] [ \d]\d {_YEAR} ( [1-9]|1[012]):\d\d[AP]M\z")
+    by_position = F.try_make_timestamp_ntz(year, month, day, hour, minute, F.lit(0))
+
     form = rf"{_NAMED_DAY} +({_YEAR}) +(\d\d?:\d\d[AaPp][Mm])"
-    return _read(text, form, "MMM", "d", "yyyy", "h:mma")
+    return F.when(is_aligned, by_position).otherwise(_read(text, form, "MMM", "d", "yyyy", "h:mma"))
 
 
 def any_time(text: Column | str) -> Column:

@@ -25,8 +25,7 @@ def decimal_text(text: str) -> str:
 
 def amount(text: str) -> str:
     signed = f"replace(regexp_replace(coalesce({clean(text)}, '0'), '[$,)]', '', 'g'), '(', '-')"
-    number = _matching(signed, r"-?\d{1,15}(\.\d+)?")
-    return f"TRY_CAST({number} AS DECIMAL(12,2))"
+    return f"TRY_CAST({decimal_text(signed)} AS DECIMAL(12,2))"
 
 
 def rounded(number: str, precision: int, scale: int) -> str:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lanetally.functions.text import PADDING, cleaned
+from lanetally.functions.text import PADDING, as_column, is_filled
 
 # An optional minus and up to 15 digits, then perhaps a fraction. Commas may stand anywhere.
 _WHOLE = r",*+-?(?:,*+\d){1,15}+,*+"
@@ -15,29 +15,28 @@ AMOUNT_SUM_TYPE = "decimal(22,2)"
 
 def whole_number(text: Column | str) -> Column:
     """A bigint from text like ``' 1,234'``."""
-    return _numeral(text, PADDING + _WHOLE + PADDING).try_cast("bigint")
+    return _numeral(text, _WHOLE).try_cast("bigint")
 
 
 def decimal_number(text: Column | str) -> Column:
     """A double from text like ``'1,234.5'``."""
-    return _numeral(text, PADDING + _DECIMAL + PADDING).try_cast("double")
+    return _numeral(text, _DECIMAL).try_cast("double")
 
 
 def truncated_number(text: Column | str) -> Column:
     """A decimal number cut toward zero, exactly: the fraction never passes through a double."""
-    numeral = _numeral(text, PADDING + _DECIMAL + PADDING)
-    return F.substring_index(numeral, ".", 1).try_cast("bigint")
+    return F.substring_index(_numeral(text, _DECIMAL), ".", 1).try_cast("bigint")
 
 
 def accounting_amount(text: Column | str) -> Column:
     """Money rounded to cents: ``'($1,234.56)'`` is -1234.56, and a blank is 0."""
-    signed = F.translate(F.coalesce(cleaned(text), F.lit("0")), "($)", "-")
-    return _numeral(signed, _DECIMAL).try_cast(AMOUNT_TYPE)
+    signed = _numeral(F.translate(text, "($,)", "-"), _DECIMAL)
+    return F.when(is_filled(text), signed).otherwise("0").try_cast(AMOUNT_TYPE)
 
 
 def sum_or_zero(value: Column | str, where: Column | None = None) -> Column:
     """The sum over the rows that meet ``where``, which is 0 and not null without values."""
-    return F.zeroifnull(F.sum(value if where is None else F.when(where, _column(value))))
+    return F.zeroifnull(F.sum(value if where is None else F.when(where, as_column(value))))
 
 
 def log_odds(probability: Column) -> Column:
@@ -48,10 +47,9 @@ def _numeral(text: Column | str, form: str) -> Column:
     """The bare number in text of ``form``.
 
     Checking first is stricter than ``try_cast`` alone, and spares it an exception per blank cell.
+    Plain digits, which most cells are, take a short cut.
     """
-    text = _column(text)
-    return F.when(text.rlike(rf"^{form}\z"), F.regexp_replace(text, r"[^-.\d]", ""))
-
-
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
+    text = as_column(text)
+    return F.when(text.rlike(r"^\d{1,15}\z"), text).when(
+        text.rlike(rf"^{PADDING}{form}{PADDING}\z"), F.regexp_replace(text, r"[^-.\d]", "")
+    )

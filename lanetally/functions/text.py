@@ -10,14 +10,21 @@ PADDING = r"\p{IsWhite_Space}*+"
 LABEL_SEPARATOR = " - "
 
 
+def as_column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value
+
+
 def trimmed(text: Column | str) -> Column:
     """Text without Unicode white space at either end; SQL's trim knows only the space."""
-    return F.regexp_extract(text, r"(?sU)\S(?:.*\S)?", 0)
+    text = as_column(text)
+    # Most text has visible ASCII at both ends, and passing it through is three times as fast.
+    is_bare = text.rlike(r"(?s)^[!-~].*+(?<=[!-~])")
+    return F.when(is_bare, text).otherwise(F.regexp_extract(text, r"(?sU)\S(?:.*\S)?", 0))
 
 
-def is_filled(text: Column) -> Column:
+def is_filled(text: Column | str) -> Column:
     """Whether the text has anything but white space."""
-    return text.rlike(r"(?U)\S")
+    return as_column(text).rlike(r"(?U)\S")
 
 
 def null_if_empty(text: Column | str) -> Column:

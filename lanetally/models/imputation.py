@@ -132,7 +132,8 @@ def _linked_days(patterns: DataFrame, days: int) -> np.ndarray:
         known = _vector(groups, "int")
         touched = F.array_distinct(F.transform("slots", lambda slot: F.get(known, slot)))
         merges = (
-            patterns.select(F.array_min(touched).alias("lowest"), F.explode(touched).alias("group"))
+            patterns.withColumn("lowest", F.array_min(touched))
+            .withColumn("group", F.explode(touched))
             .where(F.col("lowest") < F.col("group"))
             .groupBy("group")
             .agg(F.min("lowest"))

@@ -1,4 +1,4 @@
-"""The chance that reviewers reject an event, for ordering their queue."""
+"""The chance that an event is rejected, for ordering the review queue."""
 
 from datetime import date
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lanetally.functions.dates import epoch, seconds_between
 from lanetally.operators.rows import latest_per_key, union_all
+from lanetally.scratch import materialize
 
 
 def join_latest_reading(
@@ -31,6 +32,7 @@ def join_latest_reading(
     reach = int(look_back.total_seconds())
     period = F.floor(F.col("_second") / reach)
 
+    events = materialize(events)
     moments = (
         events.select(key, event_time)
         .distinct()

@@ -12,7 +12,7 @@ from lanetally.operators.rows import latest_per_key, union_all
 from lanetally.operators.screening import Screened, screen
 from lanetally.operators.selection import present
 from lanetally.programme import SPEED
-from lanetally.scratch import materialize
+from lanetally.scratch import materialize_all
 from lanetally.sources.definitions import parse_picklists
 from lanetally.sources.geocodes import geocode
 from lanetally.sources.landing import Landing
@@ -81,11 +81,7 @@ def codes_without_camera(activity: DataFrame, cameras: DataFrame) -> DataFrame:
 
 
 def camera_sightings(landing: Landing) -> Screened:
-    """Every mention of a camera on a page or in a picklist, with the coordinates of its address.
-
-    A speed camera whose address cannot be placed is rejected. One listed without an address is
-    kept, as is every camera that has a page of its own.
-    """
+    """Every mention of a camera on a page or in a picklist, with the coordinates of its address."""
     on_pages = parse_camera_pages(landing.read("site_pages")).where(F.col("site_code") != "")
     on_pages = on_pages.select(
         F.col("site_code").alias("location_code"),
@@ -103,22 +99,29 @@ def camera_sightings(landing: Landing) -> Screened:
         landing.read("geocode_candidates"),
         spread_by=["file_id", "entry_no"],
     )
+    return Screened(sightings, picklists.rejects)
+
 
+def drop_unplaced(sightings: Screened) -> Screened:
+    """Reject the speed cameras whose address has no coordinates.
+
+    One that is listed without an address is kept, as is every camera with a page of its own.
+    """
     is_speed = F.col("cam_type") == SPEED
     has_no_address = is_speed & (F.col("location") == "")
     is_placed = (F.col("lat") != 0) & (F.col("long") != 0)
-    sightings = sightings.withColumns(
+    rows = sightings.rows.withColumns(
         {"is_speed": is_speed}
         | {axis: F.when(~has_no_address, F.col(axis)) for axis in ("lat", "long")}
     )
     return screen(
-        sightings,
+        rows,
         "report_definitions",
         {"speed camera without coordinates": ~is_speed | has_no_address | is_placed},
         origin=F.col("file_id"),
         position=F.concat_ws(".", "parameter_no", "entry_no"),
         record=F.concat_ws(LABEL_SEPARATOR, "location_code", "location"),
-    ).after(picklists)
+    ).after(sightings)
 
 
 def newest_sightings(sightings: DataFrame) -> DataFrame:
@@ -149,8 +152,9 @@ def load_cameras(landing: Landing, store: Store, facts: Mapping[Table, DataFrame
         if not landing.has(source):
             log.warning("Skipping %s for %s: source not available", source, CAM_LOCATIONS.name)
 
-    activity = materialize(location_activity(facts).drop("row_count"))
-    sightings = camera_sightings(landing)
+    found = camera_sightings(landing)
+    activity, located = materialize_all([location_activity(facts).drop("row_count"), found.rows])
+    sightings = drop_unplaced(Screened(located, found.rejects))
     table = store.create(CAM_LOCATIONS)
     table.upsert(dated_cameras(newest_sightings(sightings.rows), activity), sightings.rejects)
 

@@ -1,21 +1,28 @@
 """Publishing the seven tables to a reporting database that enforces their constraints."""
 
+import logging
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext, suppress
 from functools import partial
-from uuid import uuid4
+from urllib.parse import urlparse
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lanetally.files import Folder
 from lanetally.operators.rows import lookup, union_all
 from lanetally.operators.screening import Screened, screen
 from lanetally.period import ALL_DATES, DateWindow
 from lanetally.plans.views import Tables, open_tables
 from lanetally.quarantine import Quarantine
-from lanetally.scratch import fresh_folder, materialize
+from lanetally.scratch import fresh_folder, materialize, shared_root
 from lanetally.session import is_local, run_together
 from lanetally.store.database import Database
 from lanetally.store.schema import FACT_TABLES, LOOKUP_TABLES, Table
 
+log = logging.getLogger(__name__)
+
 URL_SETTING = "spark.lanetally.database.url"
 
 
@@ -85,20 +92,31 @@ def publish_to_database(
     """Publish the seven tables and report how many rows of each went and were held back.
 
     The JDBC ``url`` may also come from the setting ``spark.lanetally.database.url``. Without one,
-    a local session rehearses against an in-memory database.
+    a local session rehearses against an embedded database that is then thrown away.
     """
-    database = Database(spark, url or spark.conf.get(URL_SETTING, None) or rehearsal_url(spark))
+    url = url or spark.conf.get(URL_SETTING, None)
     held_back = Quarantine(spark, quarantine_dir or fresh_folder(spark, "held-back"))
-    return publish(open_tables(spark, data_dir), database, held_back, window)
+    with nullcontext(Database(spark, url)) if url else rehearsal_database(spark) as database:
+        return publish(open_tables(spark, data_dir), database, held_back, window)
 
 
-def rehearsal_url(spark: SparkSession) -> str:
-    """A new in-memory Derby database. Only this JVM sees it, so it cannot serve a cluster."""
-    if not is_local(spark.sparkContext.master):
+@contextmanager
+def rehearsal_database(spark: SparkSession) -> Iterator[Database]:
+    """A new Derby database inside this JVM. No other process sees it, so no cluster can use it."""
+    root = urlparse(shared_root(spark))
+    if not is_local(spark.sparkContext.master) or root.scheme not in ("", "file"):
         raise ValueError(f"A cluster needs the URL of a database; pass one or set {URL_SETTING}")
+    log.warning("No database URL is given, so this is a rehearsal and nothing is published")
+
     # Derby would otherwise leave a log file in the working directory.
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
-    return f"jdbc:derby:memory:{uuid4().hex};create=true"
+    url = f"jdbc:derby:{Folder(spark, root.path).make_temporary('lanetally-rehearsal')}/database"
+    try:
+        yield Database(spark, f"{url};create=true")
+    finally:
+        # Derby reports a successful shutdown as an exception.
+        with suppress(Py4JJavaError):
+            spark._jvm.java.sql.DriverManager.getConnection(f"{url};shutdown=true")
 
 
 def _outcome(table: Table, order: int, screened: Screened, database_rows: int) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lanetally.files import Folder
 from lanetally.operators.rows import latest_per_key, union_all
+from lanetally.operators.screening import Screened
 from lanetally.plans import cameras
 from lanetally.plans.categories import category_rows
 from lanetally.plans.feeds import ALL_FACTS
@@ -69,7 +70,7 @@ class LandedTables(Tables):
 
     def rejects(self, table: Table) -> DataFrame:
         if table == CAM_LOCATIONS:
-            return cameras.camera_sightings(self._landing).rejects.distinct()
+            return self._sightings().rejects.distinct()
         feeds = ALL_FACTS[table.name].feeds
         parsed = (feed.parse(self._landing.read(feed.source)) for feed in feeds)
         return union_all(screened.rejects for screened in parsed).distinct()
@@ -87,7 +88,10 @@ class LandedTables(Tables):
         return self._cameras().select(*_PLACE_COLUMNS)
 
     def _cameras(self) -> DataFrame:
-        return cameras.newest_sightings(cameras.camera_sightings(self._landing).rows)
+        return cameras.newest_sightings(self._sightings().rows)
+
+    def _sightings(self) -> Screened:
+        return cameras.drop_unplaced(cameras.camera_sightings(self._landing))
 
 
 def open_tables(spark: SparkSession, data_dir: str) -> Tables:

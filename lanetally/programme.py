@@ -34,7 +34,7 @@ VIOLATION_CATEGORIES = {
 UNKNOWN_CATEGORY = 0
 ISSUED_CATEGORY = 5
 
-# The statuses that a reviewer can give an event.
+# The statuses that the review of an event can end in.
 REVIEW_STATUSES = (
     "Approved",
     "Sent To Supervisor",

@@ -1,7 +1,6 @@
 """Checks of the reporting tables against the constraints that their schema declares."""
 
 import logging
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +11,7 @@ from lanetally.operators.selection import present
 from lanetally.plans.cameras import codes_without_camera, location_activity
 from lanetally.plans.views import open_tables
 from lanetally.programme import LATITUDE_RANGE, LONGITUDE_RANGE
-from lanetally.scratch import materialize
-from lanetally.session import run_together
+from lanetally.scratch import materialize, materialize_all
 from lanetally.store.schema import (
     ALL_TABLES,
     AMBER_TIME_REJECTS,
@@ -122,13 +120,11 @@ def text_length_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every key and not-null constraint of the seven tables, with the rows that break it."""
     tables = open_tables(spark, data_dir)
-
-    def constrained_columns(table: Table) -> DataFrame:
-        columns = dict.fromkeys([*table.required, *table.references])
-        return materialize(tables.read(table).select(*columns))
-
-    jobs = [partial(constrained_columns, table) for table in ALL_TABLES]
-    rows = dict(zip(ALL_TABLES, run_together(spark, jobs)))
+    constrained = [
+        tables.read(table).select(*sorted({*table.required, *table.references}))
+        for table in ALL_TABLES
+    ]
+    rows = dict(zip(ALL_TABLES, materialize_all(constrained)))
     return union_all(constraint_breaches(rows[table], table, rows) for table in ALL_TABLES)
 
 

@@ -1,4 +1,4 @@
-"""What reviewers made of red-light and over-height events."""
+"""The outcomes of reviewing red-light and over-height events."""
 
 from datetime import timedelta
 
@@ -155,7 +155,7 @@ def issued_without_passed_test(spark: SparkSession, landing_dir: str) -> DataFra
         F.col("location_code").alias("camera"), "test_time", "result", "file_id", "record_no"
     )
     tested = join_latest_reading(
-        issued.withColumn("camera", F.col("location_code").cast("string")),
+        issued.drop("vio_date").withColumn("camera", F.col("location_code").cast("string")),
         tests,
         key="camera",
         event_time="violation_time",

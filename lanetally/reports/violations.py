@@ -171,7 +171,7 @@ def violation_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def violation_rate_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A trend per camera that shows whether drivers trigger it less often over time."""
+    """A trend per camera that shows whether motorists trigger it less often over time."""
     tables = open_tables(spark, data_dir)
     return rate_trends(camera_days(tables.read(TRAFFIC_COUNTS), tables.read(VIOLATIONS)))
 

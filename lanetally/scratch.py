@@ -2,14 +2,15 @@
 
 import logging
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lanetally.files import Folder
-from lanetally.session import is_local
+from lanetally.session import is_local, run_together
 
 log = logging.getLogger(__name__)
 
@@ -45,6 +46,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_all(tables: Sequence[DataFrame]) -> list[DataFrame]:
+    """``materialize`` independent tables side by side."""
+    return run_together(tables[0].sparkSession, [partial(materialize, rows) for rows in tables])
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for several actions. Lineage stays, so a lost block is computed again."""

@@ -15,6 +15,8 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A nightly batch is small in bytes but opens one file per day; keep it on several cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Let a small cached batch shrink to a few partitions as well.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

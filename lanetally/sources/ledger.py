@@ -36,8 +36,8 @@ def parse_programme_ledger(lines: DataFrame, cam_type: str = ALL_TYPES) -> Scree
         lines.where(trimmed("legacy_account_no").isin(accounts) & _of_agency(AGENCY)),
         "ledger_lines",
         {
-            "no journal entry": is_filled(F.col("journal_entry_no")),
-            "no account": is_filled(F.col("account_no")),
+            "no journal entry": is_filled("journal_entry_no"),
+            "no account": is_filled("account_no"),
             "unreadable posting date": posting_date("ledger_posting_date").isNotNull(),
             "unreadable or oversized amount": accounting_amount("amount").isNotNull(),
         },

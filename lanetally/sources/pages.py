@@ -155,8 +155,9 @@ def _newest_holding(pages: DataFrame, fragment: Column, key: list[str]) -> DataF
 
 
 def _deployment_value(name: str, index: int) -> Column:
-    content = first_element(F.get("cells", index), "p")
+    cell = F.get("cells", index)
+    content = first_element(cell, "p")
     if name == "id":
-        content = first_element(content, "a")
+        content = F.when(content.isNotNull(), first_element(cell, "a"))
     read = named_time if name.endswith("_time") else empty_if_null
     return read(text_of(content)).alias(name)

@@ -14,6 +14,8 @@ time; a second one fails at its commit instead of overwriting the first.
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
@@ -41,6 +43,8 @@ TRACE_COLUMNS = {
 }
 VERSION_ORDER = ("_precedence", "_fetched_at", "_record_id", "_line_no")
 
+FOLDERS_PER_DAY = 16
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer committed to the table first. Nothing was changed; run again."""
@@ -60,6 +64,9 @@ class Commit:
     loaded: dict[str, list[str]] = field(default_factory=dict)
     reflects: int = 0
 
+    def folders_on(self, days: Collection[date | None]) -> list[str]:
+        return [folder for folder in self.folders if _day_of(folder) in days]
+
     def next(self, replaced: Sequence[str], written: Sequence[str], **state) -> Commit:
         folders = sorted(set(self.folders) - set(replaced) | set(written))
         return replace(self, number=self.number + 1, folders=folders, **state)
@@ -93,7 +100,7 @@ class StoredTable:
             self._types["_day"] = "date"
 
     def exists(self) -> bool:
-        return bool(self._commits.names())
+        return not self._lacks_commit(0)
 
     def create(self) -> StoredTable:
         """Start the table empty unless it exists."""
@@ -103,10 +110,10 @@ class StoredTable:
 
     def commit(self, number: int | None = None) -> Commit:
         """The commit with that number, or the latest."""
-        names = self._commits.names() if number is None else [_commit_name(number)]
-        if not names:
+        if not self.exists():
             raise FileNotFoundError(f"There is no table at {self.path}")
-        commit = Commit(**json.loads(self._commits.read_text(names[-1])))
+        name = _commit_name(self._latest_number() if number is None else number)
+        commit = Commit(**json.loads(self._commits.read_text(name)))
         if commit.schema != self.table.ddl:
             raise ValueError(f"{self.path} holds ({commit.schema}), not ({self.table.ddl})")
         return commit
@@ -150,7 +157,10 @@ class StoredTable:
         self._change(lambda base: self._upserted(base, rows, overrule), rejects)
 
     def insert_new(self, rows: DataFrame, rejects: DataFrame | None = None) -> None:
-        """Add the keys not yet stored and rewrite nothing. For rows that never change."""
+        """Add the keys not yet stored, for rows that never change.
+
+        A day is rewritten only to merge its folders once it has collected many.
+        """
         self._change(lambda base: self._extended(base, rows), rejects)
 
     def overwrite(self, rows: DataFrame, reflects: int = 0) -> None:
@@ -194,10 +204,12 @@ class StoredTable:
 
     def _extended(self, base: Commit, rows: DataFrame) -> Commit | None:
         with cached(self._stamped(rows, base).distinct()) as batch:
-            days = {day for _, day in self._delivered(batch)}
-            stored = self._scan_key_range(self._folders_on(base, days), batch)
-            written = self.write_files(batch.join(stored, list(self.table.key), "left_anti"))
-        return base.next([], written) if written else None
+            touched = base.folders_on({day for _, day in self._delivered(batch)})
+            per_day = Counter(map(_day_of, touched))
+            merged = [folder for folder in touched if per_day[_day_of(folder)] >= FOLDERS_PER_DAY]
+            new = batch.join(self._scan_key_range(touched, batch), list(self.table.key), "anti")
+            written = self.write_files(self._scan(merged).unionByName(new))
+        return base.next(merged, written) if written else None
 
     def _stamped(self, rows: DataFrame, base: Commit) -> DataFrame:
         rows = rows.withColumn("_commit", F.lit(base.number + 1))
@@ -212,20 +224,13 @@ class StoredTable:
         day = F.col(self._partition) if self._partition else F.lit(None)
         return batch.select(feed.alias("feed"), day.alias("day")).distinct().collect()
 
-    def _folders_on(self, base: Commit, days: set[date]) -> list[str]:
-        """The folders that hold ``days``; for a table without days, all of them."""
-        if not self._partition:
-            return base.folders
-        names = {str(day) for day in days}
-        return [folder for folder in base.folders if folder.rpartition("=")[2] in names]
-
     def _folders_to_rewrite(self, base: Commit, batch: DataFrame, days: set[date]) -> list[str]:
-        others = set(base.folders) - set(self._folders_on(base, days))
+        others = set(base.folders) - set(base.folders_on(days))
         if self.table.rows_can_move and others:
             keys = batch.select(*self.table.key).distinct()
             former = self._scan_key_range(others, batch).join(keys, keys.columns, "left_semi")
             days = days | {day for (day,) in former.select(self._partition).distinct().collect()}
-        return self._folders_on(base, days)
+        return base.folders_on(days)
 
     def _scan_key_range(self, folders: Collection[str], batch: DataFrame) -> DataFrame:
         """Rows in the batch's range of keys. Where ids grow with time, this skips old files."""
@@ -243,6 +248,16 @@ class StoredTable:
         paths = (f"{self._data.path}/{folder}" for folder in sorted(folders))
         return reader.option("basePath", self._data.path).parquet(*paths).select(*self._types)
 
+    def _lacks_commit(self, number: int) -> bool:
+        return not self._commits.exists(_commit_name(number))
+
+    def _latest_number(self) -> int:
+        """Found by bisection, because a stream leaves too many commits to list each time."""
+        beyond = 1
+        while not self._lacks_commit(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2, key=self._lacks_commit) - 1
+
     def _publish(self, commit: Commit) -> None:
         try:
             self._commits.publish_text(_commit_name(commit.number), json.dumps(asdict(commit)))
@@ -271,6 +286,12 @@ def _commit_name(number: int) -> str:
     return f"{number:08d}.json"
 
 
+def _day_of(folder: str) -> date | None:
+    """The day in a folder's name; None in a table that is not stored by day."""
+    _, _, partition = folder.partition("/")
+    return date.fromisoformat(partition.partition("=")[2]) if partition else None
+
+
 def _with_days(loaded: dict[str, list[str]], delivered: list[tuple]) -> dict[str, list[str]]:
     days = {feed: set(known) for feed, known in loaded.items()}
     for feed, day in delivered:

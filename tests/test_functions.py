@@ -43,7 +43,9 @@ READINGS = {
         "-$0.005": Decimal("-0.01"),
         "9999999999.994": Decimal("9999999999.99"),
         "9999999999.995": None,
-        "$ 5": None,
+        "$ 5": 5,
+        "($ 5)": None,
+        "$": None,
         "(-5)": None,
         "see note": None,
         "  ": 0,
@@ -64,6 +66,10 @@ READINGS = {
     dates.twelve_hour_time: {
         "Nov  1 2020  5:30PM ": datetime(2020, 11, 1, 17, 30),
         "Jan 1 1900 12:00AM": datetime(1900, 1, 1),
+        "Mar 10 2024  2:30AM": datetime(2024, 3, 10, 2, 30),
+        "Dec 31 2023 12:05AM": datetime(2023, 12, 31, 0, 5),
+        "Dec 31 2023 12:05PM": datetime(2023, 12, 31, 12, 5),
+        **dict.fromkeys(["Feb 30 2024  1:00PM", "Abc  1 2020  1:30PM", "Nov  1 2020  1:60PM"]),
         **dict.fromkeys(["Feb 30 2024 1:00PM", "Nov 1 2020 13:30PM", "Abc 1 2020 1:30PM", "###"]),
     },
     dates.any_time: {

@@ -1,19 +1,23 @@
-"""Publishing, against an in-memory database inside the test's own JVM."""
+"""Publishing, against a database embedded in the test's own JVM."""
 
 import pytest
 
-from lanetally.plans.publish import publish_to_database, rehearsal_url
+from lanetally.plans.publish import publish_to_database, rehearsal_database
 from lanetally.plans.views import read_table
 from lanetally.quarantine import Quarantine
 from lanetally.store import schema
-from lanetally.store.database import Database
 from tests.awkward import AWKWARD_TABLES
 from tests.builders import at, camera_page, frame, jan, passes, workbook
 from tests.comparison import rows_of
 
 
-def test_tables_are_upserted_and_refusable_rows_held_back(spark, land, tmp_path):
-    database = Database(spark, rehearsal_url(spark))
+@pytest.fixture
+def database(spark):
+    with rehearsal_database(spark) as embedded:
+        yield embedded
+
+
+def test_tables_are_upserted_and_refusable_rows_held_back(spark, database, land, tmp_path):
     padded = [workbook(reasons=["Dark \t1\t0\t1", "Dark\t2\t0\t2", "Fog \t3\t0\t3"])]
     landing = land(**AWKWARD_TABLES | {"officer_workbooks": padded})
     held_back = str(tmp_path / "held-back")
@@ -49,8 +53,8 @@ def test_tables_are_upserted_and_refusable_rows_held_back(spark, land, tmp_path)
     assert rows_of(database.read(schema.CAM_LOCATIONS))[1][:2] == ("1001", "New St")
 
 
-def test_a_refused_merge_changes_nothing_and_leaves_no_staging_table(spark):
-    database, table = Database(spark, rehearsal_url(spark)), schema.AMBER_TIME_REJECTS
+def test_a_refused_merge_changes_nothing_and_leaves_no_staging_table(spark, database):
+    table = schema.AMBER_TIME_REJECTS
     database.create(schema.CAM_LOCATIONS)
     database.create(table)
     event = (1, None, 7, at(8), 3, "first")

@@ -61,6 +61,15 @@ def test_new_keys_are_added_without_a_rewrite(spark, notes):
     assert set(before.folders) < set(notes.commit().folders)
 
 
+def test_a_day_with_many_folders_is_merged(spark, notes, monkeypatch):
+    monkeypatch.setattr("lanetally.store.tables.FOLDERS_PER_DAY", 3)
+    added = [(number, jan(1), "late") for number in range(4, 8)]
+    for row in added:
+        notes.insert_new(frame(spark, NOTES.ddl, [row]))
+    assert rows_of(notes.read()) == FIRST_ROWS + added
+    assert (notes.commit().number, len(notes.commit().folders_on([jan(1)]))) == (5, 2)
+
+
 def test_a_window_prunes_day_folders(notes):
     rows = notes.read(DateWindow(jan(2), jan(2)))
     assert rows_of(rows) == [FIRST_ROWS[1]]
