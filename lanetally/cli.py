@@ -51,6 +51,7 @@ QUERY_OPTIONS = {
     "cam_type": str,
     "account": str,
     "agency": str,
+    "report_name": str,
     "today": date.fromisoformat,
     "cutoff": date.fromisoformat,
 }

@@ -56,10 +56,12 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to a smaller ``table`` when one key may match a large share of them.
 
-    Each key is salted by the ``spread_by`` columns. That also gives both sides a shuffle of
-    their own, which adaptive execution needs to split a partition further, or to broadcast the
-    table once it has measured it as small.
+    A table within the session's broadcast limit is broadcast. Beyond it, each key is salted by
+    the ``spread_by`` columns. That also gives both sides a shuffle of their own, which adaptive
+    execution needs in order to split a partition that is still too large.
     """
+    if _estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold():
+        return rows.join(F.broadcast(table), list(on), how)
     salt = F.pmod(F.xxhash64(*spread_by), F.lit(LOOKUP_SALTS)).cast("int")
     every_salt = F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_SALTS - 1)))
     copies = table.withColumn("_salt", every_salt)
@@ -73,7 +75,7 @@ def spread_small_scan(scan: DataFrame) -> DataFrame:
     for every core is returned as it is.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    size = int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+    size = _estimated_bytes(scan)
     tasks = min(cores, size // _LEAST_PARSE_BYTES)
     if tasks < 2 or size >= cores * _LEAST_SPLIT_BYTES:
         return scan
@@ -87,3 +89,8 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     would parse each document again. Filters stop at a generator.
     """
     return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's own estimate, which PySpark has no public call for."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from lanetally.functions.text import empty_if_null, label_pieces, trimmed
 from lanetally.operators.rows import first_per_key, latest_per_key, with_computed
 from lanetally.operators.screening import Screened, screen
+from lanetally.operators.selection import at_location
+from lanetally.programme import ALL_LOCATIONS
 from lanetally.quarantine import set_aside
 from lanetally.sources.landing import FILE_VERSION, read_landed
 from lanetally.sources.lanes import parse_lanes
@@ -110,10 +112,15 @@ def with_current_address(cameras: DataFrame, definitions: DataFrame) -> DataFram
 
 
 def report_parameters(
-    spark: SparkSession, landing_dir: str, quarantine_dir: str | None = None
+    spark: SparkSession,
+    landing_dir: str,
+    report_name: str | None = None,
+    quarantine_dir: str | None = None,
 ) -> DataFrame:
-    """The parameters of the portal's reports; error answers are quarantined."""
+    """The parameters of one of the portal's reports or of all; error answers are quarantined."""
     definitions = read_landed(spark, landing_dir, "report_definitions")
+    if report_name:
+        definitions = definitions.where(F.col("report_name") == report_name)
     return set_aside(parse_parameters(definitions), quarantine_dir)
 
 
@@ -141,10 +148,12 @@ def speed_camera_picklist(
     return set_aside(parse_picklists(definitions), quarantine_dir)
 
 
-def speed_camera_address_lookup(spark: SparkSession, landing_dir: str) -> DataFrame:
+def speed_camera_address_lookup(
+    spark: SparkSession, landing_dir: str, location: str = ALL_LOCATIONS
+) -> DataFrame:
     """The current address of every speed camera that has reported; null when it is not listed."""
     lanes = parse_lanes(read_landed(spark, landing_dir, "lane_reports"), require_code=True).rows
-    cameras = lanes.select("client_code", "location_code").distinct()
+    cameras = lanes.where(at_location(location)).select("client_code", "location_code").distinct()
     return with_current_address(cameras, read_landed(spark, landing_dir, "report_definitions"))
 
 

@@ -8,6 +8,7 @@ from lanetally.functions.numbers import sum_or_zero, whole_number
 from lanetally.functions.text import cleaned, is_filled
 from lanetally.operators.rows import latest_per_key
 from lanetally.operators.screening import Screened
+from lanetally.period import ALL_DATES, DateWindow
 from lanetally.quarantine import set_aside
 from lanetally.sources.landing import FILE_VERSION, read_landed
 from lanetally.sources.sheets import cell, data_lines
@@ -109,7 +110,10 @@ def lane_report_rows(
     return set_aside(lanes, quarantine_dir).drop("fetched_at")
 
 
-def lane_location_rollup(spark: SparkSession, landing_dir: str) -> DataFrame:
+def lane_location_rollup(
+    spark: SparkSession, landing_dir: str, window: DateWindow = ALL_DATES
+) -> DataFrame:
     """The lanes of each speed camera rolled up to one row per day."""
     reports = read_landed(spark, landing_dir, "lane_reports")
-    return current_camera_totals(parse_lanes(reports, require_code=True).rows)
+    asked = reports.where(window.contains(F.col("report_date")))
+    return current_camera_totals(parse_lanes(asked, require_code=True).rows)

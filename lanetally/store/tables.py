@@ -120,9 +120,10 @@ class StoredTable:
 
     def read(self, window: DateWindow = ALL_DATES, with_trace: bool = False) -> DataFrame:
         """The committed rows. ``with_trace`` adds their origin and the commit that wrote them."""
-        rows = self._scan(self.commit().folders)
+        folders = self.commit().folders
         if self._partition:
-            rows = rows.where(window.contains(F.col(self._partition)))
+            folders = [folder for folder in folders if _day_of(folder) in window]
+        rows = self._scan(folders)
         return rows if with_trace else rows.select(*self.table.columns)
 
     def loaded_days(self, *feeds: str) -> set[date]:

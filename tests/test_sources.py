@@ -153,6 +153,16 @@ def test_only_the_first_match_of_the_newest_picklist_gives_the_address(spark, aw
     ]
 
 
+def test_portal_reports_can_be_narrowed_down(spark, awkward_dir):
+    parameters = definitions.report_parameters(spark, awkward_dir, report_name="OTHER")
+    assert rows_of(parameters, "parameter_no", "option_count") == [(1, None), (2, 0)]
+    address = definitions.speed_camera_address_lookup(spark, awkward_dir, location="VRW3")
+    assert rows_of(address, "address") == [("2 Lost Ln",)]
+    totals = lanes.lane_location_rollup(spark, awkward_dir, DateWindow(jan(9)))
+    assert rows_of(totals, "date") == [(jan(16),)]
+    assert "GreaterThanOrEqual(report_date,2024-01-09)" in physical_plan(totals, "formatted")
+
+
 def test_camera_page_fields(spark, awkward_dir):
     fields = {row[0]: row[2:] for row in rows_of(pages.camera_page_fields(spark, awkward_dir))}
     created = ("2", "Dec 30, 2020", "clerk")

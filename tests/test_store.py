@@ -70,10 +70,11 @@ def test_a_day_with_many_folders_is_merged(spark, notes, monkeypatch):
     assert (notes.commit().number, len(notes.commit().folders_on([jan(1)]))) == (5, 2)
 
 
-def test_a_window_prunes_day_folders(notes):
+def test_a_window_or_a_filter_prunes_day_folders(notes):
     rows = notes.read(DateWindow(jan(2), jan(2)))
-    assert rows_of(rows) == [FIRST_ROWS[1]]
-    assert "PartitionFilters: [isnotnull(day" in physical_plan(rows)
+    assert (rows_of(rows), len(rows.inputFiles())) == ([FIRST_ROWS[1]], 1)
+    filtered = notes.read().where(F.col("day") == jan(2))
+    assert "PartitionFilters: [isnotnull(day" in physical_plan(filtered)
 
 
 def test_a_failing_write_leaves_the_old_table(spark, notes, monkeypatch):
