@@ -65,7 +65,8 @@ def lifetimes(activity: DataFrame) -> DataFrame:
 
     firsts = per_source("first_date")
     first, last = F.coalesce(*firsts), F.coalesce(*per_source("last_date"))
-    sources = map(F.when, map(F.isnotnull, firsts), LIFETIME_SOURCES.values())
+    names = LIFETIME_SOURCES.values()
+    sources = (F.when(day.isNotNull(), name) for day, name in zip(firsts, names))
     return activity.groupBy("location_code").agg(
         first.alias("first_date"),
         last.alias("last_date"),

@@ -59,14 +59,16 @@ def refresh(
 ) -> None:
     """Bring the whole store up to date. After a failure, simply run it again.
 
-    Cameras come last so that their dates reflect the facts just loaded. Without
-    ``rebuild_cameras`` they are built only if the store has none yet.
+    Cameras come last so that their dates reflect the facts just loaded, and from pages of any
+    age so that none is left behind. Without ``rebuild_cameras`` they are built only if the store
+    has none yet.
     """
     for table in ALL_TABLES:
         store.create(table)
     refresh_facts(landing, store, window, force, days_per_commit)
     if rebuild_cameras or not store.open(CAM_LOCATIONS).commit().folders:
-        load_cameras(landing, store, {table: store.read(table) for table in CAMERA_FACTS})
+        facts = {table: store.read(table) for table in CAMERA_FACTS}
+        load_cameras(landing.fetched_since(None), store, facts)
 
 
 def load_cameras_alone(landing: Landing, store: Store) -> StoredTable:

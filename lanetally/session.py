@@ -1,46 +1,53 @@
 """Starting a Spark session, and keeping it busy with independent jobs."""
 
-import os
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# No result depends on these settings, so any other session serves as well.
-TUNING = {
+# No result depends on any of these settings, so another session serves as well.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
+    # Recording a Python call site for every column takes longer than planning the parsers.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A refresh generates more classes than the default cache of 100 can hold.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+TUNING = {
     # Split a skewed join even when that costs the next aggregation a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A nightly batch is small in bytes but opens one file per day; keep it on several cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Let a small cached batch shrink to a few partitions as well.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # The JVM never compiles a longer method, and the widest parsers would generate one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording a Python call site for every column takes longer than planning the parsers.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # A refresh generates more classes than the default cache of 100 can hold.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-}
-LOCAL_TUNING = {
-    "spark.sql.shuffle.partitions": str(os.cpu_count()),
-    # A local disk lists years of day folders in less time than a listing job takes to start.
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
 }
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Get or start a tuned session. Without ``master`` it is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName("lanetally").config(map=TUNING)
+    """Get or start a session. Its tuning yields to ``settings`` and to ``spark-submit --conf``."""
+    builder = SparkSession.builder.appName("lanetally")
     if master:
-        builder = builder.master(master).config(map=LOCAL_TUNING if is_local(master) else {})
-    return builder.config(map=dict(settings or {})).getOrCreate()
+        builder = builder.master(master)
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+
+    context, tuning = spark.sparkContext, dict(TUNING)
+    if is_local(context.master):
+        tuning["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+        # A local disk lists years of day folders in less time than a listing job takes to start.
+        tuning["spark.sql.sources.parallelPartitionDiscovery.threshold"] = "10000"
+    for name, value in tuning.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def is_local(master: str) -> bool:

@@ -1,6 +1,6 @@
 """The camera site's CSV downloads: queue summaries, self tests and pending approvals."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -68,18 +68,13 @@ def current_records(downloads: DataFrame, report: CsvReport) -> Screened:
     """The well-formed records of the newest successful answer to each request."""
     answers = with_header(downloads, report).where("succeeded")
     records = split_records(latest_per_key(answers, report.request, FILE_VERSION))
-    require: Mapping[str, Column] = {"wrong field count": fits_header()}
-    day = None
+    require, day = {"wrong field count": fits_header()}, None
     if report.read_date:
         records = with_computed(records, "dated", report.read_date(field(report.heading)))
         day = F.to_date("dated")
-        require = {
-            **require,
-            "unreadable date": day.isNotNull(),
-            "date outside the requested window": day.between(
-                F.col("start_date"), F.col("end_date")
-            ),
-        }
+        is_inside = day.between(F.col("start_date"), F.col("end_date"))
+        require["unreadable date"] = day.isNotNull()
+        require["date outside the requested window"] = is_inside
     return screen(
         records,
         "csv_reports",

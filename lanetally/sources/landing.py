@@ -88,7 +88,7 @@ FILE_VERSION = ("fetched_at", "file_id")
 LINE_VERSION = ("fetched_at", "line_id")
 PAGE_VERSION = ("fetched_at", "page_id")
 
-_COSTLY_TO_PARSE = ("lane_reports", "traffic_sheets")
+_COSTLY_TO_PARSE = ("lane_reports", "traffic_sheets", "ledger_lines")
 
 
 @dataclass(frozen=True)
@@ -112,8 +112,8 @@ class Landing:
         """The area as it stood at ``moment``, a date or a zoneless datetime."""
         return replace(self, until=moment)
 
-    def fetched_since(self, moment: date) -> Landing:
-        """Only what was downloaded at ``moment`` or later."""
+    def fetched_since(self, moment: date | None) -> Landing:
+        """Only what was downloaded at ``moment`` or later; None lifts the limit."""
         return replace(self, since=moment)
 
     def has(self, table: str) -> bool:
