@@ -25,6 +25,8 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
 
 
 def _is_query(name: str, function: Callable) -> bool:
-    parameters = inspect.signature(function).parameters.values()
-    required = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
-    return not name.startswith("_") and required in _FIRST_PARAMETERS
+    signature = inspect.signature(function)
+    if name.startswith("_") or signature.return_annotation is not DataFrame:
+        return False
+    required = [p.name for p in signature.parameters.values() if p.default is p.empty]
+    return required in _FIRST_PARAMETERS

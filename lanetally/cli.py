@@ -47,6 +47,7 @@ STORED_TABLES = (
 QUERY_OPTIONS = {
     "store_dir": str,
     "quarantine_dir": str,
+    "report_dir": str,
     "location": str,
     "cam_type": str,
     "account": str,

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanetally.scratch import materialize
+from lanetally.scratch import fresh_folder, materialize
 
 log = logging.getLogger(__name__)
 
@@ -16,13 +16,24 @@ class Evaluated:
     """Predicted ``rows`` and the mean loss of model and baseline; None without any outcome."""
 
     rows: DataFrame
+    measure: str
     model_loss: float | None
     baseline_loss: float | None
 
+    def report(self, report_dir: str | None = None) -> None:
+        """Log both losses and append them to a Parquet table, which shows a model's drift."""
+        log.info("%s: model %s, baseline %s", self.measure, self.model_loss, self.baseline_loss)
+        spark = self.rows.sparkSession
+        losses = spark.range(1, numPartitions=1).select(
+            F.current_timestamp().alias("evaluated_at"),
+            F.lit(self.measure).alias("measure"),
+            F.lit(self.model_loss).cast("double").alias("model"),
+            F.lit(self.baseline_loss).cast("double").alias("baseline"),
+        )
+        losses.write.mode("append").parquet(report_dir or fresh_folder(spark, "losses"))
+
 
 def evaluate(rows: DataFrame, measure: str, model_loss: Column, baseline_loss: Column) -> Evaluated:
-    """Compute the predictions once, and measure and log both losses on them."""
+    """Compute the predictions once, and measure both losses on them."""
     rows = materialize(rows)
-    model, baseline = rows.agg(F.avg(model_loss), F.avg(baseline_loss)).first()
-    log.info("Held-out %s: model %s, baseline %s", measure, model, baseline)
-    return Evaluated(rows, model, baseline)
+    return Evaluated(rows, measure, *rows.agg(F.avg(model_loss), F.avg(baseline_loss)).first())

@@ -53,8 +53,15 @@ def forecast_by_weekday(traffic: DataFrame, horizon: DateWindow) -> Evaluated:
 
 
 def forecast_traffic(
-    spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_MONTH
+    spark: SparkSession,
+    data_dir: str,
+    window: DateWindow = REPORTING_MONTH,
+    report_dir: str | None = None,
 ) -> DataFrame:
-    """Each camera's forecast daily traffic for a month, beside the actual count if known."""
+    """Each camera's forecast daily traffic for a month, beside the actual count if known.
+
+    The errors of model and baseline are added to the table in ``report_dir``.
+    """
     forecasts = forecast_by_weekday(read_table(spark, data_dir, TRAFFIC_COUNTS), window)
+    forecasts.report(report_dir)
     return forecasts.rows.drop("baseline")

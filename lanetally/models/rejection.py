@@ -69,10 +69,18 @@ def score_later_reviews(reviews: DataFrame, cutoff: date) -> Evaluated:
 
 
 def predict_review_rejection(
-    spark: SparkSession, landing_dir: str, cutoff: date = REPORTING_MONTH.start
+    spark: SparkSession,
+    landing_dir: str,
+    cutoff: date = REPORTING_MONTH.start,
+    report_dir: str | None = None,
 ) -> DataFrame:
-    """The probability of rejection for each review from ``cutoff`` on, beside its outcome."""
-    return score_later_reviews(read_landed(spark, landing_dir, "review_details"), cutoff).rows
+    """The probability of rejection for each review from ``cutoff`` on, beside its outcome.
+
+    The log losses of model and baseline are added to the table in ``report_dir``.
+    """
+    scores = score_later_reviews(read_landed(spark, landing_dir, "review_details"), cutoff)
+    scores.report(report_dir)
+    return scores.rows
 
 
 def _decided_events(reviews: DataFrame) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 LOOKUP_SALTS = 16
 
-# Spark gives a scan task at least the first amount; the second is enough to keep a parser busy.
-_LEAST_SPLIT_BYTES = 4 << 20
-_LEAST_PARSE_BYTES = 64 << 10
+# Spark gives a scan task at least 4 MB, so with less than 1 MB per core most cores stay idle.
+_SMALL_SCAN_BYTES_PER_CORE = 1 << 20
+_LEAST_BYTES_PER_TASK = 64 << 10
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -69,17 +69,17 @@ def lookup(
 
 
 def spread_small_scan(scan: DataFrame) -> DataFrame:
-    """Deal a file scan out over idle cores, by its first column, if it is too small to use them.
+    """Deal a file scan out over idle cores if it is too small to use them.
 
-    One night's compressed reports make a single split but millions of cells. A scan with a split
-    for every core is returned as it is.
+    One night's compressed reports make a single split but millions of cells. A larger scan is
+    returned as it is.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     size = _estimated_bytes(scan)
-    tasks = min(cores, size // _LEAST_PARSE_BYTES)
-    if tasks < 2 or size >= cores * _LEAST_SPLIT_BYTES:
+    tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
+    if tasks < 2 or size >= cores * _SMALL_SCAN_BYTES_PER_CORE:
         return scan
-    return scan.repartition(tasks, scan.columns[0])
+    return scan.repartition(tasks)
 
 
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:

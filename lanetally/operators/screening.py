@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -20,22 +20,31 @@ REJECT_SCHEMA = (
 
 @dataclass(frozen=True)
 class Screened:
-    """Usable ``rows``, and the ``rejects`` found on the way to them, in ``REJECT_SCHEMA``."""
+    """Usable ``rows``, and the rejects of the ``screenings`` that led to them."""
 
     rows: DataFrame
-    rejects: DataFrame
+    screenings: tuple[Callable[[], DataFrame], ...]
+
+    @property
+    def rejects(self) -> DataFrame:
+        """In ``REJECT_SCHEMA``. Planned on demand, as most readers want only the rows."""
+        return union_all(rejects() for rejects in self.screenings)
+
+    def with_rows(self, rows: DataFrame) -> Screened:
+        """Carry the rejects over to ``rows``, which were derived from the usable ones."""
+        return Screened(rows, self.screenings)
 
     def select(self, *columns: Column | str) -> Screened:
-        """Project the usable rows."""
-        return Screened(self.rows.select(*columns), self.rejects)
+        return self.with_rows(self.rows.select(*columns))
 
     def after(self, earlier: Screened) -> Screened:
         """Add the rejects of the screening that came before this one."""
-        return Screened(self.rows, earlier.rejects.unionByName(self.rejects))
+        return Screened(self.rows, earlier.screenings + self.screenings)
 
     @staticmethod
     def union(parts: Sequence[Screened]) -> Screened:
-        return Screened(union_all(p.rows for p in parts), union_all(p.rejects for p in parts))
+        screenings = tuple(screening for part in parts for screening in part.screenings)
+        return Screened(union_all(part.rows for part in parts), screenings)
 
 
 def screen(
@@ -57,20 +66,23 @@ def screen(
     raw ``record``. One that fails only an ``expect`` is listed too, but kept.
     """
     usable = reduce(operator.and_, require.values())
-    checks = {**require, **(expect or {})}
-    reasons = (F.when(~passed.eqNullSafe(True), reason) for reason, passed in checks.items())
-    fetched_at = F.col("fetched_at") if "fetched_at" in records.columns else F.lit(None)
-    rejects = records.select(
-        origin.cast("string").alias("origin"),
-        F.lit(position).cast("string").alias("position"),
-        fetched_at.cast("timestamp_ntz").alias("fetched_at"),
-        F.lit(day).cast("date").alias("date"),
-        F.coalesce(*reasons).alias("reason"),
-        usable.eqNullSafe(True).alias("kept"),
-        record.alias("record"),
-        F.lit(source).alias("source"),
-    )
-    return Screened(records.where(usable), rejects.where(F.col("reason").isNotNull()))
+
+    def rejects() -> DataFrame:
+        checks = {**require, **(expect or {})}
+        reasons = (F.when(~passed.eqNullSafe(True), reason) for reason, passed in checks.items())
+        fetched_at = F.col("fetched_at") if "fetched_at" in records.columns else F.lit(None)
+        return records.select(
+            origin.cast("string").alias("origin"),
+            F.lit(position).cast("string").alias("position"),
+            fetched_at.cast("timestamp_ntz").alias("fetched_at"),
+            F.lit(day).cast("date").alias("date"),
+            F.coalesce(*reasons).alias("reason"),
+            usable.eqNullSafe(True).alias("kept"),
+            record.alias("record"),
+            F.lit(source).alias("source"),
+        ).where(F.col("reason").isNotNull())
+
+    return Screened(records.where(usable), (rejects,))
 
 
 def screen_lines(

@@ -100,7 +100,7 @@ def camera_sightings(landing: Landing) -> Screened:
         landing.read("geocode_candidates"),
         spread_by=["file_id", "entry_no"],
     )
-    return Screened(sightings, picklists.rejects)
+    return picklists.with_rows(sightings)
 
 
 def drop_unplaced(sightings: Screened) -> Screened:
@@ -155,7 +155,7 @@ def load_cameras(landing: Landing, store: Store, facts: Mapping[Table, DataFrame
 
     found = camera_sightings(landing)
     activity, located = materialize_all([location_activity(facts).drop("row_count"), found.rows])
-    sightings = drop_unplaced(Screened(located, found.rejects))
+    sightings = drop_unplaced(found.with_rows(located))
     table = store.create(CAM_LOCATIONS)
     table.upsert(dated_cameras(newest_sightings(sightings.rows), activity), sightings.rejects)
 

@@ -76,7 +76,7 @@ def _parse_coded_lanes(reports: DataFrame) -> Screened:
 
 def _parse_speed_outcomes(reports: DataFrame) -> Screened:
     lanes = _parse_coded_lanes(reports)
-    return Screened(unpivot_outcomes(sum_lanes(lanes.rows)), lanes.rejects)
+    return lanes.with_rows(unpivot_outcomes(sum_lanes(lanes.rows)))
 
 
 TRAFFIC_FACTS = Facts(

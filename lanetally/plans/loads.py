@@ -9,7 +9,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanetally.operators.screening import Screened
+from lanetally.operators.rows import union_all
 from lanetally.operators.selection import on_days
 from lanetally.period import ALL_DATES, DateWindow
 from lanetally.plans.categories import create_with_lookups
@@ -47,10 +47,10 @@ def load_facts(
     table = create_with_lookups(store, facts.table)
     feeds = available_feeds(landing, facts)
     for part in window.split(days_per_commit):
-        due = [rows for feed in feeds if (rows := _due_rows(landing, table, feed, part, force))]
+        due = [batch for feed in feeds if (batch := _due_batch(landing, table, feed, part, force))]
         if due:
-            batch = Screened.union(due)
-            table.upsert(batch.rows, batch.rejects, overrule)
+            rows, rejects = zip(*due)
+            table.upsert(union_all(rows), union_all(rejects), overrule)
     log.info("Loaded %s, now at commit %d", facts.table.name, table.commit().number)
     return table
 
@@ -63,10 +63,10 @@ def available_feeds(landing: Landing, facts: Facts) -> list[Feed]:
     return [feed for feed in facts.feeds if landing.has(feed.source)]
 
 
-def _due_rows(
+def _due_batch(
     landing: Landing, stored: StoredTable, feed: Feed, window: DateWindow, force: bool
-) -> Screened | None:
-    """What ``feed`` has for the days of ``window`` that it still owes; None if it owes none.
+) -> tuple[DataFrame, DataFrame] | None:
+    """The rows and rejects of the days that ``feed`` still owes; None if it owes none.
 
     Days are tracked per feed, so one vendor's delivery never hides the other's late one.
     """
@@ -84,7 +84,7 @@ def _due_rows(
     versions = feed.versions(landed, stored.table)
     # A reject without a day is taken to belong to any window that began before its download.
     is_recent = DateWindow(window.start).contains(F.to_date("fetched_at"))
-    return Screened(
+    return (
         versions.rows.where(is_due(stored.table.dated_by)),
         versions.rejects.where(is_due("date") | (F.isnull("date") & is_recent)),
     )

@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lanetally.files import Folder
 from lanetally.operators.rows import latest_per_key, union_all
@@ -10,8 +11,16 @@ from lanetally.operators.screening import Screened
 from lanetally.plans import cameras
 from lanetally.plans.categories import category_rows
 from lanetally.plans.feeds import ALL_FACTS
-from lanetally.sources.landing import Landing
-from lanetally.store.schema import ALL_TABLES, CAM_LOCATIONS, VIOLATION_CATEGORIES, Table
+from lanetally.sources import lanes
+from lanetally.sources.landing import LINE_VERSION, Landing
+from lanetally.sources.summary import parse_summary
+from lanetally.store.schema import (
+    ALL_TABLES,
+    CAM_LOCATIONS,
+    VIOLATION_CATEGORIES,
+    VIOLATIONS,
+    Table,
+)
 from lanetally.store.tables import VERSION_ORDER, Store
 
 _PLACE_COLUMNS = ("location_code", "locationdescription", "cam_type", "lat", "long")
@@ -62,6 +71,8 @@ class LandedTables(Tables):
         if table == CAM_LOCATIONS:
             facts = {source: self.occurrences(source) for source in cameras.LIFETIME_SOURCES}
             return cameras.dated_cameras(self._cameras(), cameras.location_activity(facts))
+        if table == VIOLATIONS:
+            return self._violations()
         versions = union_all(
             feed.versions(self._landing.read(feed.source), table).rows
             for feed in ALL_FACTS[table.name].feeds
@@ -87,6 +98,29 @@ class LandedTables(Tables):
     def camera_places(self) -> DataFrame:
         return self._cameras().select(*_PLACE_COLUMNS)
 
+    def _violations(self) -> DataFrame:
+        """The largest table, without shuffling ten rows for every speed camera and day.
+
+        Speed totals are settled while they are still one wide row. That includes finding the few
+        outcomes for which a summary line has the same key, and therefore wins.
+        """
+        site = parse_summary(self._landing.read("location_summary")).rows
+        speed = lanes.parse_lanes(self._landing.read("lane_reports"), require_code=True).rows
+
+        camera_day, outcome = ["date", "location_code"], F.struct("violation_cat", "details")
+        contested = (
+            site.where(F.col("details").isin([heading for heading, _ in lanes.OUTCOMES.values()]))
+            .groupBy(*camera_day)
+            .agg(F.collect_set(outcome).alias("lost"))
+        )
+        totals = lanes.current_camera_totals(speed).join(contested, camera_day, "left")
+        is_lost = F.array_contains("lost", outcome).eqNullSafe(True)
+        winners = [
+            lanes.unpivot_outcomes(totals).where(~is_lost),
+            latest_per_key(site, VIOLATIONS.key, LINE_VERSION),
+        ]
+        return union_all(rows.select(*VIOLATIONS.columns) for rows in winners)
+
     def _cameras(self) -> DataFrame:
         return cameras.newest_sightings(self._sightings().rows)
 

@@ -67,7 +67,7 @@ def parse_parameters(definitions: DataFrame) -> Screened:
         F.col("parameter.ParmValue").alias("parm_value"),
         F.array_size("parameter.ParmList").alias("option_count"),
     )
-    return Screened(rows, answers.rejects)
+    return answers.with_rows(rows)
 
 
 def parse_picklists(definitions: DataFrame) -> Screened:

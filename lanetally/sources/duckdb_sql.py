@@ -161,7 +161,7 @@ SELECT * EXCLUDE (body), [
         CASE WHEN f LIKE '"%' THEN replace(f[2:-2], '""', '"') ELSE f END
         FOR f IN regexp_extract_all(',' || r, ',("(?:[^"]|"")*"|[^,]*)', 1)
     ]
-    FOR r IN regexp_extract_all(body, '(?:"[^"]*"|[^\r\n])+')
+    FOR r IN regexp_extract_all(body, '(?:"[^"]*"|[^\r\n]|\r[^\n])+')
 ] AS parsed
 FROM csv_reports
 """

@@ -90,7 +90,7 @@ def current_camera_totals(lanes: DataFrame) -> DataFrame:
 
 
 def unpivot_outcomes(totals: DataFrame) -> DataFrame:
-    """Turn each row of ``sum_lanes`` into one row per outcome, zeros included."""
+    """Turn the measures of each row into one row per outcome, zeros included."""
     outcomes = (
         F.struct(
             F.lit(category).alias("violation_cat"),
@@ -99,7 +99,7 @@ def unpivot_outcomes(totals: DataFrame) -> DataFrame:
         )
         for measure, (heading, category) in OUTCOMES.items()
     )
-    return totals.select("date", "location_code", *FILE_VERSION, F.inline(F.array(*outcomes)))
+    return totals.select("*", F.inline(F.array(*outcomes))).drop(*MEASURES)
 
 
 def lane_report_rows(

@@ -14,17 +14,21 @@ from lanetally.programme import ALL_LOCATIONS_LABEL, ALL_TYPES, CITY, OVER_HEIGH
 from lanetally.quarantine import set_aside
 from lanetally.sources.landing import PAGE_VERSION, read_landed
 
-# The paragraph of a camera page: each field, and the pattern that leads up to and captures it.
-CAMERA_FIELDS = {
-    "site_code": r"Site Code:\s*(\d*)",
-    "location": r"\s*(.*?)",
-    "jurisdiction": r"\s+Jurisdiction: (\S)",
-    "date_created": r"\s*Date Created: (.*?)",
-    "created_by": r"\s+Created By: (.*?)",
-    "effective_date": r"\s+Effective Date: (.*?)",
-    "speed_limit": r"\s+Speed Limit: (\d*)",
-    "status": r"\s+Status: (\w*)",
-}
+# The paragraph of a camera page, and the fields that its groups hold.
+CAMERA_PATTERN = (
+    r"Site Code:\s*(\d*)\s*(.*?)\s+Jurisdiction: (\S)\s*Date Created: (.*?)\s+Created By: (.*?)"
+    r"\s+Effective Date: (.*?)\s+Speed Limit: (\d*)\s+Status: (\w*)"
+)
+CAMERA_FIELDS = (
+    "site_code",
+    "location",
+    "jurisdiction",
+    "date_created",
+    "created_by",
+    "effective_date",
+    "speed_limit",
+    "status",
+)
 NO_SUCH_CAMERA = "No location exists with the selected ID!"
 
 # How the camera list and the deployment table are told from the other elements of their page.
@@ -52,9 +56,8 @@ def parse_camera_pages(pages: DataFrame) -> DataFrame:
     def mentions(phrase: str) -> Column:
         return F.exists("paragraphs", lambda text: text.contains(phrase))
 
-    pattern = "".join(CAMERA_FIELDS.values())
     paragraph = F.get(F.filter("paragraphs", lambda text: text.contains("Effective Date")), 0)
-    found = F.regexp_extract(F.replace(paragraph, F.lit("\xa0"), F.lit(" ")), pattern, 0)
+    found = F.regexp_extract(F.replace(paragraph, F.lit("\xa0"), F.lit(" ")), CAMERA_PATTERN, 0)
     named_types = (F.when(mentions(f"{CITY}{cam_type}"), cam_type) for cam_type in SITE_TYPES)
 
     cameras = pages.where(F.col("layout") == "camera")
@@ -66,7 +69,7 @@ def parse_camera_pages(pages: DataFrame) -> DataFrame:
         "page_id",
         "fetched_at",
         *(
-            F.regexp_extract(details, pattern, group).alias(name)
+            F.regexp_extract(details, CAMERA_PATTERN, group).alias(name)
             for group, name in enumerate(CAMERA_FIELDS, start=1)
         ),
         F.when(details.isNotNull(), F.coalesce(*named_types, F.lit(""))).alias("cam_type"),

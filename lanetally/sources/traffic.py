@@ -48,7 +48,7 @@ def parse_traffic_sheets(sheets: DataFrame) -> Screened:
         "fetched_at",
         "description",
     )
-    return Screened(counts.where(F.col("count").isNotNull()), lines.rejects)
+    return lines.with_rows(counts.where(F.col("count").isNotNull()))
 
 
 def parse_vehicle_passes(lines: DataFrame) -> Screened:

@@ -162,7 +162,7 @@ CSV_REPORTS = [
         "",
         "1/15/2024,Late,1,1,1,x",
         "soon,Undated,1,1,1,x",
-        "1/9/2024,Short",
+        "1/9/2024,Short\rof fields",
         "1/14/2024,,0,0,0,",
     ),
     download("queue_summary", ERROR_PAGE, **LATER),

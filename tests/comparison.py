@@ -1,8 +1,7 @@
 """Comparing a Spark result with a DuckDB statement over the same landed tables."""
 
 import math
-from contextlib import redirect_stdout
-from io import StringIO
+import re
 from pathlib import Path
 
 import duckdb
@@ -10,6 +9,16 @@ from pyspark.sql import DataFrame
 
 from lanetally.sources.landing import SCHEMAS
 
+HAZARDS = {
+    "all pairs": r"CartesianProduct|BroadcastNestedLoopJoin",
+    "Python per row": r"EvalPython|InPandas",
+    "window in one task": r"Window .*\n.*Sort .*\n.*Exchange SinglePartition",
+    "whole groups shuffled for a ranking": (
+        r"Window \[row_number.*\n(.*WindowGroupLimit.*\n)?.*Sort .*\n.*Exchange .*\n"
+        r"(?!.*WindowGroupLimit)"
+    ),
+}
+
 
 def connect(landing_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
@@ -47,9 +56,15 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
 
 
 def physical_plan(result: DataFrame, mode: str = "simple") -> str:
-    with redirect_stdout(StringIO()) as printed:
-        result.explain(mode=mode)
-    return printed.getvalue()
+    """What ``explain`` prints, without going through the standard output that threads share."""
+    utilities = result.sparkSession._jvm.PythonSQLUtils
+    return utilities.explainString(result._jdf.queryExecution(), mode)
+
+
+def scaling_hazards(result: DataFrame) -> list[str]:
+    """The steps of a plan that would not survive a large table or a hot key."""
+    plan = physical_plan(result)
+    return [hazard for hazard, steps in HAZARDS.items() if re.search(steps, plan)]
 
 
 def edit_distance(first: str, second: str) -> int:

@@ -1,6 +1,5 @@
 """Every query with an exact answer against its DuckDB statement, and the shape of its plan."""
 
-import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -10,7 +9,7 @@ from lanetally.plans import duckdb_sql as plans_sql
 from lanetally.quality import duckdb_sql as quality_sql
 from lanetally.reports import duckdb_sql as reports_sql
 from lanetally.sources import duckdb_sql as sources_sql
-from tests.comparison import assert_matches_sql, physical_plan
+from tests.comparison import assert_matches_sql, scaling_hazards
 
 QUERIES = named_queries()
 
@@ -30,9 +29,6 @@ STATEMENTS = {
     if hasattr(module, name.upper())
 }
 
-UNSCALABLE = r"CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas|CollectLimit"
-WINDOW_IN_ONE_TASK = r"Window .*\n.*Sort .*\n.*Exchange SinglePartition"
-
 
 @pytest.fixture(scope="module")
 def checks(request, spark, awkward_dir, season_dir):
@@ -41,7 +37,7 @@ def checks(request, spark, awkward_dir, season_dir):
 
     def check(name: str, data: str) -> None:
         result = QUERIES[name](spark, folders[data])
-        assert not re.search(f"{UNSCALABLE}|{WINDOW_IN_ONE_TASK}", physical_plan(result))
+        assert scaling_hazards(result) == []
         assert_matches_sql(result, folders[data], STATEMENTS[name])
 
     selected = (item for item in request.session.items if item.module is request.module)

@@ -4,6 +4,7 @@ import pytest
 
 from lanetally.cli import build_parser, main
 from lanetally.store.schema import CAM_LOCATIONS, TRAFFIC_COUNTS
+from lanetally.streaming.silence import SIGNS_OF_LIFE
 from tests.builders import camera_page, jan, passes
 from tests.comparison import rows_of
 
@@ -33,6 +34,17 @@ def test_refresh_then_query(spark, land, store, tmp_path, capsys):
     assert capsys.readouterr().out.endswith("date=2024-01-01\n")
 
 
+def test_land_raw_exports_then_stream_them(spark, store, tmp_path):
+    day = tmp_path / "raw" / "report_date=2024-01-08"
+    day.mkdir(parents=True)
+    (day / "1.csv").write_text('iLocationCode,Ddate,VehPass\n7,1/8/2024,"1,200"\n')
+    landing = str(tmp_path / "landing")
+
+    main(["land", str(day.parent), landing, "vehicle_passes"], spark)
+    main(["stream", landing, store.root, "signs_of_life"], spark)
+    assert rows_of(store.read(SIGNS_OF_LIFE)) == [(7, jan(8), jan(8), 1)]
+
+
 def test_a_query_refuses_options_that_it_would_ignore(spark):
     with pytest.raises(SystemExit, match="does not take location"):
         main(["query", "camera_outages", "anywhere", "--location", "1"], spark)

@@ -1,5 +1,6 @@
 import math
 from collections import defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
@@ -66,10 +67,21 @@ def test_day_factors_settle_along_a_chain_of_weak_links():
     assert ratios == pytest.approx(ratios[0], rel=1e-5)
 
 
-def test_the_forecast_beats_the_mean_on_a_held_out_month(spark, season_dir):
-    traffic = read_table(spark, season_dir, TRAFFIC_COUNTS)
-    result = forecast.forecast_by_weekday(traffic, REPORTING_MONTH)
-    assert result.model_loss < 0.5 * result.baseline_loss
+def test_the_forecast_beats_the_mean_on_a_held_out_month(spark, season_dir, tmp_path):
+    rows = forecast.forecast_traffic(spark, season_dir, report_dir=str(tmp_path)).collect()
+    training = f"""
+        SELECT location_code, avg(count) FROM ({duckdb_sql.TRAFFIC_COUNTS})
+        WHERE date < DATE '2024-02-01' AND count > 0 GROUP BY 1 HAVING count(*) >= 14
+    """
+    means = dict(run_sql(season_dir, training))
+    assert sorted(row[:2] for row in rows) == sorted(product(means, REPORTING_MONTH.days()))
+
+    counted = [row for row in rows if (row.actual or 0) > 0]
+    model = np.mean([abs(row.forecast - row.actual) for row in counted])
+    baseline = np.mean([abs(means[row.location_code] - row.actual) for row in counted])
+    assert model < 0.5 * baseline
+    (reported,) = rows_of(spark.read.parquet(str(tmp_path)), "model", "baseline")
+    assert reported == pytest.approx((model, baseline))
 
 
 def test_the_forecast_ignores_spikes_the_future_and_short_histories(spark):
