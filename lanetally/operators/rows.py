@@ -6,11 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-LOOKUP_SALTS = 16
+from lanetally.operators.sizing import fits_broadcast
 
-# Spark gives a scan task at least 4 MB, so with less than 1 MB per core most cores stay idle.
-_SMALL_SCAN_BYTES_PER_CORE = 1 << 20
-_LEAST_BYTES_PER_TASK = 64 << 10
+LOOKUP_SALTS = 16
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -60,7 +58,7 @@ def lookup(
     the ``spread_by`` columns. That also gives both sides a shuffle of their own, which adaptive
     execution needs in order to split a partition that is still too large.
     """
-    if _estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold():
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
     salt = F.pmod(F.xxhash64(*spread_by), F.lit(LOOKUP_SALTS)).cast("int")
     every_salt = F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_SALTS - 1)))
@@ -68,20 +66,6 @@ def lookup(
     return rows.withColumn("_salt", salt).join(copies, [*on, "_salt"], how).drop("_salt")
 
 
-def spread_small_scan(scan: DataFrame) -> DataFrame:
-    """Deal a file scan out over idle cores if it is too small to use them.
-
-    One night's compressed reports make a single split but millions of cells. A larger scan is
-    returned as it is.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    size = _estimated_bytes(scan)
-    tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
-    if tasks < 2 or size >= cores * _SMALL_SCAN_BYTES_PER_CORE:
-        return scan
-    return scan.repartition(tasks)
-
-
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that is evaluated once per row.
 
@@ -89,8 +73,3 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     would parse each document again. Filters stop at a generator.
     """
     return rows.withColumn(name, F.explode(F.array(value)))
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's own estimate, which PySpark has no public call for."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -17,7 +17,7 @@ STARTUP_SETTINGS = {
 TUNING = {
     # Split a skewed join even when that costs the next aggregation a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A nightly batch is small in bytes but opens one file per day; keep it on several cores.
+    # Shuffled reports are small in bytes but slow to parse; keep them on several cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Let a small cached batch shrink to a few partitions as well.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",

@@ -12,7 +12,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanetally.operators.rows import no_rows, spread_small_scan
+from lanetally.operators.rows import no_rows
+from lanetally.operators.sizing import spread_small_scan
 
 LEDGER_COLUMNS = (
     "journal_entry_no",

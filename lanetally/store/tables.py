@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from lanetally.files import Folder
 from lanetally.operators.rows import latest_per_key, no_rows
+from lanetally.operators.sizing import lay_out_files
 from lanetally.period import ALL_DATES, DateWindow
 from lanetally.quarantine import Quarantine
 from lanetally.scratch import cached, fresh_folder
@@ -174,9 +175,7 @@ class StoredTable:
         """Write rows to a new folder without committing them; return their day folders."""
         name = f"_write={uuid4().hex}"
         partition = [self._partition] if self._partition else []
-        # Rebalancing splits a large day over many tasks and gives a small one a single file.
-        laid_out = rows.hint("rebalance", *partition)
-        laid_out = laid_out.sortWithinPartitions(*partition, *self.table.key)
+        laid_out = lay_out_files(rows, *partition).sortWithinPartitions(*partition, *self.table.key)
         laid_out.write.partitionBy(*partition).parquet(f"{self._data.path}/{name}")
         return self._folders_of(name)
 
