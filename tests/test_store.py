@@ -70,6 +70,21 @@ def test_a_day_with_many_folders_is_merged(spark, notes, monkeypatch):
     assert (notes.commit().number, len(notes.commit().folders_on([jan(1)]))) == (5, 2)
 
 
+def test_a_day_with_a_third_of_all_rows_is_written_by_several_tasks(spark, store):
+    offset = F.when(F.col("id") % 3 == 0, 0).otherwise(1 + F.col("id") % 40).cast("int")
+    rows = spark.range(600_000).withColumns(
+        {"day": F.date_add(F.lit(jan(1)), offset), "note": F.md5(F.col("id").cast("string"))}
+    )
+    table = store.create(NOTES)
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "2m")
+    try:
+        table.upsert(rows)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    hot_day = table.read(DateWindow(jan(1), jan(1)))
+    assert len(hot_day.inputFiles()) >= 4 and hot_day.count() == 200_000
+
+
 def test_a_window_or_a_filter_prunes_day_folders(notes):
     rows = notes.read(DateWindow(jan(2), jan(2)))
     assert (rows_of(rows), len(rows.inputFiles())) == ([FIRST_ROWS[1]], 1)
