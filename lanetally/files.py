@@ -1,4 +1,4 @@
-"""Folder listings and small text files, on whichever file system Spark is configured for."""
+"""Folder listings and small files, on whichever file system Spark is configured for."""
 
 from uuid import uuid4
 
@@ -13,6 +13,11 @@ class Folder:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme, for readers that do not know Hadoop's default file system."""
+        return self._fs.makeQualified(self._child("")).toUri().toASCIIString().rstrip("/")
+
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._child(name))
 
@@ -31,11 +36,14 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
+        self.publish_bytes(name, text.encode())
+
+    def publish_bytes(self, name: str, content: bytes) -> None:
         """Make a new file appear whole or not at all. An existing file is never replaced."""
         draft, target = self._child(f"_{uuid4().hex}"), self._child(name)
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._fs.exists(target) or not self._fs.rename(draft, target):

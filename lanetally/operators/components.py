@@ -1,5 +1,7 @@
 """Connected components by randomised contraction (Boegeholz, Brand and Todor, ICDE 2020)."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,17 +9,20 @@ from lanetally.operators.rows import lookup
 from lanetally.scratch import materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(
+    edges: DataFrame, merge_targets: Callable[[DataFrame, int], DataFrame] | None = None
+) -> DataFrame:
     """``(node, component)`` for the bigint nodes of the undirected edges ``(a, b)``.
 
     A component is named by one of its nodes. Every step merges each node into its neighbour
     with the smallest hash, which shrinks the graph by a constant factor: a chain of n nodes
-    takes about log n steps, where passing labels along would take n.
+    takes about log n steps, where passing labels along would take n. ``merge_targets`` may
+    replace that step by one that looks further, given the edges and the step's number.
     """
-    merges = []
+    merges, merge_targets = [], merge_targets or _merge_targets
     edges = materialize(edges.select("a", "b"))
     while not merges or not edges.isEmpty():
-        merges.append(materialize(_merge_targets(edges, seed=len(merges))))
+        merges.append(materialize(merge_targets(edges, len(merges))))
         edges = materialize(_contracted(edges, merges[-1]))
 
     labels = merges.pop()
