@@ -34,7 +34,7 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a shared table that lasts as long as the application.
 
     The table survives lost executors and, unlike a checkpoint, gives later steps column
@@ -42,7 +42,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = Folder(spark, shared_root(spark)).make_temporary("lanetally-step") + "/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
