@@ -91,6 +91,10 @@ PAGE_VERSION = ("fetched_at", "page_id")
 
 _COSTLY_TO_PARSE = ("lane_reports", "traffic_sheets", "ledger_lines")
 
+# By default a stream ignores a file that is a week older than the newest it has seen, which is
+# how a backfill looks when it is moved in.
+_ANY_FILE_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -131,7 +135,7 @@ class Landing:
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """The table's files as a stream, in order of arrival. The table must be a folder."""
-        reader = self.spark.readStream.schema(SCHEMAS[table])
+        reader = self.spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", _ANY_FILE_AGE)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return self._in_time(reader.parquet(self.path(table)))

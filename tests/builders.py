@@ -54,7 +54,7 @@ def write_landing(root: Path, **tables: list[dict]) -> str:
     return str(root)
 
 
-def deliver(root: Path | str, table: str, rows: list[dict]) -> None:
+def deliver(root: Path | str, table: str, rows: list[dict]) -> Path:
     """Add one file to a landed table. Ids count up; other never-null columns get a default."""
     columns = [column.split() for column in SCHEMAS[table].split(", ")]
     schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in columns])
@@ -62,7 +62,9 @@ def deliver(root: Path | str, table: str, rows: list[dict]) -> None:
     filled = [{schema.names[0]: number, **usual, **row} for number, row in enumerate(rows, 1)]
     folder = Path(root, f"{table}.parquet")
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(filled, schema), folder / f"{uuid4().hex}.parquet")
+    path = folder / f"{uuid4().hex}.parquet"
+    pq.write_table(pa.Table.from_pylist(filled, schema), path)
+    return path
 
 
 def lane(code: str, description: str = "1 ELM ST", last: str = "", **measures) -> str:
