@@ -1,7 +1,6 @@
 """Elements and text of the vendor's generated HTML pages.
 
-Tag and attribute names match in either case, attributes in any order, quoted or not. An element
-must not contain another of its own name, which these pages never need.
+Tag and attribute names match in either case, attributes in any order, quoted or not.
 """
 
 import re
@@ -20,12 +19,11 @@ _REST_OF_TAG = rf"(?:[^>=]++|{_ASSIGNMENT})*+>"
 def elements(html: Column | str, tag: str, having: Mapping[str, str] | None = None) -> Column:
     """The content of every ``tag`` element with the given attribute values, in page order.
 
-    An element without its end tag runs up to the next one of its name or the end of the text.
+    An element without its end tag runs up to the next one of its name or the end of the text. For
+    one that may hold others of its name, see ``own_content``.
     """
-    name = rf"(?i:{tag})(?=[\s/>])"
-    tests = "".join(_attribute_test(*attribute) for attribute in (having or {}).items())
-    content = rf"(?:[^<]++|<(?!/?{name}))*+"
-    return F.regexp_extract_all(html, F.lit(rf"<{name}{tests}{_REST_OF_TAG}({content})"), 1)
+    content = rf"(?:[^<]++|<(?!/?{_name(tag)}))*+"
+    return F.regexp_extract_all(html, F.lit(rf"{_start_tag(tag, having)}({content})"), 1)
 
 
 def first_element(html: Column | str, tag: str, having: Mapping[str, str] | None = None) -> Column:
@@ -33,6 +31,22 @@ def first_element(html: Column | str, tag: str, having: Mapping[str, str] | None
     return F.get(elements(html, tag, having), 0)
 
 
+def own_content(html: Column | str, tag: str, having: Mapping[str, str] | None = None) -> Column:
+    """The first such element's content up to its own end tag, without the ``tag`` elements that
+    are nested in it to any depth; null when there is none."""
+    opens, closes = (rf"^<{slash}{_name(tag)}" for slash in ("", "/"))
+
+    def step(state: Column, piece: Column) -> Column:
+        change = piece.rlike(opens).cast("int") - piece.rlike(closes).cast("int")
+        depth = F.when(state["depth"] > 0, state["depth"] + change).otherwise(0)
+        own = F.when(depth == 1, F.regexp_replace(piece, closes + _REST_OF_TAG, ""))
+        return F.struct(depth.alias("depth"), F.concat_ws("", state["own"], own).alias("own"))
+
+    rest = F.get(F.regexp_extract_all(html, F.lit(rf"{_start_tag(tag, having)}((?s:.*+))"), 1), 0)
+    inside = F.struct(F.lit(1).alias("depth"), F.lit("").alias("own"))
+    return F.aggregate(F.split(rest, rf"(?=</?{_name(tag)})"), inside, step)["own"]
+
+
 def text_of(html: Column | str) -> Column:
     """A fragment without its tags and with its entities decoded."""
     text = F.regexp_replace(html, rf"<[A-Za-z/!]{_REST_OF_TAG}", "")
@@ -45,6 +59,15 @@ def without_comments(html: Column | str) -> Column:
     return F.regexp_replace(html, r"(?s)<!--.*?-->", "")
 
 
+def _name(tag: str) -> str:
+    return rf"(?i:{tag})(?=[\s/>])"
+
+
+def _start_tag(tag: str, having: Mapping[str, str] | None) -> str:
+    tests = "".join(_attribute_test(*attribute) for attribute in (having or {}).items())
+    return rf"<{_name(tag)}{tests}{_REST_OF_TAG}"
+
+
 def _attribute_test(name: str, value: str) -> str:
     """A look-ahead for ``name=value`` in the open tag. A class may be one among several."""
     bare = re.escape(value)

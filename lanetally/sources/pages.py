@@ -4,7 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanetally.functions.dates import named_time
-from lanetally.functions.markup import elements, first_element, text_of, without_comments
+from lanetally.functions.markup import (
+    elements,
+    first_element,
+    own_content,
+    text_of,
+    without_comments,
+)
 from lanetally.functions.text import empty_if_null, label_pieces, null_if_empty
 from lanetally.operators.rows import latest_per_key, with_computed
 from lanetally.operators.screening import Screened, screen
@@ -102,8 +108,8 @@ def parse_camera_options(pages: DataFrame, cam_type: str = OVER_HEIGHT) -> Scree
 
 
 def deployment_table() -> Column:
-    """The content of a page's deployment table; null when the page has none."""
-    return first_element(without_comments("html"), "table", DEPLOYMENT_TABLE)
+    """The rows of a page's deployment table, without tables in them; null if it has none."""
+    return own_content(without_comments("html"), "table", DEPLOYMENT_TABLE)
 
 
 def parse_deployments(pages: DataFrame, window: DateWindow, cam_type: str = ALL_TYPES) -> DataFrame:
