@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lanetally.programme import ALL_LOCATIONS, ALL_TYPES, camera_types
+from lanetally.programme import ALL_LOCATIONS, ALL_TYPES, SITE_TYPES, camera_types
 
 
 def present(*columns: str) -> Column:
@@ -22,6 +22,13 @@ def of_site_type(requested: str) -> Column:
     return F.lit(True) if requested == ALL_TYPES else F.col("cam_type").isin(*types)
 
 
+def of_single_site_type(requested: str | None) -> Column:
+    """For a report that can be asked for RL or OH but not for all; None is no request."""
+    if requested not in (None, *SITE_TYPES):
+        raise ValueError(f"Camera type {requested!r} is not one of {', '.join(SITE_TYPES)}")
+    return of_site_type(requested or ALL_TYPES)
+
+
 def at_location(requested: str) -> Column:
     """Rows whose text ``location_code`` is the requested one; ``'999'`` asks for all rows."""
     return F.lit(True) if requested == ALL_LOCATIONS else F.col("location_code") == requested

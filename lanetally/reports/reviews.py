@@ -10,7 +10,12 @@ from lanetally.functions.numbers import sum_or_zero
 from lanetally.functions.text import cleaned, empty_if_null, trimmed
 from lanetally.operators.asof import join_latest_reading
 from lanetally.operators.rows import latest_per_key, with_computed, without_copies
-from lanetally.operators.selection import at_numeric_location, of_site_type, present
+from lanetally.operators.selection import (
+    at_numeric_location,
+    of_single_site_type,
+    of_site_type,
+    present,
+)
 from lanetally.period import ALL_DATES, REPORTING_WINDOW, DateWindow
 from lanetally.programme import ALL_LOCATIONS, ALL_TYPES, OVER_HEIGHT, RED_LIGHT, STATE
 from lanetally.scratch import materialize
@@ -36,14 +41,16 @@ def approval_outcomes(
     landing_dir: str,
     window: DateWindow = ALL_DATES,
     location: str = ALL_LOCATIONS,
-    cam_type: str = ALL_TYPES,
+    cam_type: str | None = None,
 ) -> DataFrame:
     """Approvals and disapprovals by camera type, violation day and status.
 
-    ``window`` selects by the day of the review, not that of the violation.
+    ``window`` selects by the day of the review, not that of the violation. ``cam_type`` may ask
+    for RL or OH alone.
     """
-    asked = _reviews(spark, landing_dir, cam_type).where(
-        window.contains(F.to_date("reviewed_at"))
+    asked = _reviews(spark, landing_dir).where(
+        of_single_site_type(cam_type)
+        & window.contains(F.to_date("reviewed_at"))
         & at_numeric_location(location)
         & F.col("review_status").isNotNull()
     )

@@ -41,7 +41,7 @@ CAMERA_LIST_TITLE = "Violation Locations"
 def parse_answers(definitions: DataFrame) -> Screened:
     """The complete answers that are no error, with their JSON as the struct ``answer``."""
     parsed = F.from_json("body", ANSWER_SCHEMA, {"allowSingleQuotes": "false"})
-    complete = trimmed("body").endswith("}") & F.col("answer._corrupt_record").isNull()
+    complete = _is_one_object("body") & F.col("answer._corrupt_record").isNull()
     failed = empty_if_null("answer.Message").rlike("|".join(ERROR_MESSAGES))
     return screen(
         with_computed(definitions, "answer", parsed),
@@ -157,6 +157,14 @@ def speed_camera_address_lookup(
     return with_current_address(cameras, read_landed(spark, landing_dir, "report_definitions"))
 
 
+def _is_one_object(body: str) -> Column:
+    """``from_json`` ignores what follows the first value. Inside an array nothing is ignored, so
+    the body is put there before a marker that it cannot contain: its own digest."""
+    marker = F.md5(body)
+    listed = F.concat(F.lit("["), body, F.lit(',"'), marker, F.lit('"]'))
+    return trimmed(body).endswith("}") & (F.get_json_object(listed, "$[1]") == marker)
+
+
 def _camera_answers(definitions: DataFrame) -> Screened:
     return parse_answers(definitions.where(F.col("report_name") == CAMERA_REPORT))
 

@@ -12,7 +12,7 @@ from lanetally.functions.numbers import whole_number
 from lanetally.functions.text import cleaned
 from lanetally.operators.rows import latest_per_key, with_computed
 from lanetally.operators.screening import Screened, screen
-from lanetally.operators.selection import of_site_type
+from lanetally.operators.selection import of_single_site_type, of_site_type
 from lanetally.period import ALL_DATES, DateWindow
 from lanetally.programme import ALL_TYPES, OVER_HEIGHT
 from lanetally.quarantine import set_aside
@@ -156,11 +156,11 @@ def daily_self_test(
 def pending_client_approval(
     spark: SparkSession,
     landing_dir: str,
-    cam_type: str = ALL_TYPES,
+    cam_type: str | None = None,
     quarantine_dir: str | None = None,
 ) -> DataFrame:
-    """The events now waiting for approval; malformed records are quarantined."""
-    downloads = read_landed(spark, landing_dir, "csv_reports").where(of_site_type(cam_type))
+    """The events now waiting for approval, if asked only RL or OH; bad records are quarantined."""
+    downloads = read_landed(spark, landing_dir, "csv_reports").where(of_single_site_type(cam_type))
     return set_aside(parse_pending_approvals(downloads), quarantine_dir)
 
 
