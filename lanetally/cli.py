@@ -14,10 +14,10 @@ from lanetally.period import ALL_DATES, DateWindow
 from lanetally.plans import folders
 from lanetally.plans.cameras import CODES_WITHOUT_CAMERA
 from lanetally.plans.feeds import ALL_FACTS
+from lanetally.plans.intake import LANDABLE_TABLES, land_files
 from lanetally.plans.publish import publish_to_database
 from lanetally.plans.refresh import refresh, table_totals
 from lanetally.session import build_session
-from lanetally.sources.exports import EXPORT_HEADINGS
 from lanetally.sources.landing import PROVIDERS, Landing
 from lanetally.store.schema import ALL_TABLES
 from lanetally.store.tables import Store
@@ -96,7 +96,7 @@ def build_parser(today: date | None = None) -> argparse.ArgumentParser:
     options.add_argument("--interval", help="such as '5 minutes'; without it, catch up and stop")
 
     options = command("land", _land, "folder", "landing_dir")
-    options.add_argument("table", choices=EXPORT_HEADINGS)
+    options.add_argument("table", choices=LANDABLE_TABLES)
     _add_window(options)
 
     _add_window(command("load-lane-files", _load_lane_files, "folder", "store_dir"))
@@ -147,8 +147,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _land(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Append dated folders of raw CSV exports to a landed table."""
-    folders.land_exports(args.folder, Landing(spark, args.landing_dir), args.table, _window(args))
+    """Append dated folders of raw reports, exports or pages to a landed table."""
+    land_files(args.folder, Landing(spark, args.landing_dir), args.table, _window(args))
 
 
 def _load_lane_files(spark: SparkSession, args: argparse.Namespace) -> None:
