@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanetally.operators.rows import union_all
+from lanetally.scratch import cached
 
 REJECT_SCHEMA = (
     "origin string, position string, fetched_at timestamp_ntz, date date, reason string, "
@@ -18,17 +20,33 @@ REJECT_SCHEMA = (
 )
 
 
+@dataclass(frozen=True)
+class Screening:
+    """The parsed ``records`` that were checked, and a way to plan their ``rejects``."""
+
+    records: DataFrame
+    rejects: Callable[[], DataFrame]
+
+
 @dataclass(frozen=True)
 class Screened:
     """Usable ``rows``, and the rejects of the ``screenings`` that led to them."""
 
     rows: DataFrame
-    screenings: tuple[Callable[[], DataFrame], ...]
+    screenings: tuple[Screening, ...]
 
     @property
     def rejects(self) -> DataFrame:
         """In ``REJECT_SCHEMA``. Planned on demand, as most readers want only the rows."""
-        return union_all(rejects() for rejects in self.screenings)
+        return union_all(screening.rejects() for screening in self.screenings)
+
+    @contextmanager
+    def parsed_once(self) -> Iterator[None]:
+        """Within this, rows and rejects come from one scan and one parse of their sources."""
+        with ExitStack() as stack:
+            for screening in self.screenings:
+                stack.enter_context(cached(screening.records))
+            yield
 
     def with_rows(self, rows: DataFrame) -> Screened:
         """Carry the rejects over to ``rows``, which were derived from the usable ones."""
@@ -82,7 +100,7 @@ def screen(
             F.lit(source).alias("source"),
         ).where(F.col("reason").isNotNull())
 
-    return Screened(records.where(usable), (rejects,))
+    return Screened(records.where(usable), (Screening(records, rejects),))
 
 
 def screen_lines(

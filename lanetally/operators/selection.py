@@ -4,10 +4,12 @@ import operator
 from collections.abc import Collection
 from datetime import date
 from functools import reduce
+from itertools import count
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lanetally.period import DateWindow
 from lanetally.programme import ALL_LOCATIONS, ALL_TYPES, SITE_TYPES, camera_types
 
 
@@ -49,3 +51,24 @@ def on_days(column: str, days: Collection[date]) -> Column:
     # One parsed expression instead of several JVM calls for each of years of days.
     listed = ", ".join(f"DATE '{day}'" for day in sorted(days))
     return F.expr(f"CAST(`{column}` AS DATE) IN ({listed})")
+
+
+def on_due_days(column: str, window: DateWindow, done: Collection[date]) -> Column:
+    """Rows whose date or timestamp ``column`` falls on a day of ``window`` that is not ``done``."""
+    return window.contains(F.to_date(column)) & ~on_days(column, done)
+
+
+def near_values_of(rows: DataFrame, column: str, max_ranges: int = 64) -> Column:
+    """A few narrow ranges, which a scan can use, that hold every value of ``column`` in ``rows``.
+
+    Values that differ only in their last characters share a range. More and more characters are
+    ignored until there are at most ``max_ranges``.
+    """
+    value = F.col(column)
+    text = value.cast("string")
+    for doublings in count(1):
+        prefix = F.left(text, F.length(text) - 2**doublings)
+        ranges = rows.groupBy(prefix).agg(F.min(value), F.max(value)).take(max_ranges + 1)
+        if len(ranges) <= max_ranges:
+            tests = (value.between(F.lit(low), F.lit(high)) for _, low, high in ranges)
+            return reduce(operator.or_, tests, F.lit(False))

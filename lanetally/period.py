@@ -71,6 +71,17 @@ class DateWindow:
         left = [day for day in self.days() if day not in done]
         return DateWindow(left[0], left[-1]) if left else None
 
+    def without(self, done: Collection[date]) -> list[DateWindow]:
+        """The unbroken runs of days that are not ``done``."""
+        gaps = sorted(day for day in done if day in self)
+        starts = [self.start, *(day + timedelta(1) for day in gaps)]
+        ends = [*(day - timedelta(1) for day in gaps), self.end]
+        return [
+            DateWindow(start, end)
+            for start, end in zip(starts, ends)
+            if start is None or end is None or start <= end
+        ]
+
 
 ALL_DATES = DateWindow()
 

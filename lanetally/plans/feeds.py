@@ -1,16 +1,21 @@
 """Which landed reports feed which fact table. Batch loads, streams and views all start here."""
 
+import operator
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
+from datetime import date
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lanetally.functions.dates import posting_date
 from lanetally.operators.screening import Screened
+from lanetally.operators.selection import on_due_days
+from lanetally.period import DateWindow
 from lanetally.programme import ALL_TYPES, CAMERA_TYPES, camera_types
 from lanetally.sources.amber import parse_amber_rejects
-from lanetally.sources.lanes import parse_lanes, sum_lanes, unpivot_outcomes
+from lanetally.sources.lanes import newest_camera_totals, parse_lanes, unpivot_outcomes
 from lanetally.sources.ledger import parse_programme_ledger
 from lanetally.sources.summary import parse_summary
 from lanetally.sources.traffic import parse_traffic_sheets, parse_vehicle_passes
@@ -24,16 +29,16 @@ class Feed:
     """A landed table and the parser that turns it into rows of a fact table.
 
     Where two feeds have the same key, the higher ``precedence`` wins. A feed that takes only a
-    ``part`` of its source keeps its own record of loaded days. ``spans`` names the columns with
-    the first and last day of files that cover several, so that others need not be parsed.
+    ``part`` of its source keeps its own record of loaded days. ``is_due`` selects, for a window
+    and the days already done, the landed rows that may matter, so that no others are parsed.
     ``skim`` is a cheaper parser for when only the cameras and days of the rows matter.
     """
 
     source: str
     parse: Callable[[DataFrame], Screened]
+    is_due: Callable[[DateWindow, set[date]], Column]
     precedence: int = 0
     part: str | None = None
-    spans: tuple[str, str] | None = None
     skim: Callable[[DataFrame], Screened] | None = None
 
     @property
@@ -67,7 +72,21 @@ def financial_facts(cam_type: str = ALL_TYPES) -> Facts:
     camera_types(cam_type, CAMERA_TYPES)
     parse = partial(parse_programme_ledger, cam_type=cam_type)
     part = None if cam_type == ALL_TYPES else cam_type
-    return Facts(schema.FINANCIAL, (Feed("ledger_lines", parse, part=part),))
+    return Facts(schema.FINANCIAL, (Feed("ledger_lines", parse, _posted_in_window, part=part),))
+
+
+def _dated_by(column: str) -> Callable[[DateWindow, set[date]], Column]:
+    """Undated rows are let through, as they belong in the quarantine."""
+    return lambda window, done: on_due_days(column, window, done) | F.isnull(column)
+
+
+def _posted_in_window(window: DateWindow, done: set[date]) -> Column:
+    return F.coalesce(window.contains(posting_date("ledger_posting_date")), F.lit(True))
+
+
+def _covers_due_day(window: DateWindow, done: set[date]) -> Column:
+    span = F.col("start_date"), F.col("end_date")
+    return reduce(operator.or_, (run.overlaps(*span) for run in window.without(done)))
 
 
 def _parse_coded_lanes(reports: DataFrame) -> Screened:
@@ -76,26 +95,32 @@ def _parse_coded_lanes(reports: DataFrame) -> Screened:
 
 def _parse_speed_outcomes(reports: DataFrame) -> Screened:
     lanes = _parse_coded_lanes(reports)
-    return lanes.with_rows(unpivot_outcomes(sum_lanes(lanes.rows)))
+    return lanes.with_rows(unpivot_outcomes(newest_camera_totals(lanes.rows)))
+
 
+_BY_REPORT_DATE = _dated_by("report_date")
 
 TRAFFIC_FACTS = Facts(
     schema.TRAFFIC_COUNTS,
     (
-        Feed("traffic_sheets", parse_traffic_sheets, spans=("start_date", "end_date")),
-        Feed("vehicle_passes", parse_vehicle_passes, precedence=1),
+        Feed("traffic_sheets", parse_traffic_sheets, _covers_due_day),
+        Feed("vehicle_passes", parse_vehicle_passes, _dated_by("ddate"), precedence=1),
     ),
 )
 VIOLATION_FACTS = Facts(
     schema.VIOLATIONS,
     (
-        Feed("lane_reports", _parse_speed_outcomes, skim=_parse_coded_lanes),
-        Feed("location_summary", parse_summary, precedence=1),
+        Feed("lane_reports", _parse_speed_outcomes, _BY_REPORT_DATE, skim=_parse_coded_lanes),
+        Feed("location_summary", parse_summary, _BY_REPORT_DATE, precedence=1),
     ),
 )
 FINANCIAL_FACTS = financial_facts()
-AMBER_FACTS = Facts(schema.AMBER_TIME_REJECTS, (Feed("amber_rejects", parse_amber_rejects),))
-REJECTION_FACTS = Facts(schema.REJECTIONS, (Feed("officer_workbooks", parse_reject_reasons),))
+AMBER_FACTS = Facts(
+    schema.AMBER_TIME_REJECTS, (Feed("amber_rejects", parse_amber_rejects, _dated_by("vio_date")),)
+)
+REJECTION_FACTS = Facts(
+    schema.REJECTIONS, (Feed("officer_workbooks", parse_reject_reasons, _BY_REPORT_DATE),)
+)
 
 ALL_FACTS = {
     facts.table.name: facts

@@ -5,12 +5,14 @@ already delivered unless it is forced, quarantines what it cannot use and upsert
 """
 
 import logging
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanetally.operators.rows import union_all
-from lanetally.operators.selection import on_days
+from lanetally.operators.screening import Screened
+from lanetally.operators.selection import on_due_days
 from lanetally.period import ALL_DATES, DateWindow
 from lanetally.plans.categories import create_with_lookups
 from lanetally.plans.feeds import (
@@ -49,8 +51,9 @@ def load_facts(
     for part in window.split(days_per_commit):
         due = [batch for feed in feeds if (batch := _due_batch(landing, table, feed, part, force))]
         if due:
-            rows, rejects = zip(*due)
-            table.upsert(union_all(rows), union_all(rejects), overrule)
+            versions = Screened.union([versions for versions, _ in due])
+            with versions.parsed_once():
+                table.upsert(versions.rows, union_all(rejects for _, rejects in due), overrule)
     log.info("Loaded %s, now at commit %d", facts.table.name, table.commit().number)
     return table
 
@@ -65,7 +68,7 @@ def available_feeds(landing: Landing, facts: Facts) -> list[Feed]:
 
 def _due_batch(
     landing: Landing, stored: StoredTable, feed: Feed, window: DateWindow, force: bool
-) -> tuple[DataFrame, DataFrame] | None:
+) -> tuple[Screened, DataFrame] | None:
     """The rows and rejects of the days that ``feed`` still owes; None if it owes none.
 
     Days are tracked per feed, so one vendor's delivery never hides the other's late one.
@@ -75,17 +78,13 @@ def _due_batch(
     if window is None:
         return None
 
-    def is_due(column: str) -> Column:
-        return window.contains(F.to_date(column)) & ~on_days(column, done)
-
-    landed = landing.read(feed.source)
-    if feed.spans:
-        landed = landed.where(window.overlaps(*map(F.col, feed.spans)))
+    is_due = partial(on_due_days, window=window, done=done)
+    landed = landing.read(feed.source).where(feed.is_due(window, done))
     versions = feed.versions(landed, stored.table)
     # A reject without a day is taken to belong to any window that began before its download.
     is_recent = DateWindow(window.start).contains(F.to_date("fetched_at"))
     return (
-        versions.rows.where(is_due(stored.table.dated_by)),
+        versions.with_rows(versions.rows.where(is_due(stored.table.dated_by))),
         versions.rejects.where(is_due("date") | (F.isnull("date") & is_recent)),
     )
 

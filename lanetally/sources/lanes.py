@@ -83,10 +83,14 @@ def sum_lanes(lanes: DataFrame) -> DataFrame:
     )
 
 
-def current_camera_totals(lanes: DataFrame) -> DataFrame:
+def newest_camera_totals(lanes: DataFrame) -> DataFrame:
     """Totals per camera and day, from the newest file that lists the camera."""
-    newest = latest_per_key(sum_lanes(lanes), ["date", "location_code"], FILE_VERSION)
-    return newest.drop(*FILE_VERSION)
+    return latest_per_key(sum_lanes(lanes), ["date", "location_code"], FILE_VERSION)
+
+
+def current_camera_totals(lanes: DataFrame) -> DataFrame:
+    """``newest_camera_totals`` without the file that they came from."""
+    return newest_camera_totals(lanes).drop(*FILE_VERSION)
 
 
 def unpivot_outcomes(totals: DataFrame) -> DataFrame:

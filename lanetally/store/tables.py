@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from lanetally.files import Folder
 from lanetally.operators.rows import latest_per_key, no_rows
+from lanetally.operators.selection import near_values_of
 from lanetally.operators.sizing import lay_out_files
 from lanetally.period import ALL_DATES, DateWindow
 from lanetally.quarantine import Quarantine
@@ -156,14 +157,14 @@ class StoredTable:
         In a traced table the newest version of a key wins whenever it arrives, unless
         ``overrule`` lets any incoming row beat the stored one. In other tables it always does.
         """
-        self._change(lambda base: self._upserted(base, rows, overrule), rejects)
+        self._change(partial(self._upserted, overrule=overrule), rows, rejects)
 
     def insert_new(self, rows: DataFrame, rejects: DataFrame | None = None) -> None:
         """Add the keys not yet stored, for rows that never change.
 
         A day is rewritten only to merge its folders once it has collected many.
         """
-        self._change(lambda base: self._extended(base, rows), rejects)
+        self._change(self._extended, rows, rejects)
 
     def overwrite(self, rows: DataFrame, reflects: int = 0) -> None:
         """Make ``rows`` the whole table."""
@@ -182,33 +183,36 @@ class StoredTable:
     def _folders_of(self, write: str) -> list[str]:
         return [f"{write}/{day}" for day in self._data.names(write)] if self._partition else [write]
 
-    def _change(self, write: Callable[[Commit], Commit | None], rejects: DataFrame | None) -> None:
-        """Write rows and rejects side by side. No day is committed without its rejects."""
-        jobs = [partial(write, self.commit())]
-        if rejects is not None:
-            jobs.append(partial(self.quarantine.add, rejects))
-        if commit := run_together(self.spark, jobs)[0]:
+    def _change(self, write: Callable, rows: DataFrame, rejects: DataFrame | None) -> None:
+        """Write rows and rejects side by side. No day is committed without its rejects.
+
+        Listing the batch's days comes first, which also fills any cache that the two share.
+        """
+        base = self.commit()
+        with cached(self._stamped(rows, base)) as batch:
+            delivered = self._delivered(batch)
+            jobs = [lambda: write(base, batch, delivered) if delivered else None]
+            if rejects is not None:
+                jobs.append(partial(self.quarantine.add, rejects))
+            commit = run_together(self.spark, jobs)[0]
+        if commit:
             self._publish(commit)
 
-    def _upserted(self, base: Commit, rows: DataFrame, overrule: bool) -> Commit | None:
+    def _upserted(self, base: Commit, batch: DataFrame, delivered: list, overrule: bool) -> Commit:
         trace = VERSION_ORDER if self.table.traced else ()
         order = ("_commit", *trace) if overrule else (*trace, "_commit")
-        with cached(self._stamped(rows, base)) as batch:
-            delivered = self._delivered(batch)
-            if not delivered:
-                return None
-            replaced = self._folders_to_rewrite(base, batch, {day for _, day in delivered})
-            merged = self._scan(replaced).unionByName(batch)
-            written = self.write_files(latest_per_key(merged, self.table.key, order))
+        replaced = self._folders_to_rewrite(base, batch, {day for _, day in delivered})
+        merged = self._scan(replaced).unionByName(batch)
+        written = self.write_files(latest_per_key(merged, self.table.key, order))
         return base.next(replaced, written, loaded=_with_days(base.loaded, delivered))
 
-    def _extended(self, base: Commit, rows: DataFrame) -> Commit | None:
-        with cached(self._stamped(rows, base).distinct()) as batch:
-            touched = base.folders_on({day for _, day in self._delivered(batch)})
-            per_day = Counter(map(_day_of, touched))
-            merged = [folder for folder in touched if per_day[_day_of(folder)] >= FOLDERS_PER_DAY]
-            new = batch.join(self._scan_key_range(touched, batch), list(self.table.key), "anti")
-            written = self.write_files(self._scan(merged).unionByName(new))
+    def _extended(self, base: Commit, batch: DataFrame, delivered: list) -> Commit | None:
+        touched = base.folders_on({day for _, day in delivered})
+        per_day = Counter(map(_day_of, touched))
+        merged = [folder for folder in touched if per_day[_day_of(folder)] >= FOLDERS_PER_DAY]
+        stored = self._scan_near_keys(touched, batch)
+        new = batch.distinct().join(stored, list(self.table.key), "anti")
+        written = self.write_files(self._scan(merged).unionByName(new))
         return base.next(merged, written) if written else None
 
     def _stamped(self, rows: DataFrame, base: Commit) -> DataFrame:
@@ -228,17 +232,16 @@ class StoredTable:
         others = set(base.folders) - set(base.folders_on(days))
         if self.table.rows_can_move and others:
             keys = batch.select(*self.table.key).distinct()
-            former = self._scan_key_range(others, batch).join(keys, keys.columns, "left_semi")
+            former = self._scan_near_keys(others, batch).join(keys, keys.columns, "left_semi")
             days = days | {day for (day,) in former.select(self._partition).distinct().collect()}
         return base.folders_on(days)
 
-    def _scan_key_range(self, folders: Collection[str], batch: DataFrame) -> DataFrame:
-        """Rows in the batch's range of keys. Where ids grow with time, this skips old files."""
+    def _scan_near_keys(self, folders: Collection[str], batch: DataFrame) -> DataFrame:
+        """Rows that may have a key of the batch. Where ids grow with time, Parquet's statistics
+        skip the files in between, even if the batch has some very old ones."""
         if not folders:
             return self._scan(folders)
-        leading = F.col(self.table.key[0])
-        lowest, highest = batch.agg(F.min(leading), F.max(leading)).first()
-        return self._scan(folders).where(leading.between(F.lit(lowest), F.lit(highest)))
+        return self._scan(folders).where(near_values_of(batch, self.table.key[0]))
 
     def _scan(self, folders: Collection[str]) -> DataFrame:
         schema = ", ".join(f"`{name}` {kind}" for name, kind in self._types.items())
