@@ -17,6 +17,7 @@ from lanetally.plans.feeds import ALL_FACTS
 from lanetally.plans.intake import LANDABLE_TABLES, land_files
 from lanetally.plans.publish import publish_to_database
 from lanetally.plans.refresh import refresh, table_totals
+from lanetally.plans.summaries import all_summaries
 from lanetally.session import build_session
 from lanetally.sources.landing import PROVIDERS, Landing
 from lanetally.store.schema import ALL_TABLES
@@ -34,6 +35,7 @@ STREAMS = {
 
 STORED_TABLES = (
     *ALL_TABLES,
+    *(summary.table for summary in all_summaries()),
     CODES_WITHOUT_CAMERA,
     folders.LANE_ROWS,
     folders.LEDGER_LINES,

@@ -144,20 +144,25 @@ def dated_cameras(cameras: DataFrame, activity: DataFrame) -> DataFrame:
     return lived.withColumns(dates).select(*CAM_LOCATIONS.columns)
 
 
-def load_cameras(landing: Landing, store: Store, facts: Mapping[Table, DataFrame]) -> StoredTable:
-    """Upsert the cameras, dated by ``facts``, then record the codes there that have no camera.
+def load_cameras(landing: Landing, store: Store, activity: DataFrame) -> StoredTable:
+    """Upsert the cameras, dated by ``activity``, then record the codes there that have no camera.
 
-    Speed cameras dropped for lack of coordinates are listed in the table's quarantine.
+    Speed cameras dropped for lack of coordinates are listed in the table's quarantine. While their
+    picklists are unavailable, stored speed cameras go on outranking pages with the same code.
     """
     for source in ("site_pages", "report_definitions"):
         if not landing.has(source):
             log.warning("Skipping %s for %s: source not available", source, CAM_LOCATIONS.name)
 
     found = camera_sightings(landing)
-    activity, located = materialize_all([location_activity(facts).drop("row_count"), found.rows])
+    activity, located = materialize_all([activity, found.rows])
     sightings = drop_unplaced(found.with_rows(located))
     table = store.create(CAM_LOCATIONS)
-    table.upsert(dated_cameras(newest_sightings(sightings.rows), activity), sightings.rejects)
+    cameras = newest_sightings(sightings.rows)
+    if not landing.has("report_definitions"):
+        speed_cameras = table.read().where(F.col("cam_type") == SPEED)
+        cameras = cameras.join(speed_cameras, "location_code", "left_anti")
+    table.upsert(dated_cameras(cameras, activity), sightings.rejects)
 
     orphans = store.create(CODES_WITHOUT_CAMERA)
     orphans.overwrite(codes_without_camera(activity, table.read()))

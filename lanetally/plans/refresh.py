@@ -4,30 +4,22 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lanetally.functions.numbers import sum_or_zero
 from lanetally.operators.rows import union_all
 from lanetally.period import REPORTING_DAY, REPORTING_WINDOW, DateWindow
-from lanetally.plans.cameras import LIFETIME_SOURCES, load_cameras
+from lanetally.plans.cameras import LIFETIME_SOURCES, load_cameras, location_activity
 from lanetally.plans.feeds import ALL_FACTS
 from lanetally.plans.loads import load_facts
+from lanetally.plans.summaries import control_total, day_totals, stored_activity, update_summaries
 from lanetally.plans.views import LandedTables, open_tables
 from lanetally.session import run_together
 from lanetally.sources.landing import Landing
 from lanetally.store.schema import ALL_TABLES, CAM_LOCATIONS, CAMERA_FACTS, FACT_TABLES, Table
 from lanetally.store.tables import Store, StoredTable
 
-# The column of each table whose sum serves as its control total.
-CONTROL_TOTALS = {
-    "traffic_counts": "count",
-    "violations": "count",
-    "financial": "amount",
-    "amber_time_rejects": "amber_time",
-    "rejections": "total",
-    "cam_locations": "days_active",
-}
-
 
 def refresh_facts(
     landing: Landing,
@@ -59,6 +51,8 @@ def refresh(
 ) -> None:
     """Bring the whole store up to date. After a failure, simply run it again.
 
+    Of the stored facts only the days that the run changes are read.
+
     Cameras come last so that their dates reflect the facts just loaded, and from pages of any
     age so that none is left behind. Without ``rebuild_cameras`` they are built only if the store
     has none yet.
@@ -66,41 +60,53 @@ def refresh(
     for table in ALL_TABLES:
         store.create(table)
     refresh_facts(landing, store, window, force, days_per_commit)
+    update_summaries(store)
     if rebuild_cameras or not store.open(CAM_LOCATIONS).commit().folders:
-        facts = {table: store.read(table) for table in CAMERA_FACTS}
-        load_cameras(landing.fetched_since(None), store, facts)
+        load_cameras_alone(landing.fetched_since(None), store)
 
 
 def load_cameras_alone(landing: Landing, store: Store) -> StoredTable:
-    """Load the camera table with dates taken from the landed reports, storing no facts."""
-    landed = LandedTables(landing)
-    facts = {table: landed.occurrences(table) for table in LIFETIME_SOURCES}
-    return load_cameras(landing, store, facts)
+    """Load the camera table, storing no facts.
+
+    Its dates come from the store's fact tables, and from the landed reports where it has none.
+    """
+    stored = [table for table in CAMERA_FACTS if store.open(table).exists()]
+    activity = [stored_activity(store, table) for table in stored]
+    if lacking := [table for table in LIFETIME_SOURCES if table not in stored]:
+        facts = {table: LandedTables(landing).occurrences(table) for table in lacking}
+        activity.append(location_activity(facts).drop("row_count"))
+    return load_cameras(landing, store, union_all(activity))
 
 
 def table_totals(store: Store) -> DataFrame:
     """Each table's row count, first and last day and control total."""
 
-    def summary(table: Table) -> DataFrame:
-        dated_by = "last_record" if table == CAM_LOCATIONS else table.dated_by
-        day = F.to_date(dated_by or F.lit(None))
-        return store.read(table).agg(
-            F.lit(table.name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.min(day).alias("first_date"),
-            F.max(day).alias("last_date"),
-            _control_total(table),
+    def by_day(table: Table) -> DataFrame:
+        if table in FACT_TABLES:
+            return day_totals(table).read(store)
+        day = F.to_date("last_record" if table == CAM_LOCATIONS else F.lit(None)).alias("date")
+        days = store.read(table).groupBy(day)
+        return days.agg(F.count("*").alias("row_count"), control_total(table))
+
+    names = F.explode(F.lit([table.name for table in ALL_TABLES])).alias("table_name")
+    even_if_empty = store.spark.range(1, numPartitions=1).select(names)
+    days = (by_day(table).withColumn("table_name", F.lit(table.name)) for table in ALL_TABLES)
+    return (
+        union_all([even_if_empty, *days])
+        .groupBy("table_name")
+        .agg(
+            sum_or_zero("row_count").alias("row_count"),
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
+            F.sum("total").alias("total"),
         )
-
-    return union_all(map(summary, ALL_TABLES))
+    )
 
 
 def daily_totals(store: Store) -> DataFrame:
     """Each fact table's row count and control total by day."""
     return union_all(
-        store.read(table)
-        .groupBy(F.lit(table.name).alias("table_name"), table.day().alias("date"))
-        .agg(F.count("*").alias("row_count"), _control_total(table))
+        day_totals(table).read(store).select(F.lit(table.name).alias("table_name"), "*")
         for table in FACT_TABLES
     )
 
@@ -152,14 +158,7 @@ def dates_to_process(
         return wanted
     tables = open_tables(spark, data_dir)
     present = union_all(
-        tables.occurrences(table)
-        .select(F.lit(table.name).alias("table_name"), table.day().alias("date"))
-        .where(window.contains(F.col("date")))
+        tables.days(table, window).select(F.lit(table.name).alias("table_name"), "date")
         for table in FACT_TABLES
     )
     return wanted.subtract(present.distinct())
-
-
-def _control_total(table: Table) -> Column:
-    total = F.sum(CONTROL_TOTALS[table.name]) if table.name in CONTROL_TOTALS else F.lit(None)
-    return total.cast("decimal(38,3)").alias("total")

@@ -1,5 +1,6 @@
 """The reporting tables as the reports see them: read from a store, or derived on the fly."""
 
+import json
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 from lanetally.files import Folder
 from lanetally.operators.rows import latest_per_key, union_all
 from lanetally.operators.screening import Screened
-from lanetally.plans import cameras
+from lanetally.period import ALL_DATES, DateWindow
+from lanetally.plans import cameras, summaries
 from lanetally.plans.categories import category_rows
 from lanetally.plans.feeds import ALL_FACTS
 from lanetally.sources import lanes
@@ -30,8 +32,8 @@ class Tables(ABC):
     """Read access to the seven reporting tables."""
 
     @abstractmethod
-    def read(self, table: Table) -> DataFrame:
-        """The whole table."""
+    def read(self, table: Table, window: DateWindow = ALL_DATES) -> DataFrame:
+        """The days of ``window`` in a fact table, or a whole lookup table."""
 
     @abstractmethod
     def rejects(self, table: Table) -> DataFrame:
@@ -41,22 +43,39 @@ class Tables(ABC):
         """Rows that show which cameras and days a fact table covers, in any number."""
         return self.read(table)
 
+    @abstractmethod
+    def days(self, table: Table, window: DateWindow) -> DataFrame:
+        """Each ``date`` of ``window`` on which a fact table has rows, once or more."""
+
+    def day_totals(self, table: Table, window: DateWindow) -> DataFrame:
+        """The ``row_count`` and control ``total`` of each such ``date``."""
+        return summaries.totals_by_day(table, self.read(table, window))
+
     def camera_places(self) -> DataFrame:
         """The cameras with their type, address and coordinates, but without their dates."""
         return self.read(CAM_LOCATIONS).select(*_PLACE_COLUMNS)
 
 
 class StoredTables(Tables):
-    """The tables as they were last committed."""
+    """The tables as they were last committed. Only the folders of a window are opened."""
 
     def __init__(self, store: Store):
-        self._store = store
+        self.store = store
 
-    def read(self, table: Table) -> DataFrame:
-        return self._store.read(table)
+    def read(self, table: Table, window: DateWindow = ALL_DATES) -> DataFrame:
+        return self.store.open(table).read(window)
 
     def rejects(self, table: Table) -> DataFrame:
-        return self._store.open(table).quarantine.read()
+        return self.store.open(table).quarantine.read()
+
+    def days(self, table: Table, window: DateWindow) -> DataFrame:
+        """From the commit alone."""
+        days = [str(day) for day in self.store.open(table).commit().days if day in window]
+        listed = F.from_json(F.lit(json.dumps(days)), "array<date>")
+        return self.store.spark.range(1, numPartitions=1).select(F.explode(listed).alias("date"))
+
+    def day_totals(self, table: Table, window: DateWindow) -> DataFrame:
+        return summaries.day_totals(table).read(self.store).where(window.contains(F.col("date")))
 
 
 class LandedTables(Tables):
@@ -65,19 +84,18 @@ class LandedTables(Tables):
     def __init__(self, landing: Landing):
         self._landing = landing
 
-    def read(self, table: Table) -> DataFrame:
+    def read(self, table: Table, window: DateWindow = ALL_DATES) -> DataFrame:
         if table == VIOLATION_CATEGORIES:
             return category_rows(self._landing.spark)
         if table == CAM_LOCATIONS:
             facts = {source: self.occurrences(source) for source in cameras.LIFETIME_SOURCES}
             return cameras.dated_cameras(self._cameras(), cameras.location_activity(facts))
-        if table == VIOLATIONS:
-            return self._violations()
-        versions = union_all(
-            feed.versions(self._landing.read(feed.source), table).rows
-            for feed in ALL_FACTS[table.name].feeds
-        )
-        return latest_per_key(versions, table.key, VERSION_ORDER).select(*table.columns)
+        rows = self._violations() if table == VIOLATIONS else self._newest_versions(table)
+        return rows.where(window.contains(table.day()))
+
+    def days(self, table: Table, window: DateWindow) -> DataFrame:
+        days = self.occurrences(table).select(table.day().alias("date"))
+        return days.where(window.contains(F.col("date")))
 
     def rejects(self, table: Table) -> DataFrame:
         if table == CAM_LOCATIONS:
@@ -98,6 +116,13 @@ class LandedTables(Tables):
     def camera_places(self) -> DataFrame:
         return self._cameras().select(*_PLACE_COLUMNS)
 
+    def _newest_versions(self, table: Table) -> DataFrame:
+        versions = union_all(
+            feed.versions(self._landing.read(feed.source), table).rows
+            for feed in ALL_FACTS[table.name].feeds
+        )
+        return latest_per_key(versions, table.key, VERSION_ORDER).select(*table.columns)
+
     def _violations(self) -> DataFrame:
         """The largest table, without shuffling ten rows for every speed camera and day.
 
@@ -135,6 +160,8 @@ def open_tables(spark: SparkSession, data_dir: str) -> Tables:
     return LandedTables(Landing(spark, data_dir))
 
 
-def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+def read_table(
+    spark: SparkSession, data_dir: str, table: Table, window: DateWindow = ALL_DATES
+) -> DataFrame:
     """One reporting table of a store or a landing area."""
-    return open_tables(spark, data_dir).read(table)
+    return open_tables(spark, data_dir).read(table, window)

@@ -7,6 +7,7 @@ from lanetally.functions.dates import month_of
 from lanetally.functions.numbers import AMOUNT_SUM_TYPE, sum_or_zero
 from lanetally.functions.text import empty_if_null, null_if_empty
 from lanetally.operators.selection import present
+from lanetally.period import ALL_DATES, DateWindow
 from lanetally.plans.views import open_tables, read_table
 from lanetally.programme import ACCOUNTS, ALL_TYPES, CAMERA_TYPES
 from lanetally.reports.violations import monthly_issued
@@ -100,15 +101,19 @@ def spend_by_payee(financial: DataFrame) -> DataFrame:
     )
 
 
-def program_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def program_monthly_totals(
+    spark: SparkSession, data_dir: str, window: DateWindow = ALL_DATES
+) -> DataFrame:
     """Revenue and spending per camera programme and month."""
-    return totals_by_programme(read_table(spark, data_dir, FINANCIAL))
+    return totals_by_programme(read_table(spark, data_dir, FINANCIAL, window))
 
 
-def revenue_per_violation(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_per_violation(
+    spark: SparkSession, data_dir: str, window: DateWindow = ALL_DATES
+) -> DataFrame:
     """Each programme's monthly revenue and spending per violation issued."""
     tables = open_tables(spark, data_dir)
-    financial, violations = tables.read(FINANCIAL), tables.read(VIOLATIONS)
+    financial, violations = tables.read(FINANCIAL, window), tables.read(VIOLATIONS, window)
     return money_per_violation(financial, violations, tables.camera_places())
 
 
@@ -117,9 +122,9 @@ def account_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return running_balances(read_table(spark, data_dir, FINANCIAL))
 
 
-def payee_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+def payee_spend(spark: SparkSession, data_dir: str, window: DateWindow = ALL_DATES) -> DataFrame:
     """Who is paid from each camera expense account."""
-    return spend_by_payee(read_table(spark, data_dir, FINANCIAL))
+    return spend_by_payee(read_table(spark, data_dir, FINANCIAL, window))
 
 
 def _money(amount: Column, where: Column | None = None) -> Column:

@@ -8,6 +8,7 @@ from lanetally.functions.text import trimmed
 from lanetally.operators.ordered import fold_earlier, running_sum, slice_groups
 from lanetally.operators.rows import lookup
 from lanetally.operators.selection import present
+from lanetally.period import ALL_DATES, DateWindow
 from lanetally.plans.views import read_table
 from lanetally.scratch import materialize
 from lanetally.sources.landing import read_landed
@@ -70,6 +71,8 @@ def officer_scorecard(spark: SparkSession, landing_dir: str) -> DataFrame:
     return compare_officers(parse_actions(workbooks).rows)
 
 
-def reject_reason_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def reject_reason_ranking(
+    spark: SparkSession, data_dir: str, window: DateWindow = ALL_DATES
+) -> DataFrame:
     """The reasons for rejecting speed-camera events, ranked month by month."""
-    return rank_reasons(read_table(spark, data_dir, REJECTIONS))
+    return rank_reasons(read_table(spark, data_dir, REJECTIONS, window))

@@ -3,11 +3,14 @@
 The traffic table has one row per camera and day, so the calendar bounds every window here.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lanetally.functions.dates import format_date
 from lanetally.operators.selection import present
+from lanetally.period import ALL_DATES, DateWindow
 from lanetally.plans.views import read_table
 from lanetally.store.schema import TRAFFIC_COUNTS
 
@@ -70,16 +73,22 @@ def find_anomalies(traffic: DataFrame) -> DataFrame:
     )
 
 
-def traffic_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+def traffic_calendar(
+    spark: SparkSession, data_dir: str, window: DateWindow = ALL_DATES
+) -> DataFrame:
     """Both vendors' traffic counts laid out as a weekly calendar."""
-    return weekly_calendar(read_table(spark, data_dir, TRAFFIC_COUNTS))
+    return weekly_calendar(read_table(spark, data_dir, TRAFFIC_COUNTS, window))
 
 
-def camera_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+def camera_outages(spark: SparkSession, data_dir: str, window: DateWindow = ALL_DATES) -> DataFrame:
     """The runs of days on which a camera counted no traffic during its working life."""
-    return find_outages(read_table(spark, data_dir, TRAFFIC_COUNTS))
+    return find_outages(read_table(spark, data_dir, TRAFFIC_COUNTS, window))
 
 
-def traffic_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def traffic_anomalies(
+    spark: SparkSession, data_dir: str, window: DateWindow = ALL_DATES
+) -> DataFrame:
     """Daily counts far from what the camera usually counts on that weekday."""
-    return find_anomalies(read_table(spark, data_dir, TRAFFIC_COUNTS))
+    history_start = window.start and window.start - timedelta(weeks=HISTORY_WEEKS)
+    traffic = read_table(spark, data_dir, TRAFFIC_COUNTS, DateWindow(history_start, window.end))
+    return find_anomalies(traffic).where(window.contains(F.col("date")))

@@ -8,6 +8,7 @@ from lanetally.functions.numbers import sum_or_zero
 from lanetally.functions.text import null_if_empty
 from lanetally.operators.ordered import fold_earlier, previous, slice_groups
 from lanetally.operators.selection import present
+from lanetally.period import ALL_DATES, DateWindow
 from lanetally.plans.categories import store_categories
 from lanetally.plans.views import open_tables, read_table
 from lanetally.programme import ISSUED_CATEGORY
@@ -157,34 +158,44 @@ def restatements_by_age(versions: DataFrame) -> DataFrame:
 
 
 def violation_category_totals(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, window: DateWindow = ALL_DATES
 ) -> DataFrame:
     """Store the category lookup and total the violations under each of its rows."""
     categories = store_categories(Store(spark, store_dir)).read()
-    return totals_by_category(read_table(spark, data_dir, VIOLATIONS), categories)
+    return totals_by_category(read_table(spark, data_dir, VIOLATIONS, window), categories)
 
 
-def violation_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def violation_rate_by_month(
+    spark: SparkSession, data_dir: str, window: DateWindow = ALL_DATES
+) -> DataFrame:
     """Issued violations against passing vehicles, per camera and month."""
     tables = open_tables(spark, data_dir)
-    return monthly_rates(camera_days(tables.read(TRAFFIC_COUNTS), tables.read(VIOLATIONS)))
+    traffic, violations = tables.read(TRAFFIC_COUNTS, window), tables.read(VIOLATIONS, window)
+    return monthly_rates(camera_days(traffic, violations))
 
 
-def violation_rate_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def violation_rate_trend(
+    spark: SparkSession, data_dir: str, window: DateWindow = ALL_DATES
+) -> DataFrame:
     """A trend per camera that shows whether motorists trigger it less often over time."""
     tables = open_tables(spark, data_dir)
-    return rate_trends(camera_days(tables.read(TRAFFIC_COUNTS), tables.read(VIOLATIONS)))
+    traffic, violations = tables.read(TRAFFIC_COUNTS, window), tables.read(VIOLATIONS, window)
+    return rate_trends(camera_days(traffic, violations))
 
 
-def issuance_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def issuance_funnel(
+    spark: SparkSession, data_dir: str, window: DateWindow = ALL_DATES
+) -> DataFrame:
     """What became of camera events, by camera type and month, with subtotals."""
     tables = open_tables(spark, data_dir)
-    return funnel(tables.read(VIOLATIONS), tables.camera_places())
+    return funnel(tables.read(VIOLATIONS, window), tables.camera_places())
 
 
-def top_cameras_by_month(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
+def top_cameras_by_month(
+    spark: SparkSession, data_dir: str, places: int = 10, window: DateWindow = ALL_DATES
+) -> DataFrame:
     """The cameras that issue most violations each month, and their place the month before."""
-    return monthly_leaders(read_table(spark, data_dir, VIOLATIONS), places)
+    return monthly_leaders(read_table(spark, data_dir, VIOLATIONS, window), places)
 
 
 def violation_restatements(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -66,6 +66,14 @@ class Commit:
     loaded: dict[str, list[str]] = field(default_factory=dict)
     reflects: int = 0
 
+    @property
+    def days(self) -> set[date]:
+        """The days that have rows."""
+        return set(map(_day_of, self.folders))
+
+    def days_changed_since(self, earlier: Commit) -> set[date]:
+        return set(map(_day_of, set(self.folders) ^ set(earlier.folders)))
+
     def folders_on(self, days: Collection[date | None]) -> list[str]:
         return [folder for folder in self.folders if _day_of(folder) in days]
 
@@ -128,6 +136,10 @@ class StoredTable:
         rows = self._scan(folders)
         return rows if with_trace else rows.select(*self.table.columns)
 
+    def read_days(self, days: Collection[date | None], commit: Commit) -> DataFrame:
+        """The rows of ``days`` as of ``commit``."""
+        return self._scan(commit.folders_on(days)).select(*self.table.columns)
+
     def loaded_days(self, *feeds: str) -> set[date]:
         """The days that any of ``feeds`` has delivered. No data is scanned."""
         loaded = self.commit().loaded
