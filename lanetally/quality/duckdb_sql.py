@@ -107,20 +107,46 @@ LEFT JOIN (
 GROUP BY 1, 2, 3, 4 HAVING count(detail) = 0
 """
 
+_ANSWERED_WORKBOOKS = """
+SELECT client_code, report_date AS date FROM officer_workbooks
+WHERE len(string_split(string_split(actions_sheet, chr(10))[3], chr(9))) = 9
+"""
+
 MISSING_DAILY_DOWNLOADS = " UNION ALL ".join(
     f"""(
-        SELECT '{table}' AS table_name, client_code,
-               DATE '2023-12-02' + unnest(range(90))::INT AS date
-        FROM (SELECT DISTINCT client_code FROM {table})
-        EXCEPT SELECT '{table}', client_code, date FROM ({usable})
+        SELECT '{table}' AS table_name, client_code, kind AS cam_type, date,
+               if(EXISTS (FROM {table} AS landed WHERE report_date = missing.date
+                          AND landed.client_code IS NOT DISTINCT FROM missing.client_code
+                          AND {cam_type} IS NOT DISTINCT FROM missing.kind),
+                  'unusable', 'never fetched') AS problem
+        FROM (
+            SELECT *, DATE '2023-12-02' + unnest(range(90))::INT AS date
+            FROM (SELECT DISTINCT client_code, {cam_type} AS kind FROM {table})
+            EXCEPT SELECT client_code, {cam_type}, date FROM ({usable})
+        ) AS missing
     )"""
-    for table, usable in (
-        ("lane_reports", parsed.LANE_REPORT_ROWS),
-        ("location_summary", parsed.SUMMARY_VERSIONS),
-        ("officer_workbooks", parsed.REJECT_REASON_VERSIONS),
+    for table, cam_type, usable in (
+        ("lane_reports", "NULL::VARCHAR", parsed.LANE_REPORT_ROWS),
+        ("location_summary", "cam_type", parsed.SUMMARY_VERSIONS),
+        ("officer_workbooks", "NULL::VARCHAR", _ANSWERED_WORKBOOKS),
     )
 )
 
+THIN_DAYS = f"""
+SELECT table_name, date, count(*) AS row_count,
+       median(count(*)) OVER (PARTITION BY table_name, weekday(date)) AS usual_rows
+FROM (
+    SELECT 'traffic_counts' AS table_name, date FROM ({loaded.TRAFFIC_COUNTS})
+    UNION ALL SELECT 'violations', date FROM ({loaded.VIOLATIONS})
+    UNION ALL SELECT 'financial', ledger_posting_date FROM ({loaded.FINANCIAL})
+    UNION ALL SELECT 'amber_time_rejects', violation_date::DATE FROM ({loaded.AMBER_TIME_REJECTS})
+    UNION ALL SELECT 'rejections', date FROM ({loaded.REJECTIONS})
+)
+WHERE date BETWEEN DATE '2023-12-02' AND DATE '2024-02-29'
+GROUP BY table_name, date
+QUALIFY row_count < greatest(2, usual_rows / 2)
+"""
+
 LANE_TOTALS_CHECK = f"""
 SELECT * FROM (
     SELECT file_id, line_no, unnest(['total_rejects', 'total_docs_issued']) AS rule, date,

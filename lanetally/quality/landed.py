@@ -21,7 +21,7 @@ from lanetally.sources.lanes import parse_lanes
 from lanetally.sources.ledger import ENTRY_KEY, parse_programme_ledger
 from lanetally.sources.pages import deployment_table
 from lanetally.sources.summary import parse_summary
-from lanetally.sources.workbooks import parse_reject_reasons
+from lanetally.sources.workbooks import answered_workbooks
 
 # Landed columns that a reporting table cannot do without.
 REQUIRED_COLUMNS = {
@@ -44,11 +44,11 @@ LANE_TOTALS = {
     "total_docs_issued": ("citations_issued", "nov_issued", "warning_issued"),
 }
 
-# The reports that every district owes every day, and their parsers.
+# The reports that every district owes every day, and how to find what is usable in them.
 DAILY_REPORTS = {
-    "lane_reports": parse_lanes,
-    "location_summary": parse_summary,
-    "officer_workbooks": parse_reject_reasons,
+    "lane_reports": lambda reports: parse_lanes(reports).rows,
+    "location_summary": lambda lines: parse_summary(lines).rows,
+    "officer_workbooks": answered_workbooks,
 }
 
 RECORDS_TO_EXCEED = 5
@@ -204,21 +204,29 @@ def missing_deployment_months(
 def missing_daily_downloads(
     spark: SparkSession, landing_dir: str, window: DateWindow = REPORTING_WINDOW
 ) -> DataFrame:
-    """The days on which a district's daily report gave no usable line: the list to fetch again.
+    """The daily downloads that are missing or gave nothing usable: the list to fetch again.
 
-    A table counts a day as loaded once any district has delivered it, which hides these gaps.
+    A table counts a day as loaded once any district has delivered it, which hides these gaps. A
+    district owes every report that it has ever delivered, and summaries once per ``cam_type``.
+    ``problem`` tells ``never fetched`` from ``unusable``.
     """
     days = window.days()
     every_day = F.sequence(F.lit(days[0]), F.lit(days[-1]))
+    request = ["client_code", "cam_type"]
 
     def gaps(source: str) -> DataFrame:
         landed = read_landed(spark, landing_dir, source)
-        usable = DAILY_REPORTS[source](landed).rows.where(window.contains(F.col("date")))
-        # Undated rows keep a district that has delivered nothing usable in the report.
-        seen = union_all([usable.select("client_code", "date"), landed.select("client_code")])
-        delivered = seen.groupBy("client_code").agg(F.collect_set("date").alias("days"))
-        missing = F.explode(F.array_except(every_day, "days")).alias("date")
-        return _labelled(delivered.select("client_code", missing), source)
+        if "cam_type" not in landed.columns:
+            landed = landed.withColumn("cam_type", F.lit(None).cast("string"))
+        usable = DAILY_REPORTS[source](landed.where(window.contains(F.col("report_date"))))
+        seen = union_all([usable.select(*request, "date"), landed.select(*request, "report_date")])
+        delivered = seen.groupBy(*request).agg(
+            F.collect_set("date").alias("usable"), F.collect_set("report_date").alias("fetched")
+        )
+        missing = delivered.withColumn("date", F.explode(F.array_except(every_day, "usable")))
+        was_fetched = F.array_contains("fetched", F.col("date"))
+        problem = F.when(was_fetched, "unusable").otherwise("never fetched")
+        return _labelled(missing.select(*request, "date", problem.alias("problem")), source)
 
     return union_all(map(gaps, DAILY_REPORTS))
 

@@ -2,16 +2,17 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lanetally.functions.numbers import sum_or_zero
 from lanetally.operators.rows import union_all
 from lanetally.operators.selection import present
+from lanetally.period import REPORTING_WINDOW, DateWindow
 from lanetally.plans.cameras import codes_without_camera, location_activity
 from lanetally.plans.views import open_tables
 from lanetally.programme import LATITUDE_RANGE, LONGITUDE_RANGE
-from lanetally.scratch import materialize, materialize_all
+from lanetally.scratch import fresh_folder, materialize, materialize_all
 from lanetally.store.schema import (
     ALL_TABLES,
     AMBER_TIME_REJECTS,
@@ -38,7 +39,14 @@ VALUES_IN_MESSAGE = 100
 
 
 class BrokenReferenceError(RuntimeError):
-    """A fact refers to a camera or category that does not exist."""
+    """A fact refers to a camera or category that does not exist.
+
+    The message names the first few. ``path`` is a Parquet table of all of them.
+    """
+
+    def __init__(self, message: str, path: str):
+        super().__init__(message)
+        self.path = path
 
 
 def length_breaches(rows: DataFrame, table: Table, columns: tuple[str, ...]) -> DataFrame:
@@ -84,7 +92,7 @@ def orphan_location_codes(spark: SparkSession, data_dir: str, strict: bool = Fal
     """Location codes in the fact tables that no camera has; no rows means that all is well.
 
     Violation categories are verified too, with a warning for any that the lookup lacks. With
-    ``strict``, either kind of finding raises ``BrokenReferenceError`` and is named in it.
+    ``strict``, either kind of finding is written to a table and raises ``BrokenReferenceError``.
     """
     tables = open_tables(spark, data_dir)
     facts = {table: tables.read(table) for table in CAMERA_FACTS}
@@ -142,6 +150,29 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def thin_days(
+    spark: SparkSession,
+    data_dir: str,
+    window: DateWindow = REPORTING_WINDOW,
+    min_rows: int = 2,
+    min_share: float = 0.5,
+) -> DataFrame:
+    """Days that count as loaded but have too few rows, and should be loaded again by force.
+
+    A day is thin below ``min_rows``, or below ``min_share`` of the median of its weekday in the
+    window. Days without any row are the business of ``dates_to_process``.
+    """
+    tables = open_tables(spark, data_dir)
+    days = union_all(
+        tables.day_totals(table, window).withColumn("table_name", F.lit(table.name))
+        for table in FACT_TABLES
+    )
+    usual = F.median("row_count").over(Window.partitionBy("table_name", F.weekday("date")))
+    compared = days.select("table_name", "date", "row_count", usual.alias("usual_rows"))
+    least = F.greatest(F.lit(min_rows), min_share * F.col("usual_rows"))
+    return compared.where(F.col("row_count") < least)
+
+
 def camera_bounds_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cameras that the geocoder has placed outside the city."""
     return outside_city(open_tables(spark, data_dir).camera_places())
@@ -156,8 +187,10 @@ def _complain(values: DataFrame, problem: str, strict: bool) -> None:
     found = [str(value) for (value,) in values.sort(*values.columns).take(VALUES_IN_MESSAGE + 1)]
     if not found:
         return
+    path = fresh_folder(values.sparkSession, "broken-references")
+    values.write.parquet(path)
     more = " and more" if len(found) > VALUES_IN_MESSAGE else ""
-    message = f"{problem}: {', '.join(found[:VALUES_IN_MESSAGE])}{more}"
+    message = f"{problem}: {', '.join(found[:VALUES_IN_MESSAGE])}{more}; all are in {path}"
     if strict:
-        raise BrokenReferenceError(message)
+        raise BrokenReferenceError(message, path)
     log.warning(message)

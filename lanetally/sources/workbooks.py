@@ -22,6 +22,19 @@ COUNT_HEADINGS = {
     "total": "Total Count",
 }
 
+_ACTION_PREAMBLE = 3
+_ACTION_CELLS = 9
+
+
+def answered_workbooks(workbooks: DataFrame) -> DataFrame:
+    """The workbooks, with their ``date``, whose actions sheet has its header.
+
+    On a day without reviews there are no actions and no reasons sheet, and nothing is amiss.
+    """
+    header = tab_cells(F.get(lines_of("actions_sheet"), _ACTION_PREAMBLE - 1))
+    answered = workbooks.where(F.array_size(header) == _ACTION_CELLS)
+    return answered.withColumnRenamed("report_date", "date")
+
 
 def parse_actions(workbooks: DataFrame) -> Screened:
     """The decisions in the newest complete workbook of each district and day.
@@ -34,9 +47,9 @@ def parse_actions(workbooks: DataFrame) -> Screened:
         newest,
         "officer_workbooks",
         "actions_sheet",
-        preamble=3,
+        preamble=_ACTION_PREAMBLE,
         footer=1,
-        width=9,
+        width=_ACTION_CELLS,
         day=F.col("report_date"),
     )
     return lines.select(
