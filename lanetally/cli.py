@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import os
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
@@ -15,11 +16,12 @@ from lanetally.plans import folders
 from lanetally.plans.cameras import CODES_WITHOUT_CAMERA
 from lanetally.plans.feeds import ALL_FACTS
 from lanetally.plans.intake import LANDABLE_TABLES, land_files
-from lanetally.plans.publish import publish_to_database
+from lanetally.plans.publish import DAYS_PER_TRANSACTION, publish_to_database
 from lanetally.plans.refresh import refresh, table_totals
 from lanetally.plans.summaries import all_summaries
 from lanetally.session import build_session
 from lanetally.sources.landing import PROVIDERS, Landing
+from lanetally.store.database import Database
 from lanetally.store.schema import ALL_TABLES
 from lanetally.store.tables import Store
 from lanetally.streaming import silence, totals
@@ -107,6 +109,17 @@ def build_parser(today: date | None = None) -> argparse.ArgumentParser:
     options = command("publish", _publish, "data_dir")
     options.add_argument("--url", help="JDBC URL; default: spark.lanetally.database.url")
     options.add_argument("--quarantine-dir", help="where to list the rows that are held back")
+    for name, metavar, hint in (
+        ("--property", "NAME=VALUE", "a JDBC connection property, such as user=reports"),
+        ("--secret-property", "NAME=VARIABLE", "one whose value is in an environment variable"),
+        ("--type-name", "TYPE=NAME", "the database's name for a Spark type, such as boolean=BIT"),
+    ):
+        options.add_argument(
+            name, action="append", type=_assignment, default=[], metavar=metavar, help=hint
+        )
+    options.add_argument("--connections", type=int, default=Database.connections)
+    options.add_argument("--days-per-transaction", type=int, default=DAYS_PER_TRANSACTION)
+    options.add_argument("--force", action="store_true", help="also send days that are unchanged")
     _add_window(options)
 
     options = command("query", _query, "name", "data_dir")
@@ -129,6 +142,13 @@ def _add_window(options: argparse.ArgumentParser, default: DateWindow = ALL_DATE
         options.add_argument(f"--{bound}", type=date.fromisoformat, default=day, help=hint)
 
 
+def _assignment(text: str) -> tuple[str, str]:
+    name, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError("expected NAME=VALUE")
+    return name, value
+
+
 def _window(args: argparse.Namespace) -> DateWindow:
     return DateWindow(args.start, args.end)
 
@@ -164,8 +184,21 @@ def _load_ledger_files(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Upsert the seven tables into a reporting database."""
-    _show(publish_to_database(spark, args.data_dir, args.url, _window(args), args.quarantine_dir))
+    """Upsert what has changed in the seven tables into a reporting database."""
+    secrets = {name: os.environ[variable] for name, variable in args.secret_property}
+    outcome = publish_to_database(
+        spark,
+        args.data_dir,
+        args.url,
+        _window(args),
+        args.quarantine_dir,
+        properties=dict(args.property) | secrets,
+        type_names=dict(args.type_name),
+        connections=args.connections,
+        days_per_transaction=args.days_per_transaction,
+        force=args.force,
+    )
+    _show(outcome)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:

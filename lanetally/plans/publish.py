@@ -1,8 +1,9 @@
 """Publishing the seven tables to a reporting database that enforces their constraints."""
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, nullcontext, suppress
+from dataclasses import replace
 from functools import partial
 from urllib.parse import urlparse
 
@@ -14,16 +15,18 @@ from lanetally.files import Folder
 from lanetally.operators.rows import lookup, union_all
 from lanetally.operators.screening import Screened, screen
 from lanetally.period import ALL_DATES, DateWindow
+from lanetally.plans.increments import Increment, fact_increment, lookup_increment
 from lanetally.plans.views import Tables, open_tables
 from lanetally.quarantine import Quarantine
 from lanetally.scratch import fresh_folder, materialize, shared_root
 from lanetally.session import is_local, run_together
 from lanetally.store.database import Database
-from lanetally.store.schema import FACT_TABLES, LOOKUP_TABLES, Table
+from lanetally.store.schema import CAM_LOCATIONS, FACT_TABLES, LOOKUP_TABLES, Table
 
 log = logging.getLogger(__name__)
 
 URL_SETTING = "spark.lanetally.database.url"
+DAYS_PER_TRANSACTION = 31
 
 
 def publishable(rows: DataFrame, table: Table, parents: dict[Table, DataFrame]) -> Screened:
@@ -60,25 +63,40 @@ def publish(
     database: Database,
     held_back: Quarantine,
     window: DateWindow = ALL_DATES,
+    days_per_transaction: int = DAYS_PER_TRANSACTION,
+    force: bool = False,
 ) -> DataFrame:
-    """Upsert the lookups and the facts of ``window``, parents first; return a row per table."""
-    screened: dict[Table, Screened] = {}
-
-    def check(table: Table) -> Screened:
-        rows = tables.read(table)
-        if table.dated_by:
-            rows = rows.where(window.contains(table.day()))
-        return publishable(rows, table, {parent: done.rows for parent, done in screened.items()})
+    """Upsert what has changed in the lookups and in ``window``, parents first; a row per table.
 
+    The database records each day as it arrives, so an interrupted run goes on where it stopped.
+    With ``force`` everything is sent again.
+    """
+    parents: dict[Table, DataFrame] = {}
+
+    def prepare(table: Table) -> tuple[Increment, DataFrame]:
+        sent = {} if force else database.versions(table)
+        if table in LOOKUP_TABLES:
+            checked = publishable(tables.read(table), table, parents)
+            parents[table] = checked.rows
+            return lookup_increment(table, checked.rows, sent), checked.rejects
+        due = fact_increment(tables, table, window, parents[CAM_LOCATIONS], sent)
+        checked = publishable(due.rows, table, parents)
+        return replace(due, rows=checked.rows), checked.rejects
+
+    prepared = []
     for tier in (LOOKUP_TABLES, FACT_TABLES):
-        screened |= zip(tier, run_together(database.spark, [partial(check, t) for t in tier]))
-    held_back.add(union_all(result.rejects for result in screened.values()))
+        for table in tier:
+            database.create(table)
+        prepared += run_together(database.spark, [partial(prepare, table) for table in tier])
+    held_back.add(union_all(rejects for _, rejects in prepared))
 
     outcomes = []
-    for order, (table, result) in enumerate(screened.items(), start=1):
-        database.create(table)
-        database.upsert(table, result.rows)
-        outcomes.append(_outcome(table, order, result, database.count(table)))
+    for order, (due, rejects) in enumerate(prepared, start=1):
+        all_new = database.is_empty(due.table)
+        for step in due.in_steps(days_per_transaction):
+            database.upsert(step.table, step.rows, all_new)
+            database.record_versions(step.table, step.versions)
+        outcomes.append(_outcome(due, rejects, order, database.count(due.table)))
     return union_all(outcomes)
 
 
@@ -88,16 +106,25 @@ def publish_to_database(
     url: str | None = None,
     window: DateWindow = ALL_DATES,
     quarantine_dir: str | None = None,
+    properties: Mapping[str, str] | None = None,
+    type_names: Mapping[str, str] | None = None,
+    connections: int = Database.connections,
+    days_per_transaction: int = DAYS_PER_TRANSACTION,
+    force: bool = False,
 ) -> DataFrame:
     """Publish the seven tables and report how many rows of each went and were held back.
 
     The JDBC ``url`` may also come from the setting ``spark.lanetally.database.url``. Without one,
-    a local session rehearses against an embedded database that is then thrown away.
+    a local session rehearses against an embedded database that is then thrown away. See
+    ``Database`` for ``properties``, ``type_names`` and ``connections``.
     """
     url = url or spark.conf.get(URL_SETTING, None)
     held_back = Quarantine(spark, quarantine_dir or fresh_folder(spark, "held-back"))
-    with nullcontext(Database(spark, url)) if url else rehearsal_database(spark) as database:
-        return publish(open_tables(spark, data_dir), database, held_back, window)
+    tables = open_tables(spark, data_dir)
+    with nullcontext() if url else rehearsal_database(spark) as rehearsal:
+        url = url or rehearsal.url
+        database = Database(spark, url, properties or {}, connections, type_names or {})
+        return publish(tables, database, held_back, window, days_per_transaction, force)
 
 
 @contextmanager
@@ -119,10 +146,10 @@ def rehearsal_database(spark: SparkSession) -> Iterator[Database]:
             spark._jvm.java.sql.DriverManager.getConnection(f"{url};shutdown=true")
 
 
-def _outcome(table: Table, order: int, screened: Screened, database_rows: int) -> DataFrame:
-    sent = screened.rows.select(F.lit(True).alias("sent"))
-    return sent.union(screened.rejects.select(F.lit(False))).agg(
-        F.lit(table.name).alias("table_name"),
+def _outcome(due: Increment, rejects: DataFrame, order: int, database_rows: int) -> DataFrame:
+    sent = due.rows.select(F.lit(True).alias("sent"))
+    return sent.union(rejects.select(F.lit(False))).agg(
+        F.lit(due.table.name).alias("table_name"),
         F.lit(order).alias("publish_order"),
         F.count_if("sent").alias("published"),
         F.count_if(~F.col("sent")).alias("held_back"),

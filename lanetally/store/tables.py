@@ -67,9 +67,12 @@ class Commit:
     reflects: int = 0
 
     @property
-    def days(self) -> set[date]:
-        """The days that have rows."""
-        return set(map(_day_of, self.folders))
+    def days(self) -> dict[date | None, list[str]]:
+        """The days that have rows, with their folders."""
+        by_day = {}
+        for folder in self.folders:
+            by_day.setdefault(_day_of(folder), []).append(folder)
+        return by_day
 
     def days_changed_since(self, earlier: Commit) -> set[date]:
         return set(map(_day_of, set(self.folders) ^ set(earlier.folders)))
