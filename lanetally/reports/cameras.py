@@ -7,6 +7,7 @@ from lanetally.functions.numbers import sum_or_zero
 from lanetally.operators.components import connected_components
 from lanetally.operators.ordered import fold_earlier, previous, running_sum, slice_groups
 from lanetally.operators.rows import lookup, union_all
+from lanetally.period import ALL_DATES, DateWindow
 from lanetally.plans.cameras import LIFETIME_SOURCES, lifetimes, location_activity
 from lanetally.plans.views import open_tables
 from lanetally.programme import ISSUED_CATEGORY
@@ -102,10 +103,13 @@ def camera_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifetimes(location_activity(facts))
 
 
-def camera_activity_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+def camera_activity_overview(
+    spark: SparkSession, data_dir: str, window: DateWindow = ALL_DATES
+) -> DataFrame:
     """Every camera with the totals of its traffic counts, violations and amber rejects."""
     tables = open_tables(spark, data_dir)
-    return activity_by_camera(tables.camera_places(), *map(tables.read, CAMERA_FACTS))
+    facts = (tables.read(table, window) for table in CAMERA_FACTS)
+    return activity_by_camera(tables.camera_places(), *facts)
 
 
 def camera_status_history(spark: SparkSession, landing_dir: str) -> DataFrame:

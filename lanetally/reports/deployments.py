@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lanetally.functions.dates import epoch, seconds_between
 from lanetally.operators.ordered import fold_earlier, running_max, slice_groups
 from lanetally.operators.rows import latest_per_key, lookup
-from lanetally.period import REPORTING_SEASON, DateWindow
+from lanetally.period import ALL_DATES, REPORTING_SEASON, DateWindow
 from lanetally.plans.views import read_table
 from lanetally.programme import RED_LIGHT
 from lanetally.scratch import materialize
@@ -96,6 +96,8 @@ def amber_rejects_by_deployment(
     )
 
 
-def approx_amber_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_amber_time_quantiles(
+    spark: SparkSession, data_dir: str, window: DateWindow = ALL_DATES
+) -> DataFrame:
     """The spread of measured amber times per camera, to find signals that run short."""
-    return amber_time_spread(read_table(spark, data_dir, AMBER_TIME_REJECTS))
+    return amber_time_spread(read_table(spark, data_dir, AMBER_TIME_REJECTS, window))

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from itertools import count
 from pathlib import Path
 
@@ -29,6 +30,8 @@ def spark():
 @pytest.fixture(scope="session")
 def season_dir() -> str:
     """Four months of generated downloads for ten districts."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of generated tables")
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
@@ -37,6 +40,22 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_landing(tmp_path_factory.mktemp("awkward"), **AWKWARD_TABLES)
 
 
+@pytest.fixture(scope="session")
+def side_by_side():
+    """Runs ``check`` for all selected cases of a test a few at a time, as one small query leaves
+    most cores idle, and waits for the case at hand."""
+    pool, started = ThreadPoolExecutor(4), {}
+
+    def run(request, check) -> None:
+        for item in request.session.items:
+            if item.function is request.function and item not in started:
+                started[item] = pool.submit(check, **item.callspec.params)
+        started[request.node].result()
+
+    yield run
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def land(tmp_path):
     """Writes rows, given per table, as a new landing area and returns its folder."""

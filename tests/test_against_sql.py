@@ -1,6 +1,6 @@
 """Every query with an exact answer against its DuckDB statement, and the shape of its plan."""
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pytest
 
@@ -30,23 +30,17 @@ STATEMENTS = {
 }
 
 
-@pytest.fixture(scope="module")
-def checks(request, spark, awkward_dir, season_dir):
-    """Starts the selected checks a few at a time, as one small query leaves most cores idle."""
-    folders = {"awkward": awkward_dir, "season": season_dir}
+def check(spark, folder: str, name: str) -> None:
+    result = QUERIES[name](spark, folder)
+    assert scaling_hazards(result) == []
+    assert_matches_sql(result, folder, STATEMENTS[name])
 
-    def check(name: str, data: str) -> None:
-        result = QUERIES[name](spark, folders[data])
-        assert scaling_hazards(result) == []
-        assert_matches_sql(result, folders[data], STATEMENTS[name])
 
-    selected = (item for item in request.session.items if item.module is request.module)
-    pool = ThreadPoolExecutor(4)
-    yield {item.name: pool.submit(check, **item.callspec.params) for item in selected}
-    pool.shutdown(cancel_futures=True)
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_on_awkward_tables(request, side_by_side, spark, awkward_dir, name):
+    side_by_side(request, partial(check, spark, awkward_dir))
 
 
-@pytest.mark.parametrize("data", ["awkward", "season"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql_with_a_scalable_plan(request, checks, name, data):
-    checks[request.node.name].result()
+def test_on_a_generated_season(request, side_by_side, spark, season_dir, name):
+    side_by_side(request, partial(check, spark, season_dir))

@@ -31,7 +31,12 @@ def test_refresh_then_query(spark, land, store, tmp_path, capsys):
 
     capsys.readouterr()
     main(["unused", store.root, "--keep-commits", "1"], spark)
-    assert capsys.readouterr().out.endswith("date=2024-01-01\n")
+    replaced_day, *summaries = capsys.readouterr().out.splitlines()
+    assert replaced_day.endswith("date=2024-01-01")
+    assert [folder.split("/")[-3] for folder in summaries] == [
+        "traffic_counts_by_day",
+        "traffic_counts_by_camera",
+    ]
 
 
 def test_land_raw_exports_then_stream_them(spark, store, tmp_path):

@@ -2,9 +2,13 @@
 
 import pytest
 
+from lanetally.cli import main
+from lanetally.plans.feeds import TRAFFIC_FACTS
+from lanetally.plans.loads import load_facts
 from lanetally.plans.publish import publish_to_database, rehearsal_database
 from lanetally.plans.views import read_table
 from lanetally.quarantine import Quarantine
+from lanetally.sources.landing import Landing
 from lanetally.store import schema
 from tests.awkward import AWKWARD_TABLES
 from tests.builders import at, camera_page, frame, jan, passes, workbook
@@ -65,3 +69,43 @@ def test_a_refused_merge_changes_nothing_and_leaves_no_staging_table(spark, data
         database.upsert(table, frame(spark, table.ddl, batch))
     assert rows_of(database.read(table)) == [event]
     assert not database.has("staged%") and not database.has("keyed%")
+
+
+def test_a_store_is_published_by_its_changes(spark, database, land, store):
+    def add_camera(code: str) -> None:
+        camera = (code, "Elm St", None, None, "RL", *[None] * 5)
+        store.open(schema.CAM_LOCATIONS).upsert(frame(spark, schema.CAM_LOCATIONS.ddl, [camera]))
+
+    def add_counts(*counts: dict) -> None:
+        load_facts(Landing(spark, land(vehicle_passes=counts)), store, TRAFFIC_FACTS, force=True)
+
+    def sent() -> dict[str, int]:
+        outcome = publish_to_database(spark, store.root, database.url, days_per_transaction=2)
+        return dict(rows_of(outcome.where("published > 0"), "table_name", "published"))
+
+    for table in schema.ALL_TABLES:
+        store.create(table)
+    add_camera("1")
+    add_counts(*(passes(1, jan(day), day) for day in (1, 2, 3)), passes(2, jan(3), 7))
+    assert sent() == {"cam_locations": 1, "traffic_counts": 3}
+    assert sent() == {}
+
+    # One day is restated, and another has waited for its camera.
+    add_counts(passes(1, jan(2), 20, fetched_at=at(21)))
+    add_camera("2")
+    assert sent() == {"cam_locations": 2, "traffic_counts": 1 + 2}
+    assert rows_of(database.read(schema.TRAFFIC_COUNTS), "count") == [(1,), (3,), (7,), (20,)]
+
+
+def test_the_command_passes_on_connection_and_type_options(spark, land, monkeypatch):
+    reached = []
+    monkeypatch.setattr(
+        "lanetally.plans.publish.publish", lambda *given: reached.append(given[1]) or spark.range(0)
+    )
+    # The password is made up for the test.
+    monkeypatch.setenv("REPORTS_PASSWORD", "not=real")
+    options = "--url jdbc:other --property user=etl --secret-property password=REPORTS_PASSWORD"
+    main(["publish", land(), *options.split(), "--type-name=boolean=BIT", "--connections=3"], spark)
+    (target,) = reached
+    assert target.properties == {"user": "etl", "password": "not=real"}
+    assert (target.type_names, target.connections) == ({"boolean": "BIT"}, 3)

@@ -31,6 +31,13 @@ def test_the_strict_check_names_the_missing_codes(spark, awkward_dir, land):
     assert loaded.orphan_location_codes(spark, sound, strict=True).isEmpty()
 
 
+def test_the_strict_check_keeps_more_codes_than_it_can_name(spark, land):
+    landing = land(vehicle_passes=[passes(code, jan(1), 5) for code in range(1000, 1150)])
+    with pytest.raises(loaded.BrokenReferenceError, match="1099 and more; all are in") as raised:
+        loaded.orphan_location_codes(spark, landing, strict=True)
+    assert rows_of(spark.read.parquet(raised.value.path)) == [(str(n),) for n in range(1000, 1150)]
+
+
 def test_every_kind_of_constraint_is_counted(spark):
     rows = [("1", jan(1), 1), ("1", jan(1), 2), ("2", jan(1), 3), ("2", None, 4), (None, jan(1), 5)]
     cameras = {CAM_LOCATIONS: frame(spark, "location_code string", [("1",)])}

@@ -8,7 +8,7 @@ from lanetally.sources.landing import PROVIDERS, SCHEMAS, Landing
 from lanetally.store.schema import FACT_TABLES, TRAFFIC_COUNTS, VIOLATIONS
 from lanetally.store.tables import Store, StoredTable
 from tests.awkward import AWKWARD_TABLES
-from tests.builders import deliver, jan
+from tests.builders import camera_page, candidate, deliver, jan, picklist
 from tests.comparison import assert_matches_sql, rows_of
 
 
@@ -65,3 +65,17 @@ def test_an_empty_landing_area_gives_seven_tables(spark, land):
 def test_an_unknown_provider_is_refused(spark, awkward_dir):
     with pytest.raises(ValueError, match="radar"):
         Landing(spark, awkward_dir).without("radar")
+
+
+def test_a_stored_speed_camera_outranks_a_page_while_its_portal_is_down(spark, land, store):
+    landing = land(
+        site_pages=[camera_page(1001, "Oak St"), camera_page(2, "Ash St")],
+        report_definitions=[picklist("1001 - Elm St")],
+        geocode_candidates=[candidate("ELM ST")],
+    )
+    refresh.load_cameras_alone(Landing(spark, landing), store)
+    cameras = refresh.load_cameras_alone(Landing(spark, landing).without("speed_portal"), store)
+    assert rows_of(cameras.read(), "location_code", "cam_type", "locationdescription") == [
+        ("1001", "SC", "Elm St"),
+        ("2", "RL", "Ash St"),
+    ]

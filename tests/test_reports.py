@@ -17,6 +17,7 @@ from lanetally.reports import (
     violations,
 )
 from lanetally.store.schema import TRAFFIC_COUNTS, VIOLATIONS
+from lanetally.sources.downloads import pending_client_approval
 from tests.builders import at, camera_page, frame, jan
 from tests.comparison import assert_matches_sql, physical_plan, rows_of, run_sql
 
@@ -164,3 +165,10 @@ def test_rolling_distinct_counts_are_within_five_percent(spark, request, data):
     for ours, exact in zip(estimates, run_sql(folder, statement), strict=True):
         assert ours[:2] == exact[:2]
         assert ours[2:] == pytest.approx(exact[2:], rel=0.05, abs=2)
+
+
+@pytest.mark.parametrize("cam_type", ["ALL", "SC"])
+@pytest.mark.parametrize("query", [reviews.approval_outcomes, pending_client_approval])
+def test_two_reports_can_only_be_asked_for_one_site_type(spark, awkward_dir, query, cam_type):
+    with pytest.raises(ValueError, match=f"'{cam_type}' is not one of RL, OH$"):
+        query(spark, awkward_dir, cam_type=cam_type)

@@ -53,7 +53,6 @@ def test_unusable_records_are_quarantined_once(spark, awkward_dir, tmp_path, que
     [
         summary.location_summary_counts,
         downloads.approval_summary_by_queue,
-        downloads.pending_client_approval,
         pages.deployment_report,
     ],
     ids=lambda query: query.__name__,
