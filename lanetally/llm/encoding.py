@@ -103,15 +103,6 @@ class Encoder:
             totals += np.diff(offsets_of(sizes[which])[bounds])
         return np.concatenate(parts), totals
 
-    def frequencies(self, texts: pa.Array, batch_bytes: int = BATCH_BYTES) -> np.ndarray:
-        """How often each id of the vocabulary occurs in the texts."""
-        totals = np.zeros(self.vocabulary_size, np.int64)
-        for segments, _ in self._batches(texts, self.cut_rule, batch_bytes):
-            which, ids, sizes = self._look_up(segments)
-            uses = np.repeat(np.bincount(which), sizes)
-            totals += np.bincount(ids, uses, self.vocabulary_size).astype(np.int64)
-        return totals
-
     def _load_json(self, content: bytes) -> None:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")

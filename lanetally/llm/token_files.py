@@ -18,7 +18,7 @@ import struct
 import zlib
 from collections.abc import Iterator
 from functools import partial
-from itertools import accumulate, chain
+from itertools import accumulate, chain, pairwise
 from uuid import uuid4
 
 import numpy as np
@@ -31,8 +31,9 @@ from pyspark.sql import functions as F
 from lanetally.files import Folder
 from lanetally.llm import varbyte
 from lanetally.llm.encoding import TokenizerFile, encoder_for
-from lanetally.llm.tasks import by_bytes, ship_package, whole_text
-from lanetally.llm.texts import offsets_of
+from lanetally.llm.tasks import by_bytes, ship_package, text_function, whole_text
+from lanetally.llm.texts import offsets_of, text_bytes
+from lanetally.scratch import materialize
 
 MANIFEST = "manifest.json"
 
@@ -44,28 +45,28 @@ _INDEX = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_tokens", "<i8")])
 def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id: int) -> None:
     """Encode every whole text, append ``end_id`` to it and write the ids to a new ``folder``.
 
-    One pass counts the ids and a second writes them, after a range shuffle of the texts.
+    Texts are tokenized once, into a table whose ids are then counted, sorted and recoded.
     ``folder`` must be shared, and on a file system that Arrow opens: mounted, HDFS, S3 or GCS.
 
     A null or empty text is the end id alone. Null ids come first. Repeated rows are all written,
-    and rows of one id follow a hash of their texts. No rows give a manifest without files.
+    and rows of one id follow a hash of their tokens. No rows give a manifest without files.
     """
     spark, source = documents.sparkSession, TokenizerFile.read(tokenizer)
     target = Folder(spark, folder)
     if target.exists(MANIFEST):
         raise FileExistsError(f"{folder} already holds token files")
-    ship_package(spark)
-
-    texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    id_of_rank = _ids_by_frequency(texts, source, end_id)
-    order = "doc_id", F.xxhash64("text")
+    id_type = np.min_scalar_type(max(encoder_for(source).vocabulary_size, end_id))
+    encode = text_function(spark, partial(_plain_ids, source, end_id, id_type), "binary")
+    encoded = documents.select(F.col("doc_id").cast("long"), encode(whole_text()).alias("ids"))
+    encoded = materialize(encoded, compression="zstd")
+
+    id_of_rank = _ids_by_frequency(encoded, id_type)
+    write = partial(_write_file, target.uri, id_type, id_of_rank)
+    order = "doc_id", F.xxhash64("ids")
     files = (
-        texts.repartitionByRange(*order)
+        encoded.repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .mapInArrow(
-            partial(_write_file, target.uri, source, end_id, id_of_rank),
-            "place int, name string, n_tokens long",
-        )
+        .mapInArrow(write, "place int, name string, n_tokens long")
     )
     # One row per partition.
     listed = [{"name": name, "n_tokens": n_tokens} for _, name, n_tokens in sorted(files.collect())]
@@ -94,28 +95,37 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return places.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
 
 
-def _ids_by_frequency(texts: DataFrame, source: TokenizerFile, end_id: int) -> np.ndarray:
+def _plain_ids(source: TokenizerFile, end_id: int, id_type: np.dtype, texts: pa.Array) -> pa.Array:
+    ids, lengths = encoder_for(source).ids(texts)
+    ended = np.insert(ids, np.cumsum(lengths), end_id).astype(id_type)
+    return _per_document(ended, offsets_of(lengths + 1))
+
+
+def _per_document(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return pa.array([ids[start:end].tobytes() for start, end in pairwise(offsets)], pa.binary())
+
+
+def _ids_by_frequency(encoded: DataFrame, id_type: np.dtype) -> np.ndarray:
     """The ids that occur, most frequent first. The vocabulary bounds what is collected."""
 
     def count(batches):
-        encoder, n_documents = encoder_for(source), 0
-        uses = np.zeros(encoder.vocabulary_size, np.int64)
-        for batch in batches:
-            uses += encoder.frequencies(batch["text"])
-            n_documents += len(batch)
-        ids = np.flatnonzero(uses)
-        yield pa.record_batch({"id": ids, "n": uses[ids]})
-        yield pa.record_batch({"id": [end_id], "n": [n_documents]})
-
-    totals = texts.select("text").mapInArrow(count, "id long, n long").groupBy("id").sum("n")
+        for block in _in_blocks(batches):
+            uses = np.bincount(text_bytes(block["ids"])[1].view(id_type))
+            yield pa.record_batch({"id": np.flatnonzero(uses), "n": uses[uses > 0]})
+
+    totals = encoded.select("ids").mapInArrow(count, "id long, n long").groupBy("id").sum("n")
     ranked = sorted((-uses, token) for token, uses in totals.collect())
     return np.array([token for _, token in ranked], np.uint32)
 
 
+def _in_blocks(batches) -> Iterator[pa.RecordBatch]:
+    return (batch[rows] for batch in batches for rows in by_bytes(batch["ids"]))
+
+
 def _write_file(
-    folder_uri: str, source: TokenizerFile, end_id: int, id_of_rank: np.ndarray, batches
+    folder_uri: str, id_type: np.dtype, id_of_rank: np.ndarray, batches
 ) -> Iterator[pa.RecordBatch]:
-    blocks = (batch[rows] for batch in batches for rows in by_bytes(batch["text"]))
+    blocks = _in_blocks(batches)
     first = next(blocks, None)
     if first is None:
         return
@@ -128,9 +138,9 @@ def _write_file(
     file_system.create_dir(path)
     with file_system.open_output_stream(f"{path}/{name}") as file:
         for block in chain([first], blocks):
-            ids, lengths = encoder_for(source).ids(block["text"])
-            ranks = rank_of_id.take(np.insert(ids, np.cumsum(lengths), end_id))
-            file.write(_packed_block(block["doc_id"], lengths + 1, ranks))
+            offsets, ids = text_bytes(block["ids"])
+            ranks = rank_of_id.take(ids.view(id_type))
+            file.write(_packed_block(block["doc_id"], np.diff(offsets) // id_type.itemsize, ranks))
             n_tokens += len(ranks)
     yield pa.record_batch({"place": np.int32([place]), "name": [name], "n_tokens": [n_tokens]})
 
@@ -148,13 +158,12 @@ def _packed_block(doc_ids: pa.Array, lengths: np.ndarray, ranks: np.ndarray) ->
 def _read_file(uri: str, start: int, end: int, id_of_rank: np.ndarray) -> Iterator[pa.RecordBatch]:
     for index, ranks in _blocks(uri):
         offsets = offsets_of(index["n_tokens"])
-        ids = np.split(id_of_rank.take(ranks), offsets[1:-1])
         yield pa.record_batch(
             {
                 "doc_id": pa.array(index["doc_id"].copy(), mask=~index["has_id"]),
                 "start": start + offsets[:-1],
                 "n_tokens": np.diff(offsets),
-                "ids": [of_document.tobytes() for of_document in ids],
+                "ids": _per_document(id_of_rank.take(ranks), offsets),
             }
         )
         start += len(ranks)

@@ -51,8 +51,6 @@ def test_segments_give_the_ids_of_whole_texts_in_batches_of_any_size(tokenizer_d
         assert ids.tolist() == [token for found in expected[:count] for token in found]
         assert lengths.tolist() == [len(found) for found in expected[:count]]
         assert encoder.lengths(some, batch_bytes).tolist() == lengths.tolist()
-        uses = np.bincount(ids, minlength=encoder.vocabulary_size)
-        assert np.array_equal(encoder.frequencies(some, batch_bytes), uses)
 
 
 def test_a_tokenizer_that_merges_across_spaces_is_never_cut():
