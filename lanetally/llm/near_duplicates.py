@@ -21,12 +21,13 @@ from lanetally.llm.clusters import linked_groups, smallest_connected
 from lanetally.llm.forest import Forest
 from lanetally.llm.membership import mark_possible, possibly_in
 from lanetally.llm.shingles import shared_counts, shingle_sets, signatures
-from lanetally.llm.tasks import text_function, whole_text
-from lanetally.llm.texts import list_values
+from lanetally.llm.tasks import by_size, text_function, whole_text
+from lanetally.llm.texts import list_values, starts_run
 from lanetally.operators.rows import first_per_key, lookup
 from lanetally.scratch import materialize
 
 _DEEPEST_REGIONS = 2
+_SHINGLES_PER_TALLY = 1 << 20
 # A document weighs this much more than its shingles, which bounds the documents in a block.
 _DOCUMENT_WEIGHT = 512
 
@@ -69,7 +70,7 @@ def near_duplicate_groups(
     groups = linked_groups(confirm(_nearest_pools(regions)))
     unsettled = _able_to_link(materialize(_unsettled_pools(regions, groups)), sets, least)
     groups = linked_groups(confirm(unsettled).union(groups.select("node", "component")))
-    return _verdicts(signed, linkable, groups)
+    return _verdicts(signed, groups)
 
 
 def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
@@ -143,20 +144,42 @@ def _unsettled_pools(regions: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _able_to_link(members: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
-    """Leave out members that provably have no partner: too few of their shingles occur in any
-    other group. That clears a crowd which only shares a passage in linear time."""
-    uses = (
-        members.select("doc_id", "component")
-        .distinct()
-        .join(sets, "doc_id")
-        .select("doc_id", "component", F.explode("shingles").alias("shingle"))
-    )
-    owners = uses.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("mixed"))
-    # Few shingles are in several groups, but those may be in a third of the documents.
-    mixed = materialize(owners.where("mixed").select("shingle"))
-    shared = lookup(uses, mixed, ["shingle"], spread_by=["doc_id"], how="left_semi")
-    enough = F.col("count") * least.denominator >= F.col("n_shingles") * least.numerator
-    return members.join(shared.groupBy("doc_id").count(), "doc_id").where(enough).drop("count")
+    """Leave out members that provably have no partner, because their group has too few shingles
+    in common with all other groups. That clears a crowd which only shares a passage in linear
+    time, and by aggregation alone, so a shingle in a third of the documents is no hot key."""
+    crowd = members.select("doc_id", "component").distinct().join(sets, "doc_id")
+    crowd = crowd.select("component", "shingles")
+    tallies = materialize(crowd.mapInArrow(_tally_owners, "shingle long, component long, n long"))
+
+    owner = F.min("component")
+    is_private = (F.count("component") == F.count("*")) & (owner == F.max("component"))
+    private = tallies.where(F.col("shingle").isNotNull()).groupBy("shingle")
+    private = private.agg(F.when(is_private, owner).alias("component"), (-F.sum("n")).alias("n"))
+    shared = tallies.where(F.col("shingle").isNull()).unionByName(private)
+    shared = shared.groupBy("component").agg(F.sum("n").alias("n_shared"))
+
+    enough = F.col("n_shared") * least.denominator >= F.col("n_shingles") * least.numerator
+    bounded = lookup(members, materialize(shared), ["component"], spread_by=["doc_id"])
+    return bounded.where(enough).drop("n_shared")
+
+
+def _tally_owners(batches):
+    """For each part of a crowd: every shingle once, with the group that has it unless several do,
+    and under a null shingle the number of distinct ones that each group has."""
+    for batch in batches:
+        for rows in by_size(list_values(batch["shingles"])[0], _SHINGLES_PER_TALLY):
+            offsets, shingles = list_values(batch["shingles"][rows])
+            owners = np.repeat(batch["component"][rows].to_numpy(), np.diff(offsets))
+            order = np.lexsort((owners, shingles))
+            order = order[starts_run(shingles[order]) | starts_run(owners[order])]
+            shingles, owners = shingles[order], owners[order]
+
+            firsts = np.flatnonzero(starts_run(shingles))
+            sole = pa.array(owners[firsts], mask=np.diff(firsts, append=len(shingles)) > 1)
+            components, counts = np.unique(owners, return_counts=True)
+            names = ["shingle", "component", "n"]
+            yield pa.record_batch([shingles[firsts], sole, np.ones_like(firsts)], names)
+            yield pa.record_batch([pa.nulls(len(counts), pa.int64()), components, counts], names)
 
 
 def _confirmed_links(
@@ -210,14 +233,14 @@ def _spanning_links(least: Fraction, meeting: pa.Table) -> pa.Table:
     return pa.table({"a": targets, "b": components}).filter(targets != components)
 
 
-def _verdicts(signed: DataFrame, linkable: DataFrame, groups: DataFrame) -> DataFrame:
+def _verdicts(signed: DataFrame, groups: DataFrame) -> DataFrame:
     names = groups.groupBy("component").agg(F.min("node").alias("smallest"))
     named = lookup(groups, materialize(names), ["component"], spread_by=["node"])
-    originals = linkable.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
-    uses = signed.groupBy("fingerprint").count()
     # Only sets with copies or links are looked up; any other document is its own component.
     components = (
-        originals.join(uses, "fingerprint")
+        signed.where(F.col("n_shingles") > 0)
+        .groupBy("fingerprint")
+        .agg(F.min("doc_id").alias("node"), F.count("*").alias("count"))
         .join(named, "node", "left")
         .where((F.col("count") > 1) | F.col("smallest").isNotNull())
         .select("fingerprint", F.coalesce("smallest", "node").alias("component_id"))

@@ -47,9 +47,13 @@ def text_function(
 
 def by_bytes(texts: pa.Array, limit: int = BATCH_BYTES) -> Iterator[slice]:
     """Runs of whole texts of at most ``limit`` bytes. A longer text is a run of its own."""
-    offsets, _ = text_bytes(texts)
+    return by_size(text_bytes(texts)[0], limit)
+
+
+def by_size(offsets: np.ndarray, limit: int) -> Iterator[slice]:
+    """The same for any rows whose sizes lie between ``offsets``."""
     start = 0
-    while start < len(texts):
+    while start < len(offsets) - 1:
         fitting = int(np.searchsorted(offsets, offsets[start] + limit, side="right")) - 1
         end = max(fitting, start + 1)
         yield slice(start, end)
