@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from lanetally.llm.membership import mark_possible, possibly_in
 from lanetally.llm.tasks import whole_text
-from lanetally.operators.rows import lookup
 from lanetally.scratch import materialize
 
 _WORD = r"[\p{L}\p{N}\p{M}]+"
@@ -113,7 +112,8 @@ def _overlaps(documents: DataFrame, benchmark: DataFrame, family: SeedFamily) ->
     # The filter stops nearly all of the corpus's seeds in the task that made them.
     seeds = _seeds(documents.select(_document().alias("document"), _words()), family)
     hits = possibly_in(seeds, "seed", items).select("seed", "document", *_context("text", family))
-    hits = lookup(hits, items, ["seed"], spread_by=["document"], how="inner")
+    # Adaptive execution splits the hits of a much-copied passage; salting would copy every item.
+    hits = hits.join(items, "seed")
 
     first, end = F.min("start"), F.max(F.col("start") + F.col("window"))
     in_step = _matching_windows(hits, family).groupBy("document", "item_id", "step")
