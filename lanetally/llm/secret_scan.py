@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lanetally.llm.credentials import CANDIDATE, candidates
 from lanetally.llm.tasks import text_function, whole_text
-from lanetally.operators.rows import lookup
+from lanetally.operators.rows import lookup, with_computed
 from lanetally.scratch import materialize
 
 
@@ -58,7 +58,8 @@ def _judged(
 ) -> tuple[DataFrame, DataFrame]:
     """Each ``row`` without candidates, and each other ``row`` with its ``secrets``."""
     scan = text_function(documents.sparkSession, candidates, f"array<struct<{CANDIDATE}>>")
-    scanned = documents.select(F.struct("*").alias("row"), scan(whole_text()).alias("found"))
+    rows = documents.select(F.struct("*").alias("row"))
+    scanned = with_computed(rows, "found", scan(whole_text("row.text")))
     # The numbers are written down once, so that every reader and every retry sees the same.
     suspects = scanned.where(F.size("found") > 0).withColumn("no", F.monotonically_increasing_id())
     suspects = materialize(suspects)
