@@ -19,6 +19,9 @@ from lanetally.scratch import shared_root
 
 BATCH_BYTES = 2 << 20
 
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_TRANSFER_BYTES = 8_000_000
+
 _SHIPPED: WeakSet[SparkContext] = WeakSet()
 _SHIPPING = Lock()
 
@@ -33,14 +36,17 @@ def text_function(
 ) -> Callable[..., Column]:
     """Make a column function of ``function(texts, *other_columns)``.
 
-    Spark cuts Arrow batches by rows. They are cut again by bytes, so that the arrays a function
-    builds stay small however long the texts are.
+    Spark's Arrow batches are cut again by bytes, so that the arrays a function builds stay small
+    however long the texts are. Their own size is lowered too, unless the session has chosen one,
+    because both sides of the transfer keep several buffers of it.
     """
 
     def in_batches(*columns):
         parts = [function(*(column[rows] for column in columns)) for rows in by_bytes(columns[0])]
         return pa.concat_arrays(parts or [function(*columns)])
 
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
     ship_package(spark)
     return F.arrow_udf(in_batches, returns)
 
