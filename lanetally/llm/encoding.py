@@ -10,7 +10,7 @@ import string
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
-from itertools import chain, product
+from itertools import batched, chain, product
 from pathlib import Path
 
 import numpy as np
@@ -23,7 +23,9 @@ from lanetally.llm.tasks import BATCH_BYTES
 from lanetally.llm.texts import offsets_of, run_positions, text_bytes, texts_from
 
 MEMO_SEGMENTS = 1_000_000
-MEMO_SEGMENT_CHARS = 32
+MEMO_SEGMENT_BYTES = 48
+# A tokenizer's result takes about a kilobyte per segment until its ids are taken out.
+_SEGMENTS_PER_CALL = 2048
 
 # Every three of these in a row make the text on which a rule for cutting is tried.
 _TRIAL_PARTS = (*" \n\t\N{NO-BREAK SPACE}.,7é\N{COMBINING ACUTE ACCENT}語▁", "'s", "Word")
@@ -75,11 +77,40 @@ def nowhere(before: np.ndarray, here: np.ndarray, after: np.ndarray) -> np.ndarr
     return np.zeros(0, np.int64)
 
 
+@dataclass(frozen=True)
+class _Encoded:
+    """Segments and their ids in flat arrays, which take a quarter of the memory of a dict."""
+
+    segments: pa.Array
+    ids: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, segments: pa.Array, ids: list[list[int]]) -> "_Encoded":
+        offsets = offsets_of(np.fromiter(map(len, ids), np.int64))
+        return cls(segments, np.fromiter(chain.from_iterable(ids), np.uint32), offsets)
+
+    def ids_of(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some segments in a row, and their offsets."""
+        sizes = self.offsets[rows + 1] - self.offsets[rows]
+        return self.ids[run_positions(self.offsets[rows], sizes)], offsets_of(sizes)
+
+    def take(self, rows: np.ndarray) -> "_Encoded":
+        return _Encoded(self.segments.take(rows), *self.ids_of(rows))
+
+    def __add__(self, more: "_Encoded") -> "_Encoded":
+        return _Encoded(
+            pa.concat_arrays([self.segments, more.segments]),
+            np.append(self.ids, more.ids),
+            np.append(self.offsets, self.offsets[-1] + more.offsets[1:]),
+        )
+
+
 class Encoder:
     """Encodes without begin, end or padding tokens, and never truncates."""
 
     def __init__(self, source: TokenizerFile):
-        self._memo: dict[str, bytes] = {}
+        self._memo = _Encoded.of(pa.array([], pa.large_string()), [])
         if source.suffix == ".json":
             self._load_json(source.content)
         else:
@@ -90,17 +121,18 @@ class Encoder:
         """The number of tokens in each text."""
         totals = np.zeros(len(texts), np.int64)
         for segments, bounds in self._batches(texts, self.cut_rule, batch_bytes):
-            which, _, sizes = self._look_up(segments)
-            totals += np.diff(offsets_of(sizes[which])[bounds])
+            distinct, which = self._look_up(segments)
+            totals += np.diff(offsets_of(np.diff(distinct.offsets)[which])[bounds])
         return totals
 
     def ids(self, texts: pa.Array, batch_bytes: int = BATCH_BYTES) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many of them each text has."""
         parts, totals = [np.zeros(0, np.uint32)], np.zeros(len(texts), np.int64)
         for segments, bounds in self._batches(texts, self.cut_rule, batch_bytes):
-            which, ids, sizes = self._look_up(segments)
-            parts.append(ids[run_positions(offsets_of(sizes)[which], sizes[which])])
-            totals += np.diff(offsets_of(sizes[which])[bounds])
+            distinct, which = self._look_up(segments)
+            ids, offsets = distinct.ids_of(which)
+            parts.append(ids)
+            totals += np.diff(offsets[bounds])
         return np.concatenate(parts), totals
 
     def _load_json(self, content: bytes) -> None:
@@ -156,18 +188,23 @@ class Encoder:
                 yield texts_from(cuts, data), cuts[:-1].searchsorted(offsets)
                 done = cuts[-1]
 
-    def _look_up(self, segments: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Which distinct segment each one is; the distinct ones' ids in a row; their numbers."""
-        encoded = segments.dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self._memo.get, distinct))
-        unknown = [place for place, ids in enumerate(packed) if ids is None]
-        for place, ids in zip(unknown, self._encode([distinct[place] for place in unknown])):
-            packed[place] = np.array(ids, np.uint32).tobytes()
-            if len(self._memo) < MEMO_SEGMENTS and len(distinct[place]) <= MEMO_SEGMENT_CHARS:
-                self._memo[distinct[place]] = packed[place]
-        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-        return encoded.indices.to_numpy(), np.frombuffer(b"".join(packed), np.uint32), sizes
+    def _look_up(self, segments: pa.Array) -> tuple[_Encoded, np.ndarray]:
+        """The distinct segments, encoded unless the memo has them, and which of them each is."""
+        coded = segments.dictionary_encode()
+        places = pc.index_in(self._memo.segments, coded.dictionary).fill_null(-1).to_numpy()
+        remembered = np.flatnonzero(places >= 0)
+        rows = np.full(len(coded.dictionary), -1)
+        rows[places[remembered]] = np.arange(len(remembered))
+        unknown = np.flatnonzero(rows < 0)
+        rows[unknown] = np.arange(len(remembered), len(rows))
+
+        new = coded.dictionary.take(unknown)
+        calls = batched(new.to_numpy(zero_copy_only=False), _SEGMENTS_PER_CALL)
+        new = _Encoded.of(new, [ids for some in calls for ids in self._encode(list(some))])
+        if len(self._memo.segments) < MEMO_SEGMENTS:
+            is_short = pc.binary_length(new.segments).to_numpy() <= MEMO_SEGMENT_BYTES
+            self._memo += new.take(np.flatnonzero(is_short))
+        return self._memo.take(remembered) + new, rows[coded.indices.to_numpy()]
 
 
 @lru_cache(maxsize=1)

@@ -43,6 +43,9 @@ def text_function(
 
     def in_batches(*columns):
         parts = [function(*(column[rows] for column in columns)) for rows in by_bytes(columns[0])]
+        # Workers outlive their tasks, and would keep the peak of every function they have run.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
         return pa.concat_arrays(parts or [function(*columns)])
 
     if spark.conf.get(_TRANSFER_SETTING, None) is None:
