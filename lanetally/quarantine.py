@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lanetally.files import Folder
 from lanetally.operators.rows import no_rows
 from lanetally.operators.screening import REJECT_SCHEMA, Screened
-from lanetally.scratch import cached, fresh_folder
+from lanetally.scratch import cached, fresh_folder, materialize
 
 
 class Quarantine:
@@ -37,7 +37,12 @@ class Quarantine:
 
 
 def set_aside(screened: Screened, quarantine_dir: str | None = None) -> DataFrame:
-    """Write the rejects to ``quarantine_dir``, or to a fresh shared folder; return the rest."""
+    """Write the rejects to ``quarantine_dir``, or to a fresh shared folder; return the rest.
+
+    Both come from one scan and one parse, however often the result is used afterwards.
+    """
     spark = screened.rows.sparkSession
-    Quarantine(spark, quarantine_dir or fresh_folder(spark, "quarantine")).add(screened.rejects)
-    return screened.rows
+    with screened.parsed_once():
+        rows = materialize(screened.rows)
+        Quarantine(spark, quarantine_dir or fresh_folder(spark, "quarantine")).add(screened.rejects)
+    return rows
