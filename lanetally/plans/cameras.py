@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Mapping, Sequence
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,14 @@ from lanetally.sources.definitions import parse_picklists
 from lanetally.sources.geocodes import geocode
 from lanetally.sources.landing import Landing
 from lanetally.sources.pages import parse_camera_pages
-from lanetally.store.schema import CAM_LOCATIONS, TRAFFIC_COUNTS, VIOLATIONS, Field, Table
+from lanetally.store.schema import (
+    CAM_LOCATIONS,
+    CAMERA_FACTS,
+    TRAFFIC_COUNTS,
+    VIOLATIONS,
+    Field,
+    Table,
+)
 from lanetally.store.tables import Store, StoredTable
 
 log = logging.getLogger(__name__)
@@ -144,11 +152,26 @@ def dated_cameras(cameras: DataFrame, activity: DataFrame) -> DataFrame:
     return lived.withColumns(dates).select(*CAM_LOCATIONS.columns)
 
 
-def load_cameras(landing: Landing, store: Store, activity: DataFrame) -> StoredTable:
+def camera_inputs(landing: Landing, store: Store) -> str:
+    """The state of the landed files and the stored facts that the camera table is built from."""
+    files = landing.fingerprint("site_pages", "report_definitions", "geocode_candidates")
+    return f"{files}, commits {[store.open(table).commit().number for table in CAMERA_FACTS]}"
+
+
+def cameras_built_from(store: Store, inputs: str) -> bool:
+    """Whether a load from ``inputs`` ran to its end and nothing has changed the cameras since."""
+    orphans = store.open(CODES_WITHOUT_CAMERA)
+    return orphans.exists() and orphans.commit().reflects == _stamp(store, inputs)
+
+
+def load_cameras(
+    landing: Landing, store: Store, activity: DataFrame, inputs: str | None = None
+) -> StoredTable:
     """Upsert the cameras, dated by ``activity``, then record the codes there that have no camera.
 
     Speed cameras dropped for lack of coordinates are listed in the table's quarantine. While their
     picklists are unavailable, stored speed cameras go on outranking pages with the same code.
+    The last step remembers ``inputs`` for ``cameras_built_from``.
     """
     for source in ("site_pages", "report_definitions"):
         if not landing.has(source):
@@ -165,7 +188,12 @@ def load_cameras(landing: Landing, store: Store, activity: DataFrame) -> StoredT
     table.upsert(dated_cameras(cameras, activity), sightings.rejects)
 
     orphans = store.create(CODES_WITHOUT_CAMERA)
-    orphans.overwrite(codes_without_camera(activity, table.read()))
+    orphans.overwrite(codes_without_camera(activity, table.read()), _stamp(store, inputs))
     if not orphans.read().isEmpty():
         log.warning("Some location codes of the facts have no camera; see %s", orphans.path)
     return table
+
+
+def _stamp(store: Store, inputs: str | None) -> int:
+    state = f"{inputs}, cameras {store.open(CAM_LOCATIONS).commit().number}"
+    return int.from_bytes(sha256(state.encode()).digest()[:8], "big", signed=True)

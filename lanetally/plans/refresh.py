@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from lanetally.functions.numbers import sum_or_zero
 from lanetally.operators.rows import union_all
 from lanetally.period import REPORTING_DAY, REPORTING_WINDOW, DateWindow
-from lanetally.plans.cameras import LIFETIME_SOURCES, load_cameras, location_activity
+from lanetally.plans.cameras import (
+    LIFETIME_SOURCES,
+    camera_inputs,
+    cameras_built_from,
+    load_cameras,
+    location_activity,
+)
 from lanetally.plans.feeds import ALL_FACTS
 from lanetally.plans.loads import load_facts
 from lanetally.plans.summaries import control_total, day_totals, stored_activity, update_summaries
@@ -54,18 +60,21 @@ def refresh(
     Of the stored facts only the days that the run changes are read.
 
     Cameras come last so that their dates reflect the facts just loaded, and from pages of any
-    age so that none is left behind. Without ``rebuild_cameras`` they are built only if the store
-    has none yet.
+    age so that none is left behind. Unless forced, they are left alone while their files and the
+    facts stay as they were. Without ``rebuild_cameras`` they are built only if the store has none.
     """
     for table in ALL_TABLES:
         store.create(table)
     refresh_facts(landing, store, window, force, days_per_commit)
     update_summaries(store)
     if rebuild_cameras or not store.open(CAM_LOCATIONS).commit().folders:
-        load_cameras_alone(landing.fetched_since(None), store)
+        of_any_age = landing.fetched_since(None)
+        inputs = camera_inputs(of_any_age, store)
+        if force or not cameras_built_from(store, inputs):
+            load_cameras_alone(of_any_age, store, inputs)
 
 
-def load_cameras_alone(landing: Landing, store: Store) -> StoredTable:
+def load_cameras_alone(landing: Landing, store: Store, inputs: str | None = None) -> StoredTable:
     """Load the camera table, storing no facts.
 
     Its dates come from the store's fact tables, and from the landed reports where it has none.
@@ -75,7 +84,7 @@ def load_cameras_alone(landing: Landing, store: Store) -> StoredTable:
     if lacking := [table for table in LIFETIME_SOURCES if table not in stored]:
         facts = {table: LandedTables(landing).occurrences(table) for table in lacking}
         activity.append(location_activity(facts).drop("row_count"))
-    return load_cameras(landing, store, union_all(activity))
+    return load_cameras(landing, store, union_all(activity), inputs)
 
 
 def table_totals(store: Store) -> DataFrame:

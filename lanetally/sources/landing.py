@@ -140,6 +140,15 @@ class Landing:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return self._in_time(reader.parquet(self.path(table)))
 
+    def fingerprint(self, *tables: str) -> str:
+        """Changes whenever reading ``tables`` may give other rows. Files are listed, not read."""
+        paths = [self.path(table) for table in tables if self.has(table)]
+        if not paths:
+            return ""
+        files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        (digest,) = files.select(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).head()
+        return f"{digest} of {paths} from {self.since} until {self.until}"
+
     def _in_time(self, rows: DataFrame) -> DataFrame:
         if "fetched_at" not in rows.columns:
             return rows

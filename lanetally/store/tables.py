@@ -57,7 +57,7 @@ class Commit:
     """One state of a table.
 
     ``loaded`` lists for each feed the days it has delivered, even if all its rows of a day have
-    been outranked. ``reflects`` is the commit of the table that this one is derived from.
+    been outranked. ``reflects`` names the state, such as a commit, that the table was built from.
     """
 
     number: int

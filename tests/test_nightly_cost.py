@@ -1,10 +1,12 @@
 """What loads and reports read. Stored files are damaged on purpose, so that reading them fails."""
 
+import os
 import re
 from pathlib import Path
 
 import pytest
 
+from lanetally.catalog import named_queries
 from lanetally.period import DateWindow
 from lanetally.plans import feeds, refresh
 from lanetally.plans.cameras import CODES_WITHOUT_CAMERA
@@ -14,7 +16,7 @@ from lanetally.quality.loaded import thin_days
 from lanetally.quarantine import Quarantine
 from lanetally.reports.traffic import traffic_calendar
 from lanetally.sources.landing import Landing
-from lanetally.store.schema import AMBER_TIME_REJECTS, FACT_TABLES
+from lanetally.store.schema import AMBER_TIME_REJECTS, CAM_LOCATIONS, FACT_TABLES
 from tests import builders as made
 from tests.awkward import AWKWARD_TABLES
 from tests.builders import amber, at, deliver, jan, ledger, passes
@@ -68,13 +70,46 @@ def test_a_refresh_reads_no_stored_day_that_it_does_not_change(spark, land, stor
         traffic_calendar(spark, store.root).collect()
 
 
-def test_a_load_scans_each_source_once_for_rows_and_rejects(spark, awkward_dir, store, monkeypatch):
-    sources = [feed.source for facts in feeds.ALL_FACTS.values() for feed in facts.feeds]
-    scanned = {source: spark.sparkContext.accumulator(0) for source in sources}
+def test_cameras_are_rebuilt_only_when_something_behind_them_changed(spark, land, store):
+    folder = land(site_pages=[made.camera_page(1, "Elm St")], vehicle_passes=[passes(1, jan(1), 5)])
+    cameras = store.open(CAM_LOCATIONS)
+
+    def refreshed(force: bool = False) -> int:
+        refresh.refresh(Landing(spark, folder).without("ledger"), store, JANUARY, force)
+        return cameras.commit().number
+
+    assert [refreshed(), refreshed()] == [1, 1]
+    deliver(folder, "site_pages", [made.camera_page(2, "Oak St")])
+    assert refreshed() == 2
+    deliver(folder, "vehicle_passes", [passes(2, jan(9), 7, line_id=2)])
+    assert refreshed() == 3
+    cameras.overwrite(cameras.read().limit(0))
+    assert refreshed() == 5
+    assert rows_of(cameras.read(), "location_code", "last_record") == [("1", jan(1)), ("2", jan(9))]
+    assert refreshed(force=True) == 6
+
+
+def test_a_fingerprint_follows_files_providers_and_download_times(spark, land):
+    folder = land(site_pages=[made.camera_page(1, "Elm St")])
+    landing, tables = Landing(spark, folder), ("site_pages", "report_definitions")
+    first = landing.fingerprint(*tables)
+    deliver(folder, "vehicle_passes", [passes(1, jan(1), 5)])
+    assert landing.fingerprint(*tables) == first
+    assert landing.without("speed_portal").fingerprint(*tables) != first
+    assert landing.without("speed_portal", "camera_site").fingerprint(*tables) != first
+    assert landing.fetched_before(jan(5)).fingerprint(*tables) != first
+    os.utime(next(Path(landing.path("site_pages")).glob("*.parquet")), (1, 1))
+    assert landing.fingerprint(*tables) != first
+
+
+@pytest.fixture
+def scanned(spark, monkeypatch) -> dict:
+    """Per landed table, a count of the rows that are read from it."""
+    tallies = {source: spark.sparkContext.accumulator(0) for source in AWKWARD_TABLES}
     read = Landing.read
 
     def counted(landing, source):
-        rows, tally = read(landing, source), scanned[source]
+        rows, tally = read(landing, source), tallies[source]
 
         def count(batches):
             for batch in batches:
@@ -84,12 +119,36 @@ def test_a_load_scans_each_source_once_for_rows_and_rejects(spark, awkward_dir,
         return rows.mapInArrow(count, rows.schema)
 
     monkeypatch.setattr(Landing, "read", counted)
+    return tallies
+
+
+def test_a_load_scans_each_source_once_for_rows_and_rejects(spark, awkward_dir, store, scanned):
+    sources = [feed.source for facts in feeds.ALL_FACTS.values() for feed in facts.feeds]
     refresh.refresh_facts(Landing(spark, awkward_dir), store, JANUARY)
-    assert {source: tally.value for source, tally in scanned.items()} == {
+    assert {source: scanned[source].value for source in sources} == {
         source: len(AWKWARD_TABLES[source]) for source in sources
     }
 
 
+@pytest.mark.parametrize(
+    "name, source",
+    [
+        ("lane_report_rows", "lane_reports"),
+        ("traffic_sheet_cells", "traffic_sheets"),
+        ("officer_actions", "officer_workbooks"),
+        ("report_parameters", "report_definitions"),
+        ("speed_camera_picklist", "report_definitions"),
+        ("overheight_camera_list", "site_pages"),
+        ("approval_summary_by_queue", "csv_reports"),
+        ("daily_self_test", "csv_reports"),
+        ("pending_client_approval", "csv_reports"),
+    ],
+)
+def test_a_report_is_scanned_once_for_rows_and_rejects(spark, awkward_dir, scanned, name, source):
+    named_queries()[name](spark, awkward_dir).collect()
+    assert scanned[source].value == len(AWKWARD_TABLES[source])
+
+
 def test_the_window_reaches_the_scan_behind_the_amber_rejects(spark, land, store, monkeypatch):
     plans, add = [], Quarantine.add
 
