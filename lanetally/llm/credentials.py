@@ -40,13 +40,18 @@ KINDS = (
     Kind("private_key", r"PRIVATE KEY-----\r?\n([A-Za-z0-9+/=\r\n]{40,})-----END", 40),
     Kind("opaque", r"([A-Za-z0-9+/_-]{32,}={0,2})", 32),
 )
-CANDIDATE = "kind string, start int, end int, base boolean, random boolean, digest binary"
+CANDIDATE = (
+    "kind string, start int, end int, value_start int, value_end int, "
+    "base boolean, random boolean, digest binary"
+)
 
 _CANDIDATE = pa.struct(
     [
         ("kind", pa.string()),
         ("start", pa.int32()),
         ("end", pa.int32()),
+        ("value_start", pa.int32()),
+        ("value_end", pa.int32()),
         ("base", pa.bool_()),
         ("random", pa.bool_()),
         ("digest", pa.binary()),
@@ -61,8 +66,10 @@ _PLACEHOLDER = re.compile(
 def candidates(texts: pa.Array) -> pa.Array:
     """Per text, a list of ``CANDIDATE`` by start, then in the order of ``KINDS``.
 
-    Matches are leftmost and do not overlap within a kind, and places are code points. A value of
-    a kind that is not ``base`` must look random and lie outside the values of earlier kinds.
+    ``start`` and ``end`` span the whole match, such as ``token = abc123``, and the value has places
+    of its own within it; all count code points. Matches are leftmost and do not overlap within a
+    kind. A value of a kind that is not ``base`` must look random and lie outside the values of
+    earlier kinds.
     """
     # One pass of a linear-time automaton spares most texts the scan for each kind.
     suspects = np.flatnonzero(pc.match_substring_regex(texts, _ANY_KIND))
@@ -97,6 +104,6 @@ def _scan(text: str) -> list[tuple]:
             random = looks_random(value)
             if kind.base or (random and not claimed[start:end].any()):
                 digest = sha256(value.encode()).digest()[:16]
-                found.append((kind.name, start, end, kind.base, random, digest))
+                found.append((kind.name, *match.span(), start, end, kind.base, random, digest))
                 claimed[start:end] = True
     return sorted(found, key=lambda candidate: candidate[1])

@@ -15,7 +15,8 @@ from lanetally.scratch import materialize
 
 
 def find_secrets(documents: DataFrame, repository: str, owner: str, **spread: int) -> DataFrame:
-    """Add ``secrets``: ``kind, start, end, base, verdict, n_repositories, n_owners`` by start.
+    """Add ``secrets`` by start: ``kind``, the ``start`` and ``end`` of the match, ``value_start``
+    and ``value_end`` of the value in it, and ``base, verdict, n_repositories, n_owners``.
 
     ``repository`` and ``owner`` name columns. The verdict is ``example`` for a value found in at
     least ``example_repositories`` (10) of ``example_owners`` (5), else ``live`` if it looks random,
@@ -34,9 +35,9 @@ def find_secrets(documents: DataFrame, repository: str, owner: str, **spread: in
 def redact_secrets(
     documents: DataFrame, repository: str, owner: str, mark: str = "[SECRET]", **spread: int
 ) -> DataFrame:
-    """All rows, with what ``find_secrets`` lists replaced by ``mark`` in their ``text``.
+    """All rows, with the values that ``find_secrets`` lists replaced by ``mark`` in their ``text``.
 
-    Secrets that overlap become one mark. Other texts, null ones included, stay as they are.
+    Values that overlap become one mark. Other texts, null ones included, stay as they are.
     """
 
     def redacted(texts: pa.Array, secrets: pa.Array) -> pa.Array:
@@ -83,7 +84,8 @@ def _judged(
         F.col("n_owners") >= example_owners
     )
     verdict = F.when(widespread, "example").when(F.col("random"), "live").otherwise("weak")
-    secret = F.struct("kind", "start", "end", "base", "verdict", "n_repositories", "n_owners")
+    places = "start", "end", "value_start", "value_end"
+    secret = F.struct("kind", *places, "base", "verdict", "n_repositories", "n_owners")
     listed = F.when(F.col("base") | (verdict == "live"), F.struct("place", secret.alias("secret")))
     secrets = (
         lookup(sightings, materialize(ownership), ["digest"], spread_by=["no"])
@@ -97,8 +99,8 @@ def _judged(
 
 def _without(spans: list[dict], text: str, mark: str) -> str:
     parts, done = [], 0
-    for span in spans:
-        if span["start"] >= done:
-            parts += [text[done : span["start"]], mark]
-        done = max(done, span["end"])
+    for start, end in sorted((span["value_start"], span["value_end"]) for span in spans):
+        if start >= done:
+            parts += [text[done:start], mark]
+        done = max(done, end)
     return "".join([*parts, text[done:]])

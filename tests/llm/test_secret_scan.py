@@ -27,12 +27,12 @@ def test_base_spans_match_the_plain_patterns():
     texts = ["".join(chance.choices(parts, k=chance.randrange(25))) for _ in range(5000)]
     for text, found in zip(texts, candidates(pa.array(texts)).to_pylist()):
         spans = [
-            (kind, *match.span(match.lastindex))
+            (kind, *match.span(), *match.span(match.lastindex))
             for kind, (pattern, least) in BASE.items()
             for match in re.finditer(pattern, text, re.ASCII)
             if len(match[match.lastindex]) >= least
         ]
-        ours = [(span["kind"], span["start"], span["end"]) for span in found if span["base"]]
+        ours = [tuple(span.values())[:5] for span in found if span["base"]]
         assert ours == sorted(spans, key=lambda span: span[1])
 
 
@@ -50,12 +50,12 @@ def test_ownership_separates_examples_from_live_secrets(spark, tmp_path, many_pa
     assert {n: found[n][-3:] for n in (0, 20, 40, 41, 42, 9001)} == {
         0: ("hex:29:53", 0, 1),
         20: ("vendor:2:30", 1, 0),
-        40: ("assign:11:35,hex:11:35", 2, 0),
+        40: ("assign:2:35,hex:11:35", 2, 0),
         41: ("", 0, 0),
-        42: ("assign:10:16", 0, 0),
+        42: ("assign:0:16", 0, 0),
         9001: ("", 0, 0),
     }
-    assert found[40][1:5] == (1, 0, 1, sha256(b"assign:11:35,hex:11:35").hexdigest())
+    assert found[40][1:5] == (1, 0, 1, sha256(b"assign:2:35,hex:11:35").hexdigest())
     assert found[20].base_sha256 == sha256(b"").hexdigest()
     assert found[43].spans == f"vendor:{len(LONG_TEXT) + 1}:{len(LONG_TEXT) + 29}"
 
