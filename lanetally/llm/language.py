@@ -105,7 +105,7 @@ def keep_identified(
 
 
 def _model(source: TokenizerFile, languages: tuple[str, ...], uses: np.ndarray) -> LanguageModel:
-    smoothed = uses + _SMOOTHING
+    smoothed = np.maximum(uses, 0) + _SMOOTHING
     return LanguageModel(source, languages, np.log(smoothed / smoothed.sum(axis=0)))
 
 

@@ -11,8 +11,9 @@ import sentencepiece
 from lanetally.llm.encoding import TokenizerFile
 from lanetally.llm.texts import offsets_of, run_numbers, run_positions, run_sums, text_bytes
 
-# Longer runs of letters, as in scripts without spaces, are summed in stretches of this length.
+# Longer runs of letters, as in scripts without spaces, are summed in stretches that overlap.
 STRETCH_BYTES = 512
+OVERLAP_BYTES = 128
 # No UTF-8 text has this byte, so no piece reaches over it.
 _STOP = 0xFF
 
@@ -53,16 +54,26 @@ class _Arcs(NamedTuple):
 
 
 class Lattice:
-    """Every occurrence of a piece in some words, as arcs between the places around their bytes."""
+    """Every occurrence of a piece in some words, as arcs between the places around their bytes.
+
+    A long word is the product of overlapping stretches, which are summed side by side, divided by
+    their overlaps. So pieces count wherever they lie. That is exact if each overlap has a place
+    that no piece reaches over, and otherwise the error falls exponentially with its length.
+    """
 
     def __init__(self, vocabulary: Vocabulary, words: pa.Array):
         offsets, data = text_bytes(words)
-        n_stretches = -(-np.diff(offsets) // STRETCH_BYTES)
-        self._of_word = offsets_of(n_stretches)
-        inside = run_positions(np.zeros_like(n_stretches), n_stretches) * STRETCH_BYTES
-        cuts = np.append(np.repeat(offsets[:-1], n_stretches) + inside, len(data))
-
-        data = np.insert(data, cuts[1:], _STOP)
+        n_overlaps = np.maximum(np.diff(offsets) - OVERLAP_BYTES - 1, 0) // STRETCH_BYTES
+        self._of_word = offsets_of(2 * n_overlaps + 1)
+        word = run_numbers(self._of_word)
+        number, is_overlap = np.divmod(np.arange(len(word)) - self._of_word[word], 2)
+        self._signs = (1 - 2 * is_overlap).astype(np.int8)
+        firsts = offsets[word] + (number + is_overlap) * STRETCH_BYTES
+        longest = np.where(is_overlap, OVERLAP_BYTES, STRETCH_BYTES + OVERLAP_BYTES)
+        lengths = np.minimum(longest, offsets[word + 1] - firsts)
+
+        cuts = offsets_of(lengths)
+        data = np.insert(data[run_positions(firsts, lengths)], cuts[1:], _STOP)
         self._places = cuts + np.arange(len(cuts))
         self._arcs: list[_Arcs] = []
         starts = self._places[:-1]
@@ -75,18 +86,19 @@ class Lattice:
 
         ``log_probabilities`` has a row per piece and a column per model.
         """
-        return run_sums(self._forward(log_probabilities)[self._places[1:] - 1], self._of_word)
+        of_stretches = self._forward(log_probabilities)[self._places[1:] - 1]
+        return run_sums(of_stretches * self._signs[:, None], self._of_word)
 
     def expected_uses(self, log_probabilities: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
         """How often each piece is used under one model, over all segmentations of the words."""
         forward, ends = self._forward(log_probabilities), self._places[1:] - 1
         backward = np.full_like(forward, -np.inf)
         backward[ends] = np.log(word_counts)[run_numbers(self._of_word)] - forward[ends]
-        uses = np.zeros(len(log_probabilities))
+        uses, signs = np.zeros(len(log_probabilities)), self._signs[run_numbers(self._places)]
         for starts, length, pieces in reversed(self._arcs):
             onward = log_probabilities[pieces] + backward[starts + length]
             backward[starts] = np.logaddexp(backward[starts], onward)
-            np.add.at(uses, pieces, np.exp(forward[starts] + onward))
+            np.add.at(uses, pieces, signs[starts] * np.exp(forward[starts] + onward))
         return uses
 
     def _forward(self, log_probabilities: np.ndarray) -> np.ndarray:

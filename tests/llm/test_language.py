@@ -42,6 +42,28 @@ def test_a_very_long_word_is_scored_whole():
     assert lattice.log_likelihoods(each).ravel() == pytest.approx([-45000, -9])
 
 
+def plain_forward(word: bytes, log_probabilities: np.ndarray) -> float:
+    numbers = {piece: number for number, piece in enumerate(VOCABULARY.pieces)}
+    reached = [0.0]
+    for end in range(1, len(word) + 1):
+        starts = (start for start in range(max(end - 5, 0), end) if word[start:end] in numbers)
+        paths = [reached[start] + log_probabilities[numbers[word[start:end]]] for start in starts]
+        reached.append(np.logaddexp.reduce(paths))
+    return reached[-1]
+
+
+def test_pieces_count_wherever_they_lie_in_a_long_word():
+    words = [" " + "é" * 900, " " + "ab" * 800, "", "ab" * 320, "ab" * 320 + "a", "bé" * 384]
+    logs = np.log(np.random.default_rng(0).uniform(0.1, 0.5, len(VOCABULARY.pieces)))
+    lattice = Lattice(VOCABULARY, pa.array(words))
+    expected = [plain_forward(word.encode(), logs) for word in words]
+    assert lattice.log_likelihoods(logs[:, None]).ravel() == pytest.approx(expected, abs=1e-6)
+
+    uses = lattice.expected_uses(logs, np.ones(len(words)))
+    spelt = sum(count * len(piece) for count, piece in zip(uses, VOCABULARY.pieces))
+    assert spelt == pytest.approx(len("".join(words).encode()))
+
+
 def test_unseen_texts_and_odd_rows_get_their_language(table, tokenizer_dir):
     def texts(first: int, length: int) -> list[dict]:
         languages = enumerate(list(SYLLABLES) * 30, first)
