@@ -4,6 +4,9 @@ Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus fold
 all that the stage before it kept. All but the last return the columns that they were given.
 """
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +15,11 @@ from lanetally.llm.language import fit_language_model, keep_identified
 from lanetally.llm.near_duplicates import drop_near_duplicates
 from lanetally.llm.packing import pack_sequences
 from lanetally.llm.queries import LANGUAGE_VOCABULARY, SEQUENCE_COSTS, TOKENIZER, read_table
+from lanetally.llm.results import write_once
 from lanetally.llm.secret_scan import redact_secrets
 from lanetally.llm.token_counts import count_tokens
 from lanetally.scratch import materialize
+from lanetally.session import build_session
 
 SECRET_MARK = "[SECRET]"
 
@@ -62,9 +67,30 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet and read again."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written as Parquet and read again.
+
+    The results go when the application ends, unless there is an ``output_dir``. Then each stays in
+    ``<output_dir>/<stage>`` for ``read_result``, and another run skips the stages that are done.
+    A corpus that has changed needs a new ``output_dir``.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        apply = partial(stage, spark, docs, sf_dir)
+        if output_dir:
+            docs = write_once(spark, f"{output_dir}/{name}", sf_dir.rstrip("/"), apply)
+        else:
+            docs = materialize(apply())
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Clean a corpus and plan its training sequences.")
+    parser.add_argument("corpus", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="shared folder for the result of each stage")
+    given = parser.parse_args(arguments)
+    run(build_session(), given.corpus, given.output)
+
+
+if __name__ == "__main__":
+    main()

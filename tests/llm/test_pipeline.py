@@ -3,8 +3,11 @@
 from collections import Counter
 
 import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from lanetally.llm.results import read_result
 from tests.llm.corpus import DOCUMENTS, ODD_DOCUMENTS, document, prose, write_table
 
 BENCHMARK = pa.schema({"item_id": "int64", "text": "string"})
@@ -43,5 +46,28 @@ def test_every_stage_takes_effect_and_spares_the_rest(spark, tmp_path, tokenizer
     assert packed == Counter([*range(20), 103, 9004, 9005, None])
 
 
+def test_a_stopped_run_goes_on_after_its_last_whole_stage(spark, tmp_path, monkeypatch):
+    corpus = write_corpus(tmp_path / "corpus", [document(n, prose(n)) for n in range(6)], [])
+    output, applied, doc_id = str(tmp_path / "output"), [], F.col("doc_id")
+
+    def keeping(name, wanted):
+        return name, lambda spark, docs, folder: applied.append(name) or docs.where(wanted)
+
+    breaks_midway = F.assert_true(doc_id != 4, "stopped").isNull()
+    stages = [keeping("first", doc_id > 0), keeping("second", breaks_midway)]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.main([corpus, output])
+
+    stages[1] = keeping("second", doc_id < 5)
+    for _ in range(2):
+        corpus_pipeline.main([corpus, output])
+    assert applied == ["first", "second", "second"]
+    kept = read_result(spark, f"{output}/second").collect()
+    assert sorted(row.doc_id for row in kept) == [1, 2, 3, 4]
+    with pytest.raises(ValueError, match="was made from"):
+        corpus_pipeline.run(spark, write_corpus(tmp_path / "other", [], []), output)
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path, tokenizer_dir):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [], [])).collect() == []
