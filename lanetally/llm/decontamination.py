@@ -42,6 +42,11 @@ class SeedFamily:
         """Per mask, the places of the words that it picks."""
         return [[place for place, bit in enumerate(mask) if bit == "1"] for mask in self.masks]
 
+    @property
+    def core(self) -> list[int]:
+        """The places that every mask picks. No seed can agree where these words do not."""
+        return sorted(set.intersection(*map(set, self.picked)))
+
     @property
     def shortest(self) -> int:
         return min(picked[-1] + 1 for picked in self.picked)
@@ -104,13 +109,14 @@ def _document() -> Column:
 
 
 def _overlaps(documents: DataFrame, benchmark: DataFrame, family: SeedFamily) -> DataFrame:
-    items = _seeds(benchmark.select("item_id", _words()).distinct(), family)
+    items = _seeds(_cores(benchmark.select("item_id", _words()).distinct(), family), family)
     window = F.least(F.size("words"), F.lit(family.window)).alias("window")
-    items = materialize(items.select("seed", "item_id", window, *_context("item", family)))
+    items = materialize(items.select("core", "seed", "item_id", window, *_context("item", family)))
     items = items.where(F.col("window") >= family.shortest)
 
-    # The filter stops nearly all of the corpus's seeds in the task that made them.
-    seeds = _seeds(documents.select(_document().alias("document"), _words()), family)
+    # One filter spares most places their seeds, and another stops nearly all others in the task.
+    places = _cores(documents.select(_document().alias("document"), _words()), family)
+    seeds = _seeds(possibly_in(places, "core", items), family)
     hits = possibly_in(seeds, "seed", items).select("seed", "document", *_context("text", family))
     # Adaptive execution splits the hits of a much-copied passage; salting would copy every item.
     hits = hits.join(items, "seed")
@@ -124,16 +130,21 @@ def _words() -> Column:
     return F.regexp_extract_all(F.lower(whole_text()), F.lit(_WORD), 0).alias("words")
 
 
-def _seeds(rows: DataFrame, family: SeedFamily) -> DataFrame:
-    """Add the ``seed`` of every mask at every ``place`` of ``words``."""
-    place = F.col("place")
+def _cores(rows: DataFrame, family: SeedFamily) -> DataFrame:
+    """A row for every ``place`` of ``words``, with the hash of the masks' ``core`` there."""
     places = F.sequence(F.lit(0), F.greatest(F.size("words") - family.shortest, F.lit(0)))
-    seeds = (
-        F.xxhash64(F.lit(number), *(F.get("words", place + ahead) for ahead in picked))
-        for number, picked in enumerate(family.picked)
-    )
-    rows = rows.withColumn("place", F.explode(places))
-    return rows.withColumn("seed", F.explode(F.array(*seeds)))
+    return rows.withColumn("place", F.explode(places)).withColumn("core", _hash(0, family.core))
+
+
+def _seeds(places: DataFrame, family: SeedFamily) -> DataFrame:
+    """A row for the ``seed`` of every mask at each place."""
+    seeds = (_hash(number, picked) for number, picked in enumerate(family.picked))
+    return places.withColumn("seed", F.explode(F.array(*seeds)))
+
+
+def _hash(mask_number: int, picked: list[int]) -> Column:
+    words = (F.get("words", F.col("place") + ahead) for ahead in picked)
+    return F.xxhash64(F.lit(mask_number), *words)
 
 
 def _context(side: str, family: SeedFamily) -> list[Column]:

@@ -58,6 +58,15 @@ def test_overlaps_are_located_even_at_the_end_of_a_very_long_text(table):
     assert not re.search("Python|Arrow|Pandas", found._jdf.queryExecution().toString())
 
 
+def test_masks_without_a_common_place_find_the_same(table):
+    family = SeedFamily(masks=("1111110000000", "0000001111111"), substitutions=1)
+    assert SeedFamily().core == [0, 1, 5] and family.core == []
+    rows = [document(n, replaced(ITEMS[0], [n])) for n in range(13)]
+    rows.append(document(13, replaced(ITEMS[0], [0, 1])))
+    found = flag_contaminated(table(rows), table(item_rows(), BENCHMARK), family)
+    assert sorted(row.doc_id for row in found.collect() if row.contaminated) == list(range(13))
+
+
 def test_an_empty_benchmark_contaminates_nothing(table):
     found = flag_contaminated(table([document(1, prose(1))]), table([], BENCHMARK))
     assert [tuple(row) for row in found.collect()] == [(1, False, 0, 0, None)]
