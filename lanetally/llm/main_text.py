@@ -4,19 +4,21 @@ The pages of a host are joined into one stream of tokens, a tag for each block a
 A suffix array finds the long runs that many distinct pages share; those are the template. Adverts,
 menus and comments that differ from page to page never repeat, and a lone page has nothing to be
 compared with, so whatever the markup itself declares to be such goes as well.
+
+A large host takes several suffix arrays. A run that is frequent in the host is frequent in at least
+one of them, so the arrays propose runs, and those are then counted over all pages of the host.
 """
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from lanetally.llm.page_blocks import ARTICLE, FURNITURE, page_blocks
-from lanetally.llm.suffixes import pages_sharing
+from lanetally.llm.suffixes import most_around, pages_sharing
 from lanetally.llm.tasks import text_function, whole_text
 from lanetally.llm.texts import Words, offsets_of, run_numbers, run_sums, starts_run
 from lanetally.operators.rows import lookup
@@ -24,6 +26,9 @@ from lanetally.scratch import materialize
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
 _BLOCKS = pa.list_(pa.struct([("tag", pa.string()), ("text", pa.string()), ("role", pa.int8())]))
+_RUN_COUNTS = "host long, run long, n long"
+_NOTHING = np.zeros(0, np.int64)
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _MOSTLY = 0.6
 
 
@@ -39,9 +44,10 @@ class Template:
     share: float = 0.3
     sure_pages: int = 5
 
-    def pages_needed(self, n_pages: int) -> int:
+    def pages_needed(self, n_pages: Column) -> Column:
         """The share, and a margin of about two standard deviations for chance."""
-        return max(2, min(n_pages, math.ceil(self.share * n_pages + math.sqrt(n_pages))))
+        with_margin = F.ceil(self.share * n_pages + F.sqrt(n_pages))
+        return F.greatest(F.lit(2), F.least(n_pages, with_margin))
 
 
 def extract_main_text(
@@ -54,7 +60,7 @@ def extract_main_text(
 
     ``text`` has a line per block, in page order. ``n_template_words`` counts the words in repeated
     runs. A host beyond ``pages_per_array`` or ``bytes_per_array`` is dealt by hash into several
-    suffix arrays; a template has the same share of each, and every page is in one.
+    suffix arrays. That bounds memory and changes no result: runs are judged by the whole host.
 
     Null or empty HTML gives an empty text. A page whose URL is null or has no host is read on its
     own. Repeated rows are all returned, and pages with the same content count as one page.
@@ -74,15 +80,19 @@ def extract_main_text(
         F.xxhash64("page_id", "url", "html").alias("dealt"),
         parse("html").alias("blocks"),
     )
-    array = F.pmod("dealt", F.coalesce("n_arrays", F.lit(1)))
-    result = pages.select("page_id", "url").schema
-    result = result.add("text", "string").add("n_template_words", "long")
-    return (
+    alone = F.when(F.col("host") == "", F.col("dealt"))
+    array = F.xxhash64("host", F.pmod("dealt", F.coalesce("n_arrays", F.lit(1))))
+    # Every pass over the arrays takes the same columns, so all share one parse and one shuffle.
+    arrays = (
         lookup(parsed, materialize(large_hosts), ["host"], spread_by=["dealt"])
-        .withColumn("array", F.when(F.col("host") == "", F.col("dealt")).otherwise(array))
-        .select(F.xxhash64("host", "array").alias("array"), "page_id", "url", "blocks")
+        .withColumn("host", F.xxhash64("host", alone))
+        .select(array.alias("array"), "host", "page_id", "url", "blocks", *_fingerprints())
         .groupBy("array")
-        .applyInArrow(lambda table: _without_template(template, table), result)
+    )
+    result = pages.select("page_id", "url").schema
+    result = result.add("text", "string").add("n_template_words", "long")
+    return arrays.cogroup(_verdicts(arrays, template).groupBy("array")).applyInArrow(
+        lambda table, verdict: _without_template(template, table, verdict), result
     )
 
 
@@ -90,34 +100,156 @@ def _parse(pages: pa.Array) -> pa.Array:
     return pa.array([page_blocks(html) for html in pages.to_pylist()], _BLOCKS)
 
 
-def _without_template(template: Template, pages: pa.Table) -> pa.Table:
-    blocks = pages["blocks"].combine_chunks()
-    offsets = offsets_of(pc.list_value_length(blocks).to_numpy())
-    _, texts, roles = blocks.flatten().flatten()
-    contents = _joined(texts, offsets, roles.to_numpy() != FURNITURE, "\n")
-    numbers = contents.dictionary_encode().indices.to_numpy()
-    _, firsts = np.unique(numbers, return_index=True)
+def _fingerprints() -> list[Column]:
+    """Hashes of a page's ``content``, and of its ``layout``, which adds tags and furniture."""
+    content = F.filter("blocks", lambda block: block["role"] != FURNITURE)["text"]
+    return [F.xxhash64(content).alias("content"), F.xxhash64("blocks").alias("layout")]
+
+
+def _verdicts(arrays: GroupedData, template: Template) -> DataFrame:
+    """Per ``array``, the template ``runs`` of its host and the ``counts`` of pages with them."""
+    length, parts = template.min_tokens, _parts(arrays, template)
+    proposed = arrays.cogroup(parts.groupBy("array")).applyInArrow(
+        lambda table, part: _propose_runs(length, table, part), _RUN_COUNTS
+    )
+    # A run is on no more pages than all quotas together, plus what it has beyond them.
+    hosts = parts.groupBy("host", "needed").agg(F.sum("quota").alias("quotas"))
+    candidates = (
+        _summed(proposed, hosts)
+        .where(F.col("quotas") + F.col("n") >= F.col("needed"))
+        .groupBy("host")
+        .agg(F.collect_list("run").alias("runs"))
+    )
+    counted = arrays.cogroup(parts.join(candidates, "host").groupBy("array")).applyInArrow(
+        lambda table, part: _count_runs(length, table, part), _RUN_COUNTS
+    )
+    return (
+        _summed(counted, hosts)
+        .where(F.col("n") >= F.col("needed"))
+        .groupBy("host")
+        .agg(F.collect_list(F.struct("run", "n")).alias("found"))
+        .join(parts, "host")
+        .select("array", F.col("found.run").alias("runs"), F.col("found.n").alias("counts"))
+    )
+
+
+def _parts(arrays: GroupedData, template: Template) -> DataFrame:
+    """Per ``array``: the ``layouts`` that it counts for its ``host``, and the pages ``needed``.
+
+    Of a host's pages with the same content only one is counted. A run that stays within the
+    ``quota`` of every array is on too few pages to be template.
+    """
+    names = ["host", "array", "content", "layout"]
+    listed = arrays.applyInArrow(
+        lambda table: table.select(names), ", ".join(f"{name} long" for name in names)
+    )
+    # Each array also enters without a content, so that one with nothing but copies keeps its row.
+    entries = F.array(F.struct("content", "layout"), F.lit(None))
+    parts = (
+        listed.select("host", "array", F.inline(entries))
+        .groupBy("host", "content", F.when(F.col("content").isNull(), F.col("array")))
+        .agg(F.min(F.struct("layout", "array")).alias("first"))
+        .groupBy("host", F.col("first.array").alias("array"))
+        .agg(F.collect_list("first.layout").alias("layouts"))
+    )
+    needed = template.pages_needed(F.sum(F.size("layouts"))).alias("needed")
+    hosts = parts.groupBy("host").agg(F.sum(F.size("layouts")).alias("n_pages"), needed)
+    quota = F.expr("(needed - 1) * size(layouts) div n_pages")
+    return parts.join(hosts, "host").withColumn("quota", quota)
 
-    texts, n_repeated = _unique_runs(template, blocks.take(firsts))
+
+def _summed(run_counts: DataFrame, hosts: DataFrame) -> DataFrame:
+    return run_counts.groupBy("host", "run").agg(F.sum("n").alias("n")).join(hosts, "host")
+
+
+class _Stream:
+    """The tokens of some pages, given as their blocks."""
+
+    def __init__(self, pages: pa.Array):
+        self.of_page = offsets_of(pc.list_value_length(pages).to_numpy())
+        tags, texts, self.roles = pages.flatten().flatten()
+        lines = pc.binary_join_element_wise(tags, texts, pa.scalar("> ", texts.type))
+        self.tokens = Words.of(lines)
+        self.page = run_numbers(self.of_page)[self.tokens.text_numbers]
+
+    def runs(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The start and the 64-bit hash of every run of ``length`` tokens within a page."""
+        words = self.tokens.hashes()
+        hashes = np.zeros(max(len(words) - length + 1, 0), np.uint64)
+        for place in range(length):
+            hashes *= _MULTIPLIER
+            hashes += words[place : place + len(hashes)]
+        starts = np.flatnonzero(self.page[: len(hashes)] == self.page[length - 1 :])
+        return starts, hashes[starts].view(np.int64)
+
+
+def _counted_pages(pages: pa.Table, part: pa.Table) -> _Stream:
+    rows = pc.index_in(pc.list_flatten(part["layouts"]), pages["layout"])
+    return _Stream(pages["blocks"].take(rows).combine_chunks())
+
+
+def _propose_runs(length: int, pages: pa.Table, part: pa.Table) -> pa.Table:
+    """The runs that may exceed the array's quota, and by how many pages at most."""
+    stream = _counted_pages(pages, part)
+    beyond = pages_sharing(stream.tokens.ids, stream.page, length) - part["quota"][0].as_py()
+    frequent = offsets_of(beyond > 0)
+    if not frequent[-1]:
+        return _run_counts(pages, _NOTHING, _NOTHING)
+    starts, hashes = stream.runs(length)
+    chosen = frequent[starts + length] - frequent[starts] == length
+    runs, firsts = np.unique(hashes[chosen], return_index=True)
+    return _run_counts(pages, runs, beyond[starts[chosen][firsts]])
+
+
+def _count_runs(length: int, pages: pa.Table, part: pa.Table) -> pa.Table:
+    """How many of the array's counted pages have each run that was proposed for the host."""
+    if not len(part):
+        return _run_counts(pages, _NOTHING, _NOTHING)
+    stream = _counted_pages(pages, part)
+    starts, hashes = stream.runs(length)
+    found = pa.table({"run": hashes, "page": stream.page[starts]})
+    found = found.filter(pc.is_in(found["run"], pc.list_flatten(part["runs"])))
+    counts = found.group_by("run", use_threads=False).aggregate([("page", "count_distinct")])
+    return _run_counts(pages, counts["run"].to_numpy(), counts["page_count_distinct"].to_numpy())
+
+
+def _run_counts(pages: pa.Table, runs: np.ndarray, counts: np.ndarray) -> pa.Table:
+    return pa.table({"host": pa.repeat(pages["host"][0], len(runs)), "run": runs, "n": counts})
+
+
+def _without_template(template: Template, pages: pa.Table, verdict: pa.Table) -> pa.Table:
+    layouts = pages["layout"].to_numpy()
+    _, firsts, numbers = np.unique(layouts, return_index=True, return_inverse=True)
+    stream = _Stream(pages["blocks"].combine_chunks().take(firsts))
+
+    at_start = np.zeros(len(stream.page), np.int64)
+    if len(verdict):
+        starts, hashes = stream.runs(template.min_tokens)
+        places = pc.index_in(hashes, pc.list_flatten(verdict["runs"]))
+        at_start[starts] = pc.list_flatten(verdict["counts"]).take(places).fill_null(0).to_numpy()
+
+    texts, n_repeated = _unique_runs(template, stream, most_around(at_start, template.min_tokens))
     found = {"text": texts.take(numbers), "n_template_words": n_repeated[numbers]}
     return pa.table({"page_id": pages["page_id"], "url": pages["url"], **found})
 
 
-def _unique_runs(template: Template, pages: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """For the blocks of distinct pages: each page's text, and its words in repeated runs."""
-    of_page = offsets_of(pc.list_value_length(pages).to_numpy())
-    tags, texts, roles = pages.flatten().flatten()
-    tokens = Words.of(pc.binary_join_element_wise(tags, texts, pa.scalar("> ", texts.type)))
+def _unique_runs(
+    template: Template, stream: _Stream, sharing: np.ndarray
+) -> tuple[pa.Array, np.ndarray]:
+    """Each page's text, and its words in repeated runs.
+
+    ``sharing`` has, for each token, the most pages of the host with a template run around it.
+    """
+    tokens, page, of_page = stream.tokens, stream.page, stream.of_page
     block = tokens.text_numbers
-    page, role = run_numbers(of_page)[block], roles.to_numpy()[block]
+    role = stream.roles.to_numpy()[block]
     is_word = ~starts_run(block)
     is_content = is_word & (role != FURNITURE)
 
     def per_page(chosen: np.ndarray) -> np.ndarray:
         return run_sums(chosen, tokens.offsets[of_page])
 
-    sharing = pages_sharing(tokens.ids, page, template.min_tokens)
-    repeated = is_word & (sharing >= template.pages_needed(len(pages)))
+    repeated = is_word & (sharing > 0)
     may_be_copy = per_page(repeated & is_content) > _MOSTLY * per_page(is_content)
     repeated &= (sharing >= template.sure_pages) | ~(may_be_copy[page] | (role == ARTICLE))
 

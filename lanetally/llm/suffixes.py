@@ -38,6 +38,11 @@ def pages_sharing(tokens: np.ndarray, pages: np.ndarray, length: int) -> np.ndar
 
     at_start = np.zeros(len(tokens), np.int64)
     at_start[order] = np.bincount(runs[another_page])[runs]
+    return most_around(at_start, length)
+
+
+def most_around(at_start: np.ndarray, length: int) -> np.ndarray:
+    """For each token, the greatest count among the runs of ``length`` that cover it."""
     shared = at_start.copy()
     for back in range(1, length):
         np.maximum(shared[back:], at_start[:-back], out=shared[back:])

@@ -89,5 +89,21 @@ def test_templates_without_any_markup_cue_are_found_by_repetition(table, many_pa
     assert Counter(row[:3] for row in found) == Counter(expected + expected[:2])
 
 
+@pytest.mark.parametrize("pages_per_array", [3, 64, 1000])
+def test_runs_are_judged_by_all_distinct_pages_of_the_host(table, pages_per_array):
+    # Of 200 distinct pages 75 make a template: the notice has just enough, the passage one less.
+    notice, passage = prose("notice", 9, "bb"), prose("passage", 9, "cc")
+    rows, expected = [], []
+    for page_id, n in enumerate([*range(200), *[0, 199] * 100]):
+        first, last = f"a{n} {prose(n, 30)} b{n}", f"c{n} {prose(n + 0.5, 30)} d{n}"
+        line = " ".join([first, *[notice] * (n < 75), *[passage] * (n >= 126), last])
+        html = f"<nav>visit {page_id // 4}</nav><article><p>{line}</p></article>"
+        rows.append({"page_id": page_id, "url": f"//large.example/{page_id}", "html": html})
+        expected.append((page_id, f"{first} {last}", 9) if n < 75 else (page_id, line, 0))
+
+    found = extract_main_text(table(rows, PAGES), pages_per_array=pages_per_array)
+    assert sorted(map(tuple, found.drop("url").collect())) == expected
+
+
 def test_no_pages(table):
     assert extract_main_text(table([], PAGES)).collect() == []
