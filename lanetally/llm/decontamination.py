@@ -16,7 +16,16 @@ from lanetally.llm.membership import mark_possible, possibly_in
 from lanetally.llm.tasks import whole_text
 from lanetally.scratch import materialize
 
-_WORD = r"[\p{L}\p{N}\p{M}]+"
+# Scripts without spaces between words, as ranges because Java looks up script names slowly.
+_UNSPACED = (
+    r"\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}"  # Thai, Lao, Myanmar, Khmer
+    r"\x{1950}-\x{19DF}\x{1A20}-\x{1AAF}\x{AA60}-\x{AADF}"  # Tai scripts, more of Myanmar
+    r"\x{1B00}-\x{1B7F}\x{A980}-\x{A9FF}"  # Balinese, Javanese, more of Myanmar
+    r"\x{3005}-\x{312F}\x{31A0}-\x{31FF}\x{FF66}-\x{FF9F}"  # kana, Bopomofo
+    r"\x{3400}-\x{A4CF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}"  # Han, Yi
+)
+_SPACED_LETTER = rf"[\p{{L}}\p{{N}}\p{{M}}&&[^{_UNSPACED}]]"
+_WORD = rf"(?:[a-z0-9]++|{_SPACED_LETTER})++|[\p{{L}}\p{{N}}]\p{{M}}*+"
 
 
 @dataclass(frozen=True)
@@ -52,22 +61,33 @@ class SeedFamily:
         return min(picked[-1] + 1 for picked in self.picked)
 
 
+SHORT_ITEMS = SeedFamily(masks=("11111", "110111", "111011"), window=7, substitutions=1)
+
+
 def benchmark_overlaps(
-    documents: DataFrame, benchmark: DataFrame, family: SeedFamily = SeedFamily()
+    documents: DataFrame,
+    benchmark: DataFrame,
+    family: SeedFamily = SeedFamily(),
+    short_family: SeedFamily = SHORT_ITEMS,
 ) -> DataFrame:
     """``doc_id, item_id, first_word, n_words``: where texts repeat items ``(item_id, text)``.
 
-    Words are runs of letters and digits in lower case, numbered from 0. A row reaches from the
-    first to the last confirmed window in which a text and an item keep in step. An item shorter
-    than a window must occur whole and unchanged. One shorter than every mask cannot be told from
-    chance and matches nothing, like a null or empty text. Repeated rows count once.
+    Words are runs of letters and digits in lower case, numbered from 0; in scripts without spaces
+    each character, with its marks, is one. A row reaches from the first to the last confirmed
+    window in which a text and an item keep in step. An item shorter than the window of ``family``
+    must occur whole, with no more words replaced than ``short_family`` allows. One shorter than
+    both windows cannot be told from chance and matches nothing, like a null or empty text.
+    Repeated rows count once.
     """
-    overlaps = _overlaps(documents, benchmark, family)
+    overlaps = _overlaps(documents, benchmark, family, short_family)
     return overlaps.select("document.doc_id", "item_id", "first_word", "n_words")
 
 
 def flag_contaminated(
-    documents: DataFrame, benchmark: DataFrame, family: SeedFamily = SeedFamily()
+    documents: DataFrame,
+    benchmark: DataFrame,
+    family: SeedFamily = SeedFamily(),
+    short_family: SeedFamily = SHORT_ITEMS,
 ) -> DataFrame:
     """``doc_id, contaminated, n_items, overlap_words, item_id`` for every row.
 
@@ -76,7 +96,7 @@ def flag_contaminated(
     """
     longest = F.min_by("item_id", F.struct(-F.col("n_words"), "item_id"))
     found = (
-        _overlaps(documents, benchmark, family)
+        _overlaps(documents, benchmark, family, short_family)
         .groupBy("document", "item_id")
         .agg(F.max("n_words").alias("n_words"))
         .groupBy("document")
@@ -93,10 +113,14 @@ def flag_contaminated(
 
 
 def drop_contaminated(
-    documents: DataFrame, benchmark: DataFrame, family: SeedFamily = SeedFamily()
+    documents: DataFrame,
+    benchmark: DataFrame,
+    family: SeedFamily = SeedFamily(),
+    short_family: SeedFamily = SHORT_ITEMS,
 ) -> DataFrame:
     """The rows without ``benchmark_overlaps``. Only rows that may have to go are shuffled."""
-    found = materialize(_overlaps(documents, benchmark, family).select("document").distinct())
+    overlaps = _overlaps(documents, benchmark, family, short_family)
+    found = materialize(overlaps.select("document").distinct())
     rows = documents.select(_document().alias("document"), F.struct("*").alias("row"))
     rows = mark_possible(rows, "document", found, "suspect")
     cleared = rows.where("suspect").join(found, "document", "left_anti")
@@ -108,16 +132,29 @@ def _document() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
 
 
-def _overlaps(documents: DataFrame, benchmark: DataFrame, family: SeedFamily) -> DataFrame:
-    items = _seeds(_cores(benchmark.select("item_id", _words()).distinct(), family), family)
-    window = F.least(F.size("words"), F.lit(family.window)).alias("window")
-    items = materialize(items.select("core", "seed", "item_id", window, *_context("item", family)))
-    items = items.where(F.col("window") >= family.shortest)
+def _overlaps(
+    documents: DataFrame, benchmark: DataFrame, family: SeedFamily, short_family: SeedFamily
+) -> DataFrame:
+    texts = documents.select(_document().alias("document"), _words())
+    items, n_words = benchmark.select("item_id", _words()), F.size("words")
+    found = _search(texts, items.where(n_words >= family.window), family, family.window)
+    short_items = items.where(n_words.between(short_family.window, family.window - 1))
+    if short_items.isEmpty():
+        return found
+    return found.union(_search(texts, short_items, short_family, family.window - 1))
+
+
+def _search(texts: DataFrame, items: DataFrame, family: SeedFamily, width: int) -> DataFrame:
+    """The overlaps that ``family`` finds, confirmed on ``width`` words or a whole shorter item."""
+    items = _seeds(_cores(items.distinct(), family), family)
+    window = F.least(F.size("words"), F.lit(width)).alias("window")
+    context = _context("item", family, width)
+    items = materialize(items.select("core", "seed", "item_id", window, *context))
 
     # One filter spares most places their seeds, and another stops nearly all others in the task.
-    places = _cores(documents.select(_document().alias("document"), _words()), family)
-    seeds = _seeds(possibly_in(places, "core", items), family)
-    hits = possibly_in(seeds, "seed", items).select("seed", "document", *_context("text", family))
+    seeds = _seeds(possibly_in(_cores(texts, family), "core", items), family)
+    context = _context("text", family, width)
+    hits = possibly_in(seeds, "seed", items).select("seed", "document", *context)
     # Adaptive execution splits the hits of a much-copied passage; salting would copy every item.
     hits = hits.join(items, "seed")
 
@@ -147,11 +184,11 @@ def _hash(mask_number: int, picked: list[int]) -> Column:
     return F.xxhash64(F.lit(mask_number), *words)
 
 
-def _context(side: str, family: SeedFamily) -> list[Column]:
+def _context(side: str, family: SeedFamily, width: int) -> list[Column]:
     """A seed's ``place``, the ``words`` of all windows that can hold it, and how many ``lead``."""
     place = F.col("place")
-    lead = F.least(place, F.lit(family.window - family.shortest))
-    words = F.slice("words", place - lead + 1, lead + family.window)
+    lead = F.least(place, F.lit(width - family.shortest))
+    words = F.slice("words", place - lead + 1, lead + width)
     return [place.alias(f"{side}_place"), lead.alias(f"{side}_lead"), words.alias(f"{side}_words")]
 
 
@@ -174,6 +211,6 @@ def _matching_windows(hits: DataFrame, family: SeedFamily) -> DataFrame:
     replaced = F.size(F.array_remove(F.slice("agrees", shift + 1, window), True))
     return (
         compared.withColumn("shift", F.explode(F.when(spare >= 0, F.sequence(F.lit(0), spare))))
-        .where(replaced <= F.when(window == family.window, family.substitutions).otherwise(0))
+        .where(replaced <= family.substitutions)
         .withColumn("start", F.col("start") + shift)
     )

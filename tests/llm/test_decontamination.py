@@ -8,7 +8,12 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
-from lanetally.llm.decontamination import SeedFamily, benchmark_overlaps, flag_contaminated
+from lanetally.llm.decontamination import (
+    SeedFamily,
+    benchmark_overlaps,
+    drop_contaminated,
+    flag_contaminated,
+)
 from tests.llm.corpus import LONG_TEXT, ODD_DOCUMENTS, document, prose, words
 
 BENCHMARK = pa.schema({"item_id": "int64", "text": "string"})
@@ -23,7 +28,7 @@ def item_rows() -> list[dict]:
 def leaks(text: str, item: list[str]) -> bool:
     ours, window = re.findall(r"\w+", text.lower()), min(13, len(item))
     return window >= 7 and any(
-        sum(ours[a + n] != item[b + n] for n in range(window)) <= (2 if window == 13 else 0)
+        sum(ours[a + n] != item[b + n] for n in range(window)) <= (2 if window == 13 else 1)
         for a in range(len(ours) - window + 1)
         for b in range(len(item) - window + 1)
     )
@@ -58,6 +63,36 @@ def test_overlaps_are_located_even_at_the_end_of_a_very_long_text(table):
     assert not re.search("Python|Arrow|Pandas", found._jdf.queryExecution().toString())
 
 
+def test_a_short_item_is_found_with_any_one_word_replaced_but_not_two(table):
+    items = {length: words(f"short {length}", length, "bb") for length in range(7, 13)}
+    rows, expected = [], []
+    for length, item in items.items():
+        for places in (places for k in range(3) for places in combinations(range(length), k)):
+            n = len(rows)
+            text = f"{prose(n, n % 9)} {replaced(item, places)} {prose(n, n % 2)}"
+            rows.append(document(n, text))
+            expected += [(n, length, n % 9, length)] * (len(places) < 2)
+    documents = table(rows)
+    benchmark = table([{"item_id": n, "text": " ".join(i)} for n, i in items.items()], BENCHMARK)
+
+    assert sorted(map(tuple, benchmark_overlaps(documents, benchmark).collect())) == expected
+    kept = {row.doc_id for row in drop_contaminated(documents, benchmark).collect()}
+    assert kept == set(range(len(rows))) - {row[0] for row in expected}
+
+
+def test_scripts_without_spaces_are_compared_by_character(table):
+    # Made up for the test: consecutive Han, kana and rare Han, and Thai letters with a vowel mark.
+    scripts = [(0x4E00, ""), (0x3042, ""), (0x20000, ""), (0x0E01, "\u0e34")]
+    items = [[chr(first + n) + mark for n in range(21)] for first, mark in scripts]
+    rows, item_texts = [], []
+    for n, (other, *item) in enumerate(items):
+        item_texts.append({"item_id": n, "text": "".join(item)})
+        rows.append(document(n, "".join(["Größe", other, *item[:9], other, *item[10:], other])))
+        rows.append(document(10 + n, "".join([*item[:10], *[other] * 10])))
+    found = benchmark_overlaps(table(rows), table(item_texts, BENCHMARK))
+    assert sorted(map(tuple, found.collect())) == [(n, n, 2, 20) for n in range(4)]
+
+
 def test_masks_without_a_common_place_find_the_same(table):
     family = SeedFamily(masks=("1111110000000", "0000001111111"), substitutions=1)
     assert SeedFamily().core == [0, 1, 5] and family.core == []
