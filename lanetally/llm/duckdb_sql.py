@@ -30,3 +30,39 @@ WITH RECURSIVE words AS (
 SELECT doc_id, coalesce(n_shingles, 0) AS n_shingles, component_id, doc_id = component_id AS kept
 FROM documents LEFT JOIN sizes USING (doc_id) JOIN components USING (doc_id)
 """
+
+SOURCE_DIVERGENCES = r"""
+WITH texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS row, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+), uses AS (
+    SELECT row, lang, source,
+           unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts
+), usual AS (
+    SELECT lang, term, count(*)::HUGEINT AS total,
+           1 + 1000000000 * (total + 1) // sum(total + 1) OVER (PARTITION BY lang) AS q
+    FROM uses GROUP BY lang, term HAVING count(DISTINCT row) >= 3
+), groups AS (
+    SELECT DISTINCT lang, source FROM texts
+), shares AS (
+    SELECT lang, source, term, q, coalesce(n, 0)::HUGEINT AS used,
+           1 + 1000000000 * (used + 1) // sum(used + 1) OVER (PARTITION BY lang, source) AS p
+    FROM groups JOIN usual USING (lang)
+    LEFT JOIN (SELECT lang, source, term, count(*) AS n FROM uses GROUP BY ALL)
+    USING (lang, source, term)
+), distances AS (
+    SELECT a.lang, a.source, b.source AS item, sum((a.p - b.p) * (a.p - b.p) // b.p) AS value
+    FROM shares a JOIN shares b USING (lang, term) GROUP BY ALL
+), parts AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(value, 0) AS value
+    FROM (SELECT lang, a.source, b.source AS item FROM groups a JOIN groups b USING (lang))
+    LEFT JOIN distances USING (lang, source, item) WHERE source <> item
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // q FROM shares WHERE used > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+       (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INT AS rank
+FROM parts QUALIFY part = 'pair' OR rank <= 200
+"""

@@ -37,8 +37,7 @@ def text_function(
     """Make a column function of ``function(texts, *other_columns)``.
 
     Spark's Arrow batches are cut again by bytes, so that the arrays a function builds stay small
-    however long the texts are. Their own size is lowered too, unless the session has chosen one,
-    because both sides of the transfer keep several buffers of it.
+    however long the texts are.
     """
 
     def in_batches(*columns):
@@ -48,10 +47,16 @@ def text_function(
             pool.release_unused()
         return pa.concat_arrays(parts or [function(*columns)])
 
+    prepare_text_tasks(spark)
+    return F.arrow_udf(in_batches, returns)
+
+
+def prepare_text_tasks(spark: SparkSession) -> None:
+    """Ship the library, and lower the size of Arrow batches unless the session has chosen one,
+    because both sides of the transfer keep several buffers of it."""
     if spark.conf.get(_TRANSFER_SETTING, None) is None:
         spark.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
     ship_package(spark)
-    return F.arrow_udf(in_batches, returns)
 
 
 def by_bytes(texts: pa.Array, limit: int = BATCH_BYTES) -> Iterator[slice]:
