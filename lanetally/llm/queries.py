@@ -7,10 +7,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanetally.llm.decontamination import flag_contaminated
+from lanetally.llm.divergence import audit_sources
 from lanetally.llm.language import fit_language_model, identify_language
 from lanetally.llm.main_text import extract_main_text
 from lanetally.llm.near_duplicates import near_duplicate_groups
 from lanetally.llm.packing import pack_sequences, training_costs
+from lanetally.llm.personal_data import KINDS, find_personal_data
 from lanetally.llm.quality_classifier import fit_quality_model, score_quality
 from lanetally.llm.quality_rules import apply_quality_rules
 from lanetally.llm.secret_scan import find_secrets
@@ -68,16 +70,12 @@ def secret_spans(spark: SparkSession, corpus_dir: str) -> DataFrame:
     def count(field: str, value: str) -> Column:
         return F.size(where(field, value)).cast("long").alias(f"n_{value}")
 
-    def listed(secrets: Column) -> Column:
-        spans = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
-        return F.array_join(spans, ",")
-
     documents = read_table(spark, corpus_dir, "documents")
     return find_secrets(documents, repository="doc_id", owner="source").select(
         "doc_id",
         *(count("kind", kind) for kind in ("assign", "access", "hex")),
-        F.sha2(listed(where("base", True)), 256).alias("base_sha256"),
-        listed(F.col("secrets")).alias("spans"),
+        F.sha2(_listed(where("base", True)), 256).alias("base_sha256"),
+        _listed(F.col("secrets")).alias("spans"),
         *(count("verdict", verdict) for verdict in ("live", "example")),
     )
 
@@ -130,6 +128,38 @@ def packed_sequences(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return pack_sequences(counted, SEQUENCE_COSTS)
 
 
+def personal_data_spans(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Where each document has personal data, never the data itself. The counts by kind and the
+    digest cover what is written plainly; ``spans`` also has kinds such as ``disguised_email``."""
+    plain = F.filter("personal_data", lambda span: ~span["disguised"])
+
+    def count(kind: str) -> Column:
+        spans = F.filter(plain, lambda span: span["kind"] == kind)
+        return F.size(spans).cast("long").alias(f"n_{kind}")
+
+    def labelled(span: Column) -> Column:
+        prefix = F.when(span["disguised"], "disguised")
+        return span.withField("kind", F.concat_ws("_", prefix, span["kind"]))
+
+    return find_personal_data(read_table(spark, corpus_dir, "documents")).select(
+        "doc_id",
+        *(count(kind.name) for kind in KINDS),
+        F.sha2(_listed(plain), 256).alias("base_sha256"),
+        _listed(F.transform("personal_data", labelled)).alias("spans"),
+        (F.size("personal_data") - F.size(plain)).cast("long").alias("n_disguised"),
+    )
+
+
+def source_divergences(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """How far each source is from the others of its language, and its 200 most telling terms."""
+    return audit_sources(read_table(spark, corpus_dir, "documents"))
+
+
+def _listed(spans: Column) -> Column:
+    labels = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+    return F.array_join(labels, ",")
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the checksum of the id, as text, falls in ``fold``. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
