@@ -1,5 +1,7 @@
 """Folder listings and small files, on whichever file system Spark is configured for."""
 
+import re
+from contextlib import ExitStack
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -28,6 +30,14 @@ class Folder:
         found = (entry.getPath().getName() for entry in self._fs.listStatus(self._child(name)))
         return sorted(entry for entry in found if "=" in entry or not entry.startswith(("_", ".")))
 
+    def matching(self, pattern: str) -> list[str]:
+        """Sorted names in this folder that match a glob ``pattern``."""
+        found = self._fs.globStatus(self._hadoop_path(f"{literal_path(self.path)}/{pattern}"))
+        return sorted(entry.getPath().getName() for entry in found or ())
+
+    def create(self) -> None:
+        self._fs.mkdirs(self._child(""))
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
         try:
@@ -49,12 +59,27 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name}")
 
-    def make_temporary(self, prefix: str) -> str:
-        """Create a new folder inside this one that is removed when the application ends."""
+    def publish_folder(self, draft: str, name: str) -> None:
+        """Give the folder ``draft`` its final name, unless that is taken."""
+        renamed = not self.exists(name) and self._fs.rename(self._child(draft), self._child(name))
+        # Whoever loses a race for the name finds the draft moved into the winner's folder.
+        if not renamed or self.exists(f"{name}/{draft}"):
+            raise FileExistsError(f"{self.path}/{name}")
+
+    def make_temporary(self, prefix: str, until: ExitStack | None = None) -> str:
+        """Create a new folder inside this one that is removed when the application ends, or
+        before that when ``until`` closes."""
         name = f"{prefix}-{uuid4().hex}"
         self._fs.mkdirs(self._child(name))
         self._fs.deleteOnExit(self._child(name))
+        if until:
+            until.callback(self._fs.delete, self._child(name), True)
         return f"{self.path}/{name}"
 
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
+
+
+def literal_path(path: str) -> str:
+    """``path`` for a reader that would take its brackets and stars for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

@@ -62,9 +62,10 @@ def twelve_hour_time(text: Column | str) -> Column:
 
 def any_time(text: Column | str) -> Column:
     """A time from a column whose notation is not fixed: any of the above, or ISO 8601."""
+    form = r"(?:\d{4}|[-+]\d{4,6})-\d\d-\d\d(?:[ T]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)?"
+    iso = F.regexp_extract(text, rf"^{PADDING}({form}){PADDING}\z", 1)
     return F.coalesce(
-        _read(text, rf"({_YEAR}-\d\d-\d\d)[ T]({_CLOCK})(?:\.\d+)?", "yyyy-MM-dd", "HH:mm:ss"),
-        _read(text, rf"({_YEAR}-\d\d-\d\d)", "yyyy-MM-dd"),
+        F.when(iso != "", iso).try_cast("timestamp_ntz"),
         _read(text, rf"({_NUMERIC_DAY}) (\d\d?:\d\d:\d\d [AP]M)", "M/d/yyyy", "h:mm:ss a"),
         numeric_time(text),
         named_time(text),

@@ -39,7 +39,14 @@ def csv_header(body: Column | str) -> Column:
 def csv_fields(record: Column | str) -> Column:
     """The fields of one raw record, with their quoting undone."""
     raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    return F.transform(raw, _unquoted)
+    has_quote = F.contains(record, F.lit('"'))
+    return F.when(has_quote, F.transform(raw, _unquoted)).otherwise(F.split(record, ","))
+
+
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a line that starts a record stops within a quoted field. A quote opens one only at
+    the field's start, so that of an inch sign does no harm."""
+    return line.rlike(rf'^(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}\z')
 
 
 def under_heading(cells: Column | str, header: Column | str, heading: Column | str) -> Column:

@@ -8,6 +8,7 @@ from lanetally.functions.text import PADDING, as_column, is_filled
 # An optional minus and up to 15 digits, then perhaps a fraction. Commas may stand anywhere.
 _WHOLE = r",*+-?(?:,*+\d){1,15}+,*+"
 _DECIMAL = rf"{_WHOLE}(?:\.,*+\d[\d,]*+)?"
+_EXPORTED = r"[-+]?\d[\d,]*+(?:\.\d++)?"
 
 AMOUNT_TYPE = "decimal(12,2)"
 AMOUNT_SUM_TYPE = "decimal(22,2)"
@@ -28,6 +29,18 @@ def truncated_number(text: Column | str) -> Column:
     return F.substring_index(_numeral(text, _DECIMAL), ".", 1).try_cast("bigint")
 
 
+def any_integer(text: Column | str) -> Column:
+    """``truncated_number`` for the whole range of a bigint, as a program would export it."""
+    return F.substring_index(_numeral(text, _EXPORTED), ".", 1).try_cast("bigint")
+
+
+def any_double(text: Column | str) -> Column:
+    """A double as a program would export it: also with an exponent, or not finite."""
+    form = r"[-+]?(?:(?:\d[\d,]*+(?:\.\d*+)?|\.\d++)(?:e[-+]?\d++)?|inf(?:inity)?)|nan"
+    bare = F.regexp_extract(text, rf"(?i)^{PADDING}({form}){PADDING}\z", 1)
+    return F.when(bare != "", F.replace(bare, F.lit(","))).try_cast("double")
+
+
 def accounting_amount(text: Column | str) -> Column:
     """Money rounded to cents: ``'($1,234.56)'`` is -1234.56, and a blank is 0."""
     signed = _numeral(F.translate(text, "($,)", "-"), _DECIMAL)

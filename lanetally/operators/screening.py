@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanetally.operators.rows import union_all
-from lanetally.scratch import cached
+from lanetally.scratch import cached, materialize
 
 REJECT_SCHEMA = (
     "origin string, position string, fetched_at timestamp_ntz, date date, reason string, "
@@ -83,24 +83,29 @@ def screen(
     with the id or path it came from (``origin``), its ``position`` there, its ``day`` and its
     raw ``record``. One that fails only an ``expect`` is listed too, but kept.
     """
-    usable = reduce(operator.and_, require.values())
 
     def rejects() -> DataFrame:
-        checks = {**require, **(expect or {})}
-        reasons = (F.when(~passed.eqNullSafe(True), reason) for reason, passed in checks.items())
-        fetched_at = F.col("fetched_at") if "fetched_at" in records.columns else F.lit(None)
-        return records.select(
-            origin.cast("string").alias("origin"),
-            F.lit(position).cast("string").alias("position"),
-            fetched_at.cast("timestamp_ntz").alias("fetched_at"),
-            F.lit(day).cast("date").alias("date"),
-            F.coalesce(*reasons).alias("reason"),
-            usable.eqNullSafe(True).alias("kept"),
-            record.alias("record"),
-            F.lit(source).alias("source"),
-        ).where(F.col("reason").isNotNull())
-
-    return Screened(records.where(usable), (Screening(records, rejects),))
+        columns = _reject_columns(records, source, require, origin, record, position, day, expect)
+        return records.select(*columns.values()).where(F.col("reason").isNotNull())
+
+    return Screened(records.where(_all_of(require)), (Screening(records, rejects),))
+
+
+def screen_into_table(
+    records: DataFrame,
+    source: str,
+    require: Mapping[str, Column],
+    keep: Sequence[str],
+    **description: Column | Mapping[str, Column],
+) -> Screened:
+    """``screen`` in one pass, for records too many to cache. One table takes their columns
+    ``keep`` and, only where there is a reason, the reject; rows and rejects are read from that."""
+    columns = _reject_columns(records, source, require, **description)
+    reject = F.when(columns["reason"].isNotNull(), F.struct(*columns.values()))
+    judged = materialize(records.select(*keep, reject.alias("_reject")))
+    listed = F.isnotnull("_reject.reason")
+    screening = Screening(judged, lambda: judged.where(listed).select("_reject.*"))
+    return Screened(judged.where(~listed | F.col("_reject.kept")).drop("_reject"), (screening,))
 
 
 def screen_lines(
@@ -116,3 +121,33 @@ def screen_lines(
     return screen(
         lines, source, require, origin=F.col("line_id"), record=record, day=day, expect=expect
     )
+
+
+def _all_of(conditions: Mapping[str, Column]) -> Column:
+    return reduce(operator.and_, conditions.values())
+
+
+def _reject_columns(
+    records: DataFrame,
+    source: str,
+    require: Mapping[str, Column],
+    origin: Column,
+    record: Column,
+    position: Column | None = None,
+    day: Column | None = None,
+    expect: Mapping[str, Column] | None = None,
+) -> dict[str, Column]:
+    checks = {**require, **(expect or {})}
+    reasons = (F.when(~passed.eqNullSafe(True), reason) for reason, passed in checks.items())
+    fetched_at = F.col("fetched_at") if "fetched_at" in records.columns else F.lit(None)
+    columns = {
+        "origin": origin.cast("string"),
+        "position": F.lit(position).cast("string"),
+        "fetched_at": fetched_at.cast("timestamp_ntz"),
+        "date": F.lit(day).cast("date"),
+        "reason": F.coalesce(*reasons),
+        "kept": _all_of(require).eqNullSafe(True),
+        "record": record,
+        "source": F.lit(source),
+    }
+    return {name: column.alias(name) for name, column in columns.items()}

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from lanetally.period import DateWindow
 from lanetally.programme import ALL_LOCATIONS, ALL_TYPES, SITE_TYPES, camera_types
 
+_FILE_KEY = "xxhash64(_metadata.file_path)"
+
 
 def present(*columns: str) -> Column:
     """Rows with no null in ``columns``. Unlike ``dropna``, this is pushed down to the scan."""
@@ -58,6 +60,16 @@ def on_due_days(column: str, window: DateWindow, done: Collection[date]) -> Colu
     return window.contains(F.to_date(column)) & ~on_days(column, done)
 
 
+def file_key() -> Column:
+    """A number for the file that a row of a scan comes from."""
+    return F.expr(_FILE_KEY)
+
+
+def in_files(keys: Collection[int]) -> Column:
+    """The rows of a scan whose ``file_key`` is one of ``keys``. Spark opens no other file."""
+    return F.expr(f"{_FILE_KEY} IN ({', '.join(map(str, keys))})") if keys else F.lit(False)
+
+
 def near_values_of(rows: DataFrame, column: str, max_ranges: int = 64) -> Column:
     """A few narrow ranges, which a scan can use, that hold every value of ``column`` in ``rows``.
 

@@ -3,7 +3,8 @@
 import logging
 import tempfile
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from functools import partial
 from uuid import uuid4
 
@@ -14,6 +15,8 @@ from lanetally.session import is_local, run_together
 
 log = logging.getLogger(__name__)
 
+_STEP: ContextVar[ExitStack | None] = ContextVar("step", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may do without one."""
@@ -35,13 +38,14 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
-    """Compute ``rows`` once into a shared table that lasts as long as the application.
+    """Compute ``rows`` once into a shared table that lasts as long as the application, or as the
+    innermost ``released_afterwards``.
 
     The table survives lost executors and, unlike a checkpoint, gives later steps column
     pruning and a true size to plan their joins with.
     """
     spark = rows.sparkSession
-    path = Folder(spark, shared_root(spark)).make_temporary("lanetally-step") + "/rows"
+    path = Folder(spark, shared_root(spark)).make_temporary("lanetally-step", _STEP.get()) + "/rows"
     rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -51,6 +55,15 @@ def materialize_all(tables: Sequence[DataFrame]) -> list[DataFrame]:
     return run_together(tables[0].sparkSession, [partial(materialize, rows) for rows in tables])
 
 
+@contextmanager
+def released_afterwards() -> Iterator[None]:
+    """Remove the tables that are materialized within this at its end, so that a long job needs
+    room for one step only. What is to last must be written elsewhere."""
+    with ExitStack() as step:
+        step.callback(_STEP.reset, _STEP.set(step))
+        yield
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for several actions. Lineage stays, so a lost block is computed again."""

@@ -72,8 +72,11 @@ READINGS = {
         **dict.fromkeys(["Feb 30 2024  1:00PM", "Abc  1 2020  1:30PM", "Nov  1 2020  1:60PM"]),
         **dict.fromkeys(["Feb 30 2024 1:00PM", "Nov 1 2020 13:30PM", "Abc 1 2020 1:30PM", "###"]),
     },
+    numbers.any_integer: {str(2**63 - 1): 2**63 - 1, " -1,200.9": -1200, str(2**63): None},
+    numbers.any_double: {"5.0E-4": 0.0005, "1,200.": 1200, "-inf": float("-inf"), "1d": None},
     dates.any_time: {
         "2024-01-08 17:30:00.000": datetime(2024, 1, 8, 17, 30),
+        " 2024-03-10T02:30:00.25": datetime(2024, 3, 10, 2, 30, 0, 250_000),
         "1/8/2024 5:30:00 PM": datetime(2024, 1, 8, 17, 30),
         "Jan  8 2024  5:30PM": datetime(2024, 1, 8, 17, 30),
         "01/08/2024": datetime(2024, 1, 8),
