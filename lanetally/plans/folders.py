@@ -7,14 +7,10 @@ from lanetally.functions.numbers import sum_or_zero
 from lanetally.functions.text import cleaned
 from lanetally.period import ALL_DATES, DateWindow
 from lanetally.scratch import cached
-from lanetally.sources.folders import (
-    read_csv_folder,
-    read_dated_files,
-    screen_csv_records,
-    screen_file_names,
-)
+from lanetally.sources.folders import RawFolder, read_csv_folder, screen_csv_records
 from lanetally.sources.landing import LEDGER_COLUMNS, SCHEMAS
 from lanetally.sources.lanes import MEASURES, parse_lanes
+from lanetally.sources.raw_reports import screen_report_paths
 from lanetally.store.schema import Field, Table
 from lanetally.store.tables import Store, StoredTable
 
@@ -61,8 +57,8 @@ def load_lane_folders(folder: str, store: Store, window: DateWindow = ALL_DATES)
     """Add the typed lines of a window's raw lane reports to ``lane_rows``, each once."""
     table = store.create(LANE_ROWS)
     # Opening the many small files is the costly part, so it happens once.
-    with cached(read_dated_files(store.spark, folder, window).hint("rebalance")) as files:
-        named = screen_file_names(files, "lane_reports")
+    with cached(RawFolder(store.spark, folder, window).bodies().hint("rebalance")) as files:
+        named = screen_report_paths(files, "lane_reports")
         lanes = parse_lanes(named.rows).after(named)
         table.insert_new(lanes.rows, lanes.rejects)
     return table

@@ -6,14 +6,19 @@ in the first column decide which version is the newest.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass, replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lanetally.files import Folder
+from lanetally.functions.dates import posting_date
 from lanetally.operators.rows import no_rows
-from lanetally.operators.sizing import spread_small_scan
+from lanetally.operators.selection import file_key
+from lanetally.operators.sizing import lay_out_files, spread_small_scan
+from lanetally.period import DateWindow
 
 LEDGER_COLUMNS = (
     "journal_entry_no",
@@ -93,7 +98,10 @@ _COSTLY_TO_PARSE = ("lane_reports", "traffic_sheets", "ledger_lines")
 
 # By default a stream ignores a file that is a week older than the newest it has seen, which is
 # how a backfill looks when it is moved in.
-_ANY_FILE_AGE = "36500d"
+ANY_FILE_AGE = "36500d"
+
+# The columns by which loads select days. A table is sorted by the first that it has.
+_DAY_COLUMNS = ("report_date", "start_date", "ddate", "vio_date", "fetched_at")
 
 
 @dataclass(frozen=True)
@@ -113,6 +121,11 @@ class Landing:
         tables = {table for provider in providers for table in PROVIDERS[provider]}
         return replace(self, unavailable=self.unavailable | tables)
 
+    def without_absent(self) -> Landing:
+        """The same area with the tables that do not exist never read and taken as empty."""
+        absent = {table for table in SCHEMAS if not Folder(self.spark, self.path(table)).exists()}
+        return replace(self, unavailable=self.unavailable | absent)
+
     def fetched_before(self, moment: date) -> Landing:
         """The area as it stood at ``moment``, a date or a zoneless datetime."""
         return replace(self, until=moment)
@@ -127,28 +140,68 @@ class Landing:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}.parquet"
 
-    def read(self, table: str) -> DataFrame:
+    def read(self, table: str, files: Column | None = None) -> DataFrame:
+        """The table's rows, or those that meet a condition on the ``_metadata`` of their files."""
         if not self.has(table):
             return no_rows(self.spark, SCHEMAS[table])
-        rows = self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
+        reader = self.spark.read.schema(SCHEMAS[table]).options(**self._lookup(table))
+        rows = reader.parquet(self.path(table))
+        if files is not None:
+            rows = rows.where(files)
         return self._in_time(spread_small_scan(rows) if table in _COSTLY_TO_PARSE else rows)
 
+    def read_days(self, table: str, window: DateWindow, done: Collection[date] = ()) -> DataFrame:
+        """``read``, without opening what ``write`` has filed under a day that is outside ``window``
+        or ``done``. Undated rows stay, as does everything that was not filed by day."""
+        if table != "ledger_lines":
+            return self.read(table)
+        folder = F.substring_index("_metadata.file_path", "/", -2)
+        day = F.substring(folder, len("posted=") + 1, len("2024-01-31"))
+        is_filed = folder.startswith("posted=") & ~day.startswith("_")
+        is_inside = (day >= str(window.start or date.min)) & (day <= str(window.end or date.max))
+        is_done = day.isin([str(loaded) for loaded in done if loaded in window])
+        return self.read(table, ~is_filed | (is_inside & ~is_done))
+
+    def write(self, table: str, rows: DataFrame, path: str) -> None:
+        """Write rows of ``table`` so that a load of a few days can skip the rest.
+
+        Sorted rows let Parquet's statistics do that. The ledger's dates are text, so its lines are
+        filed in a folder for each posting day instead.
+        """
+        if table == "ledger_lines":
+            dated = rows.withColumn("posted", posting_date("ledger_posting_date"))
+            lay_out_files(dated, "posted").write.partitionBy("posted").parquet(path)
+        else:
+            day = next(name for name in _DAY_COLUMNS if name in rows.columns)
+            rows.orderBy(day, rows.columns[0]).write.parquet(path)
+
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """The table's files as a stream, in order of arrival. The table must be a folder."""
-        reader = self.spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", _ANY_FILE_AGE)
+        reader = self.spark.readStream.schema(SCHEMAS[table])
+        reader = reader.options(maxFileAge=ANY_FILE_AGE, **self._lookup(table))
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return self._in_time(reader.parquet(self.path(table)))
 
+    def files(self, *tables: str) -> DataFrame:
+        """The ``file_key`` of each file of ``tables``, and a ``version`` that a rewrite changes."""
+        paths = [self.path(table) for table in tables if self.has(table)]
+        files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        version = F.xxhash64("length", "modificationTime")
+        return files.select(file_key().alias("file_key"), version.alias("version"))
+
     def fingerprint(self, *tables: str) -> str:
         """Changes whenever reading ``tables`` may give other rows. Files are listed, not read."""
         paths = [self.path(table) for table in tables if self.has(table)]
         if not paths:
             return ""
-        files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
-        (digest,) = files.select(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).head()
+        (digest,) = self.files(*tables).select(F.bit_xor(F.xxhash64("file_key", "version"))).head()
         return f"{digest} of {paths} from {self.since} until {self.until}"
 
+    def _lookup(self, table: str) -> dict[str, bool]:
+        """Look into the folders of batches, unless a collector has partitioned the table itself."""
+        return {"recursiveFileLookup": not Folder(self.spark, self.path(table)).matching("*=*")}
+
     def _in_time(self, rows: DataFrame) -> DataFrame:
         if "fetched_at" not in rows.columns:
             return rows
@@ -159,6 +212,10 @@ class Landing:
         return rows
 
 
+def landed_columns(table: str) -> list[str]:
+    return [column.split()[0] for column in SCHEMAS[table].split(", ")]
+
+
 def read_landed(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
     """One whole landed table, with its declared schema."""
     return Landing(spark, landing_dir).read(table)

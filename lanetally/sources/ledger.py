@@ -18,7 +18,7 @@ from lanetally.programme import (
     RED_LIGHT,
     camera_types,
 )
-from lanetally.sources.landing import LEDGER_COLUMNS, LINE_VERSION, read_landed
+from lanetally.sources.landing import LEDGER_COLUMNS, LINE_VERSION, Landing
 
 ENTRY_KEY = ("journal_entry_no", "account_no")
 
@@ -64,7 +64,8 @@ def general_ledger_detail(
     window: DateWindow = REPORTING_WINDOW,
 ) -> DataFrame:
     """The cleaned ledger detail of one legacy account, by default that of red-light penalties."""
-    return ledger_detail(read_landed(spark, landing_dir, "ledger_lines"), account, agency, window)
+    lines = Landing(spark, landing_dir).read_days("ledger_lines", window)
+    return ledger_detail(lines, account, agency, window)
 
 
 def _typed_columns() -> list[Column]:

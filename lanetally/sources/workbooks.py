@@ -42,7 +42,9 @@ def parse_actions(workbooks: DataFrame) -> Screened:
     A workbook without its reasons sheet was cut short, so its actions are not trusted either.
     """
     complete = workbooks.where(F.col("reasons_sheet").isNotNull())
-    newest = latest_per_key(complete, ["client_code", "report_date"], FILE_VERSION)
+    # Of two rows for one workbook, whose sheets were landed apart, the later has both.
+    version = (*FILE_VERSION, "actions_sheet")
+    newest = latest_per_key(complete, ["client_code", "report_date"], version)
     lines = data_lines(
         newest,
         "officer_workbooks",

@@ -67,6 +67,14 @@ def deliver(root: Path | str, table: str, rows: list[dict]) -> Path:
     return path
 
 
+def save(root: Path, files: dict[str, str]) -> str:
+    """Write raw files, given by their paths below ``root``."""
+    for name, text in files.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes(text.encode())
+    return str(root)
+
+
 def lane(code: str, description: str = "1 ELM ST", last: str = "", **measures) -> str:
     cells = [code, description, 1, *(measures.get(name, 0) for name in MEASURES), last]
     return "\t".join(map(str, cells))

@@ -80,3 +80,11 @@ def many_partitions(spark):
     yield
     for name in settings:
         spark.conf.unset(name)
+
+
+@pytest.fixture
+def small_splits(spark):
+    """Makes a file of a few kilobytes a large one, which many tasks read."""
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "997")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
