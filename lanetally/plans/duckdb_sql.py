@@ -12,14 +12,14 @@ _FETCHED_TABLES = """
 _SPEED_PORTAL = _FETCHED_TABLES[:4]
 
 
-def _seeing_only(query: str, condition: str, tables: list[str]) -> str:
+def seeing_only(query: str, condition: str, tables: list[str]) -> str:
     """``query`` with each of ``tables`` cut down to the rows that meet ``condition``."""
     views = ", ".join(f"{name} AS (FROM main.{name} WHERE {condition})" for name in tables)
     return f"WITH {views} SELECT * FROM ({query})"
 
 
 def _before_february(query: str) -> str:
-    return _seeing_only(query, "fetched_at < DATE '2024-02-01'", _FETCHED_TABLES)
+    return seeing_only(query, "fetched_at < DATE '2024-02-01'", _FETCHED_TABLES)
 
 
 _TRAFFIC_VERSIONS = f"""
@@ -76,13 +76,17 @@ def _financial(days: str) -> str:
     """
 
 
+_AMBER_VERSIONS = f"""
+FROM (SELECT *, {sql.rounded("amber_time", 5, 3)} AS seconds FROM amber_rejects)
+WHERE event_number IS NOT NULL AND deployment_no IS NOT NULL AND seconds IS NOT NULL
+"""
+
+
 def _amber_time_rejects(days: str) -> str:
     return f"""
     SELECT event_number, location_code::VARCHAR AS location_code, deployment_no,
            vio_date AS violation_date, seconds AS amber_time, amber_reject_code
-    FROM (SELECT *, {sql.rounded("amber_time", 5, 3)} AS seconds FROM amber_rejects)
-    WHERE event_number IS NOT NULL AND deployment_no IS NOT NULL AND seconds IS NOT NULL
-      AND vio_date::DATE {days}
+    FROM ({_AMBER_VERSIONS}) WHERE vio_date::DATE {days}
     {sql.newest("event_number", "fetched_at", "line_id")}
     """
 
@@ -158,6 +162,8 @@ def _fact_measures(days: str) -> str:
     """
 
 
+FACT_MEASURES = _fact_measures(_ANY_DAY)
+
 _FACT_NAMES = "'traffic_counts', 'violations', 'financial', 'amber_time_rejects', 'rejections'"
 
 REFRESHED_TABLE_TOTALS = f"""
@@ -173,7 +179,7 @@ LEFT JOIN (
 GROUP BY table_name
 """
 
-REFRESHED_TOTALS_WITHOUT_SPEED = _seeing_only(REFRESHED_TABLE_TOTALS, "false", _SPEED_PORTAL)
+REFRESHED_TOTALS_WITHOUT_SPEED = seeing_only(REFRESHED_TABLE_TOTALS, "false", _SPEED_PORTAL)
 
 REFRESHED_DAILY_TOTALS = f"""
 SELECT table_name, date, count(*) AS row_count, sum(measure) AS total
@@ -193,7 +199,7 @@ FROM (
     FROM ({_TRAFFIC_VERSIONS})
     QUALIFY run = min(run) OVER (PARTITION BY source, date)
 )
-{sql.newest("location_code, date", "run", "source", "fetched_at", "id", "line_no")}
+{sql.newest("location_code, date", "source", "fetched_at", "id", "line_no")}
 """
 
 FORCED_VIOLATIONS_RELOAD = f"""
@@ -253,3 +259,83 @@ FROM (
     ON later.location_code = earlier.location_code
 )
 """
+
+
+def _stale_days(table: str, query: str, day: str, key: str) -> str:
+    def side(rows: str) -> str:
+        return f"SELECT {day}::DATE AS date, ({key}, 0) AS key, r AS whole FROM ({rows}) r"
+
+    return f"""
+    SELECT '{table}' AS table_name, date, count(was.key) AS stored_rows,
+           count(now.key) AS current_rows, count(*) FILTER (was.key IS NULL) AS late_rows,
+           count(*) FILTER (now.key IS NULL) AS moved_rows,
+           count(*) FILTER (was.whole IS DISTINCT FROM now.whole) - late_rows - moved_rows
+               AS changed_rows,
+           late_rows + moved_rows + changed_rows > 0 AS stale
+    FROM ({side(_before_february(query))}) was FULL JOIN ({side(query)}) now USING (date, key)
+    GROUP BY date HAVING stored_rows > 0
+    """
+
+
+STALE_LOADED_DAYS = " UNION ALL ".join(
+    [
+        _stale_days("traffic_counts", TRAFFIC_COUNTS, "date", "location_code"),
+        _stale_days("violations", VIOLATIONS, "date", "location_code, violation_cat, details"),
+        _stale_days("financial", FINANCIAL, "ledger_posting_date", "journal_entry_no, account_no"),
+        _stale_days("amber_time_rejects", AMBER_TIME_REJECTS, "violation_date", "event_number"),
+        _stale_days("rejections", REJECTIONS, "date", "client_code, reject_reason"),
+    ]
+)
+
+# Every row that a night may load. Days are done per table and part.
+_OFFERED_FACTS = f"""
+SELECT 'traffic_counts' AS table_name, source AS part, location_code, [date::VARCHAR] AS key, date,
+       count::DECIMAL(38,3) AS measure, fetched_at, id, line_no
+FROM ({_TRAFFIC_VERSIONS})
+UNION ALL SELECT 'violations', 0, location_code, [date::VARCHAR, violation_cat::VARCHAR, details],
+    date, count, NULL, 0, 0 FROM ({VIOLATIONS})
+UNION ALL SELECT 'financial', 0, NULL, [journal_entry_no, account_no], ledger_posting_date, amount,
+    fetched_at, line_id, 0 FROM ({LEDGER_VERSIONS})
+UNION ALL SELECT 'amber_time_rejects', 0, NULL, [event_number::VARCHAR], vio_date::DATE, seconds,
+    fetched_at, line_id, 0 FROM ({_AMBER_VERSIONS})
+UNION ALL SELECT 'rejections', 0, NULL, [client_code, date::VARCHAR, reject_reason], date, total,
+    NULL, 0, 0 FROM ({REJECTIONS})
+"""
+
+
+def _after_night(number: int, night: str) -> str:
+    def seen(query: str) -> str:
+        return seeing_only(query, f"fetched_at::DATE <= DATE '{night}'", _FETCHED_TABLES)
+
+    return f"""
+    facts_{number} AS MATERIALIZED (
+        FROM (
+            FROM facts_{number - 1} UNION ALL
+            FROM ({seen(_OFFERED_FACTS)})
+            ANTI JOIN facts_{number - 1} USING (table_name, part, date)
+            WHERE DATE '{night}' - date BETWEEN 1 AND 90
+        )
+        {sql.newest("table_name, location_code, key", "part", "fetched_at", "id", "line_no")}
+    ), lives_{number} AS (
+        SELECT DISTINCT ON (location_code) location_code, min(date) AS born, max(date) AS seen
+        FROM facts_{number} GROUP BY location_code, table_name ORDER BY table_name
+    ), totals_{number} AS (
+        SELECT DATE '{night}' AS run_date, table_name, count(r.table_name) AS row_count,
+               min(date) AS first_date, max(date) AS last_date, sum(measure) AS total
+        FROM unnest([{_FACT_NAMES}, 'cam_locations', 'violation_categories']) AS t(table_name)
+        LEFT JOIN (
+            SELECT table_name, date, measure FROM facts_{number}
+            UNION ALL SELECT 'cam_locations', seen, seen - coalesce(effective_date, born)
+            FROM ({seen(UNDATED_CAMERAS)}) LEFT JOIN lives_{number} USING (location_code)
+            UNION ALL SELECT 'violation_categories', NULL, NULL FROM range(6)
+        ) r USING (table_name)
+        GROUP BY table_name
+    )
+    """
+
+
+REFRESH_NIGHT_BY_NIGHT = f"""
+WITH facts_0 AS (FROM ({_OFFERED_FACTS}) LIMIT 0),
+{_after_night(1, "2024-02-15")}, {_after_night(2, "2024-02-29")}, {_after_night(3, "2024-03-01")}
+FROM totals_1 UNION ALL FROM totals_2 UNION ALL FROM totals_3
+"""

@@ -5,6 +5,8 @@ already delivered unless it is forced, quarantines what it cannot use and upsert
 """
 
 import logging
+from collections.abc import Callable
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,10 +28,26 @@ from lanetally.plans.feeds import (
 )
 from lanetally.programme import ALL_TYPES
 from lanetally.sources.landing import Landing
+from lanetally.store.schema import TRAFFIC_COUNTS
 from lanetally.store.tables import Store, StoredTable
 
 log = logging.getLogger(__name__)
 
+DoneDays = Callable[[StoredTable, Feed], set[date]]
+
+
+def delivered_days(stored: StoredTable, feed: Feed) -> set[date]:
+    """The days that ``feed`` has delivered, so that one vendor's never hide the other's."""
+    return stored.loaded_days(feed.source, feed.name)
+
+
+def occupied_days(stored: StoredTable, feed: Feed) -> set[date]:
+    """The days on which the table holds any row. Traffic is still judged by feed, because one
+    vendor reports it daily and the other weekly."""
+    if stored.table == TRAFFIC_COUNTS:
+        return delivered_days(stored, feed)
+    return set(stored.commit().days)
+
 
 def load_facts(
     landing: Landing,
@@ -38,22 +56,23 @@ def load_facts(
     window: DateWindow = ALL_DATES,
     force: bool = False,
     days_per_commit: int | None = None,
-    overrule: bool = False,
+    skip: DoneDays = delivered_days,
 ) -> StoredTable:
     """Load one fact table.
 
     With ``days_per_commit`` a long backfill commits as it goes, so that a restart has only the
     unfinished part of the window to do. A stored row yields only to a version that outranks it,
-    so the order of loads does not matter; with ``overrule`` it yields to whatever is loaded.
+    so the order of loads does not matter. ``skip`` names the days that an unforced load leaves.
     """
     table = create_with_lookups(store, facts.table)
     feeds = available_feeds(landing, facts)
+    done = {feed: set() if force else skip(table, feed) for feed in feeds}
     for part in window.split(days_per_commit):
-        due = [batch for feed in feeds if (batch := _due_batch(landing, table, feed, part, force))]
-        if due:
+        batches = (_due_batch(landing, table, feed, part, done[feed]) for feed in feeds)
+        if due := [batch for batch in batches if batch]:
             versions = Screened.union([versions for versions, _ in due])
             with versions.parsed_once():
-                table.upsert(versions.rows, union_all(rejects for _, rejects in due), overrule)
+                table.upsert(versions.rows, union_all(rejects for _, rejects in due))
     log.info("Loaded %s, now at commit %d", facts.table.name, table.commit().number)
     return table
 
@@ -67,19 +86,15 @@ def available_feeds(landing: Landing, facts: Facts) -> list[Feed]:
 
 
 def _due_batch(
-    landing: Landing, stored: StoredTable, feed: Feed, window: DateWindow, force: bool
+    landing: Landing, stored: StoredTable, feed: Feed, window: DateWindow, done: set[date]
 ) -> tuple[Screened, DataFrame] | None:
-    """The rows and rejects of the days that ``feed`` still owes; None if it owes none.
-
-    Days are tracked per feed, so one vendor's delivery never hides the other's late one.
-    """
-    done = set() if force else stored.loaded_days(feed.source, feed.name)
+    """The rows and rejects of the days that ``feed`` still owes; None if it owes none."""
     window = window.narrowed(done)
     if window is None:
         return None
 
     is_due = partial(on_due_days, window=window, done=done)
-    landed = landing.read(feed.source).where(feed.is_due(window, done))
+    landed = landing.read_days(feed.source, window, done).where(feed.is_due(window, done))
     versions = feed.versions(landed, stored.table)
     # A reject without a day is taken to belong to any window that began before its download.
     is_recent = DateWindow(window.start).contains(F.to_date("fetched_at"))

@@ -33,6 +33,7 @@ from lanetally.period import ALL_DATES, DateWindow
 from lanetally.quarantine import Quarantine
 from lanetally.scratch import cached, fresh_folder
 from lanetally.session import run_together
+from lanetally.store.key_index import KeyIndex
 from lanetally.store.schema import Table
 
 # Where a row of a traced table came from. The last four order the versions of a key.
@@ -58,6 +59,7 @@ class Commit:
 
     ``loaded`` lists for each feed the days it has delivered, even if all its rows of a day have
     been outranked. ``reflects`` names the state, such as a commit, that the table was built from.
+    ``key_runs`` are the runs of the key index, if that covers all folders.
     """
 
     number: int
@@ -65,6 +67,7 @@ class Commit:
     folders: list[str] = field(default_factory=list)
     loaded: dict[str, list[str]] = field(default_factory=dict)
     reflects: int = 0
+    key_runs: list[str] | None = None
 
     @property
     def days(self) -> dict[date | None, list[str]]:
@@ -82,7 +85,7 @@ class Commit:
 
     def next(self, replaced: Sequence[str], written: Sequence[str], **state) -> Commit:
         folders = sorted(set(self.folders) - set(replaced) | set(written))
-        return replace(self, number=self.number + 1, folders=folders, **state)
+        return replace(self, number=self.number + 1, folders=folders, **{"key_runs": None} | state)
 
 
 @dataclass(frozen=True)
@@ -104,6 +107,7 @@ class StoredTable:
         self.quarantine = Quarantine(spark, f"{path}/quarantine")
         self._commits = Folder(spark, f"{path}/commits")
         self._data = Folder(spark, f"{path}/data")
+        self._keys = KeyIndex(spark, f"{path}/keys", table) if table.rows_can_move else None
 
         types = {column.name: column.type for column in table.fields}
         self._types = types | (TRACE_COLUMNS if table.traced else {}) | {"_commit": "int"}
@@ -158,21 +162,25 @@ class StoredTable:
 
         They may be deleted while no writer runs. The store itself deletes nothing.
         """
-        latest = self.commit().number
-        kept = range(max(0, latest - max(keep_commits, 1) + 1), latest + 1)
-        used = {folder for number in kept for folder in self.commit(number).folders}
+        used = {folder for commit in self._last_commits(keep_commits) for folder in commit.folders}
         found = (folder for name in self._data.names() for folder in self._folders_of(name))
         return [f"{self._data.path}/{folder}" for folder in found if folder not in used]
 
-    def upsert(
-        self, rows: DataFrame, rejects: DataFrame | None = None, overrule: bool = False
-    ) -> None:
+    def unused_key_runs(self, keep_commits: int = 7) -> list[str]:
+        """``unused_folders`` for the key index."""
+        if not self._keys:
+            return []
+        used = {run for commit in self._last_commits(keep_commits) for run in commit.key_runs or ()}
+        index = self._keys.folder
+        return [f"{index.path}/{run}" for run in index.names() if run not in used]
+
+    def upsert(self, rows: DataFrame, rejects: DataFrame | None = None) -> None:
         """Insert or replace by key, rewriting only the days that gain or lose a row.
 
-        In a traced table the newest version of a key wins whenever it arrives, unless
-        ``overrule`` lets any incoming row beat the stored one. In other tables it always does.
+        In a traced table the newest version of a key wins whenever it arrives. In other tables
+        the incoming row does.
         """
-        self._change(partial(self._upserted, overrule=overrule), rows, rejects)
+        self._change(self._upserted, rows, rejects)
 
     def insert_new(self, rows: DataFrame, rejects: DataFrame | None = None) -> None:
         """Add the keys not yet stored, for rows that never change.
@@ -213,13 +221,18 @@ class StoredTable:
         if commit:
             self._publish(commit)
 
-    def _upserted(self, base: Commit, batch: DataFrame, delivered: list, overrule: bool) -> Commit:
-        trace = VERSION_ORDER if self.table.traced else ()
-        order = ("_commit", *trace) if overrule else (*trace, "_commit")
-        replaced = self._folders_to_rewrite(base, batch, {day for _, day in delivered})
-        merged = self._scan(replaced).unionByName(batch)
-        written = self.write_files(latest_per_key(merged, self.table.key, order))
-        return base.next(replaced, written, loaded=_with_days(base.loaded, delivered))
+    def _upserted(self, base: Commit, batch: DataFrame, delivered: list) -> Commit:
+        order = (*VERSION_ORDER, "_commit") if self.table.traced else ("_commit",)
+        days, runs = {day for _, day in delivered}, base.key_runs or []
+        if self._keys and base.folders:
+            runs = runs or self._keys.add([], self._scan(base.folders))
+            days |= self._former_days(base, runs, batch, set(base.days) - days)
+        replaced = base.folders_on(days)
+        merged = latest_per_key(self._scan(replaced).unionByName(batch), self.table.key, order)
+        jobs = partial(self.write_files, merged), lambda: self._keys and self._keys.add(runs, batch)
+        written, key_runs = run_together(self.spark, jobs)
+        loaded = _with_days(base.loaded, delivered)
+        return base.next(replaced, written, loaded=loaded, key_runs=key_runs)
 
     def _extended(self, base: Commit, batch: DataFrame, delivered: list) -> Commit | None:
         touched = base.folders_on({day for _, day in delivered})
@@ -243,13 +256,17 @@ class StoredTable:
         day = F.col(self._partition) if self._partition else F.lit(None)
         return batch.select(feed.alias("feed"), day.alias("day")).distinct().collect()
 
-    def _folders_to_rewrite(self, base: Commit, batch: DataFrame, days: set[date]) -> list[str]:
-        others = set(base.folders) - set(base.folders_on(days))
-        if self.table.rows_can_move and others:
-            keys = batch.select(*self.table.key).distinct()
-            former = self._scan_near_keys(others, batch).join(keys, keys.columns, "left_semi")
-            days = days | {day for (day,) in former.select(self._partition).distinct().collect()}
-        return base.folders_on(days)
+    def _former_days(self, base: Commit, runs: list, batch: DataFrame, days: set) -> set[date]:
+        """Those of ``days`` that hold a key of the batch. The index tells which to look at."""
+        keys = batch.select(*self.table.key).distinct()
+
+        def with_such_keys(rows: DataFrame, day: str) -> set[date]:
+            found = rows.join(keys, keys.columns, "left_semi").select(day).distinct()
+            return days & {day for (day,) in found.collect()}
+
+        if days:
+            days = with_such_keys(self._keys.near_keys_of(runs, batch), "_day")
+        return days and with_such_keys(self._scan(base.folders_on(days)), self._partition)
 
     def _scan_near_keys(self, folders: Collection[str], batch: DataFrame) -> DataFrame:
         """Rows that may have a key of the batch. Where ids grow with time, Parquet's statistics
@@ -266,6 +283,9 @@ class StoredTable:
         paths = (f"{self._data.path}/{folder}" for folder in sorted(folders))
         return reader.option("basePath", self._data.path).parquet(*paths).select(*self._types)
 
+    def _last_commits(self, count: int) -> list[Commit]:
+        return [*map(self.commit, range(self.commit().number + 1)[-max(count, 1) :])]
+
     def _lacks_commit(self, number: int) -> bool:
         return not self._commits.exists(_commit_name(number))
 

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lanetally.period import DateWindow
-from lanetally.scratch import materialize
+from lanetally.scratch import materialize, materialize_all, released_afterwards
 from lanetally.store.schema import Field, Table
 from lanetally.store.tables import ConcurrentWriteError
 from tests.builders import frame, jan
@@ -48,6 +48,27 @@ def test_a_moved_row_leaves_its_old_day_and_other_days_keep_their_files(spark, n
     assert unused == ["day=2024-01-01", "day=2024-01-02"]
 
 
+def test_the_key_index_is_merged_in_tiers_and_forgets_no_key(spark, notes, monkeypatch):
+    monkeypatch.setattr("lanetally.store.key_index.RUNS_PER_TIER", 2)
+    tiers = []
+    for row in (4, jan(4), "d"), (4, jan(1), "d"), (5, jan(4), "e"), (2, jan(6), "b"):
+        notes.upsert(frame(spark, NOTES.ddl, [row]))
+        tiers.append("".join(run[0] for run in notes.commit().key_runs))
+    assert tiers == ["1", "10", "2", "20"] and len(notes.unused_key_runs(keep_commits=1)) == 3
+
+    left_long_ago = notes.commit().folders_on([jan(4)])
+    notes.upsert(frame(spark, NOTES.ddl, [(4, jan(7), "d")]))
+    days = [(1, jan(1)), (2, jan(6)), (3, jan(3)), (4, jan(7)), (5, jan(4))]
+    assert rows_of(notes.read(), "id", "day") == days
+    assert notes.commit().folders_on([jan(4)]) == left_long_ago
+
+
+def test_keys_that_were_written_past_the_index_are_still_found(spark, notes):
+    notes.insert_new(frame(spark, NOTES.ddl, [(4, jan(4), "d")]))
+    notes.upsert(frame(spark, NOTES.ddl, [(4, jan(5), "moved")]))
+    assert rows_of(notes.read()) == [*FIRST_ROWS, (4, jan(5), "moved")]
+
+
 def test_an_empty_batch_commits_nothing(spark, notes):
     notes.upsert(frame(spark, NOTES.ddl, []))
     notes.insert_new(frame(spark, NOTES.ddl, FIRST_ROWS))
@@ -142,3 +163,11 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     (written,) = materialize(spark.range(3, numPartitions=1)).inputFiles()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert shared.removeprefix("file:") in written
+
+
+def test_a_step_releases_its_own_tables_and_no_others(spark):
+    lasting = materialize(spark.range(3))
+    with released_afterwards():
+        passing = [file for rows in materialize_all([lasting] * 2) for file in rows.inputFiles()]
+    assert not any(Path(file.removeprefix("file:")).exists() for file in passing)
+    assert passing and lasting.count() == materialize(lasting).count() == 3
