@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Mapping, Sequence
+from functools import partial
 from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame
@@ -12,8 +13,10 @@ from lanetally.functions.text import LABEL_SEPARATOR
 from lanetally.operators.rows import latest_per_key, union_all
 from lanetally.operators.screening import Screened, screen
 from lanetally.operators.selection import present
+from lanetally.plans.progress import Progress, progress_table
 from lanetally.programme import SPEED
 from lanetally.scratch import materialize_all
+from lanetally.session import run_together
 from lanetally.sources.definitions import parse_picklists
 from lanetally.sources.geocodes import geocode
 from lanetally.sources.landing import Landing
@@ -44,6 +47,26 @@ CODES_WITHOUT_CAMERA = Table(
     key=("table_name", "location_code"),
 )
 
+SIGHTING_SOURCES = ("site_pages", "report_definitions")
+# The newest mention of each camera at each address. Earlier addresses stay, because which of them
+# counts depends on the geocoder's answers, and those change.
+SIGHTINGS = Table(
+    "camera_sightings",
+    (
+        *(Field(name, "string") for name in ("location_code", "location", "cam_type")),
+        Field("effective_date", "date"),
+        Field("speed_limit", "int"),
+        Field("status", "boolean"),
+        Field("fetched_at", "timestamp_ntz"),
+        Field("file_id", "bigint"),
+        *(Field(name, "int") for name in ("parameter_no", "entry_no")),
+    ),
+    key=("location_code", "location", "cam_type"),
+)
+SIGHTED_FILES = progress_table("camera_sightings_files")
+
+_SIGHTING_VERSION = ("fetched_at", "file_id", "parameter_no", "entry_no")
+
 
 def location_activity(facts: Mapping[Table, DataFrame], also_by: Sequence[str] = ()) -> DataFrame:
     """The number of rows and the first and last day of each location code in each fact table."""
@@ -91,7 +114,13 @@ def codes_without_camera(activity: DataFrame, cameras: DataFrame) -> DataFrame:
 
 def camera_sightings(landing: Landing) -> Screened:
     """Every mention of a camera on a page or in a picklist, with the coordinates of its address."""
-    on_pages = parse_camera_pages(landing.read("site_pages")).where(F.col("site_code") != "")
+    found = parse_sightings(*map(landing.read, SIGHTING_SOURCES))
+    return found.with_rows(_located(found.rows, landing))
+
+
+def parse_sightings(pages: DataFrame, definitions: DataFrame) -> Screened:
+    """Every mention of a camera on a page or in a picklist."""
+    on_pages = parse_camera_pages(pages).where(F.col("site_code") != "")
     on_pages = on_pages.select(
         F.col("site_code").alias("location_code"),
         "location",
@@ -102,13 +131,9 @@ def camera_sightings(landing: Landing) -> Screened:
         "fetched_at",
         F.col("page_id").alias("file_id"),
     )
-    picklists = parse_picklists(landing.read("report_definitions"))
-    sightings = geocode(
-        union_all([on_pages, picklists.rows.withColumn("cam_type", F.lit(SPEED))]),
-        landing.read("geocode_candidates"),
-        spread_by=["file_id", "entry_no"],
-    )
-    return picklists.with_rows(sightings)
+    picklists = parse_picklists(definitions)
+    sightings = union_all([on_pages, picklists.rows.withColumn("cam_type", F.lit(SPEED))])
+    return picklists.with_rows(sightings).select(*SIGHTINGS.columns)
 
 
 def drop_unplaced(sightings: Screened) -> Screened:
@@ -135,8 +160,7 @@ def drop_unplaced(sightings: Screened) -> Screened:
 
 def newest_sightings(sightings: DataFrame) -> DataFrame:
     """One row per camera. A picklist outranks a page; within one, the last entry counts."""
-    version = ("is_speed", "fetched_at", "file_id", "parameter_no", "entry_no")
-    newest = latest_per_key(sightings, ["location_code"], version)
+    newest = latest_per_key(sightings, ["location_code"], ("is_speed", *_SIGHTING_VERSION))
     return newest.withColumnRenamed("location", "locationdescription")
 
 
@@ -165,27 +189,38 @@ def cameras_built_from(store: Store, inputs: str) -> bool:
 
 
 def load_cameras(
-    landing: Landing, store: Store, activity: DataFrame, inputs: str | None = None
+    landing: Landing,
+    store: Store,
+    activity: DataFrame,
+    inputs: str | None = None,
+    force: bool = False,
 ) -> StoredTable:
     """Upsert the cameras, dated by ``activity``, then record the codes there that have no camera.
 
-    Speed cameras dropped for lack of coordinates are listed in the table's quarantine. While their
-    picklists are unavailable, stored speed cameras go on outranking pages with the same code.
-    The last step remembers ``inputs`` for ``cameras_built_from``.
+    Unless forced, only the pages and picklists that are new to the store are parsed; it keeps what
+    the others said, also while their source is unavailable. Every camera is placed and dated anew.
+    Speed cameras dropped for lack of coordinates are listed in the table's quarantine. The last
+    step remembers ``inputs`` for ``cameras_built_from``.
     """
-    for source in ("site_pages", "report_definitions"):
+    for source in SIGHTING_SOURCES:
         if not landing.has(source):
             log.warning("Skipping %s for %s: source not available", source, CAM_LOCATIONS.name)
 
-    found = camera_sightings(landing)
-    activity, located = materialize_all([activity, found.rows])
-    sightings = drop_unplaced(found.with_rows(located))
-    table = store.create(CAM_LOCATIONS)
-    cameras = newest_sightings(sightings.rows)
-    if not landing.has("report_definitions"):
-        speed_cameras = table.read().where(F.col("cam_type") == SPEED)
-        cameras = cameras.join(speed_cameras, "location_code", "left_anti")
-    table.upsert(dated_cameras(cameras, activity), sightings.rejects)
+    table, known = store.create(CAM_LOCATIONS), store.create(SIGHTINGS)
+    progress = Progress(landing, store, SIGHTED_FILES, *SIGHTING_SOURCES, from_start=force)
+    found = parse_sightings(*map(progress.new_rows, SIGHTING_SOURCES))
+    mentions = union_all([found.rows.withColumn("is_new", F.lit(True)), known.read()])
+    activity, located = materialize_all([activity, _located(mentions, landing)])
+    current = latest_per_key(located, SIGHTINGS.key, (*_SIGHTING_VERSION, "is_new"))
+
+    cameras = newest_sightings(drop_unplaced(found.with_rows(current)).rows)
+    rejects = drop_unplaced(found.with_rows(located)).rejects
+    writes = [
+        partial(table.upsert, dated_cameras(cameras, activity), rejects),
+        partial(known.upsert, current.where("is_new")),
+    ]
+    run_together(store.spark, writes)
+    progress.save()
 
     orphans = store.create(CODES_WITHOUT_CAMERA)
     orphans.overwrite(codes_without_camera(activity, table.read()), _stamp(store, inputs))
@@ -194,6 +229,10 @@ def load_cameras(
     return table
 
 
+def _located(sightings: DataFrame, landing: Landing) -> DataFrame:
+    return geocode(sightings, landing.read("geocode_candidates"), ["file_id", "entry_no"])
+
+
 def _stamp(store: Store, inputs: str | None) -> int:
     state = f"{inputs}, cameras {store.open(CAM_LOCATIONS).commit().number}"
     return int.from_bytes(sha256(state.encode()).digest()[:8], "big", signed=True)

@@ -1,7 +1,7 @@
 """The nightly refresh of all seven tables, and the summaries that show what a store holds."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +18,7 @@ from lanetally.plans.cameras import (
     location_activity,
 )
 from lanetally.plans.feeds import ALL_FACTS
-from lanetally.plans.loads import load_facts
+from lanetally.plans.loads import DoneDays, delivered_days, load_facts, occupied_days
 from lanetally.plans.summaries import control_total, day_totals, stored_activity, update_summaries
 from lanetally.plans.views import LandedTables, open_tables
 from lanetally.session import run_together
@@ -26,6 +26,8 @@ from lanetally.sources.landing import Landing
 from lanetally.store.schema import ALL_TABLES, CAM_LOCATIONS, CAMERA_FACTS, FACT_TABLES, Table
 from lanetally.store.tables import Store, StoredTable
 
+REPLAYED_NIGHTS = (date(2024, 2, 15), date(2024, 2, 29), REPORTING_DAY)
+
 
 def refresh_facts(
     landing: Landing,
@@ -34,10 +36,11 @@ def refresh_facts(
     force: bool = False,
     days_per_commit: int | None = None,
     in_parallel: bool = True,
+    skip: DoneDays = delivered_days,
 ) -> None:
     """Load the five fact tables. They share no state, so by default they run side by side."""
     loads = [
-        partial(load_facts, landing, store, facts, window, force, days_per_commit)
+        partial(load_facts, landing, store, facts, window, force, days_per_commit, skip)
         for facts in ALL_FACTS.values()
     ]
     if in_parallel:
@@ -54,10 +57,12 @@ def refresh(
     force: bool = False,
     rebuild_cameras: bool = True,
     days_per_commit: int | None = None,
+    skip: DoneDays = delivered_days,
 ) -> None:
     """Bring the whole store up to date. After a failure, simply run it again.
 
-    Of the stored facts only the days that the run changes are read.
+    Of the stored facts only the days that the run changes are read, and unless it is forced, of the
+    pages and picklists only the files that no earlier run has read.
 
     Cameras come last so that their dates reflect the facts just loaded, and from pages of any
     age so that none is left behind. Unless forced, they are left alone while their files and the
@@ -65,16 +70,18 @@ def refresh(
     """
     for table in ALL_TABLES:
         store.create(table)
-    refresh_facts(landing, store, window, force, days_per_commit)
+    refresh_facts(landing, store, window, force, days_per_commit, skip=skip)
     update_summaries(store)
     if rebuild_cameras or not store.open(CAM_LOCATIONS).commit().folders:
         of_any_age = landing.fetched_since(None)
         inputs = camera_inputs(of_any_age, store)
         if force or not cameras_built_from(store, inputs):
-            load_cameras_alone(of_any_age, store, inputs)
+            load_cameras_alone(of_any_age, store, inputs, force)
 
 
-def load_cameras_alone(landing: Landing, store: Store, inputs: str | None = None) -> StoredTable:
+def load_cameras_alone(
+    landing: Landing, store: Store, inputs: str | None = None, force: bool = False
+) -> StoredTable:
     """Load the camera table, storing no facts.
 
     Its dates come from the store's fact tables, and from the landed reports where it has none.
@@ -84,7 +91,7 @@ def load_cameras_alone(landing: Landing, store: Store, inputs: str | None = None
     if lacking := [table for table in LIFETIME_SOURCES if table not in stored]:
         facts = {table: LandedTables(landing).occurrences(table) for table in lacking}
         activity.append(location_activity(facts).drop("row_count"))
-    return load_cameras(landing, store, union_all(activity), inputs)
+    return load_cameras(landing, store, union_all(activity), inputs, force)
 
 
 def table_totals(store: Store) -> DataFrame:
@@ -117,7 +124,26 @@ def daily_totals(store: Store) -> DataFrame:
     return union_all(
         day_totals(table).read(store).select(F.lit(table.name).alias("table_name"), "*")
         for table in FACT_TABLES
-    )
+    ).drop("digest")
+
+
+def code_totals(store: Store, tables: Sequence[Table], by_day: bool = False) -> DataFrame:
+    """Each table's row count and control total by camera, or by district where it has no cameras.
+
+    They come ``by_day``, or else with the code's first and last day.
+    """
+
+    def totals(table: Table) -> DataFrame:
+        code = F.col("location_code" if "location_code" in table.columns else "client_code")
+        day = F.col("last_record") if table == CAM_LOCATIONS else table.day()
+        keys = [F.lit(table.name).alias("table_name"), code.alias("code")]
+        span = [F.min(day).alias("first_date"), F.max(day).alias("last_date")]
+        if by_day:
+            keys, span = [*keys, day.alias("date")], []
+        groups = store.read(table).groupBy(*keys)
+        return groups.agg(F.count("*").alias("row_count"), *span, control_total(table))
+
+    return union_all(map(totals, tables))
 
 
 def full_refresh(
@@ -146,6 +172,25 @@ def refresh_without_speed_source(
     return full_refresh(spark, landing_dir, store_dir, window, unavailable=["speed_portal"])
 
 
+def refresh_night_by_night(
+    spark: SparkSession,
+    landing_dir: str,
+    store_dir: str | None = None,
+    nights: Sequence[date] = REPLAYED_NIGHTS,
+) -> DataFrame:
+    """The store after each of several nightly refreshes, to show how it grows and what it misses.
+
+    A night sees what was fetched up to its own day and fills the days of its own window that are
+    still empty, by the rule of ``occupied_days``. It knows nothing but what the store holds.
+    """
+    landing, root, totals = Landing(spark, landing_dir), Store(spark, store_dir).root, []
+    for night in nights:
+        store, seen = Store(spark, root), landing.fetched_before(night + timedelta(1))
+        refresh(seen, store, DateWindow.trailing(night), skip=occupied_days)
+        totals.append(table_totals(store).select(F.lit(night).alias("run_date"), "*"))
+    return union_all(totals)
+
+
 def load_camera_locations(
     spark: SparkSession, landing_dir: str, store_dir: str | None = None
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -65,14 +66,19 @@ def control_total(table: Table) -> Column:
 
 
 def totals_by_day(facts: Table, rows: DataFrame) -> DataFrame:
+    """Each day's row count, control total and a ``digest`` of its rows that ignores their order."""
+    # A hash passes over nulls, so each value is followed by whether it is one.
+    values = ((F.col(field.name).cast(field.type), F.isnull(field.name)) for field in facts.fields)
+    digest = F.bit_xor(F.xxhash64(*chain.from_iterable(values))).alias("digest")
     by_day = rows.groupBy(facts.day().alias("date"))
-    return by_day.agg(F.count("*").alias("row_count"), control_total(facts))
+    return by_day.agg(F.count("*").alias("row_count"), control_total(facts), digest)
 
 
 def day_totals(facts: Table) -> Summary:
-    """The row count and control total of each day that has rows."""
-    fields = Field("date", "date"), Field("row_count", "bigint"), Field("total", TOTAL_TYPE)
-    return Summary(facts, Table(f"{facts.name}_by_day", fields, key=("date",)), _patch_days)
+    """``totals_by_day`` of the stored table."""
+    sums = Field("row_count", "bigint"), Field("total", TOTAL_TYPE), Field("digest", "bigint")
+    table = Table(f"{facts.name}_by_date", (Field("date", "date"), *sums), key=("date",))
+    return Summary(facts, table, _patch_days)
 
 
 def camera_months(facts: Table) -> Summary:
