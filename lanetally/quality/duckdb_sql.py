@@ -132,19 +132,18 @@ MISSING_DAILY_DOWNLOADS = " UNION ALL ".join(
     )
 )
 
-THIN_DAYS = f"""
-SELECT table_name, date, count(*) AS row_count,
-       median(count(*)) OVER (PARTITION BY table_name, weekday(date)) AS usual_rows
+THIN_DAY_CHECK = f"""
+SELECT table_name, date, coalesce(n, 0) AS row_count, min_rows::BIGINT AS min_rows,
+       median(n) OVER (PARTITION BY table_name, weekday(date)) AS usual_rows,
+       CASE WHEN n IS NULL THEN 'missing' WHEN n < min_rows OR n < usual_rows / 2 THEN 'thin'
+            ELSE 'ok' END AS status
 FROM (
-    SELECT 'traffic_counts' AS table_name, date FROM ({loaded.TRAFFIC_COUNTS})
-    UNION ALL SELECT 'violations', date FROM ({loaded.VIOLATIONS})
-    UNION ALL SELECT 'financial', ledger_posting_date FROM ({loaded.FINANCIAL})
-    UNION ALL SELECT 'amber_time_rejects', violation_date::DATE FROM ({loaded.AMBER_TIME_REJECTS})
-    UNION ALL SELECT 'rejections', date FROM ({loaded.REJECTIONS})
+    SELECT *, DATE '2024-03-01' - unnest(range(1, 91))::INT AS date
+    FROM (VALUES ('traffic_counts', 34), ('violations', 1001), ('financial', 1),
+                 ('amber_time_rejects', 11), ('rejections', 6)) AS t(table_name, min_rows)
 )
-WHERE date BETWEEN DATE '2023-12-02' AND DATE '2024-02-29'
-GROUP BY table_name, date
-QUALIFY row_count < greatest(2, usual_rows / 2)
+LEFT JOIN (SELECT table_name, date, count(*) AS n FROM ({loaded.FACT_MEASURES}) GROUP BY ALL)
+USING (table_name, date)
 """
 
 LANE_TOTALS_CHECK = f"""

@@ -1,11 +1,13 @@
 """Checks of the reporting tables against the constraints that their schema declares."""
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lanetally.functions.numbers import sum_or_zero
+from lanetally.functions.text import constant_map
 from lanetally.operators.rows import union_all
 from lanetally.operators.selection import present
 from lanetally.period import REPORTING_WINDOW, DateWindow
@@ -36,6 +38,14 @@ FREE_TEXT = {
     VIOLATIONS: ("details", "location_code"),
 }
 VALUES_IN_MESSAGE = 100
+# The fewest rows that a complete day has in each fact table.
+MIN_DAILY_ROWS = {
+    "traffic_counts": 34,
+    "violations": 1001,
+    "financial": 1,
+    "amber_time_rejects": 11,
+    "rejections": 6,
+}
 
 
 class BrokenReferenceError(RuntimeError):
@@ -150,27 +160,43 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def thin_days(
+def thin_day_check(
     spark: SparkSession,
     data_dir: str,
     window: DateWindow = REPORTING_WINDOW,
-    min_rows: int = 2,
+    min_rows: Mapping[str, int] | None = None,
     min_share: float = 0.5,
 ) -> DataFrame:
-    """Days that count as loaded but have too few rows, and should be loaded again by force.
+    """Every day of every fact table as missing, thin or ok. A thin day should be loaded by force.
 
-    A day is thin below ``min_rows``, or below ``min_share`` of the median of its weekday in the
-    window. Days without any row are the business of ``dates_to_process``.
+    It passes as loaded, but has fewer rows than its table's minimum or than ``min_share`` of
+    ``usual_rows``, the median over the window's loaded days of the same weekday. ``min_rows``
+    overrides ``MIN_DAILY_ROWS`` by table name. Of a store only the summaries are read.
     """
-    tables = open_tables(spark, data_dir)
-    days = union_all(
+    if unknown := set(min_rows or ()) - set(MIN_DAILY_ROWS):
+        raise ValueError(f"Unknown tables {sorted(unknown)}; known are {list(MIN_DAILY_ROWS)}")
+    days, tables = window.days(), open_tables(spark, data_dir)
+    minima = F.explode(constant_map({**MIN_DAILY_ROWS, **(min_rows or {})}))
+    calendar = (
+        spark.range(1, numPartitions=1)
+        .select(minima.alias("table_name", "min_rows"))
+        .withColumn("date", F.explode(F.sequence(F.lit(days[0]), F.lit(days[-1]))))
+    )
+    loaded = union_all(
         tables.day_totals(table, window).withColumn("table_name", F.lit(table.name))
         for table in FACT_TABLES
     )
-    usual = F.median("row_count").over(Window.partitionBy("table_name", F.weekday("date")))
-    compared = days.select("table_name", "date", "row_count", usual.alias("usual_rows"))
-    least = F.greatest(F.lit(min_rows), min_share * F.col("usual_rows"))
-    return compared.where(F.col("row_count") < least)
+    rows, least = F.col("row_count"), F.col("min_rows").cast("bigint")
+    usual = F.median(rows).over(Window.partitionBy("table_name", F.weekday("date")))
+    is_thin = rows < F.greatest(least, min_share * usual)
+    return calendar.join(loaded, ["table_name", "date"], "left").select(
+        "table_name",
+        "date",
+        F.zeroifnull(rows).alias("row_count"),
+        least.alias("min_rows"),
+        usual.alias("usual_rows"),
+        F.when(rows.isNull(), "missing").when(is_thin, "thin").otherwise("ok").alias("status"),
+    )
 
 
 def camera_bounds_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -345,3 +345,22 @@ WITH RECURSIVE placed AS MATERIALIZED (
 SELECT origin AS location_code, min(reached.location_code) AS site, count(*) AS site_size
 FROM reached GROUP BY origin
 """
+
+REVIEW_BACKLOG_BY_DAY = f"""
+WITH events AS (
+    SELECT cam_type, min(violation_time)::DATE AS opens,
+           (min(reviewed_at) FILTER (stage IN ('Issued', 'Rejected')))::DATE AS decided,
+           CASE WHEN decided < opens THEN opens ELSE decided END AS closes
+    FROM ({_REVIEWS}) WHERE event_number IS NOT NULL GROUP BY cam_type, event_number
+    HAVING opens IS NOT NULL AND (decided IS NOT NULL OR count(*) FILTER (stage = 'Expired') = 0)
+)
+SELECT cam_type, date, count(*) FILTER (opens = date) AS opened,
+       count(*) FILTER (closes = date) AS closed,
+       count(*) FILTER (opens <= date AND (closes <= date) IS NOT TRUE) AS backlog,
+       count(*) FILTER (date - opens > 7 AND (closes <= date) IS NOT TRUE) AS aged
+FROM (
+    SELECT cam_type, DATE '2024-03-01' - unnest(range(1, 91))::INT AS date
+    FROM (SELECT DISTINCT cam_type FROM review_details)
+)
+LEFT JOIN events USING (cam_type) GROUP BY ALL
+"""

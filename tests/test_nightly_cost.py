@@ -1,6 +1,7 @@
 """What loads and reports read. Stored files are damaged on purpose, so that reading them fails."""
 
 import os
+import random
 import re
 from pathlib import Path
 
@@ -12,7 +13,7 @@ from lanetally.plans import feeds, refresh
 from lanetally.plans.cameras import CODES_WITHOUT_CAMERA
 from lanetally.plans.loads import load_facts
 from lanetally.plans.summaries import camera_months, day_totals, stored_activity
-from lanetally.quality.loaded import thin_days
+from lanetally.quality.loaded import thin_day_check
 from lanetally.quarantine import Quarantine
 from lanetally.reports.traffic import traffic_calendar
 from lanetally.sources.landing import Landing
@@ -62,7 +63,7 @@ def test_a_refresh_reads_no_stored_day_that_it_does_not_change(spark, land, stor
     ]
 
     assert refresh.dates_to_process(spark, store.root).count() == 5 * 90 - 8
-    assert thin_days(spark, store.root).count() == 7
+    assert thin_day_check(spark, store.root).where("status = 'thin'").count() == 7
     calendar = traffic_calendar(spark, store.root, DateWindow(jan(9)))
     assert rows_of(calendar, "total") == [(7,)]
     assert [Path(file).parent.name for file in calendar.inputFiles()] == ["date=2024-01-31"]
@@ -108,8 +109,8 @@ def scanned(spark, monkeypatch) -> dict:
     tallies = {source: spark.sparkContext.accumulator(0) for source in AWKWARD_TABLES}
     read = Landing.read
 
-    def counted(landing, source):
-        rows, tally = read(landing, source), tallies[source]
+    def counted(landing, source, *files):
+        rows, tally = read(landing, source, *files), tallies[source]
 
         def count(batches):
             for batch in batches:
@@ -175,6 +176,58 @@ def test_an_old_repost_does_not_read_the_days_in_between(spark, land, store):
     assert sorted(stored.commit().days) == [jan(11), jan(12), jan(13), jan(20)]
 
 
+def test_reposts_with_scattered_keys_open_only_the_days_they_leave(spark, land, store):
+    entries = [str(entry) for entry in random.Random(5).sample(range(10**9), 900)]
+    history = [ledger(entry, f"1/{9 + n % 4}/2024", "$1") for n, entry in enumerate(entries[:600])]
+    load_facts(Landing(spark, land(ledger_lines=history)), store, feeds.FINANCIAL_FACTS)
+    for file in Path(store.root).rglob("*=2024-01-1?/*.parquet"):
+        file.write_bytes(b"not even a footer")
+
+    posted = entries[:600:4] + entries[600:]
+    batch = [ledger(entry, "1/20/2024", "$1", fetched_at=at(21)) for entry in posted]
+    stored = load_facts(Landing(spark, land(ledger_lines=batch)), store, feeds.FINANCIAL_FACTS)
+    assert sorted(stored.commit().days) == [jan(10), jan(11), jan(12), jan(20)]
+    assert stored.read(DateWindow(jan(20))).count() == 450
+
+
+def test_a_night_with_new_facts_and_one_new_page_parses_one_page(spark, land, store, scanned):
+    folder = land(
+        site_pages=[made.camera_page(1, "Elm St"), made.camera_page(2, "Oak St")],
+        report_definitions=[made.picklist("V - Ash St"), made.picklist("V - Yew St")],
+        geocode_candidates=[made.candidate("ASH ST")],
+        vehicle_passes=[passes(1, jan(1), 5)],
+    )
+
+    def cameras() -> list[tuple]:
+        landing = Landing(spark, folder)
+        load_facts(landing, store, feeds.TRAFFIC_FACTS)
+        stored = refresh.load_cameras_alone(landing, store)
+        return rows_of(stored.read(), "location_code", "locationdescription", "last_record")
+
+    assert cameras() == [("1", "Elm St", jan(1)), ("2", "Oak St", None), ("V", "Ash St", None)]
+    for table in ("site_pages", "report_definitions"):
+        for file in Path(folder, f"{table}.parquet").iterdir():
+            before = file.stat()
+            file.write_bytes(bytes(before.st_size))
+            os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+    deliver(folder, "site_pages", [made.camera_page(2, "Fir St", page_id=3)])
+    deliver(folder, "vehicle_passes", [passes(1, jan(2), 5, line_id=2)])
+    deliver(folder, "geocode_candidates", [made.candidate("YEW ST", candidate_id=2)])
+    assert cameras() == [("1", "Elm St", jan(2)), ("2", "Fir St", None), ("V", "Yew St", None)]
+    assert scanned["site_pages"].value == 3
+
+
+def test_a_file_read_up_to_a_time_owes_only_its_later_pages(spark, land, store, scanned):
+    pages = [made.camera_page(n, "Elm St", fetched_at=at(n, 0)) for n in (1, 2, 3)]
+    landing = Landing(spark, land(site_pages=pages)).without("speed_portal")
+    for until, n_parsed in ((jan(2), 1), (jan(3), 2), (None, 3), (None, 3)):
+        cameras = refresh.load_cameras_alone(landing.fetched_before(until), store)
+        assert cameras.read().count() == scanned["site_pages"].value == n_parsed
+    refresh.load_cameras_alone(landing, store, force=True)
+    assert scanned["site_pages"].value == 6
+
+
 def test_summaries_follow_an_event_to_another_day_and_camera(spark, land, store):
     landing = land(amber_rejects=[amber(1, at(1)), amber(2, at(31)), amber(3, at(32))])
     load_facts(Landing(spark, landing), store, feeds.AMBER_FACTS)
@@ -183,7 +236,8 @@ def test_summaries_follow_an_event_to_another_day_and_camera(spark, land, store)
 
     deliver(landing, "amber_rejects", [amber(3, at(1), location_code=7, fetched_at=at(40))])
     load_facts(Landing(spark, landing), store, feeds.AMBER_FACTS, DateWindow(end=jan(1)), True)
-    assert rows_of(day_totals(AMBER_TIME_REJECTS).read(store)) == [(jan(1), 2, 6), (jan(31), 1, 3)]
+    totals = day_totals(AMBER_TIME_REJECTS).read(store)
+    assert rows_of(totals.drop("digest")) == [(jan(1), 2, 6), (jan(31), 1, 3)]
     assert rows_of(stored_activity(store, AMBER_TIME_REJECTS).drop("table_name")) == [
         ("1001", jan(1), jan(31)),
         ("7", jan(1), jan(1)),

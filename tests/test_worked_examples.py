@@ -37,9 +37,13 @@ EXAMPLES = {
                 passes(1, jan(8), 5),
                 passes(1, jan(8), 6, **LATER),
                 passes(1, jan(9), 7, **LATER),
-            ]
+            ],
+            "traffic_sheets": [
+                made.traffic_sheet(jan(9), jan(9), ("1", 70), ("V1", 80)),
+                made.traffic_sheet(jan(8), jan(8), ("1", 50), ("V1", 60), **LATER),
+            ],
         },
-        [("1", jan(8), 5, 1), ("1", jan(9), 7, 2)],
+        [("1", jan(8), 5, 1), ("1", jan(9), 7, 2), ("V1", jan(8), 60, 2), ("V1", jan(9), 80, 1)],
     ),
     "forced_violations_reload": Example(
         {
@@ -211,15 +215,72 @@ EXAMPLES = {
         ],
         where="date BETWEEN '2024-01-07' AND '2024-01-08'",
     ),
-    "thin_days": Example(
+    "review_backlog_by_day": Example(
+        {
+            "review_details": [
+                review(1, "Jan  1 2024  5:30PM", stage="Referred", reviewed_at=at(2)),
+                review(1, "Jan  2 2024  5:30PM", reviewed_at=at(10)),
+                review(1, "Jan  2 2024  5:30PM", reviewed_at=at(11), stage="Rejected"),
+                review(2, "Jan  1 1900 12:00AM", stage="issued"),
+                review(3, reviewed_at=at(3)),
+                review(4, stage="Expired", reviewed_at=None),
+                review(5, stage="Expired", reviewed_at=None),
+                review(5),
+                review(6, "###"),
+                review(None, cam_type="OH"),
+            ]
+        },
+        [
+            *(("OH", jan(day), 0, 0, 0, 0) for day in (8, 9, 10)),
+            ("RL", jan(8), 2, 1, 3, 1),
+            ("RL", jan(9), 0, 1, 2, 2),
+            ("RL", jan(10), 0, 1, 1, 1),
+        ],
+        where="date BETWEEN '2024-01-08' AND '2024-01-10'",
+    ),
+    "refresh_night_by_night": Example(
+        {
+            "location_summary": [summary("7 - Elm", 2, fetched_at=at(46, 23))],
+            "lane_reports": [made.lane_file(made.lane("VRW1"), fetched_at=at(47, 0))],
+            "vehicle_passes": [passes(7, jan(-40), 1), passes(7, jan(8), 5)],
+            "traffic_sheets": [made.traffic_sheet(jan(8), jan(8), ("VRW1", 9), fetched_at=at(47))],
+            # The second night moves event 1 off its day, so the third finds that day empty.
+            "amber_rejects": [
+                made.amber(1, at(8)),
+                made.amber(1, at(9), fetched_at=at(50)),
+                made.amber(2, at(8), fetched_at=at(50)),
+            ],
+        },
+        [
+            (jan(46), "amber_time_rejects", 1, jan(8), jan(8), 3),
+            (jan(46), "traffic_counts", 2, jan(-40), jan(8), 6),
+            (jan(46), "violations", 1, jan(8), jan(8), 2),
+            (jan(60), "amber_time_rejects", 1, jan(9), jan(9), 3),
+            (jan(60), "traffic_counts", 3, jan(-40), jan(8), 15),
+            (jan(60), "violations", 1, jan(8), jan(8), 2),
+            (jan(61), "amber_time_rejects", 2, jan(8), jan(9), 6),
+            (jan(61), "traffic_counts", 3, jan(-40), jan(8), 15),
+            (jan(61), "violations", 1, jan(8), jan(8), 2),
+        ],
+        where="total IS NOT NULL",
+    ),
+    "thin_day_check": Example(
         {
             "vehicle_passes": [
                 passes(code, jan(day), 9)
-                for day, n_cameras in ((1, 6), (2, 1), (8, 6), (15, 2), (22, 3), (29, 6))
-                for code in range(n_cameras)
+                for day, n in ((1, 80), (2, 33), (3, 34), (8, 39), (15, 40), (22, 80), (29, 80))
+                for code in range(n)
             ]
         },
-        [("traffic_counts", jan(2), 1, 1), ("traffic_counts", jan(15), 2, 6)],
+        [
+            ("traffic_counts", jan(2), 33, 34, 33, "thin"),
+            ("traffic_counts", jan(3), 34, 34, 34, "ok"),
+            ("traffic_counts", jan(4), 0, 34, None, "missing"),
+            ("traffic_counts", jan(8), 39, 34, 80, "thin"),
+            ("traffic_counts", jan(9), 0, 34, 33, "missing"),
+            ("traffic_counts", jan(15), 40, 34, 80, "ok"),
+        ],
+        where="table_name = 'traffic_counts' AND dayofyear(date) IN (2, 3, 4, 8, 9, 15)",
     ),
     "lane_totals_check": Example(
         {
