@@ -13,20 +13,22 @@ from pyspark.sql import DataFrame, SparkSession
 from lanetally.catalog import named_queries
 from lanetally.period import ALL_DATES, DateWindow
 from lanetally.plans import folders
-from lanetally.plans.cameras import CODES_WITHOUT_CAMERA
+from lanetally.plans.cameras import CODES_WITHOUT_CAMERA, SIGHTED_FILES, SIGHTINGS
 from lanetally.plans.feeds import ALL_FACTS
-from lanetally.plans.intake import LANDABLE_TABLES, land_files
+from lanetally.plans.intake import LANDABLE_TABLES, ingest, land_files, register_balance
 from lanetally.plans.publish import DAYS_PER_TRANSACTION, publish_to_database
+from lanetally.plans.reconcile import reconcile, reload_stale_days
 from lanetally.plans.refresh import refresh, table_totals
 from lanetally.plans.summaries import all_summaries
 from lanetally.session import build_session
 from lanetally.sources.landing import PROVIDERS, Landing
+from lanetally.sources.register import Register
 from lanetally.store.database import Database
 from lanetally.store.schema import ALL_TABLES
 from lanetally.store.tables import Store
 from lanetally.streaming import silence, totals
-from lanetally.streaming.ingest import stream_facts
-from lanetally.streaming.pacing import Pacing
+from lanetally.streaming.ingest import stream_facts, watch_downloads
+from lanetally.streaming.pacing import Pacing, await_all
 
 STREAMS = {
     **{name: partial(stream_facts, facts=facts) for name, facts in ALL_FACTS.items()},
@@ -39,6 +41,8 @@ STORED_TABLES = (
     *ALL_TABLES,
     *(summary.table for summary in all_summaries()),
     CODES_WITHOUT_CAMERA,
+    SIGHTINGS,
+    SIGHTED_FILES,
     folders.LANE_ROWS,
     folders.LEDGER_LINES,
     totals.LEDGER_BALANCES,
@@ -60,6 +64,7 @@ QUERY_OPTIONS = {
     "today": date.fromisoformat,
     "cutoff": date.fromisoformat,
 }
+_LISTED_DAYS = 100_000
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -86,8 +91,9 @@ def build_parser(today: date | None = None) -> argparse.ArgumentParser:
             options.add_argument(positional)
         return options
 
+    nightly = DateWindow.trailing(today or date.today())
     options = command("refresh", _refresh, "landing_dir", "store_dir")
-    _add_window(options, DateWindow.trailing(today or date.today()))
+    _add_window(options, nightly)
     options.add_argument("--force", action="store_true", help="reload days already loaded")
     options.add_argument("--rebuild-cameras", action=argparse.BooleanOptionalAction, default=True)
     options.add_argument("--without", action="append", choices=PROVIDERS, default=[])
@@ -96,8 +102,21 @@ def build_parser(today: date | None = None) -> argparse.ArgumentParser:
 
     options = command("stream", _stream, "landing_dir", "store_dir")
     options.add_argument("table", choices=STREAMS)
-    options.add_argument("--files-per-batch", type=int)
-    options.add_argument("--interval", help="such as '5 minutes'; without it, catch up and stop")
+    _add_pacing(options)
+
+    options = command("watch", _watch, "raw_dir", "store_dir")
+    options.add_argument("--landing-dir", help="where the tables' other feeds land")
+    _add_pacing(options)
+
+    options = command("ingest", _ingest, "raw_dir", "landing_dir", "store_dir")
+    _add_window(options, nightly)
+    options.add_argument("--force", action="store_true", help="reload days already loaded")
+
+    options = command("reconcile", _reconcile, "landing_dir", "store_dir")
+    _add_window(options)
+    options.add_argument("--reload", action="store_true", help="load those days instead")
+
+    command("register", _register, "landing_dir")
 
     options = command("land", _land, "folder", "landing_dir")
     options.add_argument("table", choices=LANDABLE_TABLES)
@@ -142,6 +161,11 @@ def _add_window(options: argparse.ArgumentParser, default: DateWindow = ALL_DATE
         options.add_argument(f"--{bound}", type=date.fromisoformat, default=day, help=hint)
 
 
+def _add_pacing(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--files-per-batch", type=int)
+    options.add_argument("--interval", help="such as '5 minutes'; without it, catch up and stop")
+
+
 def _assignment(text: str) -> tuple[str, str]:
     name, separator, value = text.partition("=")
     if not separator:
@@ -168,8 +192,42 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     STREAMS[args.table](landing, store, pacing=pacing).awaitTermination()
 
 
+def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep the fact tables current as the speed portal's raw reports arrive."""
+    landing = args.landing_dir and Landing(spark, args.landing_dir)
+    pacing = Pacing(args.files_per_batch, args.interval)
+    await_all(watch_downloads(args.raw_dir, Store(spark, args.store_dir), pacing, landing))
+
+
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Land all new raw files, from a folder per table, then refresh."""
+    store = Store(spark, args.store_dir)
+    ingest(args.raw_dir, Landing(spark, args.landing_dir), store, _window(args), args.force)
+    _show(table_totals(store))
+
+
+def _reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the loaded days that later downloads have overtaken."""
+    landing, store = Landing(spark, args.landing_dir).without_absent(), Store(spark, args.store_dir)
+    if args.reload:
+        reload_stale_days(landing, store, _window(args))
+    else:
+        stale = reconcile(landing, store, _window(args)).where("stale")
+        _show(stale.orderBy("table_name", "date"), rows=_LISTED_DAYS)
+
+
+def _register(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the days on which landed exports and their register disagree, and leftover drafts."""
+    landing = Landing(spark, args.landing_dir).without_absent()
+    differing = register_balance(landing).where("registered_records <> landed_records")
+    _show(differing.orderBy("source", "fetch_date"), rows=_LISTED_DAYS)
+    for table in LANDABLE_TABLES:
+        for draft in Register(landing, table).drafts():
+            print(draft)
+
+
 def _land(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Append dated folders of raw reports, exports or pages to a landed table."""
+    """Append the new files in a folder of raw reports, exports or pages to a landed table."""
     land_files(args.folder, Landing(spark, args.landing_dir), args.table, _window(args))
 
 
@@ -224,9 +282,10 @@ def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the data folders that no recent commit needs."""
     for stored in map(Store(spark, args.store_dir).open, STORED_TABLES):
         if stored.exists():
-            for folder in stored.unused_folders(args.keep_commits):
+            keep = args.keep_commits
+            for folder in (*stored.unused_folders(keep), *stored.unused_key_runs(keep)):
                 print(folder)
 
 
-def _show(result: DataFrame) -> None:
-    result.show(truncate=False)
+def _show(result: DataFrame, rows: int = 20) -> None:
+    result.show(rows, truncate=False)

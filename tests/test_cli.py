@@ -34,7 +34,7 @@ def test_refresh_then_query(spark, land, store, tmp_path, capsys):
     replaced_day, *summaries = capsys.readouterr().out.splitlines()
     assert replaced_day.endswith("date=2024-01-01")
     assert [folder.split("/")[-3] for folder in summaries] == [
-        "traffic_counts_by_day",
+        "traffic_counts_by_date",
         "traffic_counts_by_camera",
     ]
 
