@@ -7,9 +7,12 @@ compared with, so whatever the markup itself declares to be such goes as well.
 
 A large host takes several suffix arrays. A run that is frequent in the host is frequent in at least
 one of them, so the arrays propose runs, and those are then counted over all pages of the host.
+That shows which pages are little else than frequent runs: the revisions and near copies of an
+article. They are no evidence of a template, so the runs are counted once more without them.
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from lanetally.llm.page_blocks import ARTICLE, FURNITURE, page_blocks
+from lanetally.llm.page_blocks import ARTICLE, DOUBTFUL, FURNITURE, page_blocks
 from lanetally.llm.suffixes import most_around, pages_sharing
 from lanetally.llm.tasks import text_function, whole_text
 from lanetally.llm.texts import Words, offsets_of, run_numbers, run_sums, starts_run
@@ -26,7 +29,7 @@ from lanetally.scratch import materialize
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
 _BLOCKS = pa.list_(pa.struct([("tag", pa.string()), ("text", pa.string()), ("role", pa.int8())]))
-_RUN_COUNTS = "host long, run long, n long"
+_RUN_COUNTS = "host long, run long, n long, n_pages long"
 _NOTHING = np.zeros(0, np.int64)
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _MOSTLY = 0.6
@@ -36,13 +39,17 @@ _MOSTLY = 0.6
 class Template:
     """A run of ``min_tokens`` is template if clearly more than ``share`` of the pages have it.
 
-    Fewer than ``sure_pages`` may just be near copies of one article. They take nothing out of a
-    marked article, and never most of a page.
+    That must hold with and without the near copies. These are the pages with more than
+    ``copied_article`` of their marked article in such runs, or if they mark none, ``copied_page``
+    of their text. It takes ``article_pages`` to overrule the markup and cut a run from an article,
+    and the article of a near copy is never cut.
     """
 
     min_tokens: int = 6
     share: float = 0.3
-    sure_pages: int = 5
+    copied_article: float = 0.5
+    copied_page: float = 0.85
+    article_pages: int = 5
 
     def pages_needed(self, n_pages: Column) -> Column:
         """The share, and a margin of about two standard deviations for chance."""
@@ -63,7 +70,8 @@ def extract_main_text(
     suffix arrays. That bounds memory and changes no result: runs are judged by the whole host.
 
     Null or empty HTML gives an empty text. A page whose URL is null or has no host is read on its
-    own. Repeated rows are all returned, and pages with the same content count as one page.
+    own. Repeated rows are all returned, and pages with the same content count as one page. A long
+    page is read whole, other columns are ignored, and an empty table gives no rows.
     """
     host = F.lower(F.regexp_extract(whole_text("url"), _HOST, 1))
     pages = pages.select("page_id", "url", host.alias("host"), whole_text("html").alias("html"))
@@ -115,22 +123,30 @@ def _verdicts(arrays: GroupedData, template: Template) -> DataFrame:
     # A run is on no more pages than all quotas together, plus what it has beyond them.
     hosts = parts.groupBy("host", "needed").agg(F.sum("quota").alias("quotas"))
     candidates = (
-        _summed(proposed, hosts)
+        proposed.groupBy("host", "run")
+        .agg(F.sum("n").alias("n"))
+        .join(hosts, "host")
         .where(F.col("quotas") + F.col("n") >= F.col("needed"))
         .groupBy("host")
         .agg(F.collect_list("run").alias("runs"))
     )
-    counted = arrays.cogroup(parts.join(candidates, "host").groupBy("array")).applyInArrow(
-        lambda table, part: _count_runs(length, table, part), _RUN_COUNTS
-    )
-    return (
-        _summed(counted, hosts)
-        .where(F.col("n") >= F.col("needed"))
-        .groupBy("host")
-        .agg(F.collect_list(F.struct("run", "n")).alias("found"))
-        .join(parts, "host")
-        .select("array", F.col("found.run").alias("runs"), F.col("found.n").alias("counts"))
-    )
+
+    def frequent(runs: DataFrame, originals_only: bool) -> DataFrame:
+        counted = arrays.cogroup(parts.join(runs, "host").groupBy("array")).applyInArrow(
+            lambda table, part: _count_runs(template, originals_only, table, part), _RUN_COUNTS
+        )
+        needed = template.pages_needed(F.sum("n_pages"))
+        found = F.collect_list(F.struct("run", "n"))
+        return (
+            counted.groupBy("host", "run")
+            .agg(F.sum("n").alias("n"), needed.alias("needed"))
+            .where(F.col("n") >= F.col("needed"))
+            .groupBy("host")
+            .agg(found["run"].alias("runs"), found["n"].alias("counts"))
+        )
+
+    found = frequent(frequent(candidates, originals_only=False), originals_only=True)
+    return found.join(parts, "host").select("array", "runs", "counts")
 
 
 def _parts(arrays: GroupedData, template: Template) -> DataFrame:
@@ -158,77 +174,104 @@ def _parts(arrays: GroupedData, template: Template) -> DataFrame:
     return parts.join(hosts, "host").withColumn("quota", quota)
 
 
-def _summed(run_counts: DataFrame, hosts: DataFrame) -> DataFrame:
-    return run_counts.groupBy("host", "run").agg(F.sum("n").alias("n")).join(hosts, "host")
-
-
 class _Stream:
-    """The tokens of some pages, given as their blocks."""
+    """The tokens of some pages, given as their blocks, for runs of ``length``.
 
-    def __init__(self, pages: pa.Array):
-        self.of_page = offsets_of(pc.list_value_length(pages).to_numpy())
-        tags, texts, self.roles = pages.flatten().flatten()
-        lines = pc.binary_join_element_wise(tags, texts, pa.scalar("> ", texts.type))
-        self.tokens = Words.of(lines)
-        self.page = run_numbers(self.of_page)[self.tokens.text_numbers]
+    A doubtful block repeats its tag, so that even a single word there makes a run.
+    """
 
-    def runs(self, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """The start and the 64-bit hash of every run of ``length`` tokens within a page."""
+    def __init__(self, pages: pa.Array, length: int):
+        self.length, self.of_page = length, offsets_of(pc.list_value_length(pages).to_numpy())
+        tags, texts, roles = pages.flatten().flatten()
+        roles = roles.to_numpy()
+        n_tags = np.where(roles == DOUBTFUL, max(length - 1, 1), 1)
+        nothing, closing = (pa.scalar(text, texts.type) for text in ("", "> "))
+        tags = pc.binary_repeat(pc.binary_join_element_wise(tags, closing, nothing), n_tags)
+        self.tokens = Words.of(pc.binary_join_element_wise(tags, texts, nothing))
+        block = self.tokens.text_numbers
+        self.page, self.role = run_numbers(self.of_page)[block], roles[block]
+        self.is_word = np.arange(len(block)) >= (self.tokens.offsets[:-1] + n_tags)[block]
+
+    @cached_property
+    def runs(self) -> tuple[np.ndarray, np.ndarray]:
+        """The start and the 64-bit hash of every run within a page."""
         words = self.tokens.hashes()
-        hashes = np.zeros(max(len(words) - length + 1, 0), np.uint64)
-        for place in range(length):
+        hashes = np.zeros(max(len(words) - self.length + 1, 0), np.uint64)
+        for place in range(self.length):
             hashes *= _MULTIPLIER
             hashes += words[place : place + len(hashes)]
-        starts = np.flatnonzero(self.page[: len(hashes)] == self.page[length - 1 :])
+        starts = np.flatnonzero(self.page[: len(hashes)] == self.page[self.length - 1 :])
         return starts, hashes[starts].view(np.int64)
 
+    def sharing(self, frequent: pa.Table) -> np.ndarray:
+        """For each word, the greatest of the ``counts`` of the ``frequent`` runs around it."""
+        at_start = np.zeros(len(self.page), np.int64)
+        if len(frequent):
+            starts, hashes = self.runs
+            runs, counts = (pc.list_flatten(frequent[name]) for name in ("runs", "counts"))
+            at_start[starts] = counts.take(pc.index_in(hashes, runs)).fill_null(0).to_numpy()
+        return most_around(at_start, self.length) * self.is_word
+
+    def per_page(self, chosen: np.ndarray) -> np.ndarray:
+        return run_sums(chosen & self.is_word, self.tokens.offsets[self.of_page])
 
-def _counted_pages(pages: pa.Table, part: pa.Table) -> _Stream:
+    def near_copies(self, template: Template, repeated: np.ndarray) -> np.ndarray:
+        """Whether each page is one, given which words are ``repeated``."""
+
+        def exceeds(share: float, words: np.ndarray) -> np.ndarray:
+            return self.per_page(repeated & words) > share * self.per_page(words)
+
+        of_article = exceeds(template.copied_article, self.role == ARTICLE)
+        of_page = exceeds(template.copied_page, self.role != FURNITURE)
+        return np.where(self.per_page(self.role == ARTICLE) > 0, of_article, of_page)
+
+
+def _counted_pages(length: int, pages: pa.Table, part: pa.Table) -> _Stream:
     rows = pc.index_in(pc.list_flatten(part["layouts"]), pages["layout"])
-    return _Stream(pages["blocks"].take(rows).combine_chunks())
+    return _Stream(pages["blocks"].take(rows).combine_chunks(), length)
 
 
 def _propose_runs(length: int, pages: pa.Table, part: pa.Table) -> pa.Table:
     """The runs that may exceed the array's quota, and by how many pages at most."""
-    stream = _counted_pages(pages, part)
+    stream = _counted_pages(length, pages, part)
     beyond = pages_sharing(stream.tokens.ids, stream.page, length) - part["quota"][0].as_py()
     frequent = offsets_of(beyond > 0)
     if not frequent[-1]:
         return _run_counts(pages, _NOTHING, _NOTHING)
-    starts, hashes = stream.runs(length)
+    starts, hashes = stream.runs
     chosen = frequent[starts + length] - frequent[starts] == length
     runs, firsts = np.unique(hashes[chosen], return_index=True)
     return _run_counts(pages, runs, beyond[starts[chosen][firsts]])
 
 
-def _count_runs(length: int, pages: pa.Table, part: pa.Table) -> pa.Table:
-    """How many of the array's counted pages have each run that was proposed for the host."""
+def _count_runs(
+    template: Template, originals_only: bool, pages: pa.Table, part: pa.Table
+) -> pa.Table:
+    """How many of the array's counted pages there are, and how many have each of its ``runs``."""
     if not len(part):
         return _run_counts(pages, _NOTHING, _NOTHING)
-    stream = _counted_pages(pages, part)
-    starts, hashes = stream.runs(length)
-    found = pa.table({"run": hashes, "page": stream.page[starts]})
-    found = found.filter(pc.is_in(found["run"], pc.list_flatten(part["runs"])))
-    counts = found.group_by("run", use_threads=False).aggregate([("page", "count_distinct")])
-    return _run_counts(pages, counts["run"].to_numpy(), counts["page_count_distinct"].to_numpy())
+    stream = _counted_pages(template.min_tokens, pages, part)
+    counted = np.ones(len(stream.of_page) - 1, bool)
+    if originals_only:
+        counted = ~stream.near_copies(template, stream.sharing(part) > 0)
+
+    (starts, hashes), runs = stream.runs, pc.list_flatten(part["runs"])
+    run, page = pc.index_in(hashes, runs).fill_null(-1).to_numpy(), stream.page[starts]
+    pairs = np.unique((page * len(runs) + run)[(run >= 0) & counted[page]])
+    counts = np.bincount(pairs % len(runs), minlength=len(runs))
+    return _run_counts(pages, runs.to_numpy(), counts, counted.sum())
 
 
-def _run_counts(pages: pa.Table, runs: np.ndarray, counts: np.ndarray) -> pa.Table:
-    return pa.table({"host": pa.repeat(pages["host"][0], len(runs)), "run": runs, "n": counts})
+def _run_counts(pages: pa.Table, runs: np.ndarray, counts: np.ndarray, n_pages=0) -> pa.Table:
+    host, n_pages = pa.repeat(pages["host"][0], len(runs)), np.full(len(runs), n_pages)
+    return pa.table({"host": host, "run": runs, "n": counts, "n_pages": n_pages})
 
 
 def _without_template(template: Template, pages: pa.Table, verdict: pa.Table) -> pa.Table:
     layouts = pages["layout"].to_numpy()
     _, firsts, numbers = np.unique(layouts, return_index=True, return_inverse=True)
-    stream = _Stream(pages["blocks"].combine_chunks().take(firsts))
-
-    at_start = np.zeros(len(stream.page), np.int64)
-    if len(verdict):
-        starts, hashes = stream.runs(template.min_tokens)
-        places = pc.index_in(hashes, pc.list_flatten(verdict["runs"]))
-        at_start[starts] = pc.list_flatten(verdict["counts"]).take(places).fill_null(0).to_numpy()
-
-    texts, n_repeated = _unique_runs(template, stream, most_around(at_start, template.min_tokens))
+    stream = _Stream(pages["blocks"].combine_chunks().take(firsts), template.min_tokens)
+    texts, n_repeated = _unique_runs(template, stream, stream.sharing(verdict))
     found = {"text": texts.take(numbers), "n_template_words": n_repeated[numbers]}
     return pa.table({"page_id": pages["page_id"], "url": pages["url"], **found})
 
@@ -238,29 +281,22 @@ def _unique_runs(
 ) -> tuple[pa.Array, np.ndarray]:
     """Each page's text, and its words in repeated runs.
 
-    ``sharing`` has, for each token, the most pages of the host with a template run around it.
+    ``sharing`` has, for each word, the most pages of the host with a template run around it.
     """
-    tokens, page, of_page = stream.tokens, stream.page, stream.of_page
-    block = tokens.text_numbers
-    role = stream.roles.to_numpy()[block]
-    is_word = ~starts_run(block)
-    is_content = is_word & (role != FURNITURE)
-
-    def per_page(chosen: np.ndarray) -> np.ndarray:
-        return run_sums(chosen, tokens.offsets[of_page])
-
-    repeated = is_word & (sharing > 0)
-    may_be_copy = per_page(repeated & is_content) > _MOSTLY * per_page(is_content)
-    repeated &= (sharing >= template.sure_pages) | ~(may_be_copy[page] | (role == ARTICLE))
+    tokens, repeated = stream.tokens, sharing > 0
+    is_original = ~stream.near_copies(template, repeated)[stream.page]
+    repeated &= (stream.role != ARTICLE) | (is_original & (sharing >= template.article_pages))
 
     # A block that is mostly template goes with its dates and names; another loses only long runs.
-    is_template = run_sums(repeated, tokens.offsets) >= _MOSTLY * (tokens.counts - 1)
+    n_repeated, n_words = (run_sums(words, tokens.offsets) for words in (repeated, stream.is_word))
+    in_template = (n_repeated >= _MOSTLY * n_words)[tokens.text_numbers]
     lengths = np.diff(np.flatnonzero(starts_run(repeated)), append=len(repeated))
     in_long_run = repeated & np.repeat(lengths >= template.min_tokens, lengths)
-    kept = is_content & ~is_template[block] & ~in_long_run
+    kept = stream.is_word & (stream.role != FURNITURE) & ~in_template & ~in_long_run
 
     lines = _joined(tokens.vocabulary.take(tokens.ids), tokens.offsets, kept, " ")
-    return _joined(lines, of_page, run_sums(kept, tokens.offsets) > 0, "\n"), per_page(repeated)
+    texts = _joined(lines, stream.of_page, run_sums(kept, tokens.offsets) > 0, "\n")
+    return texts, stream.per_page(repeated)
 
 
 def _joined(parts: pa.Array, offsets: np.ndarray, kept: np.ndarray, separator: str) -> pa.Array:

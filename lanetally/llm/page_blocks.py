@@ -6,7 +6,7 @@ from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
-FURNITURE, UNMARKED, ARTICLE = range(3)
+FURNITURE, DOUBTFUL, UNMARKED, ARTICLE = range(4)
 
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _RAW_TEXT = "script style title textarea noscript iframe noembed noframes".split()
@@ -24,10 +24,17 @@ _FURNITURE_TAGS = set("aside button dialog footer menu nav select svg template".
 _FURNITURE_ROLES = set(
     "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
 )
-_FURNITURE_WORDS = set(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent
-    cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination
-    popup promo related replies reply share sidebar social sponsor sponsored subscribe""".split()
+_ADVERT_WORDS = set("ad ads advert advertisement adverts promo sponsored".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | set(
+    """banner breadcrumb breadcrumbs comment comments consent cookie cookies footer masthead menu
+    modal nav navbar navigation newsletter notice pagination popup related replies reply share
+    sidebar social sponsor subscribe""".split()
+)
+# Words that leave such a name unambiguous: "share-buttons" is furniture, "market-share" may not be.
+_LAYOUT_WORDS = set(
+    """area article articles bar block body bottom box button buttons container content form icons
+    inline inner item items left link links list main page panel post posts reader right section
+    signup site slot stories thread tools top unit user widget wrap wrapper""".split()
 )
 
 _MARKUP = re.compile(
@@ -51,7 +58,8 @@ class Block(NamedTuple):
 
 @dataclass(eq=False, slots=True)
 class _Element:
-    """``furniture`` is certain. A ``suspect`` is furniture unless it wraps the page's content."""
+    """``furniture`` is certain. A ``suspect`` is furniture unless it wraps the page's content.
+    What is ``doubtful`` lies within that content and merely has a telling word in its name."""
 
     tag: str
     parent: "_Element | None" = field(default=None, repr=False)
@@ -61,6 +69,7 @@ class _Element:
     article: "_Element | None" = field(default=None, repr=False)
     in_main: bool = False
     in_link: bool = False
+    doubtful: bool = False
     chars: int = 0
     has_headline: bool = False
 
@@ -69,7 +78,8 @@ def page_blocks(html: str) -> list[Block]:
     """The blocks in page order, decoded and with single spaces. Any markup is accepted.
 
     A block is ``FURNITURE`` if the markup calls it a menu, advert, form, comment or the like, if
-    it lies outside the content that the page marks, or if it is a list of links. It is
+    it lies outside the content that the page marks, or if it is a list of links. Inside an article
+    a line of links or an ambiguous name proves nothing, and the block is ``DOUBTFUL``. Any other is
     ``ARTICLE`` inside an article element, and otherwise ``UNMARKED``.
     """
     page = _Page(html)
@@ -77,9 +87,11 @@ def page_blocks(html: str) -> list[Block]:
     in_content = page.content_test()
 
     def role(element: _Element, linked: bool) -> int:
-        is_menu = linked and element.tag != "h1" and not (element.article and element.tag == "p")
-        if element.furniture or is_menu or not in_content(element):
+        linked = linked and element.tag != "h1"
+        if element.furniture or (linked and not element.article) or not in_content(element):
             return FURNITURE
+        if linked or element.doubtful:
+            return DOUBTFUL
         return ARTICLE if element.article else UNMARKED
 
     return [Block(element.tag, text, role(element, linked)) for element, text, linked in page.runs]
@@ -169,15 +181,17 @@ class _Page:
             return
 
         parent, marks = self._open, _marks(tag, attributes)
-        suspect = "suspect" in marks or (tag == "article" and parent.article is not None)
-        suspect |= "header" in marks and not (parent.article or parent.in_main)
-        furniture = parent.furniture or "furniture" in marks or (suspect and not is_block)
-        self._open = element = _Element(tag, parent, furniture, suspect)
+        in_content = bool(parent.article or parent.in_main)
+        suspect = "suspect" in marks or (not in_content and bool(marks & {"header", "ambiguous"}))
+        furniture = parent.furniture or "furniture" in marks or ("advert" in marks and not is_block)
+        self._open = element = _Element(tag, parent, furniture, suspect and is_block)
+        element.doubtful = parent.doubtful or (in_content and "ambiguous" in marks)
         element.block = element if is_block else parent.block
         element.article = parent.article or (element if "article" in marks else None)
         element.in_main = parent.in_main or "main" in marks
         element.has_headline = "main" in marks
-        element.in_link = parent.in_link or "link" in marks
+        # A name cuts no words out of a sentence. Like a link, it counts if it fills the line.
+        element.in_link = parent.in_link or "link" in marks or (suspect and not is_block)
         self._elements.append(element)
         self._depths[tag] = self._depths.get(tag, 0) + 1
 
@@ -203,15 +217,23 @@ def _marks(tag: str, attributes: str) -> frozenset[str]:
     given = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     role = given.get("role", "").lower()
     names = _DESCRIBES_CONTENT.sub("", f"{given.get('class', '')} {given.get('id', '')}")
-    words = set() if tag in ("html", "body") else set(map(str.lower, _NAME_WORD.findall(names)))
+    names = [] if tag in ("html", "body") else [*map(_words_of, names.split())]
+    words = set().union(*names)
+    plain = set().union(*(name for name in names if name <= _FURNITURE_WORDS | _LAYOUT_WORDS))
     hidden = "hidden" in given or given.get("aria-hidden") == "true"
     hidden = hidden or _HIDDEN_STYLE.search(given.get("style", ""))
     marks = {
         "furniture": tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or hidden,
-        "suspect": tag == "form" or words & _FURNITURE_WORDS,
+        "suspect": tag == "form" or plain & _FURNITURE_WORDS,
+        "advert": plain & _ADVERT_WORDS,
+        "ambiguous": words & _FURNITURE_WORDS,
         "header": tag == "header" or "header" in words,
         "article": tag == "article" or role == "article",
         "main": tag == "main" or role == "main",
         "link": tag == "a" and "href" in given,
     }
     return frozenset(name for name, applies in marks.items() if applies)
+
+
+def _words_of(name: str) -> set[str]:
+    return {word.lower() for word in _NAME_WORD.findall(name) if not word.isdigit()}

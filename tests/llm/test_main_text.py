@@ -1,14 +1,16 @@
 """Main text of pages whose articles are known. The pages are made up for the test."""
 
+import math
 import random
 from collections import Counter
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from lanetally.llm.main_text import extract_main_text
-from lanetally.llm.page_blocks import FURNITURE, page_blocks
+from lanetally.llm.page_blocks import ARTICLE, DOUBTFUL, FURNITURE, page_blocks
 from lanetally.llm.suffixes import pages_sharing, suffix_array
 from tests.llm.corpus import LONG_TEXT, prose
 
@@ -35,7 +37,12 @@ def test_shared_runs_match_looking_at_every_window(length):
         ('<title>t</title><script>s="</p>"</script><!-- <p>c --><p x=">">a<style>b', ["a"]),
         ("<header>h</header><nav>n</nav>a<aside>s</aside>b<footer>f", ["a", "b"]),
         ("<p>x</p><article><header><h1>t</h1></header><p><b>a<p>b</article>y", ["t", "a", "b"]),
-        ('<article>a<div class="ad-slot">x</div>b<article>c</article></article>', ["a", "b"]),
+        ('<article>a<div class="ad-slot">x</div>b<article>c</article></article>', ["a", "b", "c"]),
+        ('<article><section id=related-work>a</section><p class="x market-share">b', ["a", "b"]),
+        ("<article>a<p class=share-buttons>x<article class=comment-2>y</article>", ["a"]),
+        ("<article>The <b class=notice>notice</b> is<i class=ad>x</i> up.", ["The notice is up."]),
+        ("<article><h2><a href=#m>Method</a></h2>a</article>", ["Method", "a"]),
+        ("<p>a<p><span class=cookie-notice>We use cookies.</span>", ["a"]),
         ('<main><p>a <button>x</button>b</p><div id=userComments>c</div></main>z', ["a b"]),
         ("<ul><li><a href=/>x</a><li><a href=/>y</a></ul><p>see <a href=/>z</a>", ["see z"]),
         ('<form><div class="has-sidebar"><h1>t</h1>body</div></form><form>x</form>', ["t", "body"]),
@@ -43,7 +50,7 @@ def test_shared_runs_match_looking_at_every_window(length):
         ("<div><h1>t</h1><p>the story</p></div><div>reply</div>", ["t", "the story"]),
         ("<div>" * 20_000 + "deep" + "<a " * 20_000, ["deep"]),
     ],
-    ids=range(11),
+    ids=range(16),
 )
 def test_markup_decides_what_it_can(html, lines):
     assert [block.text for block in page_blocks(html) if block.role != FURNITURE] == lines
@@ -105,5 +112,104 @@ def test_runs_are_judged_by_all_distinct_pages_of_the_host(table, pages_per_arra
     assert sorted(map(tuple, found.drop("url").collect())) == expected
 
 
+def test_revisions_keep_their_article_and_lose_the_template(table):
+    footer, rows, expected = prose("footer", 30, "bb"), [], []
+
+    def add(host: str, tag: str, lines: list[str], more: str = "") -> None:
+        html = f"<{tag}>{''.join(f'<p>{line}</p>' for line in lines)}{more}</{tag}>"
+        rows.append({"page_id": len(rows), "url": f"//{tag}.{host}/", "html": html})
+        expected.append("\n".join(lines))
+
+    for tag in ("article", "div"):
+        for count in (5, 12, 300):
+            for n in range(count):
+                add(f"only{count}", tag, [prose("story", 120), f"Revision {n}"])
+                add(f"mixed{count}", tag, [prose("story", 120), f"Revision {n}"], footer)
+            for n in range(6):
+                add(f"mixed{count}", tag, [f"{prose(n, 60)} end{n}"], footer)
+    found = extract_main_text(table(rows, PAGES), pages_per_array=100).orderBy("page_id").collect()
+    assert [page.text for page in found] == expected
+
+
+def test_a_doubtful_block_goes_only_if_the_host_repeats_it(table):
+    def page(n: int) -> dict:
+        links = f"<h2><a href=#s>Part{n}</a></h2><p>{prose(n)}<p><a href=/print>Print</a>"
+        return {"page_id": n, "url": "//host.example/", "html": f"<article>{links}</article>"}
+
+    found = extract_main_text(table([page(n) for n in range(3)], PAGES)).orderBy("page_id")
+    assert [row.text for row in found.collect()] == [f"Part{n}\n{prose(n)}" for n in range(3)]
+
+
+def by_looking_at_every_window(pages: list[str]) -> list[str]:
+    """The texts of one host's distinct pages, by the rules of ``Template``."""
+    blocks = [page_blocks(html) for html in pages]
+    streams = [
+        [
+            (token, number if ">" not in token else None, role)
+            for number, (tag, line, role) in enumerate(page)
+            for token in [f"{tag}>"] * (5 if role == DOUBTFUL else 1) + line.split()
+        ]
+        for page in blocks
+    ]
+
+    def windows(stream) -> list[tuple]:
+        return [tuple(token[0] for token in stream[n : n + 6]) for n in range(len(stream) - 5)]
+
+    def frequent(some) -> dict:
+        needed = max(2, min(len(some), math.ceil(0.3 * len(some) + math.sqrt(len(some)))))
+        counts = Counter(window for stream in some for window in set(windows(stream)))
+        return {window: count for window, count in counts.items() if count >= needed}
+
+    def sharing(stream, runs: dict) -> list[int]:
+        counts = [runs.get(window, 0) for window in windows(stream)]
+        around = (max(counts[max(n - 5, 0) : n + 1], default=0) for n in range(len(stream)))
+        return [count * (token[1] is not None) for token, count in zip(stream, around)]
+
+    def is_copy(stream, runs: dict) -> bool:
+        words = [(t[2], n > 0) for t, n in zip(stream, sharing(stream, runs)) if t[1] is not None]
+        marked = [repeated for role, repeated in words if role == ARTICLE]
+        shown = [repeated for role, repeated in words if role != FURNITURE]
+        return sum(marked) > 0.5 * len(marked) if marked else sum(shown) > 0.85 * len(shown)
+
+    of_all = frequent(streams)
+    of_originals = frequent([stream for stream in streams if not is_copy(stream, of_all)])
+    template = {window: count for window, count in of_originals.items() if window in of_all}
+
+    def text(stream) -> str:
+        least = math.inf if is_copy(stream, template) else 5
+        counts = zip(stream, sharing(stream, template))
+        repeated = [count >= (least if token[2] == ARTICLE else 1) for token, count in counts]
+        runs = [list(run) for _, run in groupby(repeated)]
+        cut = [flag and len(run) >= 6 for run in runs for flag in run]
+        lines = []
+        for number, group in groupby(zip(stream, repeated, cut), key=lambda word: word[0][1]):
+            words, flags, cuts = zip(*group)
+            if number is not None and words[0][2] != FURNITURE and sum(flags) < 0.6 * len(words):
+                lines.append(" ".join(word[0] for word, gone in zip(words, cuts) if not gone))
+        return "\n".join(lines)
+
+    return [text(stream) for stream in streams]
+
+
+def test_random_hosts_match_looking_at_every_window(table):
+    chance, rows, expected = random.Random(8), [], []
+    shapes = ["<p>{}</p>", "<div>{} {}</div>", "<nav>{}</nav>", "<p class=a-share>{}</p>"]
+    for host in range(30):
+        stock = [(prose(f"{host} {n}", chance.randrange(2, 30)), chance.random()) for n in range(6)]
+        pages = []
+        for n in range(chance.randrange(1, 25)):
+            parts = [f"<p>p{n} {prose(chance.random(), chance.choice([0, 20, 90]))}</p>"]
+            for place, (passage, share) in enumerate(stock):
+                if chance.random() < share:
+                    parts.append(shapes[place % 4].format(passage, prose(chance.random(), 9)))
+            pages.append(("<article>" if host % 2 else "") + "".join(parts))
+        expected += by_looking_at_every_window(pages)
+        rows += [{"url": f"//host{host}/", "html": html} for html in pages]
+    numbered = table([row | {"page_id": n} for n, row in enumerate(rows)], PAGES)
+    found = extract_main_text(numbered, pages_per_array=7).orderBy("page_id").collect()
+    assert [page.text for page in found] == expected
+    assert sum(page.n_template_words > 0 for page in found) > 100
+
+
 def test_no_pages(table):
     assert extract_main_text(table([], PAGES)).collect() == []
