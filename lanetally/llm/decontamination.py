@@ -3,17 +3,21 @@
 A *mask* such as ``1110010111`` picks words out of a run and ignores the others, and the hash of
 the picked words is a *seed*. A family of masks can be chosen so that, wherever a few words of a
 window are replaced, one mask fits between them (Kucherov, Noé and Roytberg, 2005). Equal seeds
-then find every such window, and the words around each hit are compared to confirm it.
+then find every such window, and the words around each hit are compared to confirm it. Where many
+items have one seed, the comparison itself is made by hash, so that no text meets all of them.
 """
 
+import json
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanetally.llm.membership import mark_possible, possibly_in
 from lanetally.llm.tasks import whole_text
+from lanetally.operators.rows import lookup, union_all, with_computed
 from lanetally.scratch import materialize
 
 # Scripts without spaces between words, as ranges because Java looks up script names slowly.
@@ -76,51 +80,52 @@ def benchmark_overlaps(
     each character, with its marks, is one. A row reaches from the first to the last confirmed
     window in which a text and an item keep in step. An item shorter than the window of ``family``
     must occur whole, with no more words replaced than ``short_family`` allows. One shorter than
-    both windows cannot be told from chance and matches nothing, like a null or empty text.
-    Repeated rows count once.
+    both windows is a *phrase*, which only ``flag_contaminated`` looks for. A null or empty text
+    matches nothing, and repeated rows count once.
+
+    This lists every pair, so give it the documents to be examined rather than a corpus.
     """
-    overlaps = _overlaps(documents, benchmark, family, short_family)
+    texts = documents.select(_document().alias("document"), _words())
+    windows = union_all(
+        _matching_windows(hits.join(items, "seed"), searched)
+        for searched, hits, items in _searches(texts, benchmark, family, short_family)
+    )
+    first, end = F.min("start"), F.max(F.col("start") + F.col("window"))
+    in_step = windows.groupBy("document", "item_id", "step")
+    overlaps = in_step.agg(first.alias("first_word"), (end - first).alias("n_words"))
     return overlaps.select("document.doc_id", "item_id", "first_word", "n_words")
 
 
 def flag_contaminated(
-    documents: DataFrame,
-    benchmark: DataFrame,
-    family: SeedFamily = SeedFamily(),
-    short_family: SeedFamily = SHORT_ITEMS,
+    documents: DataFrame, benchmark: DataFrame, family: SeedFamily = SeedFamily(), **options
 ) -> DataFrame:
-    """``doc_id, contaminated, n_items, overlap_words, item_id`` for every row.
+    """``doc_id, contaminated, overlap_words, item_id, phrase_id`` for every row.
 
-    The last two describe the longest of the ``benchmark_overlaps``, the smallest item on a tie;
-    they are 0 and null for a clean text. Rows with a null or shared id are judged by their texts.
+    ``overlap_words`` counts the words in the windows that ``benchmark_overlaps`` confirms, and
+    ``item_id`` is the smallest item with one. ``phrase_id`` is the smallest phrase that occurs
+    whole and unchanged. That may be chance, so it contaminates only if it has ``min_words`` (5) or
+    is the whole text. The work is linear even if all items and texts share an instruction.
+
+    A null or empty text is clean, and a long one is searched whole. Rows with a null or shared id
+    are judged by their texts. Other columns are ignored, and an empty table gives no rows.
     """
-    longest = F.min_by("item_id", F.struct(-F.col("n_words"), "item_id"))
-    found = (
-        _overlaps(documents, benchmark, family, short_family)
-        .groupBy("document", "item_id")
-        .agg(F.max("n_words").alias("n_words"))
-        .groupBy("document")
-        .agg(F.count("*").alias("n"), F.max("n_words").alias("n_words"), longest.alias("item_id"))
-    )
     rows = documents.select(_document().alias("document"))
-    return rows.join(materialize(found), "document", "left").select(
+    found = materialize(_findings(documents, benchmark, family, **options))
+    return rows.join(found, "document", "left").select(
         "document.doc_id",
-        F.col("n").isNotNull().alias("contaminated"),
-        F.zeroifnull("n").alias("n_items"),
-        F.zeroifnull("n_words").cast("long").alias("overlap_words"),
+        F.col("contaminated").eqNullSafe(True).alias("contaminated"),
+        F.zeroifnull("overlap_words").alias("overlap_words"),
         "item_id",
+        "phrase_id",
     )
 
 
 def drop_contaminated(
-    documents: DataFrame,
-    benchmark: DataFrame,
-    family: SeedFamily = SeedFamily(),
-    short_family: SeedFamily = SHORT_ITEMS,
+    documents: DataFrame, benchmark: DataFrame, family: SeedFamily = SeedFamily(), **options
 ) -> DataFrame:
-    """The rows without ``benchmark_overlaps``. Only rows that may have to go are shuffled."""
-    overlaps = _overlaps(documents, benchmark, family, short_family)
-    found = materialize(overlaps.select("document").distinct())
+    """The rows that ``flag_contaminated`` clears. Only rows that may have to go are shuffled."""
+    found = _findings(documents, benchmark, family, **options).where("contaminated")
+    found = materialize(found.select("document"))
     rows = documents.select(_document().alias("document"), F.struct("*").alias("row"))
     rows = mark_possible(rows, "document", found, "suspect")
     cleared = rows.where("suspect").join(found, "document", "left_anti")
@@ -132,20 +137,53 @@ def _document() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
 
 
-def _overlaps(
-    documents: DataFrame, benchmark: DataFrame, family: SeedFamily, short_family: SeedFamily
+def _findings(
+    documents: DataFrame,
+    benchmark: DataFrame,
+    family: SeedFamily,
+    short_family: SeedFamily = SHORT_ITEMS,
+    min_words: int = 5,
+    items_per_seed: int = 16,
 ) -> DataFrame:
+    """The columns of ``flag_contaminated`` for each ``document`` in which anything was found."""
     texts = documents.select(_document().alias("document"), _words())
+    windows = union_all(
+        _confirmed_windows(hits, items, searched, items_per_seed)
+        for searched, hits, items in _searches(texts, benchmark, family, short_family)
+    )
+    windows = windows.groupBy("document", "start").agg(
+        F.max(F.col("start") + F.col("window")).alias("end"), F.min("item_id").alias("item_id")
+    )
+    earlier = Window.partitionBy("document").orderBy("start")
+    covered = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    new_words = F.greatest(F.col("end") - F.greatest("start", covered), F.lit(0))
+    windows = windows.withColumns({"new_words": new_words, "contaminated": F.lit(True)})
+
+    items = benchmark.select("item_id", _words())
+    phrases = items.where(F.size("words").between(1, min(family.window, short_family.window) - 1))
+    found = union_all([windows, _phrases_in(texts, phrases, min_words)]).groupBy("document")
+    return found.agg(
+        F.bool_or("contaminated").alias("contaminated"),
+        F.sum("new_words").alias("overlap_words"),
+        *(F.min(name).alias(name) for name in ("item_id", "phrase_id")),
+    )
+
+
+def _searches(
+    texts: DataFrame, benchmark: DataFrame, family: SeedFamily, short_family: SeedFamily
+) -> Iterator[tuple[SeedFamily, DataFrame, DataFrame]]:
+    """Each family that is needed, with the hits in the texts and the seeds of its items."""
     items, n_words = benchmark.select("item_id", _words()), F.size("words")
-    found = _search(texts, items.where(n_words >= family.window), family, family.window)
+    yield family, *_search(texts, items.where(n_words >= family.window), family, family.window)
     short_items = items.where(n_words.between(short_family.window, family.window - 1))
-    if short_items.isEmpty():
-        return found
-    return found.union(_search(texts, short_items, short_family, family.window - 1))
+    if not short_items.isEmpty():
+        yield short_family, *_search(texts, short_items, short_family, family.window - 1)
 
 
-def _search(texts: DataFrame, items: DataFrame, family: SeedFamily, width: int) -> DataFrame:
-    """The overlaps that ``family`` finds, confirmed on ``width`` words or a whole shorter item."""
+def _search(
+    texts: DataFrame, items: DataFrame, family: SeedFamily, width: int
+) -> tuple[DataFrame, DataFrame]:
+    """Seeds with their contexts, for windows of ``width`` words or a whole shorter item."""
     items = _seeds(_cores(items.distinct(), family), family)
     window = F.least(F.size("words"), F.lit(width)).alias("window")
     context = _context("item", family, width)
@@ -154,13 +192,77 @@ def _search(texts: DataFrame, items: DataFrame, family: SeedFamily, width: int)
     # One filter spares most places their seeds, and another stops nearly all others in the task.
     seeds = _seeds(possibly_in(_cores(texts, family), "core", items), family)
     context = _context("text", family, width)
-    hits = possibly_in(seeds, "seed", items).select("seed", "document", *context)
-    # Adaptive execution splits the hits of a much-copied passage; salting would copy every item.
-    hits = hits.join(items, "seed")
+    return possibly_in(seeds, "seed", items).select("seed", "document", *context), items
 
-    first, end = F.min("start"), F.max(F.col("start") + F.col("window"))
-    in_step = _matching_windows(hits, family).groupBy("document", "item_id", "step")
-    return in_step.agg(first.alias("first_word"), (end - first).alias("n_words"))
+
+def _confirmed_windows(
+    hits: DataFrame, items: DataFrame, family: SeedFamily, items_per_seed: int
+) -> DataFrame:
+    """``document, start, window, item_id``: every window that matches, with at least its smallest
+    item. A hit is compared with each item of its seed unless those are many."""
+    common = items.groupBy("seed", "window").count().where(F.col("count") > items_per_seed)
+    common = materialize(common.drop("count"))
+    (width,) = common.agg(F.max("window")).first()
+    if width is None:
+        # Adaptive execution splits the hits of a much-copied passage; salts would copy every item.
+        return _matching_windows(hits.join(items, "seed"), family)
+
+    hits = materialize(hits)
+    compared = hits.join(items.join(common, common.columns, "left_anti"), "seed")
+    theirs = _windows_around(items.join(common, common.columns), "item").groupBy("words")
+    theirs = _blanked(theirs.agg(F.min("item_id").alias("item_id")), family, width)
+    theirs = materialize(theirs.groupBy("blanked").agg(F.min("item_id").alias("item_id")))
+    ours = _windows_around(lookup(hits, common, ["seed"], ["document"], "inner"), "text")
+    ours = _blanked(ours.select("document", "start", "window", "words").distinct(), family, width)
+    looked_up = lookup(ours.drop("words"), theirs, ["blanked"], ["document"], "inner")
+    return union_all([_matching_windows(compared, family), looked_up])
+
+
+def _windows_around(seeds: DataFrame, side: str) -> DataFrame:
+    """The ``start`` and the ``words`` of every window in a seed's context."""
+    context, shift = F.col(f"{side}_words"), F.col("shift")
+    spare = F.size(context) - F.col("window")
+    windows = seeds.withColumn("shift", F.explode(F.when(spare >= 0, F.sequence(F.lit(0), spare))))
+    start = F.col(f"{side}_place") - F.col(f"{side}_lead") + shift
+    return windows.withColumns({"start": start, "words": F.slice(context, shift + 1, "window")})
+
+
+def _blanked(windows: DataFrame, family: SeedFamily, width: int) -> DataFrame:
+    """A row for every way to leave out as many words as may be replaced, with a hash of the rest.
+
+    Two windows match if and only if they have one of these in common.
+    """
+    hashes = F.transform("words", lambda word, place: F.xxhash64(place, word))
+    windows = with_computed(windows, "hashes", hashes)
+    whole = F.aggregate("hashes", F.xxhash64(F.size("hashes")), lambda a, b: a.bitwiseXOR(b))
+    choices = json.dumps(list(combinations(range(width), family.substitutions)))
+    windows = with_computed(windows, "blanked", whole).withColumn(
+        "left_out", F.explode(F.from_json(F.lit(choices), "array<array<int>>"))
+    )
+    rest = F.col("blanked")
+    for number in range(family.substitutions):
+        rest = rest.bitwiseXOR(F.get("hashes", F.col("left_out")[number]))
+    return windows.withColumn("blanked", rest).dropna(subset="blanked").drop("hashes", "left_out")
+
+
+def _phrases_in(texts: DataFrame, phrases: DataFrame, min_words: int) -> DataFrame:
+    """``document, phrase_id, contaminated`` wherever a text has a phrase word for word."""
+    lengths = [length for (length,) in phrases.select(F.size("words")).distinct().collect()]
+    phrases = phrases.groupBy(F.col("words").alias("run")).agg(F.min("item_id").alias("phrase_id"))
+    if not lengths:
+        return phrases.select("phrase_id").limit(0)
+    phrases = materialize(phrases)
+
+    n_words, length = F.size("words"), F.col("length")
+    places = texts.select("*", F.posexplode("words").alias("place", "word"))
+    places = possibly_in(places, "word", phrases.select(F.col("run")[0].alias("word")))
+    runs = places.withColumn("length", F.explode(F.lit(lengths)))
+    runs = runs.where(F.col("place") + length <= n_words).select(
+        "document",
+        F.slice("words", F.col("place") + 1, length).alias("run"),
+        ((length >= min_words) | (length == n_words)).alias("contaminated"),
+    )
+    return lookup(possibly_in(runs, "run", phrases), phrases, ["run"], ["document"], "inner")
 
 
 def _words() -> Column:

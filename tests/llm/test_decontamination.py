@@ -8,6 +8,7 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
+from lanetally.llm import decontamination
 from lanetally.llm.decontamination import (
     SeedFamily,
     benchmark_overlaps,
@@ -25,13 +26,22 @@ def item_rows() -> list[dict]:
     return rows + rows[:2] + [{"item_id": 8, "text": None}, {"item_id": 9, "text": ""}]
 
 
-def leaks(text: str, item: list[str]) -> bool:
+def leaked_words(text: str, item: list[str]) -> set[int]:
     ours, window = re.findall(r"\w+", text.lower()), min(13, len(item))
-    return window >= 7 and any(
-        sum(ours[a + n] != item[b + n] for n in range(window)) <= (2 if window == 13 else 1)
+    return {
+        a + n
         for a in range(len(ours) - window + 1)
         for b in range(len(item) - window + 1)
-    )
+        if window >= 7
+        and sum(ours[a + n] != item[b + n] for n in range(window)) <= (2 if window == 13 else 1)
+        for n in range(window)
+    }
+
+
+def by_sliding(row: dict, items: list[list[str]]) -> tuple:
+    leaks = {n: found for n, item in enumerate(items) if (found := leaked_words(row["text"], item))}
+    contaminated = bool(leaks) or re.findall(r"\w+", row["text"].lower()) in items
+    return row["doc_id"], contaminated, len(set().union(*leaks.values())), min(leaks, default=None)
 
 
 def replaced(item: list[str], places) -> str:
@@ -48,11 +58,52 @@ def test_every_window_within_two_substitutions_is_found_and_no_other(table, many
     rows = [document(n, text.title()) for n, text in enumerate(texts)]
     rows += [document(None, " ".join(ITEMS[1])), rows[0], document(0, "clean under the same id")]
 
-    expected = Counter((row["doc_id"], sum(leaks(row["text"], i) for i in ITEMS)) for row in rows)
-    expected.update((row["doc_id"], 0) for row in ODD_DOCUMENTS)
-    found = flag_contaminated(table(rows + ODD_DOCUMENTS), table(item_rows(), BENCHMARK)).collect()
-    assert Counter((row.doc_id, row.n_items) for row in found) == expected
-    assert all(row.contaminated == (row.n_items > 0) == (row.overlap_words > 0) for row in found)
+    documents, benchmark = table(rows + ODD_DOCUMENTS), table(item_rows(), BENCHMARK)
+    expected = Counter(by_sliding(row, ITEMS) for row in rows)
+    expected.update((row["doc_id"], False, 0, None) for row in ODD_DOCUMENTS)
+    for items_per_seed in (16, 0):
+        found = flag_contaminated(documents, benchmark, items_per_seed=items_per_seed)
+        assert Counter(row[:4] for row in found.collect()) == expected
+
+    pairs = ((row, n) for row in rows for n in range(len(ITEMS)))
+    leaks = {(row["doc_id"], n) for row, n in pairs if leaked_words(row["text"], ITEMS[n])}
+    assert {row[:2] for row in benchmark_overlaps(documents, benchmark).collect()} == leaks
+
+
+def test_no_text_is_compared_with_all_items_that_share_an_instruction(table, monkeypatch):
+    instruction = words("instruction", 16, "bb")
+    items = [[*instruction, f"q{n}", *words(n, 15, "bb")] for n in range(120)]
+    texts = [[*words(n, n % 3), *instruction[n % 9 :], *words(-n, 5)] for n in range(100)]
+    texts += [items[n][n % 12 : 19 + n % 5] for n in range(60, 100)]
+    rows = [document(n, " ".join(text)) for n, text in enumerate(texts)]
+    n_compared, compare = [], decontamination._matching_windows
+
+    def counted(hits, family):
+        n_compared.append(hits.count())
+        return compare(hits, family)
+
+    monkeypatch.setattr(decontamination, "_matching_windows", counted)
+    benchmark = [{"item_id": n, "text": " ".join(item)} for n, item in enumerate(items)]
+    found = flag_contaminated(table(rows), table(benchmark, BENCHMARK)).collect()
+    assert sorted(row[:4] for row in found) == [by_sliding(row, items) for row in rows]
+    assert sum(n_compared) < 10 * len(rows)
+
+
+def test_phrases_are_found_word_for_word_and_reported_apart(table):
+    phrases = ["Who painted the chapel's ceiling?", "Yes", "red green blue", "YES!"]
+    texts = {
+        "Quiz: who painted the chapel's ceiling, and when?": (True, 0),
+        "Who painted the chapel's floor?": (False, None),
+        "Well, yes: red, green, blue.": (False, 1),
+        "Red green blue": (True, 2),
+        "red green": (False, None),
+    }
+    documents = table([document(n, text) for n, text in enumerate(texts)] + ODD_DOCUMENTS[:3])
+    benchmark = table([{"item_id": n, "text": t} for n, t in enumerate(phrases)], BENCHMARK)
+    found = sorted(flag_contaminated(documents, benchmark).collect())
+    assert [(row.contaminated, row.phrase_id) for row in found[:5]] == list(texts.values())
+    kept = sorted(row.doc_id for row in drop_contaminated(documents, benchmark).collect())
+    assert kept == [1, 2, 4, 9001, 9002, 9003]
 
 
 def test_overlaps_are_located_even_at_the_end_of_a_very_long_text(table):
@@ -102,9 +153,10 @@ def test_masks_without_a_common_place_find_the_same(table):
     assert sorted(row.doc_id for row in found.collect() if row.contaminated) == list(range(13))
 
 
-def test_an_empty_benchmark_contaminates_nothing(table):
+def test_either_table_may_be_empty(table):
     found = flag_contaminated(table([document(1, prose(1))]), table([], BENCHMARK))
-    assert [tuple(row) for row in found.collect()] == [(1, False, 0, 0, None)]
+    assert [tuple(row) for row in found.collect()] == [(1, False, 0, None, None)]
+    assert flag_contaminated(table([]), table(item_rows(), BENCHMARK)).collect() == []
 
 
 def test_masks_that_could_miss_a_window_are_refused():
