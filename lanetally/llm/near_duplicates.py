@@ -5,7 +5,8 @@
    crowded roots a document visits only its deepest regions, which is enough to join a large
    group of copies without comparing all of its pairs.
 3. Wherever a root still holds several groups, those are compared with each other, in blocks.
-   So no two documents that share a root and are similar end up apart.
+   So no two documents that share a root and are similar end up apart. A crowd that would take
+   many blocks is first divided by its rare shingles, which parts no similar pair.
 """
 
 from fractions import Fraction
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from lanetally.llm.clusters import linked_groups, smallest_connected
 from lanetally.llm.forest import Forest
 from lanetally.llm.membership import mark_possible, possibly_in
+from lanetally.llm.prefixes import DOCUMENT_WEIGHT, divide_crowds
 from lanetally.llm.shingles import shared_counts, shingle_sets, signatures
 from lanetally.llm.tasks import by_size, text_function, whole_text
 from lanetally.llm.texts import list_values, starts_run
@@ -28,8 +30,6 @@ from lanetally.scratch import materialize
 
 _DEEPEST_REGIONS = 2
 _SHINGLES_PER_TALLY = 1 << 20
-# A document weighs this much more than its shingles, which bounds the documents in a block.
-_DOCUMENT_WEIGHT = 512
 
 
 def near_duplicate_groups(
@@ -43,12 +43,13 @@ def near_duplicate_groups(
 
     Documents are linked if the Jaccard similarity of their sets of ``shingle_words`` words is at
     least ``similarity``. ``component_id`` is the smallest id that links lead to, and that document
-    is ``kept``. A task compares two blocks of about ``block_shingles`` at a time. Work is linear
-    except among documents that share a root and most of their shingles and yet are not linked.
+    is ``kept``. A task compares two blocks of about ``block_shingles`` at a time. Work is about
+    linear, except in a crowd of unlinked documents that even their rarest shingles do not part.
 
     A null or wordless text is linked with nothing. Repeated rows get the same answer. A row with
     a null id joins a document with the very same set if there is one, and otherwise is kept with
-    a null component. Different texts under one id may have their links pooled.
+    a null component. Different texts under one id may have their links pooled. A long text is
+    compared whole, other columns are ignored, and an empty table gives no rows.
     """
     if not 0 < similarity <= 1 or shingle_words < 1:
         raise ValueError("The similarity must be in (0, 1] and a shingle must have words")
@@ -67,8 +68,9 @@ def near_duplicate_groups(
     sets = materialize(wanted.select("doc_id", to_set("text").alias("shingles")))
 
     confirm = partial(_confirmed_links, sets, least, block_shingles)
-    groups = linked_groups(confirm(_nearest_pools(regions)))
+    groups = linked_groups(confirm(materialize(_nearest_pools(regions))))
     unsettled = _able_to_link(materialize(_unsettled_pools(regions, groups)), sets, least)
+    unsettled = divide_crowds(unsettled, sets, least, block_shingles)
     groups = linked_groups(confirm(unsettled).union(groups.select("node", "component")))
     return _verdicts(signed, groups)
 
@@ -121,6 +123,7 @@ def _nearest_pools(regions: DataFrame) -> DataFrame:
         visits.withColumn("place", F.dense_rank().over(deepest_first))
         .where(F.col("needed") | (F.col("place") <= _DEEPEST_REGIONS))
         .select("pool", "doc_id", "n_shingles", F.col("doc_id").alias("component"))
+        .withColumn("inside", F.col("component") == F.col("pool"))
     )
 
 
@@ -140,7 +143,8 @@ def _unsettled_pools(regions: DataFrame, groups: DataFrame) -> DataFrame:
         .where(F.col("pool").isNotNull())
     )
     members = lookup(members, materialize(pools), ["root"], spread_by=["doc_id"], how="inner")
-    return members.select("pool", "doc_id", "n_shingles", "component").distinct()
+    inside = (F.col("component") == F.col("pool")).alias("inside")
+    return members.select("pool", "doc_id", "n_shingles", "component", inside).distinct()
 
 
 def _able_to_link(members: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
@@ -188,13 +192,12 @@ def _confirmed_links(
     """Links ``(a, b)`` that join the groups which have similar members in one pool.
 
     A pool is cut into blocks, and every two blocks meet in a task, except two of the group that
-    the pool is named after. So a large group is never compared with itself.
+    is ``inside``. So a large group is never compared with itself.
     """
-    members = materialize(members)
-    inside = F.col("component") == F.col("pool")
+    inside = F.col("inside")
 
     def blocks_for(chosen: Column) -> Column:
-        weight = F.sum(F.when(chosen, F.col("n_shingles") + _DOCUMENT_WEIGHT))
+        weight = F.sum(F.when(chosen, F.col("n_shingles") + DOCUMENT_WEIGHT))
         return F.ceil(weight / block_shingles)
 
     layout = members.groupBy("pool").agg(

@@ -1,7 +1,9 @@
 """Near-duplicate groups, against comparing every pair."""
 
+import math
 import random
 from collections import Counter
+from fractions import Fraction
 from itertools import combinations
 
 import duckdb
@@ -13,6 +15,7 @@ from lanetally.llm.clusters import linked_groups
 from lanetally.llm.duckdb_sql import NEAR_DUPLICATE_GROUPS
 from lanetally.llm.forest import Forest
 from lanetally.llm.near_duplicates import near_duplicate_groups
+from lanetally.llm.prefixes import divide_crowds
 from lanetally.llm.shingles import shared_counts, shingle_sets, signatures
 from tests.llm.corpus import ODD_DOCUMENTS, document, prose, split_words, words
 
@@ -55,6 +58,51 @@ def test_groups_match_every_pair_in_crowds_chains_and_odd_rows(table, many_parti
     assert Counter(map(tuple, found.collect())) == by_every_pair(rows)
 
 
+def form_letters(count: int, n_values: int, n_slots: int = 10) -> list[str]:
+    """One form of 20 words a slot, each slot filled with one of its values."""
+    chance, form = random.Random(2), [prose(f"form {slot}", 19) for slot in range(n_slots)]
+    letters = ((f"v{chance.randrange(n_values)} {part}" for part in form) for _ in range(count))
+    return [" ".join(["Dear reader,", *parts]) for parts in letters]
+
+
+def pools_of(spark, texts: list[str], block_shingles: int) -> list[set[int]]:
+    offsets, shingles = shingle_sets(pa.array(texts), 3)
+    ids, lists = np.arange(len(texts)), pa.ListArray.from_arrays(offsets, shingles.view(np.int64))
+    crowd = {"pool": ids * 0, "doc_id": ids, "n_shingles": np.diff(offsets), "component": ids}
+    members = spark.createDataFrame(pa.table(crowd | {"inside": ids == 0}))
+    sets = spark.createDataFrame(pa.table({"doc_id": ids, "shingles": lists}))
+    pools = divide_crowds(members, sets, Fraction(85, 100), block_shingles).groupBy("pool")
+    return [set(ids) for _, ids in pools.agg({"doc_id": "collect_list"}).collect()]
+
+
+def test_dividing_a_crowd_parts_no_similar_pair(spark, many_partitions):
+    texts = [f"{prose(n, n % 3)} {text}" for n, text in enumerate(form_letters(500, 9))]
+    sets, pools = [*map(shingles_of, texts)], pools_of(spark, texts, block_shingles=1500)
+    pairs = combinations(enumerate(sets), 2)
+    similar = [{m, n} for (m, a), (n, b) in pairs if 100 * len(a & b) >= 85 * len(a | b)]
+    assert len(similar) > 50 and max(map(len, pools)) < len(texts) / 9
+    assert all(any(pair <= pool for pool in pools) for pair in similar)
+
+
+def test_twice_the_form_letters_are_twice_the_work(spark):
+    def sets_sent(count: int) -> int:
+        pools = pools_of(spark, form_letters(count, 40), block_shingles=200_000)
+        return sum(len(pool) * math.ceil(len(pool) * 710 / 200_000) for pool in pools)
+
+    fewer, more = sets_sent(3000), sets_sent(6000)
+    assert more < 2.1 * fewer and more < 8 * 6000
+
+
+def test_form_letters_match_every_pair(table):
+    rows = [document(n, text) for n, text in enumerate(form_letters(400, 10))]
+    found = near_duplicate_groups(table(rows), 3, 0.85, block_shingles=7000)
+    assert Counter(map(tuple, found.collect())) == by_every_pair(rows)
+
+
+def test_no_documents_have_no_groups(table):
+    assert near_duplicate_groups(table([])).collect() == []
+
+
 def test_the_generated_corpus_matches_its_sql(spark, season_dir):
     database = duckdb.connect()
     database.read_parquet(f"{season_dir}/documents.parquet").create_view("documents")
