@@ -7,10 +7,12 @@ across words, so that sum is a product over words and each distinct word is work
 
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,9 +23,11 @@ from lanetally.llm.texts import Words, text_bytes, texts_from
 from lanetally.scratch import materialize
 
 UNDETERMINED = "und"
+# This bounds the model that is broadcast: 8 bytes for each piece and language.
 MAX_LANGUAGES = 500
 
 _SMOOTHING = 0.05
+_FORWARD_CELLS = 1 << 24
 _ASCII_LETTERS_ONLY = bytes(
     byte if byte >= 0x80 or chr(byte).isalpha() else ord(" ") for byte in range(256)
 ).lower()
@@ -54,7 +58,8 @@ def fit_language_model(
     ship_package(documents.sparkSession)
     labelled = documents.select(F.col("lang").cast("string"), whole_text().alias("text"))
     labelled = labelled.where((F.col("lang") != UNDETERMINED) & (F.col("text") != ""))
-    sizes = dict(labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1))
+    distinct_texts = F.approx_count_distinct(F.xxhash64("text"))
+    sizes = dict(labelled.groupBy("lang").agg(distinct_texts).take(MAX_LANGUAGES + 1))
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
 
@@ -68,8 +73,10 @@ def fit_language_model(
     counts = materialize(counts.groupBy("lang", "word").agg(F.sum("n").alias("n")))
 
     for _ in range(iterations):
-        expected = counts.mapInArrow(partial(_expect, model), "piece long, lang long, n double")
+        sent = documents.sparkSession.sparkContext.broadcast(model)
+        expected = counts.mapInArrow(partial(_expect, sent), "piece long, lang long, n double")
         totals = expected.groupBy("piece", "lang").agg(F.sum("n").alias("n")).toArrow()
+        sent.unpersist()
         uses = np.zeros_like(model.log_probabilities)
         uses[totals["piece"].to_numpy(), totals["lang"].to_numpy()] = totals["n"].to_numpy()
         model = _model(source, model.languages, uses)
@@ -82,11 +89,12 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     ``score`` is the posterior of the likeliest language, the first in alphabetical order on a tie.
     Its rivals are the other languages and one in which all pieces are equally likely, so a script
     that was never learned scores near 0. A text that is null or has no letter is ``und`` with a
-    score of 0, as is every text if the model knows no language.
+    score of 0, as is every text if the model knows no language. Every row is scored on its own and
+    whole, in memory that does not grow with the number of languages. An empty table stays empty.
     """
-    returns = "lang_pred string, score double"
-    predicted = text_function(documents.sparkSession, partial(_predict, model), returns)
-    predicted = predicted(whole_text())
+    spark = documents.sparkSession
+    predict = partial(_predict, spark.sparkContext.broadcast(model))
+    predicted = text_function(spark, predict, "lang_pred string, score double")(whole_text())
     return documents.withColumns({name: predicted[name] for name in ("lang_pred", "score")})
 
 
@@ -132,8 +140,9 @@ def _count_words(batches):
         yield pa.record_batch(columns, ["lang", "word", "n"]).filter(counts > 0)
 
 
-def _expect(model: LanguageModel, batches):
-    uses = np.zeros_like(model.log_probabilities)
+def _expect(sent: Broadcast, batches):
+    model = sent.value
+    uses = np.zeros(model.log_probabilities.shape, order="F")
     for language, rows in _by_language(batches, "word"):
         column, counts = model.languages.index(language), rows["n"].to_numpy()
         lattice = Lattice(vocabulary_of(model.vocabulary), rows["word"])
@@ -142,16 +151,26 @@ def _expect(model: LanguageModel, batches):
     yield pa.record_batch({"piece": pieces, "lang": columns, "n": uses[pieces, columns]})
 
 
-def _predict(model: LanguageModel, texts: pa.Array) -> pa.Array:
-    n_pieces, n_languages = model.log_probabilities.shape
+def text_likelihoods(model: LanguageModel, texts: pa.Array) -> np.ndarray:
+    """Each text's log likelihood in each language, and last with all pieces equally likely.
+
+    The forward sums take a number per byte and language, so languages are taken a few at a time.
+    """
+    words, spellings = _words(texts)
+    lattice, table = Lattice(vocabulary_of(model.vocabulary), spellings), model.log_probabilities
+    columns = [*table.T, np.full(len(table), -np.log(len(table)))]
+    at_once = max(1, _FORWARD_CELLS // (spellings.nbytes + len(words.ids) + 1))
+    rivals = (np.stack(some, axis=1, dtype=np.float32) for some in batched(columns, at_once))
+    return np.hstack([words.total(lattice.log_likelihoods(some)) for some in rivals])
+
+
+def _predict(sent: Broadcast, texts: pa.Array) -> pa.Array:
+    model = sent.value
+    n_languages = len(model.languages)
     best, scores = np.full(len(texts), n_languages), np.zeros(len(texts))
     if n_languages:
-        uniform = np.full((n_pieces, 1), -np.log(n_pieces))
-        rivals = np.hstack([model.log_probabilities, uniform], dtype=np.float32)
-        words, spellings = _words(texts)
-        lattice = Lattice(vocabulary_of(model.vocabulary), spellings)
         lettered = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
-        likelihoods = words.total(lattice.log_likelihoods(rivals))[lettered]
+        likelihoods = text_likelihoods(model, texts)[lettered]
         learned = likelihoods[:, :n_languages]
         best[lettered] = learned.argmax(axis=1)
         scores[lettered] = np.exp(learned.max(axis=1) - np.logaddexp.reduce(likelihoods, axis=1))

@@ -1,12 +1,21 @@
 """Language identification: sums against listing every segmentation, and held-out accuracy."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from lanetally.llm import queries
-from lanetally.llm.language import fit_language_model, identify_language, keep_identified
-from lanetally.llm.lattice import Lattice, Vocabulary
+from lanetally.llm.encoding import TokenizerFile
+from lanetally.llm.language import (
+    LanguageModel,
+    fit_language_model,
+    identify_language,
+    keep_identified,
+    text_likelihoods,
+)
+from lanetally.llm.lattice import Lattice, Vocabulary, vocabulary_of
 from tests.llm.corpus import ODD_DOCUMENTS, SYLLABLES, document, prose
 
 VOCABULARY = Vocabulary({piece.encode() for piece in (" a", "ab", "ba", "aba", " abab", "é", "bé")})
@@ -83,6 +92,62 @@ def test_unseen_texts_and_odd_rows_get_their_language(table, tokenizer_dir):
     assert found[None] == found[9005] == ("aa", 1) and found[2][1] == 0
 
 
+def test_copies_of_one_line_teach_no_more_than_the_line(spark, table, tokenizer_dir):
+    texts = table([document(n, prose(n)) for n in range(30)]).select("lang", "text")
+
+    def fitted(n_copies: int) -> np.ndarray:
+        copies = spark.range(n_copies).selectExpr("'aa' AS lang", "'kaki tota' AS text")
+        model = fit_language_model(texts.union(copies), queries.LANGUAGE_VOCABULARY, 50, 1)
+        return model.log_probabilities
+
+    once = fitted(1)
+    assert np.ptp(once) > 5 and np.allclose(fitted(200_000), once)
+
+
+def random_model(n_languages: int) -> LanguageModel:
+    source = TokenizerFile.read(queries.LANGUAGE_VOCABULARY)
+    shape = len(vocabulary_of(source).pieces), n_languages
+    logs = np.random.default_rng(0).normal(-np.log(shape[0]), 0.3, shape)
+    return LanguageModel(source, tuple(f"l{n:03}" for n in range(n_languages)), logs)
+
+
+def test_predictions_match_summing_over_every_segmentation(table, tokenizer_dir):
+    model = random_model(3)
+    model.log_probabilities[:, 2] = model.log_probabilities[:, 1]
+    pieces = vocabulary_of(model.vocabulary).pieces
+    rivals = np.exp(np.c_[model.log_probabilities, np.full(len(pieces), -np.log(len(pieces)))])
+    known = dict(zip(pieces, rivals))
+
+    def likelihood(word: bytes):
+        heads = (word[:end] for end in range(1, len(word) + 1) if word[:end] in known)
+        return sum(known[head] * likelihood(word[len(head) :]) for head in heads) if word else 1
+
+    texts = [prose(n, 3, lang) for n, lang in enumerate(["aa", "bb"] * 6)]
+    found = identify_language(table([document(n, t) for n, t in enumerate(texts)]), model)
+    found = found.orderBy("doc_id").collect()
+    for text, row in zip(texts, found, strict=True):
+        odds = np.prod([likelihood(f" {word}".encode()) for word in text.split()], axis=0)
+        assert row.lang_pred == model.languages[odds[:3].argmax()]
+        assert row.score == pytest.approx(odds[:3].max() / odds.sum(), abs=1e-4)
+    assert {row.lang_pred for row in found} == {"l000", "l001"}
+    assert identify_language(table([]), model).collect() == []
+
+
+def test_memory_does_not_grow_with_the_languages(tokenizer_dir, monkeypatch):
+    letters = np.random.default_rng(0).integers(0x4E00, 0x5200, 30_000)
+    texts, model = pa.array(["".join(map(chr, letters)), "kaki"]), random_model(96)
+
+    def scored(cells: int) -> tuple[np.ndarray, int]:
+        monkeypatch.setattr("lanetally.llm.language._FORWARD_CELLS", cells)
+        tracemalloc.start()
+        found, peak = text_likelihoods(model, texts), tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return found, peak
+
+    (at_once, large), (in_blocks, small) = scored(1 << 30), scored(1 << 20)
+    assert np.allclose(at_once, in_blocks) and small < large / 4
+
+
 def test_a_model_without_examples_knows_no_language(table, tokenizer_dir):
     documents = table([document(1, prose(1), None), document(2, "42", None)])
     model = fit_language_model(documents, queries.LANGUAGE_VOCABULARY)
