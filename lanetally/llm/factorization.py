@@ -5,7 +5,9 @@ All pairs then add up in linear time: sum over i < j of (v_i . v_j) x_i x_j is h
 |sum of v_i x_i|^2 minus the sum of |v_i x_i|^2.
 """
 
+import math
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 
@@ -39,13 +41,15 @@ class FactorizationMachine:
         targets: np.ndarray,
         n_features: int,
         rank: int = 8,
-        steps: int = 800,
+        epochs: int = 5,
+        min_steps: int = 800,
         batch_size: int = 64,
         learning_rate: float = 0.2,
         penalty: float = 1.0,
     ) -> "FactorizationMachine":
         """Minimise the log loss of ``targets`` in [0, 1] by Adagrad, with a ridge ``penalty``.
 
+        Every epoch visits every row once; few rows get more ``epochs``, to make ``min_steps``.
         The same rows in the same order give the same model. No rows give one that says 0.5.
         """
         random = np.random.default_rng(0)
@@ -53,8 +57,11 @@ class FactorizationMachine:
         model = cls(np.zeros(1), np.zeros(n_features, np.float32), factors.astype(np.float32))
         parameters = model.bias, model.weights, model.factors
         squares = [np.full_like(parameter, 0.01) for parameter in parameters]
-        for _ in range(steps if len(targets) else 0):
-            batch = random.integers(len(targets), size=batch_size)
+        if not (n_batches := math.ceil(len(targets) / batch_size)):
+            return model
+        epochs = max(epochs, math.ceil(min_steps / n_batches))
+        orders = (random.permutation(len(targets)) for _ in range(epochs))
+        for batch in chain.from_iterable(np.array_split(order, n_batches) for order in orders):
             gradients = model.gradients(rows.take(batch), targets[batch])
             for parameter, square, gradient in zip(parameters, squares, gradients):
                 gradient += penalty / len(targets) * parameter

@@ -13,6 +13,7 @@ from lanetally.llm.tasks import text_function, whole_text
 from lanetally.llm.text_statistics import measure
 from lanetally.llm.texts import Words, list_values, offsets_of, starts_run
 from lanetally.operators.rows import first_per_key
+from lanetally.scratch import materialize
 
 # Features are numbered: hashed words, then hashed metadata, then the knots of each statistic.
 _WORD_BITS = 15
@@ -22,6 +23,7 @@ _N_STATISTICS = 10
 _FIRST_METADATA = 1 << _WORD_BITS
 _FIRST_KNOT = _FIRST_METADATA + _METADATA_BUCKETS
 N_FEATURES = _FIRST_KNOT + _KNOTS * _N_STATISTICS
+_FEATURE_BYTES = 8
 
 
 @dataclass(frozen=True)
@@ -35,12 +37,13 @@ def fit_quality_model(
     labels: DataFrame,
     metadata: Sequence[str] = (),
     max_examples: int = 10_000,
+    max_bytes: int = 128 << 20,
 ) -> QualityModel:
     """Learn ``labels`` ``(doc_id, quality)``, 1 for good and 0 for bad, from whole texts.
 
     ``metadata`` names columns whose values are taken as categories. The model is fitted on the
-    features of the ``max_examples`` labelled ids with the smallest hashes, which bounds both the
-    broadcast and what is collected.
+    features of the ``max_examples`` labelled ids with the smallest hashes, or on as many of these
+    as fit in ``max_bytes``. That bounds both the broadcast and what is collected.
 
     Null ids and null labels teach nothing. An id counts once, with the mean of its labels, however
     often it repeats. Without any example the model scores everything 0.5.
@@ -60,7 +63,13 @@ def fit_quality_model(
     returns = "features array<int>, values array<float>"
     describe = text_function(documents.sparkSession, _feature_lists, returns)
     examples = chosen.select("doc_id", "target", describe("text", "meta").alias("row"))
-    examples = examples.select("doc_id", "target", "row.*").toArrow().sort_by("doc_id")
+    examples = materialize(examples.select("doc_id", "target", "row.*"))
+    lot = F.xxhash64("doc_id")
+    sizes = sorted(examples.select(lot, F.size("features") * _FEATURE_BYTES).collect())
+    n_fitting = np.searchsorted(np.cumsum([size for _, size in sizes]), max_bytes, side="right")
+    if n_fitting < len(sizes):
+        examples = examples.where(lot < sizes[n_fitting][0])
+    examples = examples.toArrow().sort_by("doc_id")
 
     offsets, features = list_values(examples["features"].combine_chunks())
     rows = SparseRows(offsets, features, list_values(examples["values"].combine_chunks())[1])
@@ -71,7 +80,8 @@ def fit_quality_model(
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``score``, the probability that the whole text is good, without a shuffle.
 
-    A null text is scored as an empty one, and null metadata as a category of its own.
+    A null text is scored as an empty one, and null metadata as a category of its own. Repeated rows
+    get the same score, a column ``score`` is replaced, and an empty table stays empty.
     """
 
     def probabilities(texts: pa.Array, metadata: pa.Array) -> pa.Array:

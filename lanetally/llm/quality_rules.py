@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lanetally.functions.text import mapped
 from lanetally.llm.quantiles import merge, quantiles, sketch
 from lanetally.llm.text_statistics import STATISTICS, text_statistics
 from lanetally.operators.rows import lookup
@@ -21,7 +22,8 @@ from lanetally.scratch import materialize
 class Rule:
     """A ratio of two text statistics that must not be far above, or also below, its peers'.
 
-    ``least_spread`` stands in for the interquartile range where nearly all peers are alike.
+    ``least_spread`` is the smallest width assumed where the quartiles measure none: they are equal,
+    or the lower one is 0 because the thing counted is rare.
     """
 
     name: str
@@ -58,23 +60,25 @@ def apply_quality_rules(
 
     The base test wants ``min_words`` and at most ``max_repeat_percent`` repeat words. A rule fails
     more than ``fence`` interquartile ranges outside the quartiles of the row's ``lang`` and
-    ``source``. With fewer than ``min_peers`` texts there, the merged sketches of the language
-    decide, and failing that those of the corpus. Texts are read once and never shuffled.
+    ``source``, even allowing for two standard errors of the count, which spares short texts. The
+    fences of n texts weigh n / ``min_peers``, up to 1; the rest goes to the merged sketches of the
+    language, and likewise on to those of the corpus. Texts are read once, whole, and not shuffled.
 
     A null or wordless text fails the base test and no rule. A null language or source is a value
-    like any other. Repeated rows each count as a peer, and a value on the fence passes.
+    like any other. Repeated rows each count as a peer, and a value on the fence passes. Other
+    columns are ignored, and an empty table gives no rows.
     """
     peers = F.struct(*(F.col(name).cast("string").alias(name) for name in ("lang", "source")))
     measured = documents.select(
         "doc_id", peers.alias("peers"), text_statistics(documents.sparkSession).alias("counts")
     )
     measured = materialize(measured.select("doc_id", "peers", "counts.*"))
-    quartiles = materialize(peer_quartiles(measured, rules, min_peers))
+    fences = materialize(peer_fences(measured, rules, fence, min_peers))
 
-    failed = F.array_compact(F.array(*(F.when(_beyond(rule, fence), rule.name) for rule in rules)))
+    failed = F.array_compact(F.array(*(F.when(_beyond(rule), rule.name) for rule in rules)))
     repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
     base_failed = (F.col("n_words") < min_words) | repetitive
-    return lookup(measured, quartiles, ["peers"], spread_by=["doc_id"]).select(
+    return lookup(measured, fences, ["peers"], spread_by=["doc_id"]).select(
         "doc_id",
         *STATISTICS,
         base_failed.alias("base_failed"),
@@ -83,8 +87,10 @@ def apply_quality_rules(
     )
 
 
-def peer_quartiles(measured: DataFrame, rules: Sequence[Rule], min_peers: int) -> DataFrame:
-    """Per ``peers``, a map ``quartiles`` from the name of a rule to its ``lower`` and ``upper``."""
+def peer_fences(
+    measured: DataFrame, rules: Sequence[Rule], fence: float, min_peers: int
+) -> DataFrame:
+    """Per ``peers``, a map ``fences`` from the name of a rule to its ``lower`` and ``upper``."""
     ratios = (F.struct(F.lit(rule.name).alias("rule"), rule.ratio.alias("ratio")) for rule in rules)
     values = measured.select("peers.*", F.inline(F.array(*ratios)))
     sketches = materialize(sketch(values, ["lang", "source", "rule"], F.col("ratio")))
@@ -93,25 +99,35 @@ def peer_quartiles(measured: DataFrame, rules: Sequence[Rule], min_peers: int) -
         {"peers": F.struct("lang", "source"), "language": F.struct("lang")}
     )
 
-    def level(name: str, least: int, *keys: str) -> DataFrame:
-        found = quantiles(merge(sketches, keys), keys, lower=0.25, upper=0.75)
-        trusted = F.when(F.col("count") >= least, F.struct("lower", "upper"))
-        return found.select(*keys, trusted.alias(name))
+    lower, upper = F.col("lower"), F.col("upper")
+    least = mapped(F.col("rule"), {rule.name: rule.least_spread for rule in rules})
+    reach = fence * F.greatest(upper - lower, F.when((lower == 0) | (lower == upper), least))
 
-    own = level("own", min_peers, "rule", "language", "peers")
-    of_language = level("of_language", min_peers, "rule", "language")
-    one_row_per_rule = F.broadcast(level("of_corpus", 0, "rule"))
-    chosen = F.struct("rule", F.coalesce("own", "of_language", "of_corpus"))
+    def level(name: str, *keys: str) -> DataFrame:
+        found = quantiles(merge(sketches, keys), keys, lower=0.25, upper=0.75)
+        weight = F.least(F.col("count") / min_peers, F.lit(1)).alias("weight")
+        fences = F.struct((lower - reach).alias("lower"), (upper + reach).alias("upper"), weight)
+        return found.select(*keys, fences.alias(name))
+
+    def blended(end: str) -> Column:
+        value = F.col("of_corpus")[end]
+        for nearer in map(F.col, ("of_language", "own")):
+            value = nearer["weight"] * nearer[end] + (1 - nearer["weight"]) * value
+        return value.alias(end)
+
+    own = level("own", "rule", "language", "peers")
+    of_language = level("of_language", "rule", "language")
+    one_row_per_rule = F.broadcast(level("of_corpus", "rule"))
+    entry = F.struct("rule", F.struct(blended("lower"), blended("upper")))
     return (
         lookup(own, of_language, ["rule", "language"], spread_by=["peers"])
         .join(one_row_per_rule, "rule")
         .groupBy("peers")
-        .agg(F.map_from_entries(F.collect_list(chosen)).alias("quartiles"))
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("fences"))
     )
 
 
-def _beyond(rule: Rule, fence: float) -> Column:
-    quartiles = F.col("quartiles")[rule.name]
-    reach = fence * F.greatest(quartiles["upper"] - quartiles["lower"], F.lit(rule.least_spread))
-    too_high = rule.ratio > quartiles["upper"] + reach
-    return too_high | (rule.ratio < quartiles["lower"] - reach) if rule.two_sided else too_high
+def _beyond(rule: Rule) -> Column:
+    fences, chance = F.col("fences")[rule.name], F.try_divide(2 * F.sqrt(rule.part), rule.whole)
+    too_high = rule.ratio - chance > fences["upper"]
+    return too_high | (rule.ratio + chance < fences["lower"]) if rule.two_sided else too_high

@@ -7,12 +7,13 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from lanetally.llm import queries
 from lanetally.llm.factorization import FactorizationMachine, SparseRows
-from lanetally.llm.quality_classifier import fit_quality_model, score_quality
-from lanetally.llm.quality_rules import apply_quality_rules
+from lanetally.llm.quality_classifier import _features, fit_quality_model, score_quality
+from lanetally.llm.quality_rules import RULES, apply_quality_rules
 from lanetally.llm.quantiles import RELATIVE_ERROR, merge, quantiles, sketch
 from lanetally.llm.text_statistics import measure
 from lanetally.llm.texts import Words
@@ -67,6 +68,31 @@ def test_limits_follow_the_peers_and_small_sources_borrow_their_languages(table,
     assert by_rule == {500: ["symbols"], 501: ["symbols"]}
 
 
+def test_verdicts_match_exact_quartiles_and_a_narrow_source_has_narrow_fences(table):
+    chance, rows, stars = random.Random(3), [], {}
+    sources = {"narrow": (90, 40, 2), "wide": (90, 40, 30), "few": (20, 9, 4)}
+    for source, (size, usual, spread) in sources.items():
+        odd = range(20, 200, 15) if size > 20 else range(50, 200, 30)
+        stars[source] = [usual + chance.randint(-spread, spread) for _ in range(size)] + list(odd)
+        for count in stars[source]:
+            text = prose(len(rows), 200).replace(" ", "* ", count)
+            rows.append(document(len(rows), text, source=source))
+
+    def upper_fence(counts: list[int]) -> float:
+        lower, upper = np.quantile(counts, [0.25, 0.75], method="inverted_cdf")
+        return upper + 3 * (upper - lower)
+
+    weights = {source: min(len(counts) / 50, 1) for source, counts in stars.items()}
+    of_all = upper_fence(sum(stars.values(), []))
+    fences = {s: w * upper_fence(stars[s]) + (1 - w) * of_all for s, w in weights.items()}
+    found = apply_quality_rules(table(rows), [RULES[1]]).orderBy("doc_id").collect()
+    for row, verdict in zip(rows, found, strict=True):
+        excess = (verdict.n_symbols - 2 * verdict.n_symbols**0.5) / fences[row["source"]] - 1
+        assert verdict.kept == (excess <= 0) or abs(excess) < 7 * RELATIVE_ERROR
+    at_110 = {row["source"]: one.kept for row, one in zip(rows, found) if one.n_symbols == 110}
+    assert at_110 == {"narrow": False, "wide": True, "few": False}
+
+
 def test_rules_on_no_documents(table):
     assert apply_quality_rules(table([])).collect() == []
 
@@ -93,6 +119,52 @@ def test_linear_time_scoring_equals_the_sum_over_all_pairs():
     assert found == pytest.approx(1 / (1 + np.exp([-0.3, -logit])))
 
 
+def test_gradients_equal_finite_differences():
+    chance, targets = np.random.default_rng(1), np.array([1.0, 0.25])
+    rows = SparseRows(np.array([0, 3, 5]), np.array([0, 2, 3, 2, 4]), chance.random(5))
+    machine = FactorizationMachine(*(chance.normal(size=shape) for shape in (1, 5, (5, 2))))
+
+    def loss() -> float:
+        found = machine.probabilities(rows)
+        return -np.mean(targets * np.log(found) + (1 - targets) * np.log(1 - found))
+
+    for parameter, gradient in zip(vars(machine).values(), machine.gradients(rows, targets)):
+        for place in np.ndindex(parameter.shape):
+            before = loss()
+            parameter[place] += 1e-7
+            assert (loss() - before) / 1e-7 == pytest.approx(gradient[place], abs=1e-5)
+
+
+def test_training_sees_every_row_however_many():
+    count = 60_000
+    rows = SparseRows(np.arange(count + 1), np.arange(count), np.ones(count))
+    fitted = FactorizationMachine.fit(rows, np.arange(count) % 2, count, 1, 1, 1, batch_size=640)
+    assert np.count_nonzero(fitted.weights) == count
+
+
+def test_scores_match_all_pairs_of_features_and_examples_keep_their_budget(table, monkeypatch):
+    rows = [document(n, prose(n, 10 + n % 2 * 30)) for n in range(60)]
+    labels = table([{"doc_id": n, "quality": n % 2} for n in range(60)], LABELS)
+    taught, fit = [], FactorizationMachine.fit
+    monkeypatch.setattr(
+        FactorizationMachine, "fit", lambda *given: taught.append(given[0]) or fit(*given, 8, 9, 9)
+    )
+    model = fit_quality_model(table(rows), labels, max_bytes=8000)
+    assert 7000 < taught[0].features.nbytes + taught[0].values.nbytes <= 8000
+
+    machine, scores = model.machine, score_quality(table(rows), model).orderBy("doc_id").collect()
+    for row in scores[:6]:
+        alone = _features(pa.array([row.text]), pa.array([[]], pa.list_(pa.int64())))
+        words = split_words(row.text)
+        buckets = Counter(xxhash.xxh3_64_intdigest(word.encode()) >> 49 for word in words)
+        features = dict(zip(alone.features.tolist(), alone.values.tolist()))
+        assert {n: features[n] ** 2 * len(words) for n in buckets} == pytest.approx(dict(buckets))
+        pairs = combinations((machine.factors[n] * value for n, value in features.items()), 2)
+        linear = machine.bias[0] + sum(machine.weights[n] * value for n, value in features.items())
+        logit = linear + sum(a @ b for a, b in pairs)
+        assert row.score == pytest.approx(1 / (1 + np.exp(-logit)), abs=1e-5)
+
+
 def test_an_interaction_of_structure_and_metadata_is_learned(table):
     """Capitals are good in one source and bad in the other, which no linear model can express."""
     texts = (prose(n).upper() if n % 2 else prose(n) for n in range(400))
