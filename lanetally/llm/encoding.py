@@ -28,7 +28,7 @@ MEMO_SEGMENT_BYTES = 48
 _SEGMENTS_PER_CALL = 2048
 
 # Every three of these in a row make the text on which a rule for cutting is tried.
-_TRIAL_PARTS = (*" \n\t\N{NO-BREAK SPACE}.,7é\N{COMBINING ACUTE ACCENT}語▁", "'s", "Word")
+_TRIAL_PARTS = (*" \n\t\N{NO-BREAK SPACE}.,7é\N{COMBINING ACUTE ACCENT}語。▁", "'s", "Word")
 
 
 def _byte_set(members) -> np.ndarray:
@@ -40,6 +40,9 @@ _LETTERS = _byte_set(string.ascii_letters.encode())
 _SOLID = _byte_set(chain(range(0x21, 0x7F), range(0xC3, 0xE1), range(0xE4, 0xF5)))
 # Last bytes of the space and of SentencePiece's stand-in for it.
 _SPACE_ENDS = _byte_set([ord(" "), "▁".encode()[-1]])
+# White space, and the common Han characters, as the numbers that their UTF-8 bytes make.
+_WHITE = [int.from_bytes(char.encode()) for char in map(chr, range(0x3001)) if char.isspace()]
+_FIRST_HAN, _LAST_HAN = (int.from_bytes(char.encode()) for char in "\u4e00\u9fa5")
 
 
 @dataclass(frozen=True)
@@ -64,12 +67,27 @@ def before_words(before: np.ndarray, here: np.ndarray, after: np.ndarray) -> np.
     return places[~_SPACE_ENDS[before[places]] & _SOLID[after[places]]]
 
 
-def around_words(before: np.ndarray, here: np.ndarray, after: np.ndarray) -> np.ndarray:
-    """Those of ``before_words``, and of the stops, commas and line ends that close a word."""
-    places = np.flatnonzero((here == ord(".")) | (here == ord(",")) | (here == ord("\n")))
-    ends_line = (here[places] == ord("\n")) & (before[places] == ord("."))
-    closing = places[_LETTERS[before[places]] | ends_line]
-    return np.concatenate([before_words(before, here, after), closing])
+def at_line_ends(before: np.ndarray, here: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """Those of ``before_words``, and of the line ends that follow anything but white space."""
+    places, tails = _with_tails(before, here == ord("\n"))
+    is_white = np.isin([tails & 0xFF, tails & 0xFFFF, tails], _WHITE).any(axis=0)
+    return np.concatenate([before_words(before, here, after), places[~is_white]])
+
+
+def in_any_script(before: np.ndarray, here: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """Those of ``at_line_ends``, and of the stops and commas after an ASCII or a Han letter."""
+    closing = np.flatnonzero((here == ord(".")) | (here == ord(",")))
+    closing = closing[_LETTERS[before[closing]]]
+    places, tails = _with_tails(before, here[:-1] == 0xE3)
+    is_stop = (after[places] == 0x80) & np.isin(after[places + 1], (0x81, 0x82))
+    han = places[is_stop & (_FIRST_HAN <= tails) & (tails <= _LAST_HAN)]
+    return np.concatenate([at_line_ends(before, here, after), closing, han])
+
+
+def _with_tails(before: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ``chosen`` places that have three bytes before them, and those bytes as a number."""
+    places = np.flatnonzero(chosen[2:]) + 2
+    return places, sum(before[places - back].astype(np.int64) << 8 * back for back in range(3))
 
 
 def nowhere(before: np.ndarray, here: np.ndarray, after: np.ndarray) -> np.ndarray:
@@ -115,7 +133,8 @@ class Encoder:
             self._load_json(source.content)
         else:
             self._load_sentencepiece(source.content)
-        self.cut_rule = next(filter(self._is_safe, (around_words, before_words)), nowhere)
+        rules = in_any_script, at_line_ends, before_words
+        self.cut_rule = next(filter(self._is_safe, rules), nowhere)
 
     def lengths(self, texts: pa.Array, batch_bytes: int = BATCH_BYTES) -> np.ndarray:
         """The number of tokens in each text."""
@@ -150,12 +169,18 @@ class Encoder:
 
     def _load_sentencepiece(self, content: bytes) -> None:
         """SentencePiece puts a space before its input. So every text is given one here, and
-        every segment, which then starts with a space, is handed over without it."""
+        a segment that starts with a space is handed over without it. Any other loses its first id,
+        which is that space's."""
         tokenizer = sentencepiece.SentencePieceProcessor(model_proto=content)
         self.vocabulary_size = tokenizer.vocab_size()
         self._special = []
         self._lead = " "
-        self._encode = lambda texts: tokenizer.encode([text[1:] for text in texts], num_threads=1)
+
+        def encode(texts: list[str]) -> list[list[int]]:
+            found = tokenizer.encode([text.removeprefix(" ") for text in texts], num_threads=1)
+            return [ids if text.startswith(" ") else ids[1:] for text, ids in zip(texts, found)]
+
+        self._encode = encode
 
     def _is_safe(self, rule: Callable) -> bool:
         """Whether cutting by ``rule`` leaves the ids of a text of hard cases as they are."""

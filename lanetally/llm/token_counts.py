@@ -16,6 +16,7 @@ def count_tokens(documents: DataFrame, tokenizer: str) -> DataFrame:
     added; their strings inside a text count as the tokenizer counts them.
 
     A null text is empty and has no tokens. Every row is counted on its own, repeated or not.
+    Columns of these two names are replaced, and an empty table stays empty.
     """
     source = TokenizerFile.read(tokenizer)
 

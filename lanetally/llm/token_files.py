@@ -42,10 +42,17 @@ _HEADER = struct.Struct("<4sQQQI")
 _INDEX = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_tokens", "<i8")])
 
 
-def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id: int) -> None:
+def write_token_files(
+    documents: DataFrame,
+    folder: str,
+    tokenizer: str,
+    end_id: int,
+    tokens_per_file: int = 16_000_000,
+) -> None:
     """Encode every whole text, append ``end_id`` to it and write the ids to a new ``folder``.
 
-    Texts are tokenized once, into a table whose ids are then counted, sorted and recoded.
+    Texts are tokenized once, into a table whose ids are then counted, sorted and recoded into
+    files of about ``tokens_per_file``, or smaller ones if that would leave cores idle.
     ``folder`` must be shared, and on a file system that Arrow opens: mounted, HDFS, S3 or GCS.
 
     A null or empty text is the end id alone. Null ids come first. Repeated rows are all written,
@@ -60,11 +67,12 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id:
     encoded = documents.select(F.col("doc_id").cast("long"), encode(whole_text()).alias("ids"))
     encoded = materialize(encoded, compression="zstd")
 
-    id_of_rank = _ids_by_frequency(encoded, id_type)
+    id_of_rank, n_tokens = _ids_by_frequency(encoded, id_type)
     write = partial(_write_file, target.uri, id_type, id_of_rank)
     order = "doc_id", F.xxhash64("ids")
+    n_files = max(n_tokens // tokens_per_file + 1, spark.sparkContext.defaultParallelism)
     files = (
-        encoded.repartitionByRange(*order)
+        encoded.repartitionByRange(n_files, *order)
         .sortWithinPartitions(*order)
         .mapInArrow(write, "place int, name string, n_tokens long")
     )
@@ -105,8 +113,8 @@ def _per_document(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.array([ids[start:end].tobytes() for start, end in pairwise(offsets)], pa.binary())
 
 
-def _ids_by_frequency(encoded: DataFrame, id_type: np.dtype) -> np.ndarray:
-    """The ids that occur, most frequent first. The vocabulary bounds what is collected."""
+def _ids_by_frequency(encoded: DataFrame, id_type: np.dtype) -> tuple[np.ndarray, int]:
+    """The ids that occur, most frequent first, and all their uses. The vocabulary bounds them."""
 
     def count(batches):
         for block in _in_blocks(batches):
@@ -115,7 +123,7 @@ def _ids_by_frequency(encoded: DataFrame, id_type: np.dtype) -> np.ndarray:
 
     totals = encoded.select("ids").mapInArrow(count, "id long, n long").groupBy("id").sum("n")
     ranked = sorted((-uses, token) for token, uses in totals.collect())
-    return np.array([token for _, token in ranked], np.uint32)
+    return np.array([token for _, token in ranked], np.uint32), -sum(uses for uses, _ in ranked)
 
 
 def _in_blocks(batches) -> Iterator[pa.RecordBatch]:

@@ -19,7 +19,7 @@ from lanetally.llm.token_files import read_token_files, write_token_files
 from tests.llm.corpus import DOCUMENTS, ODD_DOCUMENTS, document, prose, write_table
 
 FRAGMENTS = [
-    *" \n\t\r\x0b\x1c\x85\u00a0\u2003\u3000.,'!<=7é語▁Σİ🙂\u0301\u0338",
+    *" \n\t\r\x0b\x1c\x85\u00a0\u2003\u3000.,'!<=7é語語。、の\n▁Σİ🙂\u0301\u0338",
     *["  ", " ", "the", "Word", "'s", "'ll", "<|endoftext|>", "<s>", "...", "ра"],
 ]
 ROWS = ODD_DOCUMENTS + [document(n * 7 % 31, prose(n, n * 40)) for n in range(31)]
@@ -53,6 +53,18 @@ def test_segments_give_the_ids_of_whole_texts_in_batches_of_any_size(tokenizer_d
         assert encoder.lengths(some, batch_bytes).tolist() == lengths.tolist()
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"])
+def test_a_long_text_without_spaces_is_cut_too(tokenizer_dir, monkeypatch, name):
+    chance, letters = random.Random(0), [*map(chr, range(0x4E00, 0x4F00)), *"のはです"]
+    text = "\n".join("".join(chance.choices(letters, k=40)) + end for end in "。の」語" * 500)
+    encoder, longest = Encoder(TokenizerFile.read(name)), []
+    (whole,), encode = encoder._encode([encoder._lead + text]), encoder._encode
+    monkeypatch.setattr(
+        encoder, "_encode", lambda texts: longest.append(max(map(len, texts))) or encode(texts)
+    )
+    assert encoder.ids(pa.array([text]), 10_000)[0].tolist() == whole and max(longest) < 100
+
+
 def test_a_tokenizer_that_merges_across_spaces_is_never_cut():
     crossing = Tokenizer(models.BPE({"d": 0, " ": 1, "d ": 2}, [("d", " ")]))
     encoder = Encoder(TokenizerFile(".json", crossing.to_str().encode()))
