@@ -36,7 +36,7 @@ KINDS = (
     # The prefixes that widely used services give their tokens.
     Kind("vendor", r"\b((?:gh[pousr]_|github_pat_|glpat-|xox[abprs]-|sk[_-]|AIza)[\w-]{20,})", 24),
     Kind("bearer", r"\bBearer +([\w.~+/=-]{20,})", 20),
-    Kind("url", r"://[\w.%+-]{1,64}:([\w.%+!$*=~-]{8,128})@", 8),
+    Kind("url", r"://[\w.%+-]+:([\w.%+!$*=~-]{8,})@", 8),
     Kind("private_key", r"PRIVATE KEY-----\r?\n([A-Za-z0-9+/=\r\n]{40,})-----END", 40),
     Kind("opaque", r"([A-Za-z0-9+/_-]{32,}={0,2})", 32),
 )

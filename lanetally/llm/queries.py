@@ -71,7 +71,7 @@ def secret_spans(spark: SparkSession, corpus_dir: str) -> DataFrame:
         return F.size(where(field, value)).cast("long").alias(f"n_{value}")
 
     documents = read_table(spark, corpus_dir, "documents")
-    return find_secrets(documents, repository="doc_id", owner="source").select(
+    return find_secrets(documents, repository="doc_id", owner="source", keep=[]).select(
         "doc_id",
         *(count("kind", kind) for kind in ("assign", "access", "hex")),
         F.sha2(_listed(where("base", True)), 256).alias("base_sha256"),

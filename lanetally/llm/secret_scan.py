@@ -4,6 +4,8 @@ A value that many unrelated owners have was copied from a manual. One that looks
 to few of them is probably live. Values are compared by digest.
 """
 
+from collections.abc import Sequence
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,19 +16,27 @@ from lanetally.operators.rows import lookup, with_computed
 from lanetally.scratch import materialize
 
 
-def find_secrets(documents: DataFrame, repository: str, owner: str, **spread: int) -> DataFrame:
+def find_secrets(
+    documents: DataFrame,
+    repository: str,
+    owner: str,
+    keep: Sequence[str] | None = None,
+    **spread: int,
+) -> DataFrame:
     """Add ``secrets`` by start: ``kind``, the ``start`` and ``end`` of the match, ``value_start``
     and ``value_end`` of the value in it, and ``base, verdict, n_repositories, n_owners``.
 
     ``repository`` and ``owner`` name columns. The verdict is ``example`` for a value found in at
     least ``example_repositories`` (10) of ``example_owners`` (5), else ``live`` if it looks random,
     else ``weak``. Base kinds are listed whatever their verdict and other kinds only if live. Only
-    rows with candidates are shuffled.
+    rows with candidates are shuffled. With ``keep`` the result has only those columns, the
+    repository and the owner; then texts are scanned once and none is written or shuffled.
 
     A null or empty text has no secrets. A null owner or repository counts as one more, and
-    repeated rows add to neither count, so that copying cannot make a secret look harmless.
+    repeated rows add to neither count, so that copying cannot make a secret look harmless. A long
+    text is scanned whole, a column ``secrets`` is replaced, and an empty table stays empty.
     """
-    clean, suspects = _judged(documents, repository, owner, **spread)
+    clean, suspects = _judged(documents, repository, owner, keep, **spread)
     clean = clean.withColumn("secrets", F.array().cast(suspects.schema["secrets"].dataType))
     rows = F.col("row").withField("secrets", F.col("secrets"))
     return clean.union(suspects).select(rows.alias("row")).select("row.*")
@@ -54,13 +64,17 @@ def _judged(
     documents: DataFrame,
     repository: str,
     owner: str,
+    keep: Sequence[str] | None = None,
     example_repositories: int = 10,
     example_owners: int = 5,
 ) -> tuple[DataFrame, DataFrame]:
     """Each ``row`` without candidates, and each other ``row`` with its ``secrets``."""
     scan = text_function(documents.sparkSession, candidates, f"array<struct<{CANDIDATE}>>")
-    rows = documents.select(F.struct("*").alias("row"))
-    scanned = with_computed(rows, "found", scan(whole_text("row.text")))
+    columns = ["*"] if keep is None else dict.fromkeys([*keep, repository, owner])
+    rows = documents.select(F.struct(*columns).alias("row"), "text")
+    scanned = with_computed(rows, "found", scan(whole_text())).drop("text")
+    if keep is not None:
+        scanned = materialize(scanned)
     # The numbers are written down once, so that every reader and every retry sees the same.
     suspects = scanned.where(F.size("found") > 0).withColumn("no", F.monotonically_increasing_id())
     suspects = materialize(suspects)

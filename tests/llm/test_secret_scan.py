@@ -60,6 +60,27 @@ def test_ownership_separates_examples_from_live_secrets(spark, tmp_path, many_pa
     assert found[43].spans == f"vendor:{len(LONG_TEXT) + 1}:{len(LONG_TEXT) + 29}"
 
 
+def test_verdicts_match_counting_owners_by_hand(table):
+    chance = random.Random(6)
+    values = [sha256(bytes([n])).hexdigest()[:32] for n in range(12)]
+    held = [chance.choices(values, range(1, 13), k=chance.randrange(3)) for _ in range(130)]
+    rows = [document(n // 2, " ".join(v), source=f"o{n // 2 % 8}") for n, v in enumerate(held)]
+    long_password = f"see db://me:{OWNED[4:] * 9}@host"
+    found = find_secrets(table([*rows, document(99, long_password)]), "doc_id", "source").collect()
+
+    verdicts = set()
+    for row in found:
+        assert len(row.secrets) == len(row.text.removeprefix("see").split())
+        for secret in row.secrets:
+            value = row.text[secret.value_start : secret.value_end]
+            holders = {(other.doc_id, other.source) for other in found if value in other.text}
+            spread = len(holders), len({owner for _, owner in holders})
+            assert (secret.n_repositories, secret.n_owners) == spread
+            assert (secret.verdict == "example") == (spread[0] >= 10 and spread[1] >= 5)
+            verdicts.add((secret.kind, secret.verdict))
+    assert verdicts == {("hex", "example"), ("hex", "live"), ("url", "live")}
+
+
 def test_redaction_changes_nothing_but_the_secrets(table):
     rows = [document(1, f"é token={HEX} and https://me:{OWNED[4:]}@host"), *ODD_DOCUMENTS[:3]]
     documents = table(rows)
