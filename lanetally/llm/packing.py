@@ -50,6 +50,7 @@ def pack_sequences(
 
     A null count is 0, and a document without any tokens has no piece. Null ids are packed like
     others. Rows that repeat an id and a count are each packed, numbered by ``copy`` from 0.
+    Other columns are ignored, and an empty table gives no rows.
     """
     if not costs or min(costs) < 1:
         raise ValueError("Give at least one sequence length, and only positive ones")
