@@ -1,10 +1,12 @@
 """From raw documents to a plan of packed training sequences.
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder, and works on
-all that the stage before it kept. All but the last return the columns that they were given.
+all that the stage before it kept. All but the last return the columns that they were given,
+whatever their names. Every stage reads long texts whole and passes an empty table through.
 """
 
 import argparse
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +20,7 @@ from lanetally.llm.queries import LANGUAGE_VOCABULARY, SEQUENCE_COSTS, TOKENIZER
 from lanetally.llm.results import write_once
 from lanetally.llm.secret_scan import redact_secrets
 from lanetally.llm.token_counts import count_tokens
-from lanetally.scratch import materialize
+from lanetally.scratch import materialize, released_afterwards
 from lanetally.session import build_session
 
 SECRET_MARK = "[SECRET]"
@@ -47,7 +49,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets by a mark and correct those texts' ``n_chars``. Every row stays."""
+    """Replace secrets by a mark and correct those texts' ``n_chars``.
+
+    Every row stays, repeated or not, and a null text stays null.
+    """
     masked = redact_secrets(docs, repository="doc_id", owner="source", mark=SECRET_MARK)
     n_chars = F.when(F.col("text").contains(SECRET_MARK), F.length("text"))
     return masked.withColumn("n_chars", F.coalesce(n_chars, "n_chars"))
@@ -70,17 +75,18 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet and read again.
 
-    The results go when the application ends, unless there is an ``output_dir``. Then each stays in
+    A result goes once the next is written, unless there is an ``output_dir``. Then each stays in
     ``<output_dir>/<stage>`` for ``read_result``, and another run skips the stages that are done.
     A corpus that has changed needs a new ``output_dir``.
     """
-    docs = read_table(spark, sf_dir, "documents")
+    docs, in_use = read_table(spark, sf_dir, "documents"), ExitStack()
     for name, stage in STAGES:
-        apply = partial(stage, spark, docs, sf_dir)
-        if output_dir:
-            docs = write_once(spark, f"{output_dir}/{name}", sf_dir.rstrip("/"), apply)
-        else:
-            docs = materialize(apply())
+        apply, previous, in_use = partial(stage, spark, docs, sf_dir), in_use, ExitStack()
+        with previous, released_afterwards():
+            if output_dir:
+                docs = write_once(spark, f"{output_dir}/{name}", sf_dir.rstrip("/"), apply)
+            else:
+                docs = materialize(apply(), until=in_use)
     return docs
 
 

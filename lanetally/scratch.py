@@ -37,15 +37,18 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return path
 
 
-def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
-    """Compute ``rows`` once into a shared table that lasts as long as the application, or as the
-    innermost ``released_afterwards``.
+def materialize(
+    rows: DataFrame, compression: str | None = None, until: ExitStack | None = None
+) -> DataFrame:
+    """Compute ``rows`` once into a shared table. It lasts until ``until`` closes, or else the
+    innermost ``released_afterwards``, and at most as long as the application.
 
     The table survives lost executors and, unlike a checkpoint, gives later steps column
     pruning and a true size to plan their joins with.
     """
     spark = rows.sparkSession
-    path = Folder(spark, shared_root(spark)).make_temporary("lanetally-step", _STEP.get()) + "/rows"
+    shared = Folder(spark, shared_root(spark))
+    path = shared.make_temporary("lanetally-step", until or _STEP.get()) + "/rows"
     rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
