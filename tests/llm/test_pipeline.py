@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from lanetally.files import Folder
 from lanetally.llm.results import read_result
+from lanetally.scratch import shared_root
 from tests.llm.corpus import DOCUMENTS, ODD_DOCUMENTS, document, prose, write_table
 
 BENCHMARK = pa.schema({"item_id": "int64", "text": "string"})
@@ -27,17 +29,26 @@ def test_every_stage_takes_effect_and_spares_the_rest(spark, tmp_path, tokenizer
     rows += [document(103, f"{prose(103)} password=k4Tz9qLw2"), *ODD_DOCUMENTS[:6]]
     folder = write_corpus(tmp_path, rows + ODD_DOCUMENTS[-1:], [{"item_id": 1, "text": question}])
 
-    inputs = []
+    inputs, seen = [], []
 
     def recording(stage):
-        return lambda spark, docs, folder: inputs.append(docs) or stage(spark, docs, folder)
+        def recorded(spark, docs, folder):
+            inputs.append(docs)
+            seen.append(Counter(docs.collect()))
+            return stage(spark, docs, folder)
+
+        return recorded
+
+    def scratch_tables() -> int:
+        return len(Folder(spark, shared_root(spark)).matching("lanetally-step-*"))
 
     stages = [(name, recording(stage)) for name, stage in corpus_pipeline.STAGES]
     monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    n_tables = scratch_tables()
     pieces = corpus_pipeline.run(spark, folder).collect()
+    assert scratch_tables() == n_tables + 1
 
     assert all(docs.dtypes == inputs[0].dtypes for docs in inputs)
-    seen = [Counter(docs.collect()) for docs in inputs]
     gone = [{row.doc_id for row in before - after} for before, after in zip(seen, seen[1:])]
     assert gone == [{9001, 9002, 9003}, {100, 101, 9004}, {102, None}, {103}]
     (masked,) = seen[-1] - seen[0]
