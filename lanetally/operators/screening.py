@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass
+from contextlib import AbstractContextManager, ExitStack, contextmanager
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -19,45 +19,75 @@ REJECT_SCHEMA = (
     "kept boolean, record string, source string"
 )
 
+Projection = Sequence[Column | str]
+
 
 @dataclass(frozen=True)
 class Screening:
-    """The parsed ``records`` that were checked, and a way to plan their ``rejects``."""
+    """The parsed ``records`` that were checked, and a way to plan the columns of a ``reject``."""
 
     records: DataFrame
-    rejects: Callable[[], DataFrame]
+    reject: Callable[[], dict[str, Column]]
+
+    def rejects(self) -> DataFrame:
+        columns = (column.alias(name) for name, column in self.reject().items())
+        return self.records.select(*columns).where(F.col("reason").isNotNull())
 
 
 @dataclass(frozen=True)
 class Screened:
-    """Usable ``rows``, and the rejects of the ``screenings`` that led to them."""
+    """Usable ``rows``, and the rejects of the ``screenings`` that led to them.
+
+    If the rows are the last screening's usable records after some ``projections``, these are known.
+    """
 
     rows: DataFrame
     screenings: tuple[Screening, ...]
+    projections: tuple[Projection, ...] | None = None
 
     @property
     def rejects(self) -> DataFrame:
         """In ``REJECT_SCHEMA``. Planned on demand, as most readers want only the rows."""
         return union_all(screening.rejects() for screening in self.screenings)
 
-    @contextmanager
-    def parsed_once(self) -> Iterator[None]:
+    def parsed_once(self) -> AbstractContextManager:
         """Within this, rows and rejects come from one scan and one parse of their sources."""
-        with ExitStack() as stack:
-            for screening in self.screenings:
-                stack.enter_context(cached(screening.records))
-            yield
+        return _records_cached(self.screenings)
+
+    @contextmanager
+    def written_once(self) -> Iterator[Screened]:
+        """``parsed_once``, with the rows in a table that lasts beyond it.
+
+        Rows that are mere projections need no cache: the table has a column for the reject as well.
+        The projections then see the rejected records too, so they must not raise on those.
+        """
+        if self.projections is None:
+            with self.parsed_once():
+                yield self.with_rows(materialize(self.rows))
+            return
+        *earlier, last = self.screenings
+        columns = last.reject()
+        reject = F.struct(*(column.alias(name) for name, column in columns.items()))
+        judged = last.records.withColumn("_reject", F.when(columns["reason"].isNotNull(), reject))
+        for projection in self.projections:
+            judged = judged.select(*projection, "_reject")
+        with _records_cached(earlier):
+            judged = materialize(judged)
+            rows = judged.where(F.isnull("_reject.reason") | F.col("_reject.kept")).drop("_reject")
+            stored = Screening(judged, lambda: {name: F.col("_reject")[name] for name in columns})
+            yield Screened(rows, (*earlier, stored))
 
     def with_rows(self, rows: DataFrame) -> Screened:
         """Carry the rejects over to ``rows``, which were derived from the usable ones."""
         return Screened(rows, self.screenings)
 
     def select(self, *columns: Column | str) -> Screened:
-        return self.with_rows(self.rows.select(*columns))
+        projections = None if self.projections is None else (*self.projections, columns)
+        return Screened(self.rows.select(*columns), self.screenings, projections)
 
     def after(self, earlier: Screened) -> Screened:
         """Add the rejects of the screening that came before this one."""
-        return Screened(self.rows, earlier.screenings + self.screenings)
+        return replace(self, screenings=earlier.screenings + self.screenings)
 
     @staticmethod
     def union(parts: Sequence[Screened]) -> Screened:
@@ -83,29 +113,24 @@ def screen(
     with the id or path it came from (``origin``), its ``position`` there, its ``day`` and its
     raw ``record``. One that fails only an ``expect`` is listed too, but kept.
     """
-
-    def rejects() -> DataFrame:
-        columns = _reject_columns(records, source, require, origin, record, position, day, expect)
-        return records.select(*columns.values()).where(F.col("reason").isNotNull())
-
-    return Screened(records.where(_all_of(require)), (Screening(records, rejects),))
-
-
-def screen_into_table(
-    records: DataFrame,
-    source: str,
-    require: Mapping[str, Column],
-    keep: Sequence[str],
-    **description: Column | Mapping[str, Column],
-) -> Screened:
-    """``screen`` in one pass, for records too many to cache. One table takes their columns
-    ``keep`` and, only where there is a reason, the reject; rows and rejects are read from that."""
-    columns = _reject_columns(records, source, require, **description)
-    reject = F.when(columns["reason"].isNotNull(), F.struct(*columns.values()))
-    judged = materialize(records.select(*keep, reject.alias("_reject")))
-    listed = F.isnotnull("_reject.reason")
-    screening = Screening(judged, lambda: judged.where(listed).select("_reject.*"))
-    return Screened(judged.where(~listed | F.col("_reject.kept")).drop("_reject"), (screening,))
+    usable = reduce(operator.and_, require.values())
+
+    def reject() -> dict[str, Column]:
+        checks = {**require, **(expect or {})}
+        reasons = (F.when(~passed.eqNullSafe(True), reason) for reason, passed in checks.items())
+        fetched_at = F.col("fetched_at") if "fetched_at" in records.columns else F.lit(None)
+        return {
+            "origin": origin.cast("string"),
+            "position": F.lit(position).cast("string"),
+            "fetched_at": fetched_at.cast("timestamp_ntz"),
+            "date": F.lit(day).cast("date"),
+            "reason": F.coalesce(*reasons),
+            "kept": usable.eqNullSafe(True),
+            "record": record,
+            "source": F.lit(source),
+        }
+
+    return Screened(records.where(usable), (Screening(records, reject),), projections=())
 
 
 def screen_lines(
@@ -123,31 +148,9 @@ def screen_lines(
     )
 
 
-def _all_of(conditions: Mapping[str, Column]) -> Column:
-    return reduce(operator.and_, conditions.values())
-
-
-def _reject_columns(
-    records: DataFrame,
-    source: str,
-    require: Mapping[str, Column],
-    origin: Column,
-    record: Column,
-    position: Column | None = None,
-    day: Column | None = None,
-    expect: Mapping[str, Column] | None = None,
-) -> dict[str, Column]:
-    checks = {**require, **(expect or {})}
-    reasons = (F.when(~passed.eqNullSafe(True), reason) for reason, passed in checks.items())
-    fetched_at = F.col("fetched_at") if "fetched_at" in records.columns else F.lit(None)
-    columns = {
-        "origin": origin.cast("string"),
-        "position": F.lit(position).cast("string"),
-        "fetched_at": fetched_at.cast("timestamp_ntz"),
-        "date": F.lit(day).cast("date"),
-        "reason": F.coalesce(*reasons),
-        "kept": _all_of(require).eqNullSafe(True),
-        "record": record,
-        "source": F.lit(source),
-    }
-    return {name: column.alias(name) for name, column in columns.items()}
+@contextmanager
+def _records_cached(screenings: Sequence[Screening]) -> Iterator[None]:
+    with ExitStack() as stack:
+        for screening in screenings:
+            stack.enter_context(cached(screening.records))
+        yield

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lanetally.files import Folder
 from lanetally.operators.rows import no_rows
 from lanetally.operators.screening import REJECT_SCHEMA, Screened
-from lanetally.scratch import cached, fresh_folder, materialize
+from lanetally.scratch import cached, fresh_folder
 
 
 class Quarantine:
@@ -42,7 +42,6 @@ def set_aside(screened: Screened, quarantine_dir: str | None = None) -> DataFram
     Both come from one scan and one parse, however often the result is used afterwards.
     """
     spark = screened.rows.sparkSession
-    with screened.parsed_once():
-        rows = materialize(screened.rows)
-        Quarantine(spark, quarantine_dir or fresh_folder(spark, "quarantine")).add(screened.rejects)
-    return rows
+    with screened.written_once() as written:
+        Quarantine(spark, quarantine_dir or fresh_folder(spark, "quarantine")).add(written.rejects)
+    return written.rows

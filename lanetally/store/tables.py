@@ -229,9 +229,11 @@ class StoredTable:
             days |= self._former_days(base, runs, batch, set(base.days) - days)
         replaced = base.folders_on(days)
         merged = latest_per_key(self._scan(replaced).unionByName(batch), self.table.key, order)
-        jobs = partial(self.write_files, merged), lambda: self._keys and self._keys.add(runs, batch)
-        written, key_runs = run_together(self.spark, jobs)
         loaded = _with_days(base.loaded, delivered)
+        if not self._keys:
+            return base.next(replaced, self.write_files(merged), loaded=loaded)
+        jobs = partial(self.write_files, merged), partial(self._keys.add, runs, batch)
+        written, key_runs = run_together(self.spark, jobs)
         return base.next(replaced, written, loaded=loaded, key_runs=key_runs)
 
     def _extended(self, base: Commit, batch: DataFrame, delivered: list) -> Commit | None:
