@@ -146,6 +146,8 @@ LEFT JOIN (SELECT table_name, date, count(*) AS n FROM ({loaded.FACT_MEASURES})
 USING (table_name, date)
 """
 
+THIN_DAYS = f"SELECT * EXCLUDE (min_rows, status) FROM ({THIN_DAY_CHECK}) WHERE status = 'thin'"
+
 LANE_TOTALS_CHECK = f"""
 SELECT * FROM (
     SELECT file_id, line_no, unnest(['total_rejects', 'total_docs_issued']) AS rule, date,

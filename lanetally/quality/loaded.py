@@ -199,6 +199,14 @@ def thin_day_check(
     )
 
 
+def thin_days(
+    spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_WINDOW
+) -> DataFrame:
+    """Only the days that ``thin_day_check`` finds thin."""
+    thin = thin_day_check(spark, data_dir, window).where(F.col("status") == "thin")
+    return thin.drop("min_rows", "status")
+
+
 def camera_bounds_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cameras that the geocoder has placed outside the city."""
     return outside_city(open_tables(spark, data_dir).camera_places())

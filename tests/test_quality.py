@@ -1,6 +1,6 @@
 import pytest
 
-from lanetally.period import ALL_DATES
+from lanetally.period import ALL_DATES, DateWindow
 from lanetally.plans.refresh import full_refresh
 from lanetally.quality import landed, loaded
 from lanetally.reports.cameras import camera_activity_overview
@@ -70,3 +70,12 @@ def test_a_store_answers_like_the_landing_area_it_was_loaded_from(spark, awkward
     categories.overwrite(categories.read().where("violation_cat > 0"))
     with pytest.raises(loaded.BrokenReferenceError, match="missing from the lookup: 0"):
         loaded.orphan_location_codes(spark, store.root, strict=True)
+
+
+def test_the_minimum_of_rows_can_be_set_per_table(spark, awkward_dir):
+    one_day = DateWindow(jan(8), jan(8))
+    checked = loaded.thin_day_check(spark, awkward_dir, one_day, {"rejections": 3})
+    sound = checked.where("status = 'ok'")
+    assert rows_of(sound, "table_name", "min_rows") == [("financial", 1), ("rejections", 3)]
+    with pytest.raises(ValueError, match="traffic'"):
+        loaded.thin_day_check(spark, awkward_dir, min_rows={"traffic": 1})
