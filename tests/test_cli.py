@@ -5,7 +5,7 @@ import pytest
 from lanetally.cli import build_parser, main
 from lanetally.store.schema import CAM_LOCATIONS, TRAFFIC_COUNTS
 from lanetally.streaming.silence import SIGNS_OF_LIFE
-from tests.builders import camera_page, jan, passes
+from tests.builders import camera_page, deliver, jan, passes, save, traffic_sheet
 from tests.comparison import rows_of
 
 
@@ -50,6 +50,27 @@ def test_land_raw_exports_then_stream_them(spark, store, tmp_path):
     assert rows_of(store.read(SIGNS_OF_LIFE)) == [(7, jan(8), jan(8), 1)]
 
 
+def test_raw_files_are_ingested_or_watched_and_the_register_is_audited(
+    spark, store, tmp_path, capsys
+):
+    export = "iLocationCode,Ddate,VehPass\n7,1/8/2024,5"
+    raw = save(tmp_path / "raw", {"vehicle_passes/fetch_date=2024-01-09/1.csv": export})
+    landing = str(tmp_path / "landing")
+    main(["ingest", raw, landing, store.root, "--start", "2024-01-01"], spark)
+
+    sheet = traffic_sheet(jan(8), jan(8), ("VRW1", 6))["body"]
+    name = "traffic_sheets/report_date=2024-01-08/end_date=2024-01-08/2.tsv"
+    save(tmp_path / "raw", {name: sheet})
+    main(["watch", raw, store.root], spark)
+    assert rows_of(store.read(TRAFFIC_COUNTS)) == [("7", jan(8), 5), ("VRW1", jan(8), 6)]
+
+    deliver(landing, "vehicle_passes", [passes(8, jan(8), 1)])
+    capsys.readouterr()
+    main(["register", landing], spark)
+    listed = capsys.readouterr().out
+    assert "|vehicle_passes|2024-01-20|0 " in listed and "2024-01-09" not in listed
+
+
 def test_a_query_refuses_options_that_it_would_ignore(spark):
     with pytest.raises(SystemExit, match="does not take location"):
         main(["query", "camera_outages", "anywhere", "--location", "1"], spark)

@@ -1,5 +1,7 @@
 """Landing raw files. All contents, the deliberately damaged ones included, are made up."""
 
+import csv
+import io
 import math
 import os
 import random
@@ -11,12 +13,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from lanetally.period import DateWindow
-from lanetally.plans.intake import ingest, land_files, landing_quarantine, register_balance
+from lanetally.plans import duckdb_sql
+from lanetally.plans.intake import (
+    ingest,
+    land_downloads,
+    land_files,
+    landing_quarantine,
+    register_balance,
+)
 from lanetally.plans.loads import load_financials
 from lanetally.plans.refresh import code_totals
 from lanetally.plans.views import read_table
 from lanetally.sources.exports import EXPORT_HEADINGS
-from lanetally.sources.landing import SCHEMAS, Landing
+from lanetally.sources.landing import PROVIDERS, SCHEMAS, Landing
 from lanetally.sources.paths import download_path
 from lanetally.sources.raw_reports import report_fields
 from lanetally.sources.register import Register
@@ -24,7 +33,7 @@ from lanetally.sources.workbooks import officer_actions
 from lanetally.store import schema
 from tests import builders as made
 from tests.builders import ERROR_PAGE, RED_LIGHT_FINES, at, frame, jan, save
-from tests.comparison import rows_of
+from tests.comparison import assert_matches_sql, rows_of
 
 PASSES = "iLocationCode,Ddate,VehPass\n"
 
@@ -222,3 +231,53 @@ def test_ingesting_again_changes_nothing(landing, store, tmp_path):
         ("traffic_counts", "7", 1, jan(8), jan(8), 5),
         ("violations", "VRW1", 10, jan(8), jan(8), 7),
     ]
+
+
+def test_a_season_of_raw_reports_gives_the_same_tables_in_any_order(
+    spark, season_dir, landing, store, tmp_path
+):
+    chance, files = random.Random(9), []
+    for table in (*PROVIDERS["speed_portal"], "site_pages"):
+        rows = Landing(spark, season_dir).read(table).withColumn("sheet", F.lit("reasons"))
+        names = {"page_id": "file_id", "html": "body", "reasons_sheet": "body"}
+        rows = rows.withColumnsRenamed(names).dropna(subset="body")
+        saved = rows.select(download_path(report_fields(table), "txt"), "body").collect()
+        files += [(f"{table}/{path}", body) for path, body in saved]
+    chance.shuffle(files)
+    for wave in files[::2], files[1::2]:
+        raw_dir = save(tmp_path / "raw", dict(wave))
+        for name, _ in wave:
+            os.utime(Path(raw_dir, name), (0, chance.randrange(10**9)))
+        land_downloads(raw_dir, landing)
+
+    Path(landing.path("geocode_candidates")).symlink_to(f"{season_dir}/geocode_candidates.parquet")
+    ingest(raw_dir, landing, store)
+    for table in schema.TRAFFIC_COUNTS, schema.VIOLATIONS, schema.REJECTIONS, schema.CAM_LOCATIONS:
+        statement = getattr(duckdb_sql, table.name.upper())
+        statement = duckdb_sql.seeing_only(statement, "false", list(EXPORT_HEADINGS))
+        assert_matches_sql(store.read(table), season_dir, statement)
+
+
+@pytest.mark.parametrize("table", EXPORT_HEADINGS)
+def test_a_season_in_one_split_export_lands_value_for_value(
+    spark, season_dir, landing, tmp_path, table
+):
+    names = sorted(EXPORT_HEADINGS[table])
+    rows = Landing(spark, season_dir).read(table).orderBy("line_id").select(*names).collect()
+    text = io.StringIO()
+    csv.writer(text).writerows([map(EXPORT_HEADINGS[table].get, names), *rows])
+    folder = save(tmp_path / "raw", {"report_date=2024-03-01/20240301020000.csv": text.getvalue()})
+    spark.conf.set("spark.sql.files.maxPartitionBytes", len(text.getvalue()) // 11)
+    try:
+        land_files(folder, landing, table)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+    landed = landing.read(table).orderBy("line_id").select(*names).collect()
+    expected = ([None if value == "" else value for value in row] for row in rows)
+    assert [repr(list(row)) for row in landed] == [*map(repr, expected)]
+
+
+def test_a_folder_that_is_not_there_is_refused(landing, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        land_files(str(tmp_path / "misspelt"), landing, "lane_reports")
