@@ -105,7 +105,7 @@ def build_parser(today: date | None = None) -> argparse.ArgumentParser:
     _add_pacing(options)
 
     options = command("watch", _watch, "raw_dir", "store_dir")
-    options.add_argument("--landing-dir", help="where the tables' other feeds land")
+    options.add_argument("--landing-dir", help="needed for CSV exports and for landed feeds")
     _add_pacing(options)
 
     options = command("ingest", _ingest, "raw_dir", "landing_dir", "store_dir")
@@ -193,7 +193,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Keep the fact tables current as the speed portal's raw reports arrive."""
+    """Keep the fact tables current as raw reports and exports arrive."""
     landing = args.landing_dir and Landing(spark, args.landing_dir)
     pacing = Pacing(args.files_per_batch, args.interval)
     await_all(watch_downloads(args.raw_dir, Store(spark, args.store_dir), pacing, landing))
