@@ -15,7 +15,7 @@ from lanetally.operators.screening import Screened, screen
 from lanetally.operators.selection import present
 from lanetally.plans.progress import Progress, progress_table
 from lanetally.programme import SPEED
-from lanetally.scratch import materialize_all
+from lanetally.scratch import materialize
 from lanetally.session import run_together
 from lanetally.sources.definitions import parse_picklists
 from lanetally.sources.geocodes import geocode
@@ -48,6 +48,7 @@ CODES_WITHOUT_CAMERA = Table(
 )
 
 SIGHTING_SOURCES = ("site_pages", "report_definitions")
+CAMERA_SOURCES = (*SIGHTING_SOURCES, "geocode_candidates")
 # The newest mention of each camera at each address. Earlier addresses stay, because which of them
 # counts depends on the geocoder's answers, and those change.
 SIGHTINGS = Table(
@@ -176,9 +177,9 @@ def dated_cameras(cameras: DataFrame, activity: DataFrame) -> DataFrame:
     return lived.withColumns(dates).select(*CAM_LOCATIONS.columns)
 
 
-def camera_inputs(landing: Landing, store: Store) -> str:
-    """The state of the landed files and the stored facts that the camera table is built from."""
-    files = landing.fingerprint("site_pages", "report_definitions", "geocode_candidates")
+def camera_inputs(files: str, store: Store) -> str:
+    """The state that the camera table is built from: the stored facts, and the fingerprint
+    ``files`` of the ``CAMERA_SOURCES``."""
     return f"{files}, commits {[store.open(table).commit().number for table in CAMERA_FACTS]}"
 
 
@@ -188,40 +189,37 @@ def cameras_built_from(store: Store, inputs: str) -> bool:
     return orphans.exists() and orphans.commit().reflects == _stamp(store, inputs)
 
 
-def load_cameras(
-    landing: Landing,
-    store: Store,
-    activity: DataFrame,
-    inputs: str | None = None,
-    force: bool = False,
-) -> StoredTable:
-    """Upsert the cameras, dated by ``activity``, then record the codes there that have no camera.
+def place_cameras(landing: Landing, store: Store, force: bool = False) -> DataFrame:
+    """The ``newest_sightings`` of all cameras. No fact is needed, so this can run beside the loads.
 
     Unless forced, only the pages and picklists that are new to the store are parsed; it keeps what
-    the others said, also while their source is unavailable. Every camera is placed and dated anew.
-    Speed cameras dropped for lack of coordinates are listed in the table's quarantine. The last
-    step remembers ``inputs`` for ``cameras_built_from``.
+    the others said, also while their source is unavailable. Every address is looked up anew. Speed
+    cameras dropped for lack of coordinates are listed in the camera table's quarantine.
     """
     for source in SIGHTING_SOURCES:
         if not landing.has(source):
             log.warning("Skipping %s for %s: source not available", source, CAM_LOCATIONS.name)
 
-    table, known = store.create(CAM_LOCATIONS), store.create(SIGHTINGS)
+    known, quarantine = store.create(SIGHTINGS), store.open(CAM_LOCATIONS).quarantine
     progress = Progress(landing, store, SIGHTED_FILES, *SIGHTING_SOURCES, from_start=force)
     found = parse_sightings(*map(progress.new_rows, SIGHTING_SOURCES))
     mentions = union_all([found.rows.withColumn("is_new", F.lit(True)), known.read()])
-    activity, located = materialize_all([activity, _located(mentions, landing)])
+    located = materialize(_located(mentions, landing))
     current = latest_per_key(located, SIGHTINGS.key, (*_SIGHTING_VERSION, "is_new"))
 
-    cameras = newest_sightings(drop_unplaced(found.with_rows(current)).rows)
     rejects = drop_unplaced(found.with_rows(located)).rejects
-    writes = [
-        partial(table.upsert, dated_cameras(cameras, activity), rejects),
-        partial(known.upsert, current.where("is_new")),
-    ]
-    run_together(store.spark, writes)
+    run_together(store.spark, [partial(known.overwrite, current), partial(quarantine.add, rejects)])
     progress.save()
+    return newest_sightings(drop_unplaced(found.with_rows(current)).rows)
+
 
+def load_cameras(
+    store: Store, cameras: DataFrame, activity: DataFrame, inputs: str | None = None
+) -> StoredTable:
+    """Upsert placed ``cameras``, dated by ``activity``, then record the codes there that have no
+    camera. The last step remembers ``inputs`` for ``cameras_built_from``."""
+    table = store.create(CAM_LOCATIONS)
+    table.upsert(dated_cameras(cameras, activity))
     orphans = store.create(CODES_WITHOUT_CAMERA)
     orphans.overwrite(codes_without_camera(activity, table.read()), _stamp(store, inputs))
     if not orphans.read().isEmpty():

@@ -17,7 +17,10 @@ def category_rows(spark: SparkSession) -> DataFrame:
 def store_categories(store: Store) -> StoredTable:
     """Create the lookup table if it is absent and bring its rows up to date."""
     table = store.create(VIOLATION_CATEGORIES)
-    table.upsert(category_rows(store.spark).subtract(table.read()))
+    if table.commit().folders:
+        table.upsert(category_rows(store.spark).subtract(table.read()))
+    else:
+        table.overwrite(category_rows(store.spark))
     return table
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date, timedelta
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,16 +11,19 @@ from lanetally.functions.numbers import sum_or_zero
 from lanetally.operators.rows import union_all
 from lanetally.period import REPORTING_DAY, REPORTING_WINDOW, DateWindow
 from lanetally.plans.cameras import (
+    CAMERA_SOURCES,
     LIFETIME_SOURCES,
     camera_inputs,
     cameras_built_from,
     load_cameras,
     location_activity,
+    place_cameras,
 )
-from lanetally.plans.feeds import ALL_FACTS
+from lanetally.plans.feeds import ALL_FACTS, Facts
 from lanetally.plans.loads import DoneDays, delivered_days, load_facts, occupied_days
 from lanetally.plans.summaries import control_total, day_totals, stored_activity, update_summaries
 from lanetally.plans.views import LandedTables, open_tables
+from lanetally.scratch import materialize
 from lanetally.session import run_together
 from lanetally.sources.landing import Landing
 from lanetally.store.schema import ALL_TABLES, CAM_LOCATIONS, CAMERA_FACTS, FACT_TABLES, Table
@@ -36,11 +39,10 @@ def refresh_facts(
     force: bool = False,
     days_per_commit: int | None = None,
     in_parallel: bool = True,
-    skip: DoneDays = delivered_days,
 ) -> None:
     """Load the five fact tables. They share no state, so by default they run side by side."""
     loads = [
-        partial(load_facts, landing, store, facts, window, force, days_per_commit, skip)
+        partial(load_facts, landing, store, facts, window, force, days_per_commit)
         for facts in ALL_FACTS.values()
     ]
     if in_parallel:
@@ -70,28 +72,41 @@ def refresh(
     """
     for table in ALL_TABLES:
         store.create(table)
-    refresh_facts(landing, store, window, force, days_per_commit, skip=skip)
-    update_summaries(store)
-    if rebuild_cameras or not store.open(CAM_LOCATIONS).commit().folders:
-        of_any_age = landing.fetched_since(None)
-        inputs = camera_inputs(of_any_age, store)
-        if force or not cameras_built_from(store, inputs):
-            load_cameras_alone(of_any_age, store, inputs, force)
-
-
-def load_cameras_alone(
-    landing: Landing, store: Store, inputs: str | None = None, force: bool = False
-) -> StoredTable:
+    of_any_age = landing.fetched_since(None)
+    is_wanted = rebuild_cameras or not store.open(CAM_LOCATIONS).commit().folders
+    files = of_any_age.fingerprint(*CAMERA_SOURCES) if is_wanted else ""
+    placed = cache(partial(place_cameras, of_any_age, store, force))
+
+    def cameras_are_due() -> bool:
+        return is_wanted and (force or not cameras_built_from(store, camera_inputs(files, store)))
+
+    def load(facts: Facts) -> None:
+        load_facts(landing, store, facts, window, force, days_per_commit, skip)
+        update_summaries(store, facts.table)
+
+    loads = [partial(load, facts) for facts in ALL_FACTS.values()]
+    run_together(store.spark, [*loads, placed] if cameras_are_due() else loads)
+    if cameras_are_due():
+        activity = _camera_activity(landing, store)
+        load_cameras(store, placed(), activity, camera_inputs(files, store))
+
+
+def load_cameras_alone(landing: Landing, store: Store, force: bool = False) -> StoredTable:
     """Load the camera table, storing no facts.
 
     Its dates come from the store's fact tables, and from the landed reports where it has none.
     """
+    jobs = partial(place_cameras, landing, store, force), partial(_camera_activity, landing, store)
+    return load_cameras(store, *run_together(store.spark, jobs))
+
+
+def _camera_activity(landing: Landing, store: Store) -> DataFrame:
     stored = [table for table in CAMERA_FACTS if store.open(table).exists()]
     activity = [stored_activity(store, table) for table in stored]
     if lacking := [table for table in LIFETIME_SOURCES if table not in stored]:
         facts = {table: LandedTables(landing).occurrences(table) for table in lacking}
         activity.append(location_activity(facts).drop("row_count"))
-    return load_cameras(landing, store, union_all(activity), inputs, force)
+    return materialize(union_all(activity))
 
 
 def table_totals(store: Store) -> DataFrame:

@@ -95,8 +95,10 @@ def all_summaries() -> list[Summary]:
     return [*map(day_totals, FACT_TABLES), *map(camera_months, CAMERA_FACTS)]
 
 
-def update_summaries(store: Store) -> None:
-    run_together(store.spark, [partial(summary.update, store) for summary in all_summaries()])
+def update_summaries(store: Store, *tables: Table) -> None:
+    """Bring the summaries of some fact tables up to date."""
+    summaries = [summary for summary in all_summaries() if summary.facts in tables]
+    run_together(store.spark, [partial(summary.update, store) for summary in summaries])
 
 
 def stored_activity(store: Store, facts: Table) -> DataFrame:

@@ -43,7 +43,7 @@ def test_stale_days_are_found_and_reloaded_without_reading_the_others(spark, lan
     )
     landing = Landing(spark, folder)
     refresh_facts(landing.fetched_before(jan(32)), store, ALL_DATES)
-    update_summaries(store)
+    update_summaries(store, *FACT_TABLES)
     spoil(store, days="2024-01-1?")
     commits = [store.open(table).commit() for table in FACT_TABLES]
 
