@@ -38,7 +38,7 @@ def divide_crowds(
     if crowded.isEmpty():
         return level
     crowd = lookup(level, crowded, ["pool"], ["doc_id"], "inner")
-    tokens = materialize(_tokens(sets.join(crowd, "doc_id", "left_semi")))
+    tokens = materialize(_tokens(sets.join(crowd, "doc_id", "left_semi").distinct()))
 
     zero, settled = F.lit(0).cast("long"), []
     after = F.struct(zero.alias("rarity"), zero.alias("holders"))
