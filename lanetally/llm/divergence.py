@@ -23,6 +23,7 @@ from lanetally.scratch import materialize
 _PARTS = "lang string, source string, part string, item string, value long"
 _TILE = ("lang", "shard", "band")
 _ARRAY_CELLS = 1 << 20
+_SMALLEST_SHARD = 10_000
 
 
 def audit_sources(
@@ -95,7 +96,8 @@ def _kept_counts(documents: DataFrame, min_documents: int) -> DataFrame:
 
 def _groups(counts: DataFrame, smoothing: int, per_shard: int, per_task: int) -> DataFrame:
     """Each source with the divisors of its shares, and how its language's work is cut up: the
-    terms into shards and, if there are very many, the sources into bands."""
+    terms into shards, enough to use all cores, and if there are very many, the sources into bands.
+    """
     is_term = F.col("term") != ""
     groups = counts.groupBy("lang", "source").agg(
         F.sum(F.when(is_term, F.col("n_uses")).otherwise(0)).alias("n_uses"),
@@ -106,13 +108,15 @@ def _groups(counts: DataFrame, smoothing: int, per_shard: int, per_task: int) ->
     def in_lang(value: Column | str) -> Column:
         return F.sum(value).over(Window.partitionBy("lang"))
 
-    unseen = smoothing * in_lang("n_firsts")
+    unseen, n_counts = smoothing * in_lang("n_firsts"), in_lang("n_counts")
+    spare_cores = F.lit(counts.sparkSession.sparkContext.defaultParallelism - 1)
+    n_cuts = F.greatest(n_counts / per_shard, F.least(n_counts / _SMALLEST_SHARD, spare_cores))
     return groups.select(
         "lang",
         "source",
         F.greatest(F.col("n_uses") + unseen, F.lit(1)).alias("mass"),
         F.greatest(in_lang("n_uses") + unseen, F.lit(1)).alias("lang_mass"),
-        (F.floor(in_lang("n_counts") / per_shard) + 1).alias("n_shards"),
+        (F.floor(n_cuts) + 1).alias("n_shards"),
         F.ceil(in_lang(F.lit(1)) ** 2 / per_task).alias("n_bands"),
     )
 
