@@ -164,6 +164,17 @@ def test_files_that_cannot_be_placed_or_have_changed_are_listed(landing, tmp_pat
     assert rows_of(Register(landing, "lane_reports").read(), "landed") == [(0,)] * 3 + [(1,)]
 
 
+def test_a_failed_download_may_be_replaced_under_its_name(landing, tmp_path):
+    header = ",".join(EXPORT_HEADINGS["ledger_lines"].values())
+    names = [f"fetch_date=2024-01-09/{n}.csv" for n in range(3)]
+    exports = [f"{header}\n{n},1/{n + 1}/2024{',' * 15}" for n in range(3)]
+    for texts in (["", ERROR_PAGE, exports[2]], exports, exports):
+        land_files(save(tmp_path / "raw", dict(zip(names, texts))), landing, "ledger_lines")
+    register = Register(landing, "ledger_lines")
+    lines = rows_of(register.rows_with(register.read()), "line_id", "journal_entry_no")
+    assert [entry for _, entry in lines] == ["0", "1", "2"]
+
+
 def test_the_slower_of_two_writers_lands_nothing(landing, tmp_path):
     slower = Register(landing, "lane_reports")
     folder = save(tmp_path / "raw", {"report_date=2024-01-08/1.tsv": "text"})
