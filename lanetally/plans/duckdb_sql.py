@@ -3,6 +3,8 @@
 from lanetally.functions import duckdb_sql as sql
 from lanetally.sources import duckdb_sql as parsed
 from lanetally.sources.duckdb_sql import NIGHTLY_WINDOW
+from lanetally.store import schema
+from lanetally.store.schema import Table
 
 _ANY_DAY = "IS NOT NULL"
 _FETCHED_TABLES = """
@@ -261,32 +263,59 @@ FROM (
 """
 
 
-def _stale_days(table: str, query: str, day: str, key: str) -> str:
+def _was_and_now(table: Table, query: str, measure: str) -> str:
     def side(rows: str) -> str:
-        return f"SELECT {day}::DATE AS date, ({key}, 0) AS key, r AS whole FROM ({rows}) r"
-
+        return f"""
+        SELECT {table.dated_by}::DATE AS date, {measure}::DECIMAL(38,3) AS measure, r AS whole,
+               [{", ".join(f"{name}::VARCHAR" for name in table.key)}] AS key
+        FROM ({rows}) r
+        """
+
+    changed = ", ".join(
+        f"CASE WHEN was.whole.{name} IS DISTINCT FROM now.whole.{name} THEN '{name}' END"
+        for name in table.columns
+    )
     return f"""
-    SELECT '{table}' AS table_name, date, count(was.key) AS stored_rows,
-           count(now.key) AS current_rows, count(*) FILTER (was.key IS NULL) AS late_rows,
-           count(*) FILTER (now.key IS NULL) AS moved_rows,
-           count(*) FILTER (was.whole IS DISTINCT FROM now.whole) - late_rows - moved_rows
-               AS changed_rows,
-           late_rows + moved_rows + changed_rows > 0 AS stale
+    SELECT '{table.name}' AS table_name, date, array_to_string(key, '|') AS row_key,
+           CASE WHEN was.key IS NULL THEN 'late' WHEN now.key IS NULL THEN 'moved'
+                WHEN was.whole IS DISTINCT FROM now.whole THEN 'changed' ELSE 'none' END AS change,
+           CASE WHEN change = 'changed' THEN concat_ws(',', {changed}) END AS changed_columns,
+           was.measure AS stored_measure, now.measure AS current_measure
     FROM ({side(_before_february(query))}) was FULL JOIN ({side(query)}) now USING (date, key)
-    GROUP BY date HAVING stored_rows > 0
     """
 
 
-STALE_LOADED_DAYS = " UNION ALL ".join(
+_WAS_AND_NOW = " UNION ALL ".join(
     [
-        _stale_days("traffic_counts", TRAFFIC_COUNTS, "date", "location_code"),
-        _stale_days("violations", VIOLATIONS, "date", "location_code, violation_cat, details"),
-        _stale_days("financial", FINANCIAL, "ledger_posting_date", "journal_entry_no, account_no"),
-        _stale_days("amber_time_rejects", AMBER_TIME_REJECTS, "violation_date", "event_number"),
-        _stale_days("rejections", REJECTIONS, "date", "client_code, reject_reason"),
+        _was_and_now(schema.TRAFFIC_COUNTS, TRAFFIC_COUNTS, "count"),
+        _was_and_now(schema.VIOLATIONS, VIOLATIONS, "count"),
+        _was_and_now(schema.FINANCIAL, FINANCIAL, "amount"),
+        _was_and_now(schema.AMBER_TIME_REJECTS, AMBER_TIME_REJECTS, "amber_time"),
+        _was_and_now(schema.REJECTIONS, REJECTIONS, "total"),
     ]
 )
 
+STALE_LOADED_DAYS = f"""
+SELECT table_name, date, count(*) FILTER (change <> 'late') AS stored_rows,
+       count(*) FILTER (change <> 'moved') AS current_rows,
+       count(*) FILTER (change = 'late') AS late_rows,
+       count(*) FILTER (change = 'moved') AS moved_rows,
+       count(*) FILTER (change = 'changed') AS changed_rows, bool_or(change <> 'none') AS stale
+FROM ({_WAS_AND_NOW}) GROUP BY table_name, date HAVING stored_rows > 0
+"""
+
+STALE_ROWS = f"""
+FROM ({_WAS_AND_NOW})
+QUALIFY change <> 'none' AND bool_or(change <> 'late') OVER (PARTITION BY table_name, date)
+"""
+
+MEND_STALE_DAYS = f"""
+SELECT table_name, date, count(*) FILTER (change <> 'late') AS rows_before,
+       sum(stored_measure) AS total_before, count(*) FILTER (change <> 'moved') AS rows_after,
+       sum(current_measure) AS total_after, bool_or(change <> 'none') AS rewritten
+FROM ({_WAS_AND_NOW}) GROUP BY table_name, date
+"""
+
 # Every row that a night may load. Days are done per table and part.
 _OFFERED_FACTS = f"""
 SELECT 'traffic_counts' AS table_name, source AS part, location_code, [date::VARCHAR] AS key, date,

@@ -8,6 +8,7 @@ the store's summaries already hold. Only a day that differs is read and compared
 import logging
 import operator
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial, reduce
 
@@ -15,15 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanetally.operators.rows import union_all
+from lanetally.operators.screening import Screened
 from lanetally.operators.selection import on_days
 from lanetally.period import ALL_DATES, DateWindow
-from lanetally.plans.feeds import ALL_FACTS
+from lanetally.plans.feeds import ALL_FACTS, Facts, Feed
 from lanetally.plans.loads import load_facts
 from lanetally.plans.merges import CUTOFF
 from lanetally.plans.refresh import refresh_facts
-from lanetally.plans.summaries import day_totals, totals_by_day
+from lanetally.plans.summaries import CONTROL_TOTALS, TOTAL_TYPE, day_totals, totals_by_day
 from lanetally.plans.views import LandedTables
-from lanetally.scratch import materialize_all
+from lanetally.scratch import materialize, materialize_all, released_afterwards
 from lanetally.session import run_together
 from lanetally.sources.landing import Landing
 from lanetally.store.schema import FACT_TABLES, Table
@@ -34,18 +36,23 @@ log = logging.getLogger(__name__)
 _DIFFERENCES = ("late_rows", "moved_rows", "changed_rows")
 
 
+@dataclass(frozen=True)
+class _Sides:
+    """A table's rows on the stored days that differ, and the totals of its ``sound`` days."""
+
+    table: Table
+    stored: DataFrame
+    current: DataFrame
+    sound: DataFrame
+
+
 def compare_days(table: Table, stored: DataFrame, current: DataFrame) -> DataFrame:
     """Per ``date``, the rows of both sides and how many are late, have moved or have changed.
 
     Two rows match if key and day are equal. A current row without a match is late, a stored one
     has moved, and a match has changed if any column differs. Nulls are equal throughout.
     """
-
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        key, row = F.struct(*table.key), F.struct(*table.columns)
-        return rows.select(table.day().alias("date"), key.alias("key"), row.alias(name))
-
-    pairs = side(stored, "was").join(side(current, "now"), ["date", "key"], "full")
+    pairs = _paired(table, stored, current)
     return pairs.groupBy("date").agg(
         F.count("was").alias("stored_rows"),
         F.count("now").alias("current_rows"),
@@ -55,28 +62,61 @@ def compare_days(table: Table, stored: DataFrame, current: DataFrame) -> DataFra
     )
 
 
+def compare_rows(table: Table, stored: DataFrame, current: DataFrame) -> DataFrame:
+    """The rows that ``compare_days`` counts as late, moved or changed, each under its ``row_key``.
+
+    The ``changed_columns`` are named, and the column of the control total is given for both sides.
+    """
+    was, now = F.col("was"), F.col("now")
+    changed = (F.when(~was[name].eqNullSafe(now[name]), name) for name in table.columns)
+    change = F.when(was.isNull(), "late").when(now.isNull(), "moved").otherwise("changed")
+    measure = CONTROL_TOTALS[table.name]
+    differing = _paired(table, stored, current).where(~was.eqNullSafe(now))
+    return differing.select(
+        "date",
+        F.concat_ws("|", *(F.col("key")[n].cast("string") for n in table.key)).alias("row_key"),
+        change.alias("change"),
+        F.when(change == "changed", F.concat_ws(",", *changed)).alias("changed_columns"),
+        was[measure].cast(TOTAL_TYPE).alias("stored_measure"),
+        now[measure].cast(TOTAL_TYPE).alias("current_measure"),
+    )
+
+
 def reconcile(landing: Landing, store: Store, window: DateWindow = ALL_DATES) -> DataFrame:
     """``compare_days`` for each stored day of ``window``, and whether that makes it ``stale``.
 
     The store is only read. A table with a source that is unavailable is left out.
     """
-    jobs = [partial(_reconciled, landing, store, t, window) for t in _comparable(landing, store)]
+
+    def days(sides: _Sides) -> DataFrame:
+        same = sides.sound.select(
+            "date",
+            *(F.col("row_count").alias(name) for name in ("stored_rows", "current_rows")),
+            *(F.lit(0).alias(name) for name in _DIFFERENCES),
+        )
+        compared = compare_days(sides.table, sides.stored, sides.current)
+        return _named(sides.table, compared.unionByName(same))
+
     is_stale = reduce(operator.or_, (F.col(name) > 0 for name in _DIFFERENCES))
-    return union_all(run_together(store.spark, jobs)).withColumn("stale", is_stale)
+    return union_all(map(days, _all_sides(landing, store, window))).withColumn("stale", is_stale)
 
 
-def reload_stale_days(landing: Landing, store: Store, window: DateWindow = ALL_DATES) -> None:
-    """Load ``window`` as if by force, but leave alone the days that would come out the same."""
+def reconcile_rows(landing: Landing, store: Store, window: DateWindow = ALL_DATES) -> DataFrame:
+    """``compare_rows`` for the days that ``reconcile`` finds stale."""
+    return union_all(
+        _named(sides.table, compare_rows(sides.table, sides.stored, sides.current))
+        for sides in _all_sides(landing, store, window)
+    )
 
-    def reload(table: Table) -> None:
-        current = totals_by_day(table, LandedTables(landing).read(table, window))
-        differing = _differing_days(_stored_totals(store, table, window), current)
-        if differing:
-            sound = set(store.open(table).commit().days) - set(differing)
-            due = DateWindow(min(differing), max(differing))
-            load_facts(landing, store, ALL_FACTS[table.name], due, skip=lambda *_: sound)
 
-    run_together(store.spark, [partial(reload, table) for table in _comparable(landing, store)])
+@released_afterwards()
+def reload_stale_days(landing: Landing, store: Store, window: DateWindow = ALL_DATES) -> None:
+    """Leave no day of ``window`` stale or missing, and write none that would come out the same.
+
+    A row that has moved out of the window is followed: the day that it went to is loaded too.
+    """
+    jobs = [partial(_reload, landing, store, t, window) for t in _comparable(landing, store)]
+    run_together(store.spark, jobs)
 
 
 def stale_loaded_days(
@@ -90,28 +130,123 @@ def stale_loaded_days(
 
     Without a store to check, one is first loaded as the landing area stood at ``cutoff``.
     """
+    return reconcile(*_opened(spark, landing_dir, store_dir, cutoff), window)
+
+
+def stale_rows(
+    spark: SparkSession,
+    landing_dir: str,
+    store_dir: str | None = None,
+    window: DateWindow = ALL_DATES,
+    cutoff: date = CUTOFF,
+) -> DataFrame:
+    """The late, moved and changed rows behind the stale days, to be looked at before a reload.
+
+    Without a store to check, one is first loaded as the landing area stood at ``cutoff``.
+    """
+    return reconcile_rows(*_opened(spark, landing_dir, store_dir, cutoff), window)
+
+
+def mend_stale_days(
+    spark: SparkSession,
+    landing_dir: str,
+    store_dir: str | None = None,
+    window: DateWindow = ALL_DATES,
+    cutoff: date = CUTOFF,
+) -> DataFrame:
+    """Reload only the stale and missing days; show each day's rows and total before and after.
+
+    ``rewritten`` tells whether the day's files were replaced. Without a store to mend, one is first
+    loaded as the landing area stood at ``cutoff``.
+    """
+    landing, store = _opened(spark, landing_dir, store_dir, cutoff)
+
+    def totals(table: Table, moment: str) -> DataFrame:
+        days = day_totals(table).read(store).select("date", "row_count", "total")
+        return days.toDF("date", f"rows_{moment}", f"total_{moment}")
+
+    def outcome(table: Table) -> DataFrame:
+        commit, before = earlier[table]
+        written = store.open(table).commit().days_changed_since(commit)
+        days = before.join(totals(table, "after"), "date", "full")
+        return _named(table, days.withColumn("rewritten", on_days("date", written)))
+
+    # A commit's files stay as they are, so these plans still give the old totals afterwards.
+    tables = _comparable(landing, store)
+    earlier = {table: (store.open(table).commit(), totals(table, "before")) for table in tables}
+    reload_stale_days(landing, store, window)
+    return union_all(map(outcome, tables)).fillna(0, ["rows_before", "rows_after"])
+
+
+def _opened(
+    spark: SparkSession, landing_dir: str, store_dir: str | None, cutoff: date
+) -> tuple[Landing, Store]:
     landing, store = Landing(spark, landing_dir), Store(spark, store_dir)
     if store_dir is None:
         refresh_facts(landing.fetched_before(cutoff), store, ALL_DATES)
-    return reconcile(landing, store, window)
+    return landing, store
 
 
-def _reconciled(landing: Landing, store: Store, table: Table, window: DateWindow) -> DataFrame:
+def _paired(table: Table, stored: DataFrame, current: DataFrame) -> DataFrame:
+    """For each ``date`` and ``key``, the row as it ``was`` and as it is ``now``."""
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        key, row = F.struct(*table.key), F.struct(*table.columns)
+        return rows.select(table.day().alias("date"), key.alias("key"), row.alias(name))
+
+    return side(stored, "was").join(side(current, "now"), ["date", "key"], "full")
+
+
+def _named(table: Table, rows: DataFrame) -> DataFrame:
+    return rows.select(F.lit(table.name).alias("table_name"), "*")
+
+
+def _all_sides(landing: Landing, store: Store, window: DateWindow) -> list[_Sides]:
+    jobs = [partial(_sides, landing, store, table, window) for table in _comparable(landing, store)]
+    return run_together(store.spark, jobs)
+
+
+def _sides(landing: Landing, store: Store, table: Table, window: DateWindow) -> _Sides:
     stored = store.open(table)
     current = LandedTables(landing).read(table, window)
     totals, current = materialize_all([_stored_totals(store, table, window), current])
     commit = stored.commit()
     days = set(_differing_days(totals, totals_by_day(table, current))) & set(commit.days)
-
-    compared = compare_days(
-        table, stored.read_days(days, commit), current.where(on_days(table.dated_by, days))
+    return _Sides(
+        table,
+        stored.read_days(days, commit),
+        current.where(on_days(table.dated_by, days)),
+        totals.where(~on_days("date", days)),
     )
-    same = totals.where(~on_days("date", days)).select(
-        "date",
-        *(F.col("row_count").alias(name) for name in ("stored_rows", "current_rows")),
-        *(F.lit(0).alias(name) for name in _DIFFERENCES),
-    )
-    return compared.unionByName(same).select(F.lit(table.name).alias("table_name"), "*")
+
+
+def _reload(landing: Landing, store: Store, table: Table, window: DateWindow) -> None:
+    stored, facts = store.open(table), ALL_FACTS[table.name]
+    commit, current = stored.commit(), LandedTables(landing).read(table)
+    if table.rows_can_move:
+        current = materialize(current)
+    totals = totals_by_day(table, current.where(window.contains(table.day())))
+    days = set(_differing_days(_stored_totals(store, table, window), totals))
+    if not days:
+        return
+    if table.rows_can_move:
+        places = current.select(*table.key, table.day().alias("_day"))
+        followed = places.join(stored.read_days(days, commit), list(table.key), "left_semi")
+        days |= {day for (day,) in followed.select("_day").distinct().collect()}
+        facts = _only_at(facts, places.where(on_days("_day", days)))
+    sound = set(commit.days) - days
+    load_facts(landing, store, facts, DateWindow(min(days), max(days)), skip=lambda *_: sound)
+
+
+def _only_at(facts: Facts, places: DataFrame) -> Facts:
+    """``facts`` without the versions that would take a key back to a ``_day`` that it has left."""
+
+    def parse(feed: Feed, landed: DataFrame) -> Screened:
+        parsed = feed.parse(landed)
+        rows = parsed.rows.withColumn("_day", facts.table.day())
+        return parsed.with_rows(rows.join(places, places.columns, "left_semi"))
+
+    return replace(facts, feeds=tuple(replace(f, parse=partial(parse, f)) for f in facts.feeds))
 
 
 def _stored_totals(store: Store, table: Table, window: DateWindow) -> DataFrame:

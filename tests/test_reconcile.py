@@ -4,11 +4,11 @@ import pytest
 
 from lanetally.cli import main
 from lanetally.period import ALL_DATES, DateWindow
-from lanetally.plans.reconcile import reconcile, stale_loaded_days
+from lanetally.plans.reconcile import mend_stale_days, reconcile, stale_loaded_days, stale_rows
 from lanetally.plans.refresh import refresh_facts
 from lanetally.plans.summaries import update_summaries
 from lanetally.sources.landing import Landing
-from lanetally.store.schema import FACT_TABLES, TRAFFIC_COUNTS
+from lanetally.store.schema import AMBER_TIME_REJECTS, FACT_TABLES, TRAFFIC_COUNTS
 from tests.builders import amber, at, jan, passes, workbook
 from tests.comparison import rows_of
 from tests.test_nightly_cost import spoil
@@ -59,6 +59,15 @@ def test_stale_days_are_found_and_reloaded_without_reading_the_others(spark, lan
         ("traffic_counts", jan(3), 2, 2, 0, 0, 2, True),
         ("traffic_counts", jan(11), 1, 1, 0, 0, 0, False),
     ]
+    rows = stale_rows(spark, folder, store.root, DateWindow(jan(2), jan(7)))
+    assert rows_of(rows, "date", "row_key", "change", "changed_columns") == [
+        (jan(2), "1|2024-01-02", "changed", "count"),
+        (jan(3), "1|2024-01-03", "changed", "count"),
+        (jan(3), "2|2024-01-03", "changed", "count"),
+        (jan(5), "1", "moved", None),
+        (jan(6), "1", "late", None),
+        (jan(7), "3", "changed", "violation_date"),
+    ]
     assert [store.open(table).commit() for table in FACT_TABLES] == commits
 
     one_day = reconcile(landing.without("speed_portal"), store, DateWindow(jan(3), jan(5)))
@@ -69,6 +78,33 @@ def test_stale_days_are_found_and_reloaded_without_reading_the_others(spark, lan
     assert jan(4) in store.open(TRAFFIC_COUNTS).commit().days
 
 
+def test_a_reload_follows_rows_out_of_its_window_and_brings_none_back(spark, land, store):
+    folder = land(
+        amber_rejects=[
+            *(amber(event, at(day)) for event, day in ((1, 5), (2, 5), (3, 5), (6, 25))),
+            # Event 3 had left the 5th before the store was loaded, and event 4 was never stored.
+            amber(3, at(6), fetched_at=at(30)),
+            amber(1, at(20), **LATER),
+            amber(4, at(5), **LATER),
+            amber(4, at(15), fetched_at=at(41)),
+            amber(5, at(20), **LATER),
+            amber(6, at(25, 9), **LATER),
+        ]
+    )
+    landing, window = Landing(spark, folder), DateWindow(jan(5), jan(6))
+    refresh_facts(landing.fetched_before(jan(32)), store, ALL_DATES)
+
+    outcome = mend_stale_days(spark, folder, store.root, window)
+    assert rows_of(outcome, "date", "rows_before", "rows_after", "rewritten") == [
+        (jan(5), 2, 1, True),
+        (jan(6), 1, 1, False),
+        (jan(20), 0, 2, True),
+        (jan(25), 1, 1, False),
+    ]
+    assert rows_of(store.read(AMBER_TIME_REJECTS), "event_number") == [(1,), (2,), (3,), (5,), (6,)]
+    assert rows_of(reconcile(landing, store, window), "stale") == [(False,), (False,)]
+
+
 def test_a_folder_without_facts_is_refused(spark, land, store):
     with pytest.raises(FileNotFoundError, match="no fact table"):
         stale_loaded_days(spark, land(), store.root)
