@@ -9,15 +9,22 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lanetally.catalog import named_queries
 from lanetally.period import ALL_DATES, DateWindow
 from lanetally.plans import folders
 from lanetally.plans.cameras import CODES_WITHOUT_CAMERA, SIGHTED_FILES, SIGHTINGS
 from lanetally.plans.feeds import ALL_FACTS
-from lanetally.plans.intake import LANDABLE_TABLES, ingest, land_files, register_balance
+from lanetally.plans.intake import (
+    LANDABLE_TABLES,
+    audit_deliveries,
+    ingest,
+    land_files,
+    register_balance,
+)
 from lanetally.plans.publish import DAYS_PER_TRANSACTION, publish_to_database
-from lanetally.plans.reconcile import reconcile, reload_stale_days
+from lanetally.plans.reconcile import reconcile, reconcile_rows, reload_stale_days
 from lanetally.plans.refresh import refresh, table_totals
 from lanetally.plans.summaries import all_summaries
 from lanetally.session import build_session
@@ -105,7 +112,7 @@ def build_parser(today: date | None = None) -> argparse.ArgumentParser:
     _add_pacing(options)
 
     options = command("watch", _watch, "raw_dir", "store_dir")
-    options.add_argument("--landing-dir", help="needed for CSV exports and for landed feeds")
+    options.add_argument("--landing-dir", help="needed for CSV exports, manifests and landed feeds")
     _add_pacing(options)
 
     options = command("ingest", _ingest, "raw_dir", "landing_dir", "store_dir")
@@ -114,9 +121,12 @@ def build_parser(today: date | None = None) -> argparse.ArgumentParser:
 
     options = command("reconcile", _reconcile, "landing_dir", "store_dir")
     _add_window(options)
-    options.add_argument("--reload", action="store_true", help="load those days instead")
+    instead = options.add_mutually_exclusive_group()
+    instead.add_argument("--rows", action="store_true", help="preview the differing rows instead")
+    instead.add_argument("--reload", action="store_true", help="load those days instead")
 
     command("register", _register, "landing_dir")
+    command("deliveries", _deliveries, "raw_dir", "landing_dir")
 
     options = command("land", _land, "folder", "landing_dir")
     options.add_argument("table", choices=LANDABLE_TABLES)
@@ -211,6 +221,8 @@ def _reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
     landing, store = Landing(spark, args.landing_dir).without_absent(), Store(spark, args.store_dir)
     if args.reload:
         reload_stale_days(landing, store, _window(args))
+    elif args.rows:
+        _show(reconcile_rows(landing, store, _window(args)).orderBy("table_name", "date"))
     else:
         stale = reconcile(landing, store, _window(args)).where("stale")
         _show(stale.orderBy("table_name", "date"), rows=_LISTED_DAYS)
@@ -226,6 +238,14 @@ def _register(spark: SparkSession, args: argparse.Namespace) -> None:
             print(draft)
 
 
+def _deliveries(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Count the raw files by what has become of them, such as landed, missing or cut off."""
+    files = audit_deliveries(args.raw_dir, Landing(spark, args.landing_dir))
+    by_status = files.groupBy("source", "status")
+    counts = by_status.agg(F.count("*").alias("files"), F.min("path").alias("example"))
+    _show(counts.orderBy("source", "status"), rows=_LISTED_DAYS)
+
+
 def _land(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append the new files in a folder of raw reports, exports or pages to a landed table."""
     land_files(args.folder, Landing(spark, args.landing_dir), args.table, _window(args))
