@@ -124,13 +124,18 @@ def _spans(text: str) -> list[Span]:
             covered[start:end] = True
         for match in _matches(kind, normal.text) if normal.text != text else ():
             start, end = normal.source_span(*match)
-            # Prices and the like, as in "3 @ 4.50", would pass for addresses.
-            plausible = kind.name != "email" or _TOP_LEVEL_DOMAIN.search(normal.text, *match)
-            if plausible and not covered[start:end].all():
+            if _is_plausible(kind, normal.text, *match) and not covered[start:end].all():
                 spans.append(Span(kind.name, start, end, True))
     return sorted(spans, key=lambda span: (span.start, span.disguised, _KIND_ORDER[span.kind]))
 
 
+def _is_plausible(kind: Kind, text: str, start: int, end: int) -> bool:
+    """A price, as in "3 @ 4.50", would pass for an address, and some phone numbers for cards."""
+    if kind.name == "email":
+        return bool(_TOP_LEVEL_DOMAIN.search(text, start, end))
+    return not (kind.name == "card" and text.endswith("+", 0, start) and _is_phone(text[start:end]))
+
+
 def _matches(kind: Kind, text: str) -> Iterator[tuple[int, int]]:
     search, place = re.compile(kind.pattern).search, 0
     while match := search(text, place):

@@ -33,18 +33,38 @@ DIGIT_NAMES = (
     "eight|acht|huit|ocho",
     "nine|neun|neuf|nueve",
 )
+# The further English words with which a number is read aloud.
+TEENS = "ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen".split()
+TENS = "twenty thirty forty fifty sixty seventy eighty ninety".split()
+REPEATS = {"double": 2, "triple": 3}
 AT_NAMES = "at|arroba|arobase"
 DOT_NAMES = "dot|punkt|punto"
+DASH_NAMES = "dash|hyphen"
 
-_ESCAPE = r"&#[0-9]{2,3};|&#[xX][0-9A-Fa-f]{2};|&(?:commat|period|plus);|%(?:40|2[BEbe])"
+# Of percent escapes only those of an address's characters count, so ordinary URLs are left alone.
+_ESCAPE = (
+    r"&#[0-9]{2,3};|&#[xX][0-9A-Fa-f]{2};|&(?:commat|period|plus);"
+    r"|%(?i:2[BDE]|3[0-9]|4[0-9A-F]|5[0-9AF]|6[1-9A-F]|7[0-9A])"
+)
+_VALUES = {
+    **{name: digit for digit, names in enumerate(DIGIT_NAMES) for name in names.split("|")},
+    **dict(zip(TEENS, range(10, 20))),
+    **dict(zip(TENS, range(20, 100, 10))),
+}
 _NAME = "|".join(DIGIT_NAMES)
+_UNIT = "|".join(names.partition("|")[0] for names in DIGIT_NAMES[1:])
+_TWO_DIGITS = rf"(?:{'|'.join(TENS)})(?:[ -](?:{_UNIT}))?|{'|'.join(TEENS)}"
+_THREE_DIGITS = rf"(?:{_UNIT}) hundred(?: (?:and )?(?:{_TWO_DIGITS}|{_UNIT}))?"
+_REPEATED = rf"(?:{'|'.join(REPEATS)})[ -](?:{_NAME})"
 _GAP = r"[ (),.-]{0,3}"
-# Group n + 1 matches a name of the digit n.
-_SPELLED = rf"(?<![^\W\d_])(?:{'|'.join(f'({names})' for names in DIGIT_NAMES)})(?![^\W\d_])"
-_SPELLED_DIGIT = re.compile(_SPELLED, re.IGNORECASE)
-_NUMERAL = rf"(?:(?<![0-9])[0-9]++|(?<![^\W\d_])(?:{_NAME})(?![^\W\d_]))"
+_SPELLED = rf"(?<![^\W\d_])(?:{_REPEATED}|{_THREE_DIGITS}|{_TWO_DIGITS}|{_NAME})(?![^\W\d_])"
+_SPELLED_DIGITS = re.compile(_SPELLED, re.IGNORECASE)
+_NUMERAL = rf"(?:(?<![0-9])[0-9]++|{_SPELLED})"
 _NUMBER = re.compile(rf"{_NUMERAL}(?:{_GAP}{_NUMERAL})++", re.IGNORECASE)
 _PLUS = re.compile(r"\bplus ?(?=[0-9])", re.IGNORECASE)
+_SPACED_OUT = re.compile(r"(?<![\w@.+-])[\w@.+-](?: [\w@.+-](?!\w)){6,}+")
+_ODD_SEPARATOR = r" ?[._/*|-] ?"
+_GROUPED_CARD = rf"\b[3-6][0-9]{{3}}(?:{_ODD_SEPARATOR}[0-9]{{4}}){{3}}\b"
 
 
 def _bracketed(names: str) -> str:
@@ -54,6 +74,9 @@ def _bracketed(names: str) -> str:
 _WORDED_DOT = rf"{_bracketed(DOT_NAMES + r'|point|\.')}| (?:{DOT_NAMES}) "
 _SIGN = rf"({_bracketed(AT_NAMES + '|@')}| @ )|({_WORDED_DOT}| \. )| (?:{AT_NAMES}) "
 _SIGN_IN_WORD = re.compile(rf"(?<=[a-z0-9])(?:{_SIGN})(?=[a-z0-9])", re.IGNORECASE)
+_JOINER_NAMES = f"underscore|{DASH_NAMES}"
+_JOINER = rf"{_bracketed(_JOINER_NAMES)}| (?:{_JOINER_NAMES}) "
+_JOINER_IN_WORD = re.compile(rf"(?<=[a-z0-9])(?:{_JOINER})(?=[a-z0-9])", re.IGNORECASE)
 _WORDED_DOMAIN = re.compile(
     rf"(?!(?:the|an?|this|that|each|every) )[a-z0-9.-]++(?:{_WORDED_DOT})", re.IGNORECASE
 )
@@ -100,7 +123,16 @@ class Traced:
 def undisguised(text: str) -> Traced:
     """``text`` after every transducer. Each sees the last one's output, so disguises may nest."""
     traced = Traced(text.translate(_homoglyphs()))
-    for transducer in (_invisible_marks, _escapes, _worded_signs, _spelled_digits, _worded_plus):
+    for transducer in (
+        _invisible_marks,
+        _escapes,
+        _spaced_out,
+        _worded_joiners,
+        _worded_signs,
+        _spelled_digits,
+        _worded_plus,
+        _card_separators,
+    ):
         traced = traced.edited(transducer(traced.text))
     return traced
 
@@ -109,13 +141,14 @@ def undisguised(text: str) -> Traced:
 def disguise_pattern() -> str:
     """An RE2 pattern that matches every text which ``undisguised`` changes, and few others."""
     odd = "".join(rf"\x{{{point:x}}}" for point in (*_homoglyphs(), *map(ord, _invisible())))
-    name = rf"(?:{_NAME})"
+    name = rf"(?:{'|'.join([*_VALUES, *REPEATS])}|hundred)"
     words = (
+        _JOINER,
         _bracketed(AT_NAMES + "|@"),
         rf" [@.] |{_WORDED_DOT}| (?:{AT_NAMES}) [a-z0-9-]+\.[a-z0-9-]|plus ?[0-9]",
         rf"\b{name}{_GAP}[0-9]|(?:\b{name}|_{name}|[0-9]){_GAP}{name}(?:[^a-z]|$)|_{name}{_GAP}\d",
     )
-    return f"[{odd}]|{_ESCAPE}|(?i:{'|'.join(words)})"
+    return f"[{odd}]|{_ESCAPE}|{_GROUPED_CARD}|(?i:{'|'.join(words)})"
 
 
 @cache
@@ -137,10 +170,11 @@ def _homoglyphs() -> dict[int, str]:
 
 @cache
 def _invisible() -> str:
-    """Format characters such as the zero-width space, enclosing marks and variation selectors."""
+    """Format characters such as the zero-width space, enclosing marks, the marks that underline
+    or strike out, and variation selectors."""
     chars = map(chr, range(0x80, 0x10000))
     marks = (char for char in chars if unicodedata.category(char) in ("Cf", "Me"))
-    return "".join((*marks, *map(chr, range(0xFE00, 0xFE10))))
+    return "".join((*marks, *map(chr, (*range(0x332, 0x339), *range(0xFE00, 0xFE10)))))
 
 
 def _invisible_marks(text: str) -> Iterator[Edit]:
@@ -151,6 +185,18 @@ def _escapes(text: str) -> Iterator[Edit]:
     return ((*m.span(), unquote(html.unescape(m[0]))) for m in re.finditer(_ESCAPE, text))
 
 
+def _spaced_out(text: str) -> Iterator[Edit]:
+    """The spaces of an address that is written ``l i k e @ t h i s . o n e``."""
+    for run in _SPACED_OUT.finditer(text):
+        if " @ " in run[0] or " . " in run[0]:
+            yield from ((gap, gap + 1, "") for gap in range(run.start() + 1, run.end(), 2))
+
+
+def _worded_joiners(text: str) -> Iterator[Edit]:
+    for match in _JOINER_IN_WORD.finditer(text):
+        yield *match.span(), "_" if "underscore" in match[0].lower() else "-"
+
+
 def _worded_signs(text: str) -> Iterator[Edit]:
     """``[at]``, ``(dot)`` and the like. A bare "at" is an everyday word, so it counts only before
     a domain with a worded dot, or between something like ``first.last`` and a domain."""
@@ -171,16 +217,24 @@ def _spelled_digits(text: str) -> Iterator[Edit]:
     """Names of digits within a number; neighbours close up. A single name that merely stands
     before or after a number, as an article does, is left alone."""
     for number in _NUMBER.finditer(text):
-        names = list(_SPELLED_DIGIT.finditer(text, *number.span()))
+        names = list(_SPELLED_DIGITS.finditer(text, *number.span()))
         if len(names) == 1 and names[0][0] in _outer_words(number[0]):
             continue
         end = None
         for name in names:
             adjoins = end is not None and not text[end : name.start()].strip(" ,-")
-            yield end if adjoins else name.start(), name.end(), str(name.lastindex - 1)
+            yield end if adjoins else name.start(), name.end(), _digits_of(name[0])
             end = name.end()
 
 
+def _digits_of(name: str) -> str:
+    """The digits of "five", "double five", "fifty-five" or "two hundred and fifty-five"."""
+    words, value = re.split("[ -]", name.lower()), 0
+    for word in words:
+        value = value * 100 if word == "hundred" else value + _VALUES.get(word, 0)
+    return str(value) * REPEATS.get(words[0], 1)
+
+
 def _outer_words(number: str) -> tuple[str, str]:
     words = re.split(r"[(),.-]* [ (),.-]*", number)
     return words[0], words[-1]
@@ -190,6 +244,13 @@ def _worded_plus(text: str) -> Iterator[Edit]:
     return ((*match.span(), "+") for match in _PLUS.finditer(text))
 
 
+def _card_separators(text: str) -> Iterator[Edit]:
+    """Dots, slashes and the like between four groups of four digits that begin as a card does."""
+    for card in re.finditer(_GROUPED_CARD, text, re.ASCII):
+        gaps = re.compile(_ODD_SEPARATOR).finditer(text, *card.span())
+        yield from ((*gap.span(), "-") for gap in gaps)
+
+
 def _origin(shifts: list[_Shift], place: int) -> tuple[int, int]:
     """The span that the character at ``place`` had one step earlier."""
     before = bisect_right(shifts, place, key=lambda shift: shift.start)

@@ -12,7 +12,8 @@ import pytest
 from lanetally.llm import queries
 from lanetally.llm.personal_data import find_personal_data, identifier_spans, redact_personal_data
 from lanetally.llm.transducers import Traced, disguise_pattern, undisguised
-from tests.llm.corpus import DOCUMENTS, LONG_TEXT, ODD_DOCUMENTS, document, write_table
+from tests.llm.corpus import DOCUMENTS, LONG_TEXT, ODD_DOCUMENTS, document, prose, write_table
+from tests.llm.disguises import REWORDINGS, planted
 
 CARD = "4111 1111 1111 1111"
 PATTERNS = {
@@ -98,6 +99,9 @@ def test_a_disguised_identifier_is_traced_to_its_characters(kind, hidden):
         "We met at noon . Then one or two left at 10.30.",
         "They sold 3 @ 4.50 each, plus 20 more.",
         "Il a un 000000000009 sur la liste.",
+        "In 2018/2019/2020/2026 some twenty-one of two hundred and ten made a dash for it.",
+        "They underscore that a double six beats triple one, a b c d e f g h . S o i t g o e s",
+        "See https://example.org/a%20b%2Fc?q=100%25 at ten thirty.",
         "Это просто русский текст. Совсем простой.",
     ],
 )
@@ -105,6 +109,13 @@ def test_ordinary_prose_has_no_spans(text):
     assert spans_of(text) == [[]]
 
 
+@pytest.mark.parametrize("rewording", REWORDINGS)
+def test_stacked_disguises_planted_in_prose_are_found_exactly(rewording):
+    texts, wanted = zip(*planted([prose(n, 40, "aa") for n in range(300)], rewording))
+    for spans, span in zip(spans_of(*texts), wanted):
+        assert [found[:3] for found in spans if found[3]] == [span]
+
+
 def test_spans_are_traced_like_characters_that_carry_their_origin():
     chance = random.Random(1)
     for _ in range(500):
@@ -120,12 +131,15 @@ def test_spans_are_traced_like_characters_that_carry_their_origin():
 
 def test_the_screen_passes_every_text_that_a_transducer_changes():
     parts = [*" . ,-_()7xé\u200bа", " ", "at", " at ", "dot", "One", "fünf", "plus", "%40", "a.b"]
-    texts = [text[:14] for text in jumbles(parts, 60_000)]
+    words = [*"  -.@7x", "ten", "forty", " hundred", "double ", "two", " dash ", "x . y ", "4111/"]
+    texts = [text[:14] for text in jumbles(parts, 60_000)] + jumbles(words, 60_000)
     passed = pc.match_substring_regex(pa.array(texts), disguise_pattern()).to_pylist()
     assert [t for t, ok in zip(texts, passed) if not ok and undisguised(t).text != t] == []
 
 
-@pytest.mark.parametrize("unit", ["a", "7", "7 ", "@a", "a.", " at a", "one ", "+1(", " ", "1.2."])
+@pytest.mark.parametrize(
+    "unit", ["a", "7", "7 ", "@a", "a.", " at a", "one ", "+1(", " ", "1.2.", "a . ", "4111/"]
+)
 def test_time_is_linear_on_long_repetitive_texts(unit):
     started = time.process_time()
     (spans,) = spans_of(unit * 200_000 + "; kim@example.org")
