@@ -67,11 +67,11 @@ def deliver(root: Path | str, table: str, rows: list[dict]) -> Path:
     return path
 
 
-def save(root: Path, files: dict[str, str]) -> str:
+def save(root: Path, files: dict[str, str | bytes]) -> str:
     """Write raw files, given by their paths below ``root``."""
     for name, text in files.items():
         (root / name).parent.mkdir(parents=True, exist_ok=True)
-        (root / name).write_bytes(text.encode())
+        (root / name).write_bytes(text.encode() if isinstance(text, str) else text)
     return str(root)
 
 
