@@ -126,6 +126,7 @@ def build_parser(today: date | None = None) -> argparse.ArgumentParser:
     instead.add_argument("--reload", action="store_true", help="load those days instead")
 
     command("register", _register, "landing_dir")
+    command("index-ledger", _index_ledger, "landing_dir")
     command("deliveries", _deliveries, "raw_dir", "landing_dir")
 
     options = command("land", _land, "folder", "landing_dir")
@@ -238,6 +239,11 @@ def _register(spark: SparkSession, args: argparse.Namespace) -> None:
             print(draft)
 
 
+def _index_ledger(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Note the posting days of the landed ledger's new files, so that loads can skip them."""
+    print(f"Indexed {Landing(spark, args.landing_dir).index_ledger()} files")
+
+
 def _deliveries(spark: SparkSession, args: argparse.Namespace) -> None:
     """Count the raw files by what has become of them, such as landed, missing or cut off."""
     files = audit_deliveries(args.raw_dir, Landing(spark, args.landing_dir))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Collection
 from dataclasses import dataclass, replace
 from datetime import date
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +17,10 @@ from pyspark.sql import functions as F
 from lanetally.files import Folder
 from lanetally.functions.dates import posting_date
 from lanetally.operators.rows import no_rows
-from lanetally.operators.selection import file_key
+from lanetally.operators.selection import file_key, in_files
 from lanetally.operators.sizing import lay_out_files, spread_small_scan
 from lanetally.period import DateWindow
+from lanetally.sources.posting_index import PostingIndex
 
 LEDGER_COLUMNS = (
     "journal_entry_no",
@@ -144,15 +146,15 @@ class Landing:
         """The table's rows, or those that meet a condition on the ``_metadata`` of their files."""
         if not self.has(table):
             return no_rows(self.spark, SCHEMAS[table])
-        reader = self.spark.read.schema(SCHEMAS[table]).options(**self._lookup(table))
-        rows = reader.parquet(self.path(table))
+        rows = self._scan(table)
         if files is not None:
             rows = rows.where(files)
         return self._in_time(spread_small_scan(rows) if table in _COSTLY_TO_PARSE else rows)
 
     def read_days(self, table: str, window: DateWindow, done: Collection[date] = ()) -> DataFrame:
         """``read``, without opening what ``write`` has filed under a day that is outside ``window``
-        or ``done``. Undated rows stay, as does everything that was not filed by day."""
+        or ``done``, or what ``index_ledger`` has found to hold no other day. Undated rows stay
+        if they were downloaded since the window began."""
         if table != "ledger_lines":
             return self.read(table)
         folder = F.substring_index("_metadata.file_path", "/", -2)
@@ -160,7 +162,23 @@ class Landing:
         is_filed = folder.startswith("posted=") & ~day.startswith("_")
         is_inside = (day >= str(window.start or date.min)) & (day <= str(window.end or date.max))
         is_done = day.isin([str(loaded) for loaded in done if loaded in window])
-        return self.read(table, ~is_filed | (is_inside & ~is_done))
+        files, index = ~is_filed | (is_inside & ~is_done), self.posting_index()
+        if self.has(table) and index.exists():
+            files &= in_files(index.needed(self.files(table), window, done))
+        return self.read(table, files)
+
+    def posting_index(self) -> PostingIndex:
+        return PostingIndex(self.spark, f"{self.root}/posting_index")
+
+    def index_ledger(self, files_per_batch: int = 25_000) -> int:
+        """Note the posting days of the ledger's new and rewritten files; return their number."""
+        table, index = "ledger_lines", self.posting_index()
+        new = index.lacking(self.files(table)) if self.has(table) else []
+        version = F.xxhash64("_metadata.file_size", "_metadata.file_modification_time")
+        for keys in batched(new, files_per_batch):
+            lines = self._scan(table).where(in_files(keys))
+            index.add(lines.withColumns({"file_key": file_key(), "version": version}))
+        return len(new)
 
     def write(self, table: str, rows: DataFrame, path: str) -> None:
         """Write rows of ``table`` so that a load of a few days can skip the rest.
@@ -198,6 +216,10 @@ class Landing:
         (digest,) = self.files(*tables).select(F.bit_xor(F.xxhash64("file_key", "version"))).head()
         return f"{digest} of {paths} from {self.since} until {self.until}"
 
+    def _scan(self, table: str) -> DataFrame:
+        reader = self.spark.read.schema(SCHEMAS[table]).options(**self._lookup(table))
+        return reader.parquet(self.path(table))
+
     def _lookup(self, table: str) -> dict[str, bool]:
         """Look into the folders of batches, unless a collector has partitioned the table itself."""
         return {"recursiveFileLookup": not Folder(self.spark, self.path(table)).matching("*=*")}
