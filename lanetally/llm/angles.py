@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -24,6 +25,14 @@ _SCORE_SLACK = 1e-9
 _FITTING_STEPS = 8
 
 
+class Bearings(NamedTuple):
+    """All that bounds need to know of vectors. The least and the greatest values, as two rows,
+    stand for a set of any size."""
+
+    norms: np.ndarray
+    angles: np.ndarray
+
+
 @dataclass(frozen=True)
 class Vectors:
     """Integer vectors with their norms and their angles to each reference direction."""
@@ -68,7 +77,9 @@ def angles_to(references: np.ndarray, components: np.ndarray) -> np.ndarray:
     return np.arccos(np.clip(_units(components) @ references.T, -1, 1)).astype(np.float32)
 
 
-def score_bounds(anchors: Vectors, strip: Vectors) -> tuple[np.ndarray, np.ndarray]:
+def score_bounds(
+    anchors: Vectors | Bearings, strip: Vectors | Bearings
+) -> tuple[np.ndarray, np.ndarray]:
     """For each anchor, numbers that enclose its scores with all of ``strip``, rounded outwards."""
     least, most = strip.angles.min(axis=0), strip.angles.max(axis=0)
     nearest = np.maximum(least - anchors.angles, anchors.angles - most).max(axis=1)
@@ -84,6 +95,14 @@ def score_bounds(anchors: Vectors, strip: Vectors) -> tuple[np.ndarray, np.ndarr
     )
 
 
+def within_reach(
+    anchors: Vectors | Bearings, low: np.ndarray, high: np.ndarray, strip: Vectors | Bearings
+) -> np.ndarray:
+    """For each anchor and window from ``low`` to ``high``, whether ``strip`` may score in it."""
+    least, most = score_bounds(anchors, strip)
+    return (low <= high) & (low <= most[:, None]) & (least[:, None] <= high)
+
+
 def integer_scores(anchors: Vectors, rows: Vectors) -> np.ndarray:
     """All inner products. Doubles multiply faster, and are exact while no sum can reach 2^53."""
     kind = np.float64 if anchors.norms.max() * rows.norms.max() < 2**52 else np.int64
@@ -116,9 +135,8 @@ class Windows:
                 self._offer(np.flatnonzero(is_turn(home, reference)), strip, admits)
 
     def _offer(self, asking: np.ndarray, strip: Vectors, admits: Callable) -> None:
-        least, most = score_bounds(self.anchors[asking], strip)
         low, high = np.maximum(self.low[asking], self.scores[asking, :, -1]), self.high[asking]
-        overlaps = (low <= high) & (low <= most[:, None]) & (least[:, None] <= high)
+        overlaps = within_reach(self.anchors[asking], low, high, strip)
         wanted = overlaps.any(axis=1)
         if not wanted.any():
             return

@@ -1,9 +1,10 @@
 """Training triples for retrieval: an anchor, a row like it, and rows that only seem to be.
 
 Vectors are stored once, as integers, with their norms and their angles to a few reference
-directions. Anchors then meet the rows in tiles of bounded size, first those of their own label for
-the positives and then all for the negatives. Within a tile the angles bound the scores, and only
-rows whose bounds overlap a wanted window are scored. The result is exact whatever the references.
+directions; the nearest of these is a vector's cell. Anchors then meet the rows in tiles of bounded
+size, first those of their own label for the positives. For the negatives the angles bound the
+scores twice: an anchor is sent only to the cells whose bounds overlap one of its windows, and
+within a tile only such rows are scored. The result is exact whatever the references.
 """
 
 import logging
@@ -23,13 +24,15 @@ from lanetally.llm.angles import (
     LONGEST_NORM,
     LOWEST,
     STRIP_ROWS,
+    Bearings,
     Vectors,
     Windows,
     angles_to,
     fit_references,
+    within_reach,
 )
 from lanetally.llm.tasks import ship_package
-from lanetally.llm.texts import list_values, text_bytes
+from lanetally.llm.texts import list_values, offsets_of, text_bytes
 from lanetally.operators.rows import first_per_key, no_rows, with_computed
 from lanetally.operators.selection import present
 from lanetally.scratch import materialize
@@ -37,6 +40,7 @@ from lanetally.scratch import materialize
 log = logging.getLogger(__name__)
 
 _FOUND = "anchor_id long, window int, window_id long, window_score long, found_id long, score long"
+_INDEXED = "vector binary, norm double, angles binary, cell int"
 _TILE = ("pool", "row_part", "anchor_part")
 _LABEL_POOLS = 256
 _ANCHORS_AT_ONCE = 2048
@@ -89,19 +93,20 @@ def mine_hard_negatives(
 
     def best(anchors: DataFrame, pool: Column, count: int, ranges, admits) -> DataFrame:
         search = partial(_search_tile, packing, count, ranges, admits)
-        found = _in_tiles(index, anchors, pool, tile_rows, search)
+        found = _in_tiles(index.withColumn("pool", pool), anchors, tile_rows, search)
         order = Window.partitionBy("anchor_id", "window").orderBy(F.desc("score"), "found_id")
         return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
 
     anchors, by_label = index.where("is_anchor"), F.pmod(F.hash("label"), F.lit(_LABEL_POOLS))
-    positives = best(anchors, by_label, n_positives, _any_score, _is_positive)
+    asking = anchors.withColumn("pool", by_label)
+    positives = best(asking, by_label, n_positives, _any_score, _is_positive)
     listed = F.sort_array(F.collect_list(F.struct("found_id", "score")))
     positives = positives.groupBy(F.col("anchor_id").alias("vec_id")).agg(
         listed["found_id"].alias("positive_ids"), listed["score"].alias("positive_scores")
     )
     below_positives = partial(_share_of_positives, n_positives, percent_range)
-    anchors = anchors.join(positives, "vec_id")
-    return best(anchors, F.lit(0), n_negatives, below_positives, _is_negative).select(
+    asking = _routed(anchors.join(positives, "vec_id"), _cell_extents(index), below_positives)
+    return best(asking, F.col("cell"), n_negatives, below_positives, _is_negative).select(
         "anchor_id",
         F.col("window_id").alias("positive_id"),
         "rank",
@@ -145,7 +150,7 @@ def _angle_index(rows: DataFrame, n_references: int, n_sample: int) -> tuple[Dat
     sample = packing.matrix(drawn.select("vector").toArrow()["vector"].combine_chunks())
     packed = rows.mapInArrow(
         partial(_with_angles, packing, fit_references(sample, n_references)),
-        rows.drop("vector").schema.toDDL() + ", vector binary, norm double, angles binary",
+        f"{rows.drop('vector').schema.toDDL()}, {_INDEXED}",
     )
     return materialize(first_per_key(packed, ["vec_id"], ["label", "vector", "is_anchor"])), packing
 
@@ -155,26 +160,68 @@ def _with_angles(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         components = packing.matrix(batch["vector"])
+        angles = angles_to(references, components)
         yield (
             batch.drop_columns("vector")
             .append_column("vector", _as_bytes(components))
             .append_column("norm", pa.array(np.linalg.norm(components.astype(np.float64), axis=1)))
-            .append_column("angles", _as_bytes(angles_to(references, components)))
+            .append_column("angles", _as_bytes(angles))
+            .append_column("cell", pa.array(angles.argmin(axis=1), pa.int32()))
         )
 
 
-def _in_tiles(
-    index: DataFrame, anchors: DataFrame, pool: Column, tile_rows: int, search: Callable
-) -> DataFrame:
+def _cell_extents(index: DataFrame) -> dict[int, Bearings]:
+    """Each cell's least and greatest norm and angles: some numbers per pair of references."""
+    bearings = index.select("cell", "norm", "angles")
+    ends = bearings.mapInArrow(_extents_in, "cell int, place int, least double, most double")
+    extents = {}
+    for cell, _, *both in sorted(
+        ends.groupBy("cell", "place").agg(F.min("least"), F.max("most")).collect()
+    ):
+        extents.setdefault(cell, []).append(both)
+    return {
+        cell: Bearings(np.array(norms), np.array(angles, np.float32).T)
+        for cell, (norms, *angles) in extents.items()
+    }
+
+
+def _extents_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        cells, values = batch["cell"].to_numpy(), np.column_stack(_bearings(batch))
+        places = np.arange(values.shape[1], dtype=np.int32)
+        for cell in np.unique(cells):
+            own = values[cells == cell]
+            columns = [np.full_like(places, cell), places, own.min(axis=0), own.max(axis=0)]
+            yield pa.record_batch(columns, ["cell", "place", "least", "most"])
+
+
+def _routed(anchors: DataFrame, extents: dict[int, Bearings], ranges: Callable) -> DataFrame:
+    """Each anchor once for every cell, as its ``pool``, that may score in one of its windows."""
+
+    def with_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells = np.array(list(extents), np.int32)
+        for batch in batches:
+            reaches = partial(within_reach, _bearings(batch), *ranges(pa.table(batch))[-2:])
+            sent = np.column_stack([reaches(extent).any(axis=1) for extent in extents.values()])
+            lists = pa.ListArray.from_arrays(offsets_of(sent.sum(axis=1)), cells[sent.nonzero()[1]])
+            yield batch.append_column("cells", lists)
+
+    routes = anchors.mapInArrow(with_cells, f"{anchors.schema.toDDL()}, cells array<int>")
+    return materialize(routes).withColumn("pool", F.explode("cells")).drop("cells")
+
+
+def _bearings(batch: pa.RecordBatch) -> Bearings:
+    return Bearings(batch["norm"].to_numpy(), _from_bytes(batch["angles"], np.float32))
+
+
+def _in_tiles(rows: DataFrame, anchors: DataFrame, tile_rows: int, search: Callable) -> DataFrame:
     """Let every anchor meet every row of its ``pool`` in exactly one tile.
 
     Both sides are dealt by id into as many parts as their pool needs, so a frequent label or
     vector makes more tiles and no larger ones. Few rows are cut finer, to use all cores.
     """
-    spark = index.sparkSession
-    rows, anchors = (side.withColumn("pool", pool) for side in (index, anchors))
-    sizes = rows.groupBy("pool").agg(F.count("*"), F.count_if("is_anchor").alias("n_anchors"))
-    sizes = sizes.where("n_anchors > 0").collect()
+    spark = rows.sparkSession
+    sizes = rows.groupBy("pool").count().join(anchors.groupBy("pool").count(), "pool").collect()
     if not sizes:
         return no_rows(spark, _FOUND)
     per_core = sum(n_rows for _, n_rows, _ in sizes) / spark.sparkContext.defaultParallelism

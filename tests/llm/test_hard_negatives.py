@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from lanetally.llm import angles
+from lanetally.llm import angles, hard_negatives
 from lanetally.llm.hard_negatives import mine_hard_negatives
 from tests.comparison import rows_of, scaling_hazards
 
@@ -67,6 +67,21 @@ def test_odd_vectors_match_all_pairs_however_they_are_tiled(table, many_partitio
     assert rows_of(result) == by_all_pairs(rows, every=5)
 
 
+def test_an_anchor_is_sent_only_to_the_cells_within_its_reach(table, many_partitions, monkeypatch):
+    sent, in_tiles = [], hard_negatives._in_tiles
+
+    def counted(rows, anchors, *rest):
+        sent.append(anchors.count())
+        return in_tiles(rows, anchors, *rest)
+
+    monkeypatch.setattr(hard_negatives, "_in_tiles", counted)
+    rows = [embedding(n, vector, n % 3) for n, vector in enumerate(clustered(900, 48, 0.1).tolist())]
+    result = mine_hard_negatives(table(rows, EMBEDDINGS), F.col("vec_id") % 10 == 0, n_references=12)
+    expected = by_all_pairs(rows, every=10)
+    assert len(expected) > 500 and rows_of(result) == expected
+    assert sent[0] == 90 and sent[1] < 2 * 90
+
+
 def test_scores_beyond_the_precision_of_doubles_are_exact(table):
     vectors = (clustered(90, 3, 0.5) * 1e6).tolist()
     rows = [embedding(n, vector, n % 2) for n, vector in enumerate(vectors)]
