@@ -40,6 +40,13 @@ REPEATS = {"double": 2, "triple": 3}
 AT_NAMES = "at|arroba|arobase"
 DOT_NAMES = "dot|punkt|punto"
 DASH_NAMES = "dash|hyphen"
+# What announces an address, and everyday words that point to a web site: "more at example.org".
+ADDRESS_LABELS = "mailto|e-?mail|mail|from|to|cc"
+SITE_WORDS = (
+    "also|and|apply|are|but|details|docs|documentation|download|free|here|is|it|live|look|me|more"
+    "|now|online|only|or|page|register|report|see|shop|site|source|them|this|up|us|view|was|watch"
+    "|[a-z]{4,}(?:able|ed|ing)"
+)
 
 # Of percent escapes only those of an address's characters count, so ordinary URLs are left alone.
 _ESCAPE = (
@@ -81,8 +88,15 @@ _WORDED_DOMAIN = re.compile(
     rf"(?!(?:the|an?|this|that|each|every) )[a-z0-9.-]++(?:{_WORDED_DOT})", re.IGNORECASE
 )
 _PLAIN_DOMAIN = re.compile(r"[a-z0-9-]++(?:\.[a-z0-9-]++)++(?![@/_%+])", re.IGNORECASE)
-_HANDLE = re.compile(r"(?<!\S)[a-z]++[._][a-z0-9._]++\Z", re.IGNORECASE)
+_HANDLE = re.compile(r"""(?<![^\s<(\["])[a-z]++[._][a-z0-9._]++\Z""", re.IGNORECASE)
 _LONGEST_HANDLE = 64
+_SET_OFF_HANDLE = re.compile(
+    rf"""(?:(?P<opening>[<>(\["])|\b(?:{ADDRESS_LABELS}): *+)(?P<handle>[a-z0-9._+-]++)\Z""",
+    re.IGNORECASE,
+)
+_CLOSING = dict(["<>", "><", "()", "[]", '""'])
+_SITE_WORD = re.compile(SITE_WORDS, re.IGNORECASE)
+_FILE_NAME = re.compile(r"/[\w.+-]*+\Z")
 
 Edit = tuple[int, int, str]
 
@@ -199,18 +213,30 @@ def _worded_joiners(text: str) -> Iterator[Edit]:
 
 def _worded_signs(text: str) -> Iterator[Edit]:
     """``[at]``, ``(dot)`` and the like. A bare "at" is an everyday word, so it counts only before
-    a domain with a worded dot, or between something like ``first.last`` and a domain."""
+    a domain with a worded dot, or between a handle and a domain. ``_at_`` does not count in the
+    name of a file."""
     for match in _SIGN_IN_WORD.finditer(text):
         start, end = match.span()
         if match[2]:
             yield start, end, "."
+        elif match[0][0] == "_" and _FILE_NAME.search(text, max(0, start - _LONGEST_HANDLE), start):
+            continue
         elif match[1] or _WORDED_DOMAIN.match(text, end) or _follows_handle(text, start, end):
             yield start, end, "@"
 
 
 def _follows_handle(text: str, start: int, end: int) -> bool:
+    """A handle looks like ``first.last``, or has a label such as "Email:" before it, or fills
+    brackets, quotes or an element of markup together with its domain."""
     reach = max(0, start - _LONGEST_HANDLE)
-    return bool(_PLAIN_DOMAIN.match(text, end) and _HANDLE.search(text, reach, start))
+    if not (domain := _PLAIN_DOMAIN.match(text, end)):
+        return False
+    if _HANDLE.search(text, reach, start):
+        return True
+    before = _SET_OFF_HANDLE.search(text, reach, start)
+    if not before or not text.startswith(_CLOSING.get(before["opening"], ""), domain.end()):
+        return False
+    return before["opening"] in ("<", None) or not _SITE_WORD.fullmatch(before["handle"])
 
 
 def _spelled_digits(text: str) -> Iterator[Edit]:

@@ -92,10 +92,29 @@ def test_a_disguised_identifier_is_traced_to_its_characters(kind, hidden):
     assert [s for s in spans if s[3]] == [(kind, len(before), len(before + hidden), True)]
 
 
+@pytest.mark.parametrize(
+    "before, hidden, after",
+    [
+        ("Kim Lee <", "kim at example.org", ">"),
+        ("Kim Fleming <", "fleming at example.org", ">"),
+        ("by Kim (", "kim at mail.example.org", ")."),
+        ("(", "kim.lee at example.org", ", who wrote it)"),
+        ('<a href="mailto:', "kim at example.org", '">'),
+        ("<email>", "kim at example.org", "</email>"),
+        ("E-mail:  ", "kim+lists AT example.org", " or by post"),
+    ],
+)
+def test_a_bare_at_counts_where_the_address_is_set_off(before, hidden, after):
+    assert spans_of(before + hidden + after) == [[("email", len(before), len(before + hidden), True)]]
+
+
 @pytest.mark.parametrize(
     "text",
     [
         "Look at the dot com years, or read more at example.org.",
+        "It is free (available at example.org) [more at example.org] <b>Shop at example.org</b>.",
+        "The notes (staff at example.org wrote them) are short (doors at 10.30).",
+        "See patches/stop_at_end.diff and tools/Option_At_Test.java.",
         "We met at noon . Then one or two left at 10.30.",
         "They sold 3 @ 4.50 each, plus 20 more.",
         "Il a un 000000000009 sur la liste.",
