@@ -1,5 +1,6 @@
 """How often each source of each language uses each term, counted with Arrow's compute kernels."""
 
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -7,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanetally.llm.tasks import by_bytes, prepare_text_tasks, whole_text
+from lanetally.llm.tasks import BATCH_BYTES, by_bytes, prepare_text_tasks, whole_text
 
 # Every ASCII character but the letters.
 SEPARATORS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
@@ -35,7 +36,8 @@ def _partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     pending = []
     for batch in batches:
         for rows in by_bytes(batch["text"]):
-            pending.append(_counts_of(batch[rows]))
+            count = _counts_of if rows.stop - rows.start > 1 else _counts_in_pieces
+            pending.append(count(batch[rows]))
             if sum(counts.nbytes for counts in pending) >= _PENDING_BYTES:
                 yield from _merged(pending)
                 pending = []
@@ -43,6 +45,20 @@ def _partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield from _merged(pending)
 
 
+def _counts_in_pieces(row: pa.RecordBatch, piece_bytes: int = BATCH_BYTES) -> pa.Table:
+    """One text, cut at separators, because its terms take many times the memory of its bytes."""
+    content, separator = memoryview(row["text"][0].as_buffer()), re.compile(SEPARATORS.encode())
+    parts, start = [], 0
+    while not parts or start < len(content):
+        cut = separator.search(content, start + piece_bytes)
+        end, following = cut.span() if cut else (len(content), len(content))
+        piece = pa.array([bytes(content[start:end])]).cast(row["text"].type)
+        parts.append(_counts_of(row.drop_columns("text").append_column("text", piece)))
+        start = following
+    counts = pa.Table.from_batches(_merged(parts)).drop_columns("n_documents")
+    return counts.append_column("n_documents", pa.repeat(1, len(counts)))
+
+
 def _counts_of(batch: pa.RecordBatch) -> pa.Table:
     # The leading space gives every text the empty term.
     space, nothing = (pa.scalar(text, batch["text"].type) for text in (" ", ""))

@@ -1,8 +1,13 @@
+import random
+import re
+from collections import Counter
+
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from lanetally.llm import queries
+from lanetally.llm import queries, term_counts
 from lanetally.llm.divergence import audit_sources, shares
 from lanetally.llm.duckdb_sql import SOURCE_DIVERGENCES
 from tests.comparison import assert_same_rows, rows_of
@@ -56,5 +61,18 @@ def test_shares_are_exact_where_the_product_would_overflow():
     assert shares(np.array(uses), mass).tolist() == [1 + 10**9 * n // mass for n in uses]
 
 
+@pytest.mark.parametrize("piece_bytes", [1, 7, 500])
+def test_a_text_counts_alike_wherever_it_is_cut(piece_bytes):
+    chance = random.Random(piece_bytes)
+    for length in (0, 1, 9, 300):
+        text = "".join(chance.choices("aBä🙂 7\n\0", k=length))
+        rows = pa.record_batch({"lang": ["", "aa"], "source": ["", "x"], "text": ["other", text]})
+        counts = term_counts._counts_in_pieces(rows[1:], piece_bytes).to_pylist()
+        found = {row["term"]: (row["n_uses"], row["n_documents"]) for row in counts}
+        assert len(found) == len(counts) and found.pop("")
+        uses = Counter(re.findall("[abä🙂]+", text.lower()))
+        assert found == {term: (n, 1) for term, n in uses.items()}
+
+
 def test_no_documents_give_no_rows(table):
     assert audit_sources(table([])).collect() == []
