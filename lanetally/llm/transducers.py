@@ -213,18 +213,23 @@ def _worded_joiners(text: str) -> Iterator[Edit]:
 
 def _worded_signs(text: str) -> Iterator[Edit]:
     """``[at]``, ``(dot)`` and the like. A bare "at" is an everyday word, so it counts only before
-    a domain with a worded dot, or between a handle and a domain. ``_at_`` does not count in the
+    a domain with a worded dot, or between a handle and a domain. The same goes for ``_at_`` in the
     name of a file."""
     for match in _SIGN_IN_WORD.finditer(text):
         start, end = match.span()
         if match[2]:
             yield start, end, "."
-        elif match[0][0] == "_" and _FILE_NAME.search(text, max(0, start - _LONGEST_HANDLE), start):
-            continue
-        elif match[1] or _WORDED_DOMAIN.match(text, end) or _follows_handle(text, start, end):
+        elif match[1] and not _is_in_file_name(text, start):
+            yield start, end, "@"
+        elif _WORDED_DOMAIN.match(text, end) or _follows_handle(text, start, end):
             yield start, end, "@"
 
 
+def _is_in_file_name(text: str, start: int) -> bool:
+    reach = max(0, start - _LONGEST_HANDLE)
+    return text[start] == "_" and bool(_FILE_NAME.search(text, reach, start))
+
+
 def _follows_handle(text: str, start: int, end: int) -> bool:
     """A handle looks like ``first.last``, or has a label such as "Email:" before it, or fills
     brackets, quotes or an element of markup together with its domain."""

@@ -75,8 +75,9 @@ def test_an_anchor_is_sent_only_to_the_cells_within_its_reach(table, many_partit
         return in_tiles(rows, anchors, *rest)
 
     monkeypatch.setattr(hard_negatives, "_in_tiles", counted)
-    rows = [embedding(n, vector, n % 3) for n, vector in enumerate(clustered(900, 48, 0.1).tolist())]
-    result = mine_hard_negatives(table(rows, EMBEDDINGS), F.col("vec_id") % 10 == 0, n_references=12)
+    vectors, is_anchor = clustered(900, 48, 0.1).tolist(), F.col("vec_id") % 10 == 0
+    rows = [embedding(n, vector, n % 3) for n, vector in enumerate(vectors)]
+    result = mine_hard_negatives(table(rows, EMBEDDINGS), is_anchor, n_references=12)
     expected = by_all_pairs(rows, every=10)
     assert len(expected) > 500 and rows_of(result) == expected
     assert sent[0] == 90 and sent[1] < 2 * 90

@@ -100,12 +100,14 @@ def test_a_disguised_identifier_is_traced_to_its_characters(kind, hidden):
         ("by Kim (", "kim at mail.example.org", ")."),
         ("(", "kim.lee at example.org", ", who wrote it)"),
         ('<a href="mailto:', "kim at example.org", '">'),
+        ("see people/", "kim_at_example_dot_org", ""),
         ("<email>", "kim at example.org", "</email>"),
         ("E-mail:  ", "kim+lists AT example.org", " or by post"),
     ],
 )
 def test_a_bare_at_counts_where_the_address_is_set_off(before, hidden, after):
-    assert spans_of(before + hidden + after) == [[("email", len(before), len(before + hidden), True)]]
+    (spans,) = spans_of(before + hidden + after)
+    assert spans == [("email", len(before), len(before + hidden), True)]
 
 
 @pytest.mark.parametrize(
