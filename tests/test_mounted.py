@@ -60,6 +60,13 @@ def test_tasks_list_what_spark_lists(spark, tmp_path, window):
     assert ours.count() == (5 if window == ALL_DATES else 4)
 
 
+def test_reports_land_without_being_listed_on_the_driver(raw, landing):
+    files = {f"{DAY}/{number}.tsv": "x" * number for number in range(3)}
+    land_files(save(raw, files), landing, "lane_reports")
+    bodies = rows_of(landing.read("lane_reports"), "file_id", "body")
+    assert bodies == [(0, ""), (1, "x"), (2, "xx")]
+
+
 def test_a_flat_folder_with_a_manifest_lands_in_batches(raw, landing):
     entries = [{"path": f"R{n}.txt", "file_id": n, "report_date": "2024-01-08"} for n in range(3)]
     files = {entry["path"]: "text" for entry in entries} | {"unlisted.txt": "text"}
