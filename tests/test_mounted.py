@@ -74,3 +74,15 @@ def test_a_flat_folder_with_a_manifest_lands_in_batches(raw, landing):
     land_files(save(raw, files), landing, "lane_reports", files_per_batch=2)
     assert rows_of(landing.read("lane_reports"), "file_id") == [(0,), (1,), (2,)]
     assert len([*Path(landing.path("lane_reports")).glob("batch-*")]) == 2
+
+
+def test_a_stream_resumes_without_listing_on_the_driver_or_reading_again(raw, store):
+    def arrive(number: int, code: str) -> None:
+        save(raw, {f"lane_reports/{DAY}/{number}.tsv": lanes(code, number)})
+        await_all(watch_downloads(str(raw), store, Pacing(files_per_batch=1)))
+
+    arrive(1, "A")
+    (raw / f"lane_reports/{DAY}/.1.tsv.crc").write_bytes(b"crc\0\0\0\2\0" + bytes(4))
+    arrive(2, "B")
+    issued = store.read(VIOLATIONS).where("count > 0")
+    assert rows_of(issued, "location_code", "count") == [("A", 1), ("B", 2)]
