@@ -86,3 +86,24 @@ def test_a_stream_resumes_without_listing_on_the_driver_or_reading_again(raw, st
     arrive(2, "B")
     issued = store.read(VIOLATIONS).where("count > 0")
     assert rows_of(issued, "location_code", "count") == [("A", 1), ("B", 2)]
+
+
+def test_small_exports_give_the_records_of_the_text_reader(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("lanetally.operators.rows.BROADCAST_ROWS", 0)
+    contents = [
+        b'a,b\r\n\r\n1,"x\r\n\ny"\r\n2,\xc3\xa9',
+        b'\xef\xbb\xbf\na\n"never closed\n\n',
+        b"\xef\xbb\xbfa\ncaf\xe9 \x80\n\xc3\xa9\xff\n\xc3\xa9\n",
+        b"\n",
+        b"",
+    ]
+    for number, content in enumerate(contents):
+        (tmp_path / f"{number}.csv").write_bytes(content)
+    ours, sparks = open_folder(spark, str(tmp_path)), RawFolder(spark, str(tmp_path))
+
+    def records(folder: RawFolder, lines) -> list[tuple]:
+        named = scan_records(lines).join(folder.listing(), "file_key")
+        return rows_of(named, "path", "record_no", "record", "is_closed")
+
+    expected = records(sparks, sparks.lines(sparks.listing().collect()))
+    assert records(ours, ours.unnamed_lines(ours.listing())) == expected and len(expected) == 9
