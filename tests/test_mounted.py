@@ -107,3 +107,14 @@ def test_small_exports_give_the_records_of_the_text_reader(spark, tmp_path, monk
 
     expected = records(sparks, sparks.lines(sparks.listing().collect()))
     assert records(ours, ours.unnamed_lines(ours.listing())) == expected and len(expected) == 9
+
+
+def test_small_exports_land_in_one_batch_however_few_may_be_named(raw, landing, monkeypatch):
+    monkeypatch.setattr("lanetally.plans.intake.NAMED_FILES_PER_BATCH", 1)
+    monkeypatch.setattr("lanetally.operators.rows.BROADCAST_ROWS", 0)
+    monkeypatch.setattr("lanetally.operators.rows.STRETCH_ROWS", 2)
+    files = {f"fetch_date=2024-01-09/{n}.csv": PASSES + "7,1/8/2024,5\n" * n for n in range(6)}
+    land_files(save(raw, files), landing, "vehicle_passes")
+    balance = register_balance(landing, ["vehicle_passes"])
+    assert rows_of(balance) == [("vehicle_passes", jan(9), 6, 15, 15)]
+    assert len([*Path(landing.path("vehicle_passes")).glob("batch-*")]) == 1
