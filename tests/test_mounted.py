@@ -118,3 +118,9 @@ def test_small_exports_land_in_one_batch_however_few_may_be_named(raw, landing,
     balance = register_balance(landing, ["vehicle_passes"])
     assert rows_of(balance) == [("vehicle_passes", jan(9), 6, 15, 15)]
     assert len([*Path(landing.path("vehicle_passes")).glob("batch-*")]) == 1
+
+
+def test_exports_are_streamed_without_being_listed_on_the_driver(raw, landing, store):
+    save(raw, {"vehicle_passes/fetch_date=2024-01-09/1.csv": f"{PASSES}7,1/8/2024,5"})
+    await_all(watch_downloads(str(raw), store, landing=landing))
+    assert rows_of(store.read(TRAFFIC_COUNTS)) == [("7", jan(8), 5)]
