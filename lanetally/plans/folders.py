@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from lanetally.functions.numbers import sum_or_zero
 from lanetally.functions.text import cleaned
 from lanetally.period import ALL_DATES, DateWindow
-from lanetally.scratch import cached
-from lanetally.sources.folders import RawFolder, read_csv_folder, screen_csv_records
+from lanetally.scratch import cached, released_afterwards
+from lanetally.sources.folders import open_folder, read_csv_folder, screen_csv_records
 from lanetally.sources.landing import LEDGER_COLUMNS, SCHEMAS
 from lanetally.sources.lanes import MEASURES, parse_lanes
 from lanetally.sources.raw_reports import screen_report_paths
@@ -53,11 +53,12 @@ def load_ledger_folder(folder: str, store: Store) -> StoredTable:
     return table
 
 
+@released_afterwards()
 def load_lane_folders(folder: str, store: Store, window: DateWindow = ALL_DATES) -> StoredTable:
     """Add the typed lines of a window's raw lane reports to ``lane_rows``, each once."""
     table = store.create(LANE_ROWS)
     # Opening the many small files is the costly part, so it happens once.
-    with cached(RawFolder(store.spark, folder, window).bodies().hint("rebalance")) as files:
+    with cached(open_folder(store.spark, folder, window).bodies().hint("rebalance")) as files:
         named = screen_report_paths(files, "lane_reports")
         lanes = parse_lanes(named.rows).after(named)
         table.insert_new(lanes.rows, lanes.rejects)

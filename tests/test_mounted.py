@@ -124,3 +124,9 @@ def test_exports_are_streamed_without_being_listed_on_the_driver(raw, landing, s
     save(raw, {"vehicle_passes/fetch_date=2024-01-09/1.csv": f"{PASSES}7,1/8/2024,5"})
     await_all(watch_downloads(str(raw), store, landing=landing))
     assert rows_of(store.read(TRAFFIC_COUNTS)) == [("7", jan(8), 5)]
+
+
+def test_lane_folders_load_without_being_listed_on_the_driver(raw, store):
+    files = {f"{DAY}/1.tsv": lanes("A", 1), "report_date=2024-01-09/2.tsv": lanes("B", 1)}
+    table = load_lane_folders(save(raw, files), store, DateWindow(jan(8), jan(8)))
+    assert rows_of(lane_file_totals(table.read()), "file_id", "lanes") == [(1, 1)]
