@@ -253,6 +253,9 @@ class StoredTable:
         per_day = Counter(map(_day_of, touched))
         merged = [folder for folder in touched if per_day[_day_of(folder)] >= FOLDERS_PER_DAY]
         stored = self._scan_near_keys(touched, batch)
+        if tasks := merge_tasks(sum(delivered.values()), stored):
+            batch = batch.repartition(tasks, *self.table.key)
+            stored = stored.select(*self.table.key).repartition(tasks, *self.table.key)
         new = batch.distinct().join(stored, list(self.table.key), "anti")
         written = self.write_files(self._scan(merged).unionByName(new))
         return base.next(merged, written) if written else None

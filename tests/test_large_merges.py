@@ -39,3 +39,18 @@ def test_a_large_upsert_is_shared_out_by_its_rows(spark, store, one_partition):
     table.upsert(counts(spark, 200, 600, 2))
     assert rows_of(table.read(), "id", "count") == [(n, 1 + (n >= 200)) for n in range(600)]
     assert max(rows_by_file(table)) <= 100
+
+
+def test_a_large_insert_weeds_out_repeats_in_many_tasks(spark, store, one_partition, monkeypatch):
+    table = store.create(Table("counts", FIELDS, key=("id",), dated_by="date"))
+    table.insert_new(counts(spark, 0, 400, 1))
+    write, shares = table.write_files, []
+
+    def measured(rows):
+        shares.extend(rows.rdd.glom().map(len).collect())
+        return write(rows)
+
+    monkeypatch.setattr(table, "write_files", measured)
+    table.insert_new(counts(spark, 300, 800, 2).union(counts(spark, 300, 800, 2)))
+    assert rows_of(table.read(), "id", "count") == [(n, 1 + (n >= 400)) for n in range(800)]
+    assert sum(shares) == 400 and max(shares) <= 100
