@@ -41,6 +41,14 @@ def test_a_large_upsert_is_shared_out_by_its_rows(spark, store, one_partition):
     assert max(rows_by_file(table)) <= 100
 
 
+def test_a_few_rows_that_rewrite_a_large_day_are_shared_out_too(spark, store, one_partition):
+    table = store.create(Table("counts", FIELDS, key=("id", "date"), dated_by="date"))
+    table.overwrite(counts(spark, 0, 600, 1))
+    table.upsert(counts(spark, 0, 1, 2))
+    assert rows_of(table.read(), "id", "count") == [(n, 1 + (n == 0)) for n in range(600)]
+    assert max(rows_by_file(table)) <= 100
+
+
 def test_a_large_insert_weeds_out_repeats_in_many_tasks(spark, store, one_partition, monkeypatch):
     table = store.create(Table("counts", FIELDS, key=("id",), dated_by="date"))
     table.insert_new(counts(spark, 0, 400, 1))
