@@ -130,3 +130,19 @@ def test_lane_folders_load_without_being_listed_on_the_driver(raw, store):
     files = {f"{DAY}/1.tsv": lanes("A", 1), "report_date=2024-01-09/2.tsv": lanes("B", 1)}
     table = load_lane_folders(save(raw, files), store, DateWindow(jan(8), jan(8)))
     assert rows_of(lane_file_totals(table.read()), "file_id", "lanes") == [(1, 1)]
+
+
+def test_the_ids_of_a_batch_of_workbooks_stay_off_the_driver(raw, landing, monkeypatch):
+    monkeypatch.setattr("lanetally.plans.intake.BROADCAST_ROWS", 0, raising=False)
+    write, plans = Landing.write, []
+
+    def planned(self, table, rows, path):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        write(self, table, rows, path)
+
+    monkeypatch.setattr(Landing, "write", planned)
+    for name in ("sheet=actions/1", "sheet=actions/2", "sheet=reasons/1"):
+        land_files(save(raw, {f"{DAY}/{name}.tsv": name}), landing, "officer_workbooks")
+    whole = landing.read("officer_workbooks").dropna(subset=["actions_sheet", "reasons_sheet"])
+    assert rows_of(whole, "file_id", "reasons_sheet") == [(1, "sheet=reasons/1")]
+    assert len(plans) == 3 and not any("Broadcast" in plan for plan in plans)
