@@ -1,6 +1,7 @@
 """Folders that tasks list and open. All contents, the damaged ones included, are made up."""
 
 import json
+import random
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql.streaming import DataStreamReader
 from lanetally.period import ALL_DATES, DateWindow
 from lanetally.plans.folders import lane_file_totals, load_lane_folders
 from lanetally.plans.intake import land_files, register_balance
-from lanetally.sources.csv_scan import scan_records
+from lanetally.sources.csv_scan import scan_records, split_records
 from lanetally.sources.folders import RawFolder, open_folder
 from lanetally.sources.landing import Landing
 from lanetally.store.schema import TRAFFIC_COUNTS, VIOLATIONS
@@ -146,3 +147,22 @@ def test_the_ids_of_a_batch_of_workbooks_stay_off_the_driver(raw, landing, monke
     whole = landing.read("officer_workbooks").dropna(subset=["actions_sheet", "reasons_sheet"])
     assert rows_of(whole, "file_id", "reasons_sheet") == [(1, "sheet=reasons/1")]
     assert len(plans) == 3 and not any("Broadcast" in plan for plan in plans)
+
+
+def test_small_exports_split_in_one_row_give_the_records_of_the_scan(spark, tmp_path):
+    chance, pieces = random.Random(7), [b'"', b'""', b",", b"\n", b"\r", b"\r\n", b"a", b"\xe9"]
+    for number in range(600):
+        content = b"".join(chance.choices(pieces, k=chance.randrange(25)))
+        (tmp_path / f"{number}.csv").write_bytes(content)
+    folder = open_folder(spark, str(tmp_path))
+    columns = "file_key", "record_no", "record", "is_closed"
+    expected = rows_of(scan_records(folder.unnamed_lines(folder.listing())), *columns)
+    assert rows_of(split_records(folder.unnamed_files(folder.listing())), *columns) == expected
+    assert len(expected) > 600
+
+
+def test_small_exports_land_without_the_scan_for_split_files(raw, landing, monkeypatch):
+    monkeypatch.setattr("lanetally.plans.intake.scan_records", lambda _: pytest.fail("scanned"))
+    files = {"fetch_date=2024-01-09/1.csv": PASSES + '7,1/8/2024,5\r\n\n8,1/8/2024,"6\n"\n9,,"7'}
+    land_files(save(raw, files), landing, "vehicle_passes")
+    assert rows_of(landing.read("vehicle_passes"), "location_code", "veh_pass") == [(7, 5), (8, 6)]
