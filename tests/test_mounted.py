@@ -166,3 +166,16 @@ def test_small_exports_land_without_the_scan_for_split_files(raw, landing, monke
     files = {"fetch_date=2024-01-09/1.csv": PASSES + '7,1/8/2024,5\r\n\n8,1/8/2024,"6\n"\n9,,"7'}
     land_files(save(raw, files), landing, "vehicle_passes")
     assert rows_of(landing.read("vehicle_passes"), "location_code", "veh_pass") == [(7, 5), (8, 6)]
+
+
+def test_announced_exports_land_without_listing_their_folder(spark, raw, landing, monkeypatch):
+    monkeypatch.setattr("lanetally.sources.folders.list_files", lambda *_: pytest.fail("listed"))
+    day, late = "fetch_date=2024-01-09", "fetch_date=2024-01-10/1.csv"
+    there = [f"{day}/1.csv", f"{day}/2.csv", f"{day}/.3.csv", late]
+    folder = save(raw, dict.fromkeys(there, f"{PASSES}7,1/8/2024,5"))
+    unlisted = [f"{day}/4.csv", f"{day}/.3.csv", f"{day}//2.csv", f"../raw/{day}/2.csv", day, None]
+    named = [(path,) for path in (there[0], there[0], late, *unlisted)]
+    only = spark.createDataFrame(named, "path string")
+    land_files(folder, landing, "vehicle_passes", DateWindow(end=jan(9)), only=only)
+    balance = register_balance(landing, ["vehicle_passes"])
+    assert rows_of(balance) == [("vehicle_passes", jan(9), 1, 1, 1)]
