@@ -29,11 +29,12 @@ class KeyIndex:
         self._spark, self._table = spark, table
         self._schema = ", ".join((*(f"{n} {table.type_of(n)}" for n in table.key), "_day date"))
 
-    def add(self, runs: Sequence[str], rows: DataFrame) -> list[str]:
+    def add(self, runs: Sequence[str], rows: DataFrame, tasks: int | None = None) -> list[str]:
         """Write the keys of ``rows``; return the runs that then make up the index.
 
         A tier that fills up is merged into one run of the next. So the number of runs, and how
-        often a key is written again, grow with the logarithm of the number of batches.
+        often a key is written again, grow with the logarithm of the number of batches. A large
+        batch gives the number of ``tasks`` that are to share it.
         """
         kept, tier = list(runs), 0
         while len(full := [run for run in kept if run.startswith(f"{tier}-")]) == RUNS_PER_TIER - 1:
@@ -41,7 +42,12 @@ class KeyIndex:
         keys = rows.select(*self._table.key, self._table.day().alias("_day"))
         keys = keys.unionByName(self._read([run for run in runs if run not in kept]))
         name = f"{tier}-{uuid4().hex}"
-        keys.distinct().orderBy(*self._table.key).write.parquet(f"{self.folder.path}/{name}")
+        key = self._table.key
+        if tasks:
+            keys = keys.repartitionByRange(tasks, *key).distinct().sortWithinPartitions(*key)
+        else:
+            keys = keys.distinct().orderBy(*key)
+        keys.write.parquet(f"{self.folder.path}/{name}")
         return [*kept, name]
 
     def near_keys_of(self, runs: Sequence[str], batch: DataFrame) -> DataFrame:

@@ -235,16 +235,19 @@ class StoredTable:
         replaced = base.folders_on(days)
         stored, loaded = self._scan(replaced), _with_days(base.loaded, delivered)
         versions = stored.unionByName(batch)
-        if not self._keys and (tasks := merge_tasks(sum(delivered.values()), stored)):
+        tasks = merge_tasks(sum(delivered.values()), stored)
+        if tasks and not self._keys:
             # A key stays on its day, so one shuffle both brings its versions together and lays out
             # the files.
             ranges = versions.repartitionByRange(tasks, *self._file_order)
             merged = latest_per_key(ranges, self._file_order, order)
             return base.next(replaced, self.write_files(merged, laid_out=True), loaded=loaded)
+        if tasks:
+            versions = versions.repartition(tasks, *self.table.key)
         merged = latest_per_key(versions, self.table.key, order)
         if not self._keys:
             return base.next(replaced, self.write_files(merged), loaded=loaded)
-        jobs = partial(self.write_files, merged), partial(self._keys.add, runs, batch)
+        jobs = partial(self.write_files, merged), partial(self._keys.add, runs, batch, tasks)
         written, key_runs = run_together(self.spark, jobs)
         return base.next(replaced, written, loaded=loaded, key_runs=key_runs)
 

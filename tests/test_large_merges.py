@@ -62,3 +62,23 @@ def test_a_large_insert_weeds_out_repeats_in_many_tasks(spark, store, one_partit
     table.insert_new(counts(spark, 300, 800, 2).union(counts(spark, 300, 800, 2)))
     assert rows_of(table.read(), "id", "count") == [(n, 1 + (n >= 400)) for n in range(800)]
     assert sum(shares) == 400 and max(shares) <= 100
+
+
+def test_a_large_upsert_of_rows_that_can_move_is_shared_out(
+    spark, store, one_partition, monkeypatch
+):
+    table = store.create(Table("counts", FIELDS, key=("id",), dated_by="date"))
+    table.upsert(counts(spark, 0, 400, 1))
+    write, shares = table.write_files, []
+
+    def measured(rows):
+        shares.extend(rows.rdd.glom().map(len).collect())
+        return write(rows)
+
+    monkeypatch.setattr(table, "write_files", measured)
+    table.upsert(counts(spark, 200, 600, 2).withColumn("date", F.lit(jan(9))))
+    moved = [(n, jan(8), 1) if n < 200 else (n, jan(9), 2) for n in range(600)]
+    assert rows_of(table.read(), "id", "date", "count") == moved
+    assert sum(shares) == 600 and max(shares) <= 100
+    index = spark.read.parquet(f"{table.path}/keys/{table.commit().key_runs[-1]}")
+    assert max(rows_of(index.groupBy("_metadata.file_path").count(), "count")) <= (100,)
