@@ -1,10 +1,13 @@
 """Merges that are too large for the session's shuffle partitions. All rows are made up."""
 
 from pathlib import Path
+from zipfile import ZipFile
 
 import pytest
 from pyspark.sql import functions as F
 
+from lanetally.plans.intake import land_files
+from lanetally.sources.landing import Landing
 from lanetally.store.schema import Field, Table
 from tests.builders import jan
 from tests.comparison import rows_of
@@ -82,3 +85,19 @@ def test_a_large_upsert_of_rows_that_can_move_is_shared_out(
     assert sum(shares) == 600 and max(shares) <= 100
     index = spark.read.parquet(f"{table.path}/keys/{table.commit().key_runs[-1]}")
     assert max(rows_of(index.groupBy("_metadata.file_path").count(), "count")) <= (100,)
+
+
+@pytest.mark.parametrize("table", ["lane_reports", "officer_workbooks"])
+def test_the_reports_of_one_archive_are_shared_out_by_their_size(
+    spark, tmp_path, one_partition, monkeypatch, table
+):
+    monkeypatch.setattr("lanetally.operators.sizing.STORED_BYTES_PER_TASK", 2000, raising=False)
+    (raw := tmp_path / "raw").mkdir()
+    with ZipFile(raw / "report_date=2024-01-08.zip", "w") as archive:
+        for number in range(400):
+            archive.writestr(f"sheet=reasons/{number}.tsv", f"report {number}")
+    landing = Landing(spark, str(tmp_path / "landing"))
+    land_files(str(raw), landing, table)
+    assert rows_of(landing.read(table), "file_id") == [(number,) for number in range(400)]
+    files = spark.read.parquet(landing.path(table), recursiveFileLookup=True)
+    assert max(rows_of(files.groupBy("_metadata.file_path").count(), "count")) <= (150,)
