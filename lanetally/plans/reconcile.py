@@ -171,8 +171,10 @@ def mend_stale_days(
         days = before.join(totals(table, "after"), "date", "full")
         return _named(table, days.withColumn("rewritten", on_days("date", written)))
 
+    # With its totals stored, a day is read once and not for each of before, comparison and after.
     # A commit's files stay as they are, so these plans still give the old totals afterwards.
     tables = _comparable(landing, store)
+    run_together(spark, [partial(day_totals(table).update, store) for table in tables])
     earlier = {table: (store.open(table).commit(), totals(table, "before")) for table in tables}
     reload_stale_days(landing, store, window)
     return union_all(map(outcome, tables)).fillna(0, ["rows_before", "rows_after"])
@@ -231,7 +233,8 @@ def _reload(landing: Landing, store: Store, table: Table, window: DateWindow) ->
         return
     if table.rows_can_move:
         places = current.select(*table.key, table.day().alias("_day"))
-        followed = places.join(stored.read_days(days, commit), list(table.key), "left_semi")
+        left = stored.read_days(days, commit).hint("merge")
+        followed = places.join(left, list(table.key), "left_semi")
         days |= {day for (day,) in followed.select("_day").distinct().collect()}
         facts = _only_at(facts, places.where(on_days("_day", days)))
     sound = set(commit.days) - days
@@ -244,7 +247,7 @@ def _only_at(facts: Facts, places: DataFrame) -> Facts:
     def parse(feed: Feed, landed: DataFrame) -> Screened:
         parsed = feed.parse(landed)
         rows = parsed.rows.withColumn("_day", facts.table.day())
-        return parsed.with_rows(rows.join(places, places.columns, "left_semi"))
+        return parsed.with_rows(rows.join(places.hint("merge"), places.columns, "left_semi"))
 
     return replace(facts, feeds=tuple(replace(f, parse=partial(parse, f)) for f in facts.feeds))
 

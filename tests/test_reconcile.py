@@ -4,7 +4,13 @@ import pytest
 
 from lanetally.cli import main
 from lanetally.period import ALL_DATES, DateWindow
-from lanetally.plans.reconcile import mend_stale_days, reconcile, stale_loaded_days, stale_rows
+from lanetally.plans.reconcile import (
+    mend_stale_days,
+    reconcile,
+    reload_stale_days,
+    stale_loaded_days,
+    stale_rows,
+)
 from lanetally.plans.refresh import refresh_facts
 from lanetally.plans.summaries import update_summaries
 from lanetally.sources.landing import Landing
@@ -108,3 +114,20 @@ def test_a_reload_follows_rows_out_of_its_window_and_brings_none_back(spark, lan
 def test_a_folder_without_facts_is_refused(spark, land, store):
     with pytest.raises(FileNotFoundError, match="no fact table"):
         stale_loaded_days(spark, land(), store.root)
+
+
+def test_a_mend_reads_a_sound_day_only_for_its_first_totals(spark, land, store, monkeypatch):
+    counts = [passes(1, jan(1), 5), passes(1, jan(11), 5), passes(1, jan(1), 6, **LATER)]
+    folder = land(vehicle_passes=counts)
+    refresh_facts(Landing(spark, folder).fetched_before(jan(32)), store, ALL_DATES)
+
+    def reload(*arguments) -> None:
+        spoil(store, days="2024-01-1?")
+        reload_stale_days(*arguments)
+
+    monkeypatch.setattr("lanetally.plans.reconcile.reload_stale_days", reload)
+    outcome = mend_stale_days(spark, folder, store.root)
+    assert rows_of(outcome, "date", "total_before", "total_after", "rewritten") == [
+        (jan(1), 5, 6, True),
+        (jan(11), 5, 5, False),
+    ]
